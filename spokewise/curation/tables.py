@@ -1,6 +1,7 @@
 """Lazy curated views of one set of extracts."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import Self
 
@@ -57,6 +58,10 @@ class Curated:
     def feedback(self) -> DataFrame:
         return clean_feedback(self.extracts.feedback(), self.users)
 
+    def trips_since(self, day: date | None) -> DataFrame:
+        """``trips`` from ``day`` on. Earlier rows are read only for the gaps that reach back to them."""
+        return clean_trips(self.extracts.trips(), self.accounts, self.markets, self.year, day)
+
     @cached_property
     def accounts(self) -> DataFrame:
         """``users`` without the market."""

@@ -4,12 +4,15 @@ A trip is a distinct raw row of the reporting year. Extracts overlap, so equal r
 an order that was restated with other amounts stays in all its versions.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.functions.labels import payment_type
-from spokewise.functions.periods import floor_period, in_year, iso_weekday
+from spokewise.functions.periods import floor_period, in_year, iso_weekday, midnight
+from spokewise.operators.joins import join_null_safe
 from spokewise.operators.windows import with_previous_time
 from spokewise.sources import schemas
 
@@ -54,18 +57,6 @@ def describe_trips(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_trip(trips: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
-    """Add ``previous_time`` and ``time_since_last_trip``, in days, from the user's trip before in any market."""
-    lagged = with_previous_time(trips, "user_id", "trip_time", "trip_date", tie_order(), attributes)
-    return lagged.withColumn("time_since_last_trip", F.datediff("trip_date", F.to_date("previous_time")))
-
-
-def with_history(trips: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the ``HISTORY`` columns: when and where the rider joined, and how long ago they last rode."""
-    riders = users.select("user_id", "join_date", F.coalesce("user_city", F.lit(NO_CITY)).alias("user_city"))
-    return with_previous_trip(trips, riders).withColumn("time_since_join", F.datediff("trip_date", "join_date"))
-
-
 def distinct_trips(raw_trips: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
     """The trips of ``year``, without market or rider history."""
     return describe_trips(rows_of_year(raw_trips, year).distinct())
@@ -76,9 +67,47 @@ def located_trips(raw_trips: DataFrame, markets: DataFrame, year: int = REPORTIN
 
     The market is attached below the ``distinct``, so that a filter on it thins the widest shuffle.
     """
-    return describe_trips(attach_market(rows_of_year(raw_trips, year), markets, "start_city").distinct())
+    return describe_trips(_located(rows_of_year(raw_trips, year), markets))
+
+
+def _located(log: DataFrame, markets: DataFrame) -> DataFrame:
+    return attach_market(log, markets, "start_city").distinct()
+
+
+def with_previous_trip(trips: DataFrame, log: DataFrame | None = None, riders: DataFrame | None = None) -> DataFrame:
+    """Add ``previous_time``, the start of the user's trip before in any market, and the columns of ``riders``.
+
+    ``log`` may give the same trips before their repeats were removed, which are cheaper to read again.
+    """
+    return with_previous_time(trips, "user_id", "trip_time", tie_order(), attributes=riders, outline=log)
+
+
+def with_history(
+    trips: DataFrame, users: DataFrame, log: DataFrame | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``HISTORY`` columns: when and where the rider joined, and how long ago they last rode.
+
+    If ``trips`` are only the latest of each rider, ``earlier`` has the rest. Just their last date is shuffled.
+    """
+    riders = users.select("user_id", "join_date", F.coalesce("user_city", F.lit(NO_CITY)).alias("user_city"))
+    previous_day = F.to_date("previous_time")
+    if earlier is not None:
+        last_days = earlier.groupBy("user_id").agg(F.to_date(F.max("trip_time")).alias("earlier_day"))
+        riders = join_null_safe(riders, last_days, ["user_id"], "full")
+        previous_day = F.coalesce(previous_day, "earlier_day")
+    day = F.to_date("trip_time")
+    return with_previous_trip(trips, log, riders).withColumns(
+        {"time_since_join": F.datediff(day, "join_date"), "time_since_last_trip": F.datediff(day, previous_day)}
+    )
 
 
-def clean_trips(raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
-    """The curated trips table. Its ``market`` is where the ride began."""
-    return with_history(located_trips(raw_trips, markets, year), users).select(*COLUMNS)
+def clean_trips(
+    raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR, since: date | None = None
+) -> DataFrame:
+    """The curated trips table, or its rows from the date ``since`` on. Its ``market`` is where the ride began."""
+    earlier = None
+    if since is not None:
+        is_earlier = F.col("local_time") < midnight(since)
+        raw_trips, earlier = raw_trips.where(~is_earlier), rows_of_year(raw_trips.where(is_earlier), year)
+    log = rows_of_year(raw_trips, year)
+    return describe_trips(with_history(_located(log, markets), users, log, earlier)).select(*COLUMNS)

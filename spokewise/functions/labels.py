@@ -50,7 +50,7 @@ def payment_type(method: ColumnOrName = "payment_method") -> Column:
 
 
 def lifecycle_segment(new_days: int = NEW_DAYS, lapse_days: int = LAPSE_DAYS) -> Column:
-    """Where the rider stood at a trip, judged by ``time_since_join`` and ``time_since_last_trip``."""
+    """Where the rider stood at a trip, going by ``time_since_join`` and ``time_since_last_trip``."""
     tenure, gap = F.col("time_since_join"), F.col("time_since_last_trip")
     return (
         F.when(tenure <= new_days, "New User")

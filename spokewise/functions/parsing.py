@@ -19,7 +19,13 @@ _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_FORMS = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "decimal": _NUMBER, "timestamp_ntz": f"{_DATE} {_CLOCK}"}
+_FORMS = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": _NUMBER,
+    "decimal": _NUMBER,
+    "timestamp_ntz": f"{_DATE} {_CLOCK}",
+}
 # A comma and the RFC 4180 field that follows it.
 _FIELD = r',((?:[ \t]*+"(?:[^"]++|"")*+")?[^,]*+)'
 

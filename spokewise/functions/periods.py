@@ -51,7 +51,9 @@ def ceil_week(time: ColumnOrName) -> Column:
     return next_monday(as_column(time) - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
 
 
-def shift_time(time: ColumnOrName, days: Column | int = 0, hours: Column | int = 0, minutes: Column | int = 0) -> Column:
+def shift_time(
+    time: ColumnOrName, days: Column | int = 0, hours: Column | int = 0, minutes: Column | int = 0
+) -> Column:
     """Move ``time`` on the wall clock. A date counts as its midnight."""
     return as_column(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))
 

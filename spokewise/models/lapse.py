@@ -9,7 +9,16 @@ from spokewise.models import logistic
 from spokewise.operators.joins import overall
 from spokewise.session import stash
 
-FEATURES = ("idleness", "log_idle", "recent_days", "earlier_days", "days_missed", "one_day_only", "pass_share", "newness")
+FEATURES = (
+    "idleness",
+    "log_idle",
+    "recent_days",
+    "earlier_days",
+    "days_missed",
+    "one_day_only",
+    "pass_share",
+    "newness",
+)
 
 
 def rider_situations(trips: DataFrame, users: DataFrame, days_back: list[int]) -> DataFrame:
@@ -71,4 +80,5 @@ def lapse_risk(trips: DataFrame, users: DataFrame, model_folder: str, days_back:
     is_scored = F.col("days_back") == days_back
     logistic.train(situations.where(~is_scored), FEATURES, "lapsed", model_folder)
     outcome = F.when(F.lit(days_back >= LAPSE_DAYS) | ~F.col("lapsed"), F.col("lapsed")).alias("lapsed")
-    return logistic.score(situations.where(is_scored), model_folder, "risk").select("user_id", "idle_days", outcome, "risk")
+    scored = logistic.score(situations.where(is_scored), FEATURES, model_folder, "risk")
+    return scored.select("user_id", "idle_days", outcome, "risk")

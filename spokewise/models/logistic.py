@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.measures import or_zero
 from spokewise.operators.reshape import stack
 
-FEATURE_SLOTS = 1 << 13
 # No amount of evidence makes an outcome certain.
 LEAST_PROBABILITY = 1e-6
 
@@ -19,22 +17,24 @@ LEAST_PROBABILITY = 1e-6
 def train(examples: DataFrame, features: Sequence[str], outcome: str, folder: str, prior: float = 1.0) -> None:
     """Learn the boolean ``outcome`` and save the model in the new ``folder``.
 
-    Text features are categories, and numeric ones should be of the order of 1; a null adds nothing.
-    ``prior`` is the precision of the Gaussian prior on each coefficient. One blank example of either
-    outcome is added, so that no examples give a chance of one half, and examples of a single outcome
-    give a chance short of certainty.
+    The ``features`` should be numbers of the order of 1; a null counts as 0. ``prior`` is the precision of
+    the Gaussian prior on each coefficient. One blank example of either outcome is added, so that no
+    examples give a chance of one half, and examples of a single outcome give a chance short of certainty.
     """
     blanks = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("boolean").alias(outcome))
-    rows = stack(examples.select(*features, outcome), blanks).withColumn("label", F.col(outcome).cast("double"))
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS),
-        LogisticRegression(regParam=prior / rows.count(), standardization=False, tol=1e-5, probabilityCol="chances"),
-    ]
-    Pipeline(stages=stages).fit(rows).save(folder)
+    rows = _with_vector(stack(examples, blanks), features).withColumn("label", F.col(outcome).cast("double"))
+    learner = LogisticRegression(regParam=prior / rows.count(), standardization=False, probabilityCol="chances")
+    learner.setTol(1e-5).fit(rows).save(folder)
 
 
-def score(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Add the chance of the outcome, by the model saved in ``folder``, as the column ``name``."""
+def score(rows: DataFrame, features: Sequence[str], folder: str, name: str) -> DataFrame:
+    """Add the chance of the outcome, by the model that ``train`` saved in ``folder``, as the column ``name``."""
     chance = vector_to_array(F.col("chances"))[1]
     bounded = F.least(F.greatest(chance, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
-    return PipelineModel.load(folder).transform(rows).select(*rows.columns, bounded.alias(name))
+    scored = LogisticRegressionModel.load(folder).transform(_with_vector(rows, features))
+    return scored.select(*rows.columns, bounded.alias(name))
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    numbers = F.array(*[or_zero(F.col(name).cast("double")) for name in features])
+    return rows.withColumn("features", array_to_vector(numbers))

@@ -28,7 +28,7 @@ def observed_moves(trips: DataFrame, users: DataFrame) -> DataFrame:
         .select("user_id", "trip_week")
         .distinct()
         .withColumns({"next_week": next_week, "last_week": last_week})
-        .withColumn("away", F.coalesce(weeks_between("next_week", "trip_week") - 1, weeks_between("last_week", "trip_week")))
+        .withColumn("away", weeks_between(F.coalesce(F.date_sub("next_week", 7), "last_week"), "trip_week"))
         .join(users.select("user_id", "market"), "user_id", "left")
     )
     away, returns = F.col("away"), F.col("next_week").isNotNull()

@@ -10,15 +10,16 @@ from spokewise.sources.store import Store
 
 def approx_active_riders(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated riders of every period and market, from saved daily sketches."""
-    store = Store.scratch(spark, "sketches")
+    tables, store = Curated.in_folder(spark, folder), Store.scratch(spark, "sketches")
     with store.commit() as draft:
-        draft.replace(sketches.RIDER_SKETCHES, sketches.daily_rider_sketches(Curated.in_folder(spark, folder).located_log))
+        draft.replace(sketches.RIDER_SKETCHES, sketches.daily_rider_sketches(tables.located_log))
     return sketches.approx_active_riders(store.current().read(sketches.RIDER_SKETCHES))
 
 
 def approx_ride_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and long waits between trips per market and month."""
-    return sketches.approx_ride_gap_quantiles(Curated.in_folder(spark, folder).located_rides)
+    tables = Curated.in_folder(spark, folder)
+    return sketches.approx_ride_gap_quantiles(tables.located_rides, tables.trip_log)
 
 
 def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,12 +35,15 @@ def approx_active_riders(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_ride_gap_quantiles(trips: DataFrame) -> DataFrame:
-    """Typical and long waits between a rider's trips, by the market and month of the later trip."""
+def approx_ride_gap_quantiles(trips: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Typical and long waits between a rider's trips, by the market and month of the later trip.
+
+    ``log`` is as for ``with_previous_trip``.
+    """
     gap = seconds_between("trip_time", "previous_time")
     quantiles = F.percentile_approx(gap, list(GAP_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_previous_trip(trips.where(F.col("user_id").isNotNull()))
+        with_previous_trip(trips.where(F.col("user_id").isNotNull()), log)
         .where(F.col("previous_time").isNotNull())
         .groupBy("market", "trip_month")
         .agg(F.count("*").alias("gaps"), *[quantiles[at].alias(name) for at, name in enumerate(GAP_QUANTILES)])

@@ -1,59 +1,69 @@
-"""Recurring themes in ride comments, found by latent Dirichlet allocation."""
+"""Recurring themes in ride comments, found by spherical k-means on their TF-IDF vectors."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import NULL_TEXT
 from spokewise.functions.measures import given_grade, ratio
+from spokewise.functions.parsing import MISSING_TEXTS
+from spokewise.functions.periods import floor_period
+from spokewise.operators.joins import overall
+from spokewise.operators.reshape import stack
 from spokewise.operators.windows import group_total
 from spokewise.session import stash
 
-TOPICS = 8
-VOCABULARY = 20_000
-TERMS_SHOWN = 6
-# The online optimizer takes this many steps, each on a fresh mini-batch of about this many comments.
-STEPS, STEP_COMMENTS = 20, 20_000
+TOPICS = 12
+VOCABULARY_SIZE = 20_000
+TERMS_SHOWN = 5
+WORD = r"\p{L}[\p{L}']+"
 
 
 def feedback_topics(feedback: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Comments per home market, month and leading theme, with the theme's ``terms`` and the comments' mean grade.
+    """Comments per home market, month and theme, with the theme's leading ``terms`` and the comments' mean grade.
 
-    Every comment with a word in it is assigned. One that shares no word with any other has a null theme.
+    Every comment with a meaningful word in it counts. One without any word in common use has a null theme.
     """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    words = F.array_except(F.regexp_extract_all(F.lower("feedback_comment"), F.lit(r"\p{L}[\p{L}']+"), 0), stop_words)
-    comments = stash(
-        feedback.where(~F.trim("feedback_comment").isin(NULL_TEXT, "NA"))
-        .select("market", F.trunc("feedback_date", "month").alias("feedback_month"), "grade", words.alias("words"))
-        .where(F.size("words") > 0)
-    )
     month = ["market", "feedback_month"]
+    written = feedback.where(~F.trim("feedback_comment").isin(NULL_TEXT, *MISSING_TEXTS)).select(
+        "market",
+        floor_period("feedback_date", "month").alias("feedback_month"),
+        "grade",
+        F.array_distinct(F.regexp_extract_all(F.lower("feedback_comment"), F.lit(WORD), 0)).alias("all_words"),
+    )
+    comments = stash(StopWordsRemover(inputCol="all_words", outputCol="words").transform(written).drop("all_words"))
     return (
-        _with_leading_topic(comments, topics, seed)
+        _with_topic(comments.where(F.size("words") > 0), topics, seed)
         .groupBy(*month, "topic_no", "terms")
         .agg(F.count("*").alias("comments"), F.avg(given_grade()).alias("mean_grade"))
         .withColumn("comment_share", ratio("comments", group_total("comments", month)))
     )
 
 
-def _with_leading_topic(comments: DataFrame, topics: int, seed: int) -> DataFrame:
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=2).fit(comments)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+def _with_topic(comments: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Add ``topic_no`` and ``terms``, by a model of the ``VOCABULARY_SIZE`` words that the most comments share."""
+    usage = comments.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("comments"))
+    rarity = F.log1p(overall(comments, F.count("*")) / F.col("comments"))
+    common = usage.where(F.col("comments") > 1).orderBy(F.desc("comments"), "word").limit(VOCABULARY_SIZE)
+    weights = dict(common.select("word", rarity).collect())
+    if not weights:
         return comments.withColumns({"topic_no": F.lit(None).cast("int"), "terms": F.lit(None).cast("string")})
-    counted = counter.transform(comments)
-    rate = min(1.0, STEP_COMMENTS / comments.count())
-    model = LDA(k=topics, maxIter=STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed).fit(counted)
-    described = sorted(model.describeTopics(TERMS_SHOWN).collect())
-    terms = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
-    mixture = F.col("mixture")
-    leading = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture)).cast("int"))
-    return (
-        model.transform(counted)
-        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic_no", leading)
-        .withColumn("terms", F.element_at(terms, F.col("topic_no")))
-    )
+
+    # A comment made only of other words has no direction that cosine distance could compare.
+    vocabulary = list(weights)
+    marked = StopWordsRemover(inputCol="words", outputCol="other_words", stopWords=vocabulary).transform(comments)
+    is_comparable = F.size("other_words") < F.size("words")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
+    vectors = weigher.transform(counter.transform(marked.where(is_comparable)))
+    model = KMeans(k=topics, distanceMeasure="cosine", tol=1e-3, seed=seed).fit(vectors)
+
+    def describe(centre: np.ndarray) -> str:
+        return " ".join(vocabulary[at] for at in np.argsort(-centre, kind="stable")[:TERMS_SHOWN] if centre[at] > 0)
+
+    terms = F.lit([describe(centre) for centre in model.clusterCenters()])
+    topic = F.col("prediction")
+    themed = model.transform(vectors).withColumns({"topic_no": topic + 1, "terms": terms[topic]})
+    return stack(themed.select(*comments.columns, "topic_no", "terms"), marked.where(~is_comparable))

@@ -1,10 +1,11 @@
-"""Whether a free week will turn into a paid pass, judged at the end of that week."""
+"""Whether a free week will turn into a paid pass, predicted at the end of that week."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.curation.passes import PASS_TYPES
 from spokewise.functions.measures import total
 from spokewise.models import logistic
 from spokewise.reports.subscriptions import fold_subscriptions, is_converted, is_trial
@@ -13,7 +14,7 @@ from spokewise.session import stash
 TRIAL_DAYS = 7
 # Trials before the first date are learned from. Those from the second on are too recent to have an outcome.
 TEST_FROM, RECENT_FROM = date(2018, 6, 1), date(2018, 8, 1)
-FEATURES = ("pass_type", "log_trips", "share_of_days", "has_card")
+FEATURES = ("log_trips", "share_of_days", "has_card", *PASS_TYPES)
 
 
 def trial_weeks(passes: DataFrame, trips: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ def trial_weeks(passes: DataFrame, trips: DataFrame, users: DataFrame) -> DataFr
         .agg(total("trips").alias("trial_trips"), (F.count("trips") / TRIAL_DAYS).alias("share_of_days"))
         .join(users.select("user_id", (F.col("has_cc") == 1).cast("double").alias("has_card")), "user_id", "left")
         .withColumn("log_trips", F.log1p("trial_trips"))
+        .withColumns({name: F.col("pass_type") == name for name in PASS_TYPES})
     )
 
 
@@ -50,5 +52,5 @@ def trial_conversion_chances(
     split = F.when(start < test_from, "train").when(start < recent_from, "test").otherwise("recent")
     trials = stash(trial_weeks(passes, trips, users).withColumn("split_name", split))
     logistic.train(trials.where(F.col("split_name") == "train"), FEATURES, "converted", model_folder, prior=4.0)
-    scored = logistic.score(trials, model_folder, "probability")
+    scored = logistic.score(trials, FEATURES, model_folder, "probability")
     return scored.select("user_id", "pass_type", "day_start", "split_name", "trial_trips", "converted", "probability")

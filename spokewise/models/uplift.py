@@ -22,8 +22,8 @@ STRATUM = ["market", "trip_week", "is_new", "habit"]
 def coupon_uplift(trips: DataFrame, users: DataFrame, window_weeks: int = WINDOW_WEEKS) -> DataFrame:
     """Per coupon: its redeemers and cost, the extra trips and revenue per matched redeemer, and their totals.
 
-    A redeemer counts in the week of their first use of the coupon. They are matched if the weeks after
-    it are complete and riders like them exist. Estimates are null for a coupon without any such redeemer.
+    A redeemer counts in the week of their first use of the coupon. They are matched if the table covers
+    the weeks before and after it, and riders like them exist. Estimates are null if no redeemer is matched.
     """
     known = trips.where(F.col("user_id").isNotNull())
     weeks = _rider_weeks(known, users, window_weeks)
@@ -89,6 +89,7 @@ def _rider_weeks(trips: DataFrame, users: DataFrame, window_weeks: int) -> DataF
             F.floor(F.log2(summed("trips", -days, -1) + 1)).alias("habit"),
             *[(summed(name, 1, days) - summed(name, -days, -1)).cast("double").alias(name) for name in OUTCOMES],
         )
+        .where(F.col("trip_week") >= overall(trips, F.date_add(F.min("trip_week"), days)))
         .where(F.col("trip_week") < overall(trips, F.date_sub(F.max("trip_week"), days)))
         .join(users.select("user_id", "market", "join_date"), "user_id", "left")
         .withColumn("is_new", weeks_between("trip_week", "join_date") < window_weeks)

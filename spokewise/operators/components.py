@@ -6,9 +6,10 @@ at tile borders form a graph, which is then contracted with joins until no link
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.session import checkpoint
 
@@ -34,10 +35,8 @@ def grid_components(cells: DataFrame, reach_x: int, reach_y: int, tile_cells: in
     memberships = pieces.groupBy("node").agg(F.min("piece").alias("piece"), F.collect_set("piece").alias("pieces"))
     roots = connected_roots(memberships.select("piece", F.explode("pieces"))).toDF("piece", "root")
     root = F.coalesce("root", "piece")
-    return (
-        numbered.join(memberships.drop("pieces"), "node")
-        .join(roots, "piece", "left")
-        .select(*cells.columns, (F.pmod(root, _ROW) - _X_BIAS).alias("root_x"), F.shiftright(root, 32).alias("root_y"))
+    return join_null_safe(numbered.join(memberships, "node"), roots, ["piece"], "left").select(
+        *cells.columns, (F.pmod(root, _ROW) - _X_BIAS).alias("root_x"), F.shiftright(root, 32).alias("root_y")
     )
 
 
@@ -66,7 +65,8 @@ def _is_stars(edges: DataFrame) -> bool:
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.least(F.min("peer"), "node").alias("lowest")), "node")
+    lowest = edges.groupBy("node").agg(F.least(F.min("peer"), "node").alias("lowest"))
+    return join_null_safe(edges, lowest, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _pieces_by_tile(numbered: DataFrame, reach_x: int, reach_y: int, tile_cells:
                 parent = parent[parent]
         return pd.DataFrame({"node": nodes, "piece": nodes[parent]})
 
-    def tiles(axis: str, reach: int):
+    def tiles(axis: str, reach: int) -> Column:
         return F.explode(F.sequence(F.floor(F.col(axis) / tile_cells), F.floor((F.col(axis) + reach) / tile_cells)))
 
     return (

@@ -1,18 +1,21 @@
 """Joins in which null keys match, and ways to bring small results to large tables."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+JoinKind = Literal["inner", "left", "full", "left_semi", "left_anti"]
+
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind = "inner", where: Column | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null equals null; ``where`` narrows the match.
+    """An equi-join in which null equals null; ``where`` narrows the match.
 
     The keys appear once in the result. Both sides are shuffled for the join alone, which leaves
     adaptive execution free to split the rows of a hot key over many tasks.
@@ -20,7 +23,10 @@ def join_null_safe(
     twins = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     right = right.toDF(*[twins.get(name, name) for name in right.columns])
-    return left.join(right, condition if where is None else condition & where, how).drop(*twins.values())
+    joined = left.join(right, condition if where is None else condition & where, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -14,6 +14,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ class GroupedKMeans:
         read several times, so they should be saved.
         """
         scaling = points.groupBy(self.group).agg(F.array(*scales).alias("scales"))
-        moving = broadcast_if_small(self._starting_centres(points, scaling))
+        moving = self._starting_centres(points, scaling)
         settled = []
         while True:
             outcome = stash(self._lloyd_pass(points, moving))
@@ -58,19 +59,27 @@ class GroupedKMeans:
                 return stack(*settled)
 
     def assign(self, points: DataFrame, model: DataFrame) -> DataFrame:
-        """Add the model's columns, the index of the ``nearest`` centre (ties to the lower) and its ``squared_distance``."""
-
-        def distance(index: int) -> Column:
-            gaps = [f"(`{axis}` - get(centres, {index})[{at}]) * scales[{at}]" for at, axis in enumerate(self.axes)]
-            return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
-
-        return (
-            points.join(model, self.group)
-            .withColumn("_distances", F.array(*map(distance, range(self.k))))
-            .withColumn("squared_distance", F.array_min("_distances"))
-            .withColumn("nearest", F.array_position("_distances", F.col("squared_distance")).cast("int") - 1)
-            .drop("_distances")
-        )
+        """Add the model's columns and the index of each point's ``nearest`` centre; ties go to the lower."""
+        shape = (-1, self.k, len(self.axes))
+
+        @F.arrow_udf("int")
+        def nearest(point: pa.Array, scales: pa.Array, centres: pa.Array) -> pa.Array:
+            point, scales = (values.flatten().to_numpy().reshape(-1, 1, shape[2]) for values in (point, scales))
+            gaps = (point - centres.flatten().to_numpy().reshape(shape)) * scales
+            return pa.array(np.einsum("pca,pca->pc", gaps, gaps).argmin(axis=1), pa.int32())
+
+        # Copies of the first centre, which can never win a tie, give every group the same number of centres.
+        padding = F.array_repeat(F.col("centres")[0], self.k - F.size("centres"))
+        padded = model.withColumn("_padded", F.flatten(F.concat("centres", padding)))
+        located = points.join(broadcast_if_small(padded), self.group)
+        return located.withColumn("nearest", nearest(F.array(*self.axes), "scales", "_padded")).drop("_padded")
+
+    def _squared_distance(self, one: Column | Sequence[Column], other: Column) -> Column:
+        return reduce(add, [((one[at] - other[at]) * F.col("scales")[at]) ** 2 for at in range(len(self.axes))])
+
+    def _shared(self, values: Column) -> Column:
+        """An array that all points of a cluster have, taken by element so that the aggregate can use a hash table."""
+        return F.array(*[F.max(values[at]) for at in range(len(self.axes))])
 
     def _mean(self) -> Column:
         """The weighted mean of some points; exactly the point itself if they are all equal."""
@@ -135,24 +144,25 @@ class GroupedKMeans:
 
         A group that is short of centres gains them at the farthest points of its costliest clusters.
         """
-        shifts = [((F.col("mean")[at] - F.col("centre")[at]) * F.col("scales")[at]) ** 2 for at in range(len(self.axes))]
+        centre = F.col("centres")[F.col("nearest")]
         groups = (
             self.assign(points, model)
+            .withColumn("squared_distance", self._squared_distance([F.col(axis) for axis in self.axes], centre))
             .groupBy(self.group, "nearest")
             .agg(
+                self._shared(F.col("scales")).alias("scales"),
+                self._shared(centre).alias("centre"),
                 F.sum("weight").alias("weight"),
                 self._mean().alias("mean"),
                 F.sum(F.col("weight") * F.col("squared_distance")).alias("cost"),
                 F.array(*[F.max_by(axis, "squared_distance") for axis in self.axes]).alias("farthest"),
             )
-            .join(model, self.group)
-            .withColumn("centre", F.col("centres")[F.col("nearest")])
             .groupBy(self.group, "scales")
             .agg(
                 F.sort_array(F.collect_list(F.struct("centre", "weight", "mean"))).alias("clusters"),
                 F.collect_list(F.when(F.col("cost") > 0, F.struct("cost", "farthest"))).alias("spread"),
                 F.sum("cost").alias("cost"),
-                F.sum(F.col("weight") * reduce(add, shifts)).alias("saving"),
+                F.sum(F.col("weight") * self._squared_distance(F.col("mean"), F.col("centre"))).alias("saving"),
             )
         )
         missing = self.k - F.size("clusters")

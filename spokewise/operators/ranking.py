@@ -35,13 +35,15 @@ def latest_with_ties(rows: DataFrame, time: str, count: int, by: Sequence[str] =
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    candidates = _latest_buckets(rows, minute_number(time), F.count_distinct(time), count, by)
-    return _latest_buckets(candidates, F.col(time), F.count(time), count, by)
+    minute, instant = minute_number(time), F.col(time)
+    bounds = _cutoffs(rows, minute, F.count_distinct(time), count, by)
+    candidates = _from_cutoffs(rows, minute, broadcast_if_small(bounds) if by else bounds, by)
+    return _from_cutoffs(candidates, instant, _cutoffs(candidates, instant, F.count(time), count, by), by)
 
 
-def _latest_buckets(rows: DataFrame, bucket: Column, size: Column, count: int, by: Sequence[str]) -> DataFrame:
-    """The rows of the fewest latest buckets of each group whose sizes add up to ``count``."""
-    cutoffs = (
+def _cutoffs(rows: DataFrame, bucket: Column, size: Column, count: int, by: Sequence[str]) -> DataFrame:
+    """For each group, the earliest of the fewest latest buckets whose sizes add up to ``count``."""
+    return (
         rows.groupBy(*by, bucket.alias("_bucket"))
         .agg(size.alias("_size"))
         .withColumn("_later", running_total("_size", by, F.desc("_bucket")) - F.col("_size"))
@@ -49,9 +51,12 @@ def _latest_buckets(rows: DataFrame, bucket: Column, size: Column, count: int, b
         .groupBy(*by)
         .agg(F.min("_bucket").alias("_cutoff"))
     )
+
+
+def _from_cutoffs(rows: DataFrame, bucket: Column, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return rows.where(bucket >= cutoffs.scalar())
-    return join_null_safe(rows, broadcast_if_small(cutoffs), by, "left_semi", where=bucket >= F.col("_cutoff"))
+    return join_null_safe(rows, cutoffs, by, "left_semi", where=bucket >= F.col("_cutoff"))
 
 
 def with_dense_rank(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,8 @@ from spokewise.functions import ColumnOrName
 from spokewise.functions.measures import or_zero
 from spokewise.functions.periods import minute_number
 
+SLICE_MINUTES = 5
+
 
 def group_total(value: ColumnOrName, by: Sequence[str]) -> Column:
     """The sum of ``value`` over each row's group. Use it on aggregates, never on raw rows."""
@@ -24,34 +26,55 @@ def with_previous_time(
     rows: DataFrame,
     key: str,
     time: str,
-    day: str,
     ties: Sequence[ColumnOrName] = (),
     attributes: DataFrame | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous_time``: the ``time`` of the same key's preceding row, null for its first.
 
-    This equals ``lag(time)`` over the integer ``key`` in the order of ``time`` and ``ties``, but no
-    task sees all rows of a key. Rows are ordered within their clock minute only, and the first of
-    each minute takes its answer from a narrow summary with one row per key and minute.
+    This equals ``lag(time)`` over the integer ``key``, null being one key, in the order of ``time`` and
+    ``ties``. But the rows of the busiest keys are cut into slices of a few minutes that spread over all
+    tasks, and the first row of each slice takes its answer from a summary with one row per slice.
 
-    ``day`` names the column that holds the date of ``time``; a later filter on it passes through to
-    the scan. ``attributes``, at most one row per key, are joined to the summary and so reach the
-    rows without another shuffle of them. Null is one key.
+    ``attributes``, at most one row per key, reach the rows with that summary, without another shuffle of
+    them. ``outline`` is a cheaper table to summarize, with the same keys and times but possibly with repeats.
     """
-    # Two never-null columns stand for the key, so that windows and joins share their partitioning.
+    # Two never-null columns stand for the key, so that the window and the join share one partitioning.
     identity = {"_id": or_zero(key), "_no_id": F.isnull(key)}
-    minute = [*identity, day, "_minute"]
-    sliced = rows.withColumns({**identity, "_minute": minute_number(time)})
+    part = ["_slice", *identity]
+    outline = (rows if outline is None else outline).select(key, time).withColumns(identity)
+    busiest = _busiest(outline, list(identity)).withColumn("_busy", F.lit(True))
+    time_slice = F.floor(minute_number(time) / SLICE_MINUTES)
+    # An ordinary key has one slice, whose number is negative and differs by key, so sorts rarely look further.
+    only_slice = or_zero(key).bitwiseOR(-(2**63))
 
-    summary = sliced.groupBy(*minute).agg(F.max(time).alias("_latest"))
-    carried = F.lag("_latest").over(Window.partitionBy(*identity).orderBy("_minute"))
-    summary = summary.select(*minute, carried.alias("_carried"))
+    summary = outline.join(busiest, list(identity)).groupBy(*identity, time_slice.alias("_slice"))
+    summary = summary.agg(F.max(time).alias("_latest"))
+    facts = []
     if attributes is not None:
-        summary = summary.join(attributes.withColumns(identity).drop(key), list(identity), "left")
+        facts = [name for name in attributes.columns if name != key]
+        summary = summary.unionByName(
+            attributes.withColumns({**identity, "_slice": only_slice}), allowMissingColumns=True
+        )
+    slices = Window.partitionBy(*identity).orderBy("_slice")
+    from_first_slice = [F.first(name).over(slices).alias(name) for name in facts]
+    summary = summary.select(*part, F.lag("_latest").over(slices).alias("_carried"), *from_first_slice)
 
     return (
-        sliced.withColumn("_within", F.lag(time).over(Window.partitionBy(*minute).orderBy(time, *ties)))
-        .join(summary, minute, "left")
+        rows.withColumns(identity)
+        .join(busiest, list(identity), "left")
+        .withColumn("_slice", F.when(F.col("_busy"), time_slice).otherwise(only_slice))
+        .withColumn("_within", F.lag(time).over(Window.partitionBy(*part).orderBy(time, *ties)))
+        .join(summary, part, "left")
         .withColumn("previous_time", F.coalesce("_within", "_carried"))
-        .drop(*identity, "_minute", "_within", "_carried")
+        .drop(*part, "_busy", "_within", "_carried")
     )
+
+
+def _busiest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with the most rows: so many that any other key fills less than half of an average task.
+
+    Their number depends on the session's shuffle partitions and not on the data, which bounds the broadcast.
+    """
+    count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.broadcast(rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(count).drop("count"))

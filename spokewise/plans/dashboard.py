@@ -1,6 +1,7 @@
 """The data behind every dashboard page, for one choice of market and time grain."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from spokewise.reports import (
 )
 from spokewise.reports.scope import Scope
 from spokewise.session import run_together
+from spokewise.sources.store import Store, Table
 
 # The column of each dataset whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -44,13 +46,14 @@ CONTROL_COLUMNS = {
 def build_dashboard(snapshot: Snapshot, market: Choice = ANY, grain: str = "week") -> dict[str, DataFrame]:
     """The fourteen datasets of the dashboard, by name, all from the same snapshot.
 
-    The map has no all-markets view, so for that choice it shows the market that it opens on.
+    The map has no all-markets view, so for that choice it shows the market that it opens on. Raises
+    ``ValueError`` for an unknown grain, and for a market that is not given or that no user or trip has.
     """
-    if not market:
-        raise ValueError(f"choose a market, or {ANY!r} for all of them")
     scope = Scope(grain, market)
-    mapped_market = heatmaps.OPENING_MARKET if market == ANY else market
     users, trips, passes = snapshot.users, snapshot.trips, snapshot.passes
+    if not market or (market != ANY and scope.select(users).isEmpty() and scope.select(trips).isEmpty()):
+        raise ValueError(f"there is no market {market!r}; choose one from the selectors, or {ANY!r} for all")
+    mapped_market = heatmaps.OPENING_MARKET if market == ANY else market
     datasets = {
         "topline_tiles": lambda: headline.topline_tiles(snapshot.topline, trips),
         "conversion_funnel": lambda: funnel.conversion_funnel(users, scope),
@@ -70,6 +73,12 @@ def build_dashboard(snapshot: Snapshot, market: Choice = ANY, grain: str = "week
     return run_together(users.sparkSession, datasets)
 
 
+def save_datasets(datasets: Mapping[str, DataFrame], store: Store) -> None:
+    """Publish all datasets at once, each as a table of its name, for a front end to draw."""
+    with store.commit() as draft:
+        run_together(store.spark, {name: partial(draft.replace, Table(name), rows) for name, rows in datasets.items()})
+
+
 def summarize_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The row count of each dataset, and its control total if it has one."""
 

@@ -37,7 +37,8 @@ def upsert(
     # A small delivery is broadcast to pick its saved rows, so the rest of the table is never shuffled.
     matched = join_null_safe(draft.read(table), incoming.select(*keys), keys, "left_semi")
     new, old = F.col("new"), F.col("old")
-    pairs = join_null_safe(incoming.select(*keys, row.alias("new")), matched.select(*keys, row.alias("old")), keys, "left")
+    sides = incoming.select(*keys, row.alias("new")), matched.select(*keys, row.alias("old"))
+    pairs = join_null_safe(*sides, keys, "left")
     resolved = pairs.select(F.when(old.isNull(), new).otherwise(resolve(new, old)).alias("new"), old)
     changes = stash(resolved.where(~new.eqNullSafe(old)))
     swap_rows(draft, table, keys, changes.where(old.isNotNull()).select("old.*"), changes.select("new.*"))

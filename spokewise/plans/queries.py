@@ -34,8 +34,8 @@ def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The same refresh and summary, starting from the folder's CSV records."""
-    sheet = ParquetExtracts.in_folder(spark, folder).market_sheet()
-    return refresh.refresh_from_csv(read_staged_records(spark, folder), sheet, Store.scratch(spark, "snapshot")).summary()
+    records, sheet = read_staged_records(spark, folder), ParquetExtracts.in_folder(spark, folder).market_sheet()
+    return refresh.refresh_from_csv(records, sheet, Store.scratch(spark, "snapshot")).summary()
 
 
 def build_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     for delivery in _earlier_and_newest_trips(spark, folder):
         with store.commit() as draft:
             upserts.upsert_orders(draft, delivery)
-    return upserts.read_orders(store.current())
+    return store.current().read(upserts.ORDERS)
 
 
 def merge_trip_extracts(spark: SparkSession, folder: str) -> DataFrame:

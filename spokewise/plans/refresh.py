@@ -1,7 +1,6 @@
 """The batch refresh: from raw extracts, in Parquet or CSV, to a new snapshot."""
 
 import logging
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,11 +12,10 @@ from spokewise.curation.passes import clean_passes
 from spokewise.curation.trips import REPORTING_YEAR, clean_trips
 from spokewise.curation.users import clean_users
 from spokewise.plans.snapshot import FEEDBACK, PASSES, TRIPS, USERS, Snapshot, update_topline
-from spokewise.quality.csv_checks import FAULTY_RECORDS, faulty_records, with_problems
+from spokewise.quality.csv_checks import FAULTY_RECORDS, faulty_records, is_faulty, parse_with_problems
 from spokewise.session import run_together, stash
-from spokewise.sources import schemas
 from spokewise.sources.csv_records import EXTRACTS, CsvDelivery, CsvExtract
-from spokewise.sources.extracts import Extracts
+from spokewise.sources.extracts import Extracts, GivenExtracts
 from spokewise.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
@@ -45,7 +43,7 @@ def refresh_from_csv(records: DataFrame, market_sheet: DataFrame, store: Store,
     staged = run_together(store.spark, {name: partial(stash, rows) for name, rows in parsed.items()})
     with store.commit() as draft:
         jobs = {
-            "snapshot": partial(write_snapshot, draft, _StagedExtracts(staged, market_sheet), year),
+            "snapshot": partial(write_snapshot, draft, GivenExtracts(*staged.values(), market_sheet), year),
             "faults": partial(_report_faults, draft, faulty_records(*staged.values())),
         }
         run_together(store.spark, jobs)
@@ -82,26 +80,4 @@ def _report_faults(draft: Draft, faulty: DataFrame) -> None:
 
 def _parse_for_staging(delivery: CsvDelivery, extract: CsvExtract) -> DataFrame:
     """Typed rows that are saved once, so that no later step parses text. Only faulty records keep their text."""
-    judged = with_problems(delivery.parse(extract))
-    return judged.withColumn("record_text", F.when(F.col("problems").isNotNull(), F.col("record_text")))
-
-
-@dataclass(frozen=True)
-class _StagedExtracts:
-    staged: dict[str, DataFrame]
-    sheet: DataFrame
-
-    def users(self) -> DataFrame:
-        return self.staged["users"].select(*schemas.USERS)
-
-    def trips(self) -> DataFrame:
-        return self.staged["trips"].select(*schemas.TRIPS)
-
-    def passes(self) -> DataFrame:
-        return self.staged["passes"].select(*schemas.PASSES)
-
-    def feedback(self) -> DataFrame:
-        return self.staged["feedback"].select(*schemas.FEEDBACK)
-
-    def market_sheet(self) -> DataFrame:
-        return self.sheet
+    return parse_with_problems(delivery, extract).withColumn("record_text", F.when(is_faulty(), F.col("record_text")))

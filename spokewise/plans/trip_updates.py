@@ -5,8 +5,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.curation.trips import COLUMNS, HISTORY, IDENTITY, REPORTING_YEAR, clean_trips, located_trips, with_history
+from spokewise.curation.trips import (
+    COLUMNS,
+    HISTORY,
+    IDENTITY,
+    REPORTING_YEAR,
+    clean_trips,
+    located_trips,
+    with_history,
+)
 from spokewise.functions.measures import collected, or_zero
+from spokewise.functions.periods import midnight
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.plans.landing import land_trips, unseen_trips
@@ -36,7 +45,8 @@ def merge_trips(
     affected = join_null_safe(day_openers, fresh.select("user_id").distinct(), ["user_id"], "left_semi")
     timeline = stack(fresh, affected.withColumns({"was_saved": F.lit(True), "saved_gap": gap}).drop(*HISTORY))
     action = F.when(F.isnull("was_saved"), "inserted").when(~gap.eqNullSafe(F.col("saved_gap")), "updated")
-    changes = stash(with_history(timeline, users).select(*COLUMNS, action.alias("merge_action")).dropna(subset="merge_action"))
+    recomputed = with_history(timeline, users).select(*COLUMNS, action.alias("merge_action"))
+    changes = stash(recomputed.dropna(subset="merge_action"))
     swap_rows(draft, TRIPS, IDENTITY, removed=changes.where(F.col("merge_action") == "updated"), added=changes)
     update_topline(draft)
     return changes
@@ -48,13 +58,14 @@ def backfill_month(draft: Draft, raw_trips: DataFrame, users: DataFrame, markets
     Only that month's rows are deduplicated and shuffled in full. Earlier rows give just their times.
     """
     first_day = month.replace(day=1)
-    trips = clean_trips(raw_trips, users, markets, month.year)
-    in_month = F.col("trip_date").between(first_day, F.last_day(F.lit(first_day)))
-    draft.replace(TRIPS, trips.where(in_month), [first_day.isoformat()])
+    so_far = raw_trips.where(F.col("local_time") < midnight(first_day) + F.expr("INTERVAL 1 MONTH"))
+    draft.replace(TRIPS, clean_trips(so_far, users, markets, month.year, since=first_day), [first_day.isoformat()])
     update_topline(draft)
 
 
-def restate_weekly_revenue(draft: Draft, raw_trips: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
+def restate_weekly_revenue(
+    draft: Draft, raw_trips: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Add an extract's new trips to ``WEEKLY_FIGURES``, and return the figures that moved, before and after."""
     keys = ["market", "trip_week"]
     fresh = land_trips(draft, located_trips(raw_trips, markets, year))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.curation.users import RECORD_PRECEDENCE, describe_accounts, latest_records
-from spokewise.functions.periods import floor_period
 from spokewise.plans.merging import upsert
 from spokewise.sources import schemas
 from spokewise.sources.store import Draft, Table, Version
 
 # Curated users, each beside the raw record it came from, against which later records are compared.
 ACCOUNTS = Table("accounts", partition_by="start_month")
-ORDERS = Table("orders", partition_by="order_month")
+# The current version of each order, with the number of the extract that first brought it.
+ORDERS = Table("orders", partition_by="first_extract")
 ROWS_WITHOUT_ORDER = Table("rows_without_order")
 
 # Of an order's versions, the greatest in these columns is current; nulls rank lowest.
@@ -46,7 +46,7 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.max(F.struct(*VERSION_PRECEDENCE)).alias("current"), F.min("extract_no").alias("first_extract"))
         .select("order_id", "current.*", "first_extract")
-        .select(*schemas.NUMBERED_TRIPS, "first_extract", floor_period("local_time", "month").alias("order_month"))
+        .select(*schemas.NUMBERED_TRIPS, "first_extract")
     )
 
     def resolve(new: Column, old: Column) -> Column:
@@ -56,11 +56,6 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
     return upsert(draft, ORDERS, ["order_id"], incoming, resolve)
 
 
-def read_orders(version: Version) -> DataFrame:
-    """The current version of each order, with the number of the extract that first brought it."""
-    return version.read(ORDERS).drop(ORDERS.partition_by)
-
-
 def _greater(new: Column, old: Column, *fields: str) -> Column:
     new_rank, old_rank = (F.struct(*[row[name].alias(name) for name in fields]) for row in (new, old))
     return F.when(new_rank > old_rank, new).otherwise(old)

@@ -1,5 +1,6 @@
 """An account of every input row of the refresh: kept, or dropped and why."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from spokewise.sources.store import Store, Table
 KEPT = "kept"
 
 
-def judge_rows(extracts: Extracts, year: int = REPORTING_YEAR) -> dict[str, DataFrame]:
+def rows_with_outcomes(extracts: Extracts, year: int = REPORTING_YEAR) -> dict[str, DataFrame]:
     """Each source's raw rows with their ``outcome`` and the number of ``copies`` that had it.
 
     Equal rows are counted instead of numbered, so even a row repeated billions of times is one row here.
@@ -52,13 +53,13 @@ def quarantine_table(source: str) -> Table:
 def account_for_rows(extracts: Extracts, quarantine: Store, year: int = REPORTING_YEAR) -> DataFrame:
     """Save the dropped rows to ``quarantine`` and count the input rows of each source and outcome.
 
-    The counts come from the saved rows and the size of each source, so the sources are judged only once.
+    The counts come from the saved rows and the size of each source, so the sources are shuffled only once.
     """
-    judged = judge_rows(extracts, year)
+    labelled = rows_with_outcomes(extracts, year)
     with quarantine.commit() as draft:
         writes = {
             source: partial(draft.replace, quarantine_table(source), rows.where(F.col("outcome") != KEPT))
-            for source, rows in judged.items()
+            for source, rows in labelled.items()
         }
         dropped = run_together(quarantine.spark, writes)
     inputs = (extracts.users(), extracts.trips(), extracts.passes(), extracts.feedback(), extracts.market_sheet())
@@ -69,7 +70,7 @@ def account_for_rows(extracts: Extracts, quarantine: Store, year: int = REPORTIN
             _each_row(rows.select(), F.lit(KEPT)),
             dropped[source].rows.select(F.inline(F.array(as_dropped, off_the_kept))),
         ).withColumn("source_name", F.lit(source))
-        for source, rows in zip(judged, inputs, strict=True)
+        for source, rows in zip(labelled, inputs, strict=True)
     ]
     totals = stack(*entries).groupBy("source_name", "outcome").agg(F.sum("copies").alias("row_count"))
     return totals.where(F.col("row_count") > 0)
@@ -87,7 +88,7 @@ def _first_and_other_copies(counted: DataFrame, first: Column, others: str) -> D
     return counted.select("*", F.inline(shares)).where(F.col("copies") > 0).drop("count")
 
 
-def _one_kept_per_key(rows: DataFrame, key: str, rank: Column, best) -> DataFrame:
+def _one_kept_per_key(rows: DataFrame, key: str, rank: Column, best: Callable[[Column], Column]) -> DataFrame:
     counted = rows.groupBy(*rows.columns).count()
     winners = rows.groupBy(key).agg(best(rank).alias("_best"))
     outcome = F.when(rank == F.col("_best"), KEPT).otherwise("superseded")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.labels import NULL_TEXT
+from spokewise.functions.parsing import MISSING_TEXTS
 from spokewise.operators.reshape import stack
-from spokewise.sources.csv_records import EXTRACTS, RECORDS, CsvDelivery, expected_names, header_names
+from spokewise.sources.csv_records import EXTRACTS, RECORDS, CsvDelivery, CsvExtract, expected_names, header_names
 from spokewise.sources.store import Draft, Table
 
 FAULTY_RECORDS = Table("faulty_records")
@@ -33,33 +35,37 @@ def header_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def with_problems(parsed: DataFrame) -> DataFrame:
-    """Condense the diagnostics of ``CsvDelivery.parse`` into a list of ``problems``, null for a sound record."""
+def parse_with_problems(delivery: CsvDelivery, extract: CsvExtract) -> DataFrame:
+    """The records of ``extract`` with their typed columns and a list of their ``problems``, empty for most."""
 
-    def problem(name: str, column: str | None = None, text: Column | None = None) -> Column:
-        facts = {"problem": name, "column_name": column, "field_text": text}
+    def problem(name: Column | str, column_name: Column | None = None, text: Column | None = None) -> Column:
+        facts = {"problem": name, "column_name": column_name, "field_text": text}
         return F.struct(*[F.lit(fact).cast("string").alias(label) for label, fact in facts.items()])
 
+    def bad_value(is_null: Column, at: Column) -> Column:
+        text = F.col("texts")[at]
+        return F.when(is_null & ~text.isin(*MISSING_TEXTS, NULL_TEXT), problem("bad_value", extract.names()[at], text))
+
     surplus = F.col("surplus_fields")
-    lost = {name: F.col("unreadable")[name] for name in parsed.schema["unreadable"].dataType.names}
-    found = F.array(
-        F.when(surplus < 0, problem("too_few_fields")).when(surplus > 0, problem("too_many_fields")),
-        *[F.when(text.isNotNull(), problem("bad_value", name, text)) for name, text in lost.items()],
-    )
-    is_faulty = (surplus != 0) | F.coalesce(*lost.values()).isNotNull()
-    return parsed.withColumn("problems", F.when(is_faulty, F.array_compact(found))).drop("surplus_fields", "unreadable")
+    bad_width = F.when(surplus != 0, problem(F.when(surplus < 0, "too_few_fields").otherwise("too_many_fields")))
+    bad_values = F.transform(F.array(*map(F.isnull, extract.schema)), bad_value)
+    problems = F.array_compact(F.array_append(bad_values, bad_width))
+    return delivery.parse(extract).select(*RECORDS, *extract.schema, problems.alias("problems"))
+
+
+def is_faulty() -> Column:
+    """Whether ``parse_with_problems`` found any problem with a record."""
+    return F.size("problems") > 0
 
 
-def faulty_records(*judged: DataFrame) -> DataFrame:
-    """The records, unchanged, for which ``with_problems`` found any, with their ``problems``."""
-    # Filtering on a generator's output keeps Spark from copying all the parsing into the filter.
-    once = F.explode(F.array("problems")).alias("problems")
-    return stack(*[rows.select(*RECORDS, once) for rows in judged]).where(F.col("problems").isNotNull())
+def faulty_records(*parsed: DataFrame) -> DataFrame:
+    """The records, unchanged, that have ``problems``, together with those."""
+    return stack(*[rows.select(*RECORDS, "problems") for rows in parsed]).where(is_faulty())
 
 
 def quarantine_faulty_records(draft: Draft, delivery: CsvDelivery) -> DataFrame:
     """Save the ``faulty_records`` of a delivery and return them as saved."""
-    faulty = faulty_records(*[with_problems(delivery.parse(extract)) for extract in EXTRACTS])
+    faulty = faulty_records(*[parse_with_problems(delivery, extract) for extract in EXTRACTS])
     return draft.replace(FAULTY_RECORDS, faulty).rows
 
 

@@ -22,7 +22,7 @@ def unmapped_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that count more than once because they were restated."""
-    return reconciliation.conflicting_orders(Curated.in_folder(spark, folder).rides)
+    return reconciliation.conflicting_orders(Curated.in_folder(spark, folder).trip_log)
 
 
 def user_summary_mismatches(spark: SparkSession, folder: str) -> DataFrame:

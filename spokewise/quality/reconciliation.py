@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.trips import IDENTITY, REPORTING_YEAR
 from spokewise.functions.measures import collected, or_zero, total
+from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.sources import schemas
 
@@ -31,15 +32,20 @@ def unmapped_cities(users: DataFrame, trips: DataFrame, markets: DataFrame) -> D
 
 
 def conflicting_orders(trips: DataFrame) -> DataFrame:
-    """The orders that have several versions and so count more than once, with the raw columns that differ."""
+    """The orders that have several versions and so count more than once, with the raw columns that differ.
+
+    ``trips`` may still hold repeats. A count of ids first finds the few orders that are worth comparing.
+    """
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     changed = [F.when(differs(name), raw) for name, raw in zip(IDENTITY, schemas.TRIPS) if name != "order_id"]
     amounts = {"min": F.min, "max": F.max, "sum": F.sum}
+    recurring = trips.groupBy("order_id").agg(F.count("order_id").alias("rows")).where(F.col("rows") > 1)
     return (
-        trips.where(F.col("order_id").isNotNull())
+        join_null_safe(trips.select(*IDENTITY), recurring, ["order_id"], "left_semi")
+        .distinct()
         .groupBy("order_id")
         .agg(
             F.count("*").alias("versions"),

@@ -30,18 +30,21 @@ def agg_sum_if(spark: SparkSession, folder: str) -> DataFrame:
 def agg_count_if(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each day's ratings are complaints?"""
     complaints = F.count_if(F.col("grade").isin(*COMPLAINT_GRADES)).alias("complaints")
-    return Curated.in_folder(spark, folder).ratings.groupBy("feedback_date").agg(F.count("*").alias("ratings"), complaints)
+    ratings = Curated.in_folder(spark, folder).ratings
+    return ratings.groupBy("feedback_date").agg(F.count("*").alias("ratings"), complaints)
 
 
 def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """How many riders had each month, with all anonymous trips counted as one rider?"""
-    return Curated.in_folder(spark, folder).trip_log.groupBy("trip_month").agg(distinct_count("user_id").alias("riders"))
+    trips = Curated.in_folder(spark, folder).trip_log
+    return trips.groupBy("trip_month").agg(distinct_count("user_id").alias("riders"))
 
 
 def agg_min_max(spark: SparkSession, folder: str) -> DataFrame:
     """When did each market have its first and its latest trip, and what was its dearest?"""
     extremes = [F.min("trip_time").alias("first_trip"), F.max("trip_time").alias("latest_trip")]
-    return Curated.in_folder(spark, folder).located_log.groupBy("market").agg(*extremes, F.max("price").alias("top_price"))
+    trips = Curated.in_folder(spark, folder).located_log
+    return trips.groupBy("market").agg(*extremes, F.max("price").alias("top_price"))
 
 
 def agg_first_by_time(spark: SparkSession, folder: str) -> DataFrame:

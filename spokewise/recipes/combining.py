@@ -65,7 +65,7 @@ def union_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stack_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads, trips and revenue of exactly the seven days of last week, one labelled row each."""
-    tables, last_week = Curated.in_folder(spark, folder), {"prior_weeks": 1, "full_week": True, "half_open": True}
+    tables, last_week = Curated.in_folder(spark, folder), {"week": headline.PREVIOUS_WEEK, "half_open": True}
     figures = {
         "Downloads": headline.kpi_downloads(tables.accounts, **last_week),
         "Trips": headline.kpi_trips(tables.rides, **last_week),

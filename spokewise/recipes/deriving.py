@@ -53,7 +53,8 @@ def classify_recency(spark: SparkSession, folder: str) -> DataFrame:
 def decode_renewal_status(spark: SparkSession, folder: str) -> DataFrame:
     """Which renewal status codes occur, and which of them have a name?"""
     name = labels.decode("autorenew_status", labels.RENEWAL_STATUSES).alias("status_name")
-    return Curated.in_folder(spark, folder).pass_records.groupBy("autorenew_status", name).agg(F.count("*").alias("records"))
+    records = Curated.in_folder(spark, folder).pass_records
+    return records.groupBy("autorenew_status", name).agg(F.count("*").alias("records"))
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:

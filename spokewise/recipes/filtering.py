@@ -12,7 +12,7 @@ from spokewise.functions.labels import has_coupon
 from spokewise.functions.parsing import field_text, split_fields
 from spokewise.functions.periods import in_year
 from spokewise.reports.cohorts import cohort_members
-from spokewise.reports.headline import rows_in_week
+from spokewise.reports.headline import PREVIOUS_WEEK, rows_in_week
 from spokewise.sources.csv_records import header_names, read_staged_records
 
 
@@ -25,8 +25,8 @@ def strip_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings with the key names of the trips table, ready to be joined to it."""
-    ratings = Curated.in_folder(spark, folder).ratings
-    return ratings.select("id", "user_id", "orderno", "grade").withColumnsRenamed({"id": "rating_id", "orderno": "order_id"})
+    ratings = Curated.in_folder(spark, folder).ratings.select("id", "user_id", "orderno", "grade")
+    return ratings.withColumnsRenamed({"id": "rating_id", "orderno": "order_id"})
 
 
 def select_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def filter_year(spark: SparkSession, folder: str) -> DataFrame:
 def filter_between(spark: SparkSession, folder: str) -> DataFrame:
     """Which trips make up the headline figure for last week, both of its ends included?"""
     rides = Curated.in_folder(spark, folder).rides
-    return rows_in_week(rides, "trip_time", prior_weeks=1, full_week=True).select("order_id", "trip_time")
+    return rows_in_week(rides, "trip_time", PREVIOUS_WEEK).select("order_id", "trip_time")
 
 
 def filter_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,8 @@ def filter_in_list(spark: SparkSession, folder: str) -> DataFrame:
 def filter_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Which trips in any mapped market cost their rider nothing at the time?"""
     unpaid = matches("market", ANY) & matches("trip_payment_type", re.compile("Free|Pass"))
-    return Curated.in_folder(spark, folder).located_rides.where(unpaid).select("order_id", "market", "trip_payment_type")
+    rides = Curated.in_folder(spark, folder).located_rides
+    return rides.where(unpaid).select("order_id", "market", "trip_payment_type")
 
 
 def filter_has_coupon(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ from spokewise.curation.users import latest_records
 from spokewise.functions.labels import PAYMENT_TYPES, has_coupon, position_in
 from spokewise.functions.measures import distinct_count
 from spokewise.operators import ranking, windows
-from spokewise.operators.joins import join_null_safe
 from spokewise.reports import cohorts
 from spokewise.reports.heatmaps import RECENT_TRIPS
 
@@ -21,8 +20,10 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def lag_gap(spark: SparkSession, folder: str) -> DataFrame:
     """When had the rider of each trip last ridden, and how many days before?"""
-    lagged = with_previous_trip(Curated.in_folder(spark, folder).rides)
-    return lagged.select("order_id", "user_id", "trip_time", "previous_time", "time_since_last_trip")
+    tables = Curated.in_folder(spark, folder)
+    gap = F.datediff("trip_date", F.to_date("previous_time")).alias("time_since_last_trip")
+    lagged = with_previous_trip(tables.rides, tables.trip_log)
+    return lagged.select("order_id", "user_id", "trip_time", "previous_time", gap)
 
 
 def partition_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,8 @@ def partition_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's riders by payment type beside the week's riders, which are fewer than their sum."""
     trips = Curated.in_folder(spark, folder).trip_log
     by_type = trips.groupBy("trip_week", "trip_payment_type").agg(distinct_count("user_id").alias("riders"))
-    return join_null_safe(by_type, trips.groupBy("trip_week").agg(distinct_count("user_id").alias("week_riders")), ["trip_week"])
+    by_week = trips.groupBy("trip_week").agg(distinct_count("user_id").alias("week_riders"))
+    return by_type.join(by_week, "trip_week")
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,8 @@ def order_fixed_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_by_measure(spark: SparkSession, folder: str) -> DataFrame:
     """The year's coupons, numbered from the least to the most used."""
-    uses = Curated.in_folder(spark, folder).rides.where(has_coupon()).groupBy("coupon_name").agg(F.count("*").alias("uses"))
+    redeemed = Curated.in_folder(spark, folder).rides.where(has_coupon())
+    uses = redeemed.groupBy("coupon_name").agg(F.count("*").alias("uses"))
     return ranking.with_dense_rank(uses, "coupon_order", ["uses", "coupon_name"])
 
 

@@ -1,17 +1,25 @@
 """Which coupons are redeemed, by whom, and whether their riders come back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.trips import trip_order
 from spokewise.functions.labels import LAPSE_DAYS, has_coupon, lifecycle_segment
 from spokewise.functions.measures import collected, distinct_count, dollars, ratio
+from spokewise.functions.periods import floor_period
 from spokewise.operators.joins import overall
 from spokewise.operators.ranking import first_per_key, latest_period, with_dense_rank
 from spokewise.operators.windows import group_total
 from spokewise.reports.scope import WEEKLY, Scope
 
 
+def latest_coupon_period(trips: DataFrame, scope: Scope = WEEKLY) -> date | None:
+    """The first day of the period that ``redemptions`` covers. Earlier trips need not be curated for it."""
+    return scope.select(trips.where(has_coupon())).agg(floor_period(F.max("trip_time"), scope.grain)).first()[0]
+
+
 def redemptions(trips: DataFrame, scope: Scope = WEEKLY) -> DataFrame:
     """Uses and users of each coupon by the lifecycle segment of the trip, in the latest period with any use.
 
@@ -37,14 +45,15 @@ def coupon_riders(trips: DataFrame, scope: Scope = WEEKLY) -> DataFrame:
     return redemptions(trips, scope).groupBy(*scope.series, "coupon_name").agg(F.sum("unique_users").alias("riders"))
 
 
-def coupon_repeat_rate(trips: DataFrame, days: int = LAPSE_DAYS) -> DataFrame:
+def coupon_repeat_rate(trips: DataFrame, log: DataFrame | None = None, days: int = LAPSE_DAYS) -> DataFrame:
     """By the month and coupon of riders' first trips: how many ride again within ``days``, and what they pay then.
 
     A null ``coupon_name`` is the group that began without a coupon. Rides on the first day are no
-    return, and riders who have not yet had ``days`` days to come back are left out.
+    return, and riders who have not yet had ``days`` days to come back are left out. ``log`` may give
+    the same trips before their repeats were removed, which is enough to find each rider's first.
     """
-    known = trips.where(F.col("user_id").isNotNull())
-    matured = known.where(F.col("trip_date") <= overall(trips, F.date_sub(F.max("trip_date"), days)))
+    log, has_id = trips if log is None else log, F.col("user_id").isNotNull()
+    matured = log.where(has_id & (F.col("trip_date") <= overall(log, F.date_sub(F.max("trip_date"), days))))
     firsts = first_per_key(matured, ["user_id"], trip_order()).select(
         "user_id",
         "trip_month",
@@ -52,7 +61,7 @@ def coupon_repeat_rate(trips: DataFrame, days: int = LAPSE_DAYS) -> DataFrame:
         F.when(has_coupon(), F.col("coupon_name")).alias("coupon_name"),
         "coupon_amount",
     )
-    ride_days = known.groupBy("user_id", "trip_date").agg(F.sum(collected()).alias("paid"))
+    ride_days = trips.where(has_id).groupBy("user_id", "trip_date").agg(F.sum(collected()).alias("paid"))
     follows = F.datediff("trip_date", "first_date").between(1, days)
     return (
         firsts.join(ride_days, "user_id")

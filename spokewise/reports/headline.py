@@ -2,8 +2,14 @@
 
 Each source is measured from its own anchor, its latest time, so that a source that is delivered
 late is still compared like with like. A week "to date" ends at the anchor's time of that week.
+
+A range includes both its ends, so a full week also takes the first instant of the next one; for pass
+sales, which are dated by day, that is all of Monday. An anchor timestamp exactly on Monday 00:00 is not
+extended to a full week at all. With ``half_open``, a full week is always just its own seven days.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -14,9 +20,16 @@ from spokewise.functions.periods import ceil_week, floor_period, next_monday, sh
 from spokewise.operators.joins import overall
 from spokewise.operators.reshape import stack
 
-RANGE = ["prior_weeks", "full_week"]
-# Week to date, previous week to date and previous week, as (prior_weeks, full_week).
-TIME_FRAMES = {"WTD": (0, False), "PWTD": (1, False), "PW": (1, True)}
+
+class Week(NamedTuple):
+    """The week that lies ``prior_weeks`` before the anchor's, either to date or in full."""
+
+    prior_weeks: int = 0
+    full_week: bool = False
+
+
+WEEK_TO_DATE, PREVIOUS_WEEK_TO_DATE, PREVIOUS_WEEK = Week(0), Week(1), Week(1, full_week=True)
+TIME_FRAMES = {"WTD": WEEK_TO_DATE, "PWTD": PREVIOUS_WEEK_TO_DATE, "PW": PREVIOUS_WEEK}
 
 
 def recent_weeks(rows: DataFrame, time: str, weeks: int) -> DataFrame:
@@ -29,59 +42,27 @@ def recent_weeks(rows: DataFrame, time: str, weeks: int) -> DataFrame:
     return rows.where(F.col(time) >= horizon).withColumn("anchor", shift_time(horizon, days=reach))
 
 
-def in_week_ranges(rows: DataFrame, time: str, weeks: int | None = None, half_open: bool = False) -> DataFrame:
-    """Each row once for every range it counts in, named by ``prior_weeks`` and ``full_week``.
-
-    A range includes both its ends, so a full week also takes the first instant of the next one: for a
-    date column that is all of Monday. An anchor timestamp exactly on Monday 00:00 is not extended at all.
-    With ``half_open``, a full week is always just its own seven days.
-    """
-    rows = rows.where(F.col(time).isNotNull())
-    anchored = rows.withColumn("anchor", overall(rows, F.max(time))) if weeks is None else recent_weeks(rows, time, weeks)
-    candidates = [
-        F.struct((weeks_between("anchor", time) + back).alias("prior_weeks"), F.lit(full).alias("full_week"))
-        for back, full in ((0, False), (0, True), (1, True))
-    ]
-    moment = F.col(time).cast("timestamp_ntz")
-    moved = shift_time("anchor", days=F.col("prior_weeks") * -7)
-    if half_open:
-        in_full_week = moment < next_monday(moved)
-    else:
-        in_full_week = moment <= (next_monday(moved) if rows.schema[time].dataType == DateType() else ceil_week(moved))
-    before_end = F.when(F.col("full_week"), in_full_week).otherwise(moment <= moved)
-    return anchored.select("*", F.inline(F.array(*candidates))).where((moment >= floor_period(moved, "week")) & before_end)
-
-
-def _is_range(prior_weeks: int, full_week: bool) -> Column:
-    return (F.col("prior_weeks") == prior_weeks) & (F.col("full_week") == full_week)
-
-
-def rows_in_week(
-    rows: DataFrame, time: str, prior_weeks: int = 0, full_week: bool = False, half_open: bool = False
-) -> DataFrame:
-    """The rows of one range of ``in_week_ranges``."""
-    ranged = in_week_ranges(rows, time, prior_weeks, half_open)
-    return ranged.where(_is_range(prior_weeks, full_week)).select(*rows.columns)
+def rows_in_week(rows: DataFrame, time: str, week: Week = WEEK_TO_DATE, half_open: bool = False) -> DataFrame:
+    """The rows whose ``time``, a timestamp or date column, counts for ``week``."""
+    ranged = _in_week_ranges(_anchored(rows, time, week.prior_weeks), half_open)
+    return ranged.where(_is_week(week)).select(*rows.columns)
 
 
-def kpi_downloads(users: DataFrame, prior_weeks: int = 0, full_week: bool = False, half_open: bool = False) -> DataFrame:
+def kpi_downloads(users: DataFrame, week: Week = WEEK_TO_DATE, half_open: bool = False) -> DataFrame:
     """One row with the ``downloads`` of one week."""
-    return rows_in_week(users, "download_date", prior_weeks, full_week, half_open).agg(F.count("*").alias("downloads"))
+    return rows_in_week(users, "download_date", week, half_open).agg(F.count("*").alias("downloads"))
 
 
-def kpi_trips(trips: DataFrame, prior_weeks: int = 0, full_week: bool = False, half_open: bool = False) -> DataFrame:
+def kpi_trips(trips: DataFrame, week: Week = WEEK_TO_DATE, half_open: bool = False) -> DataFrame:
     """One row with the ``trips`` of one week."""
-    return rows_in_week(trips, "trip_time", prior_weeks, full_week, half_open).agg(F.count("*").alias("trips"))
+    return rows_in_week(trips, "trip_time", week, half_open).agg(F.count("*").alias("trips"))
 
 
-def kpi_revenue(
-    trips: DataFrame, passes: DataFrame, prior_weeks: int = 0, full_week: bool = False, half_open: bool = False
-) -> DataFrame:
+def kpi_revenue(trips: DataFrame, passes: DataFrame, week: Week = WEEK_TO_DATE, half_open: bool = False) -> DataFrame:
     """One row with the ``revenue`` of one week, from trips and from pass sales."""
-    week = (prior_weeks, full_week, half_open)
     return stack(
-        rows_in_week(trips, "trip_time", *week).select(collected().alias("money")),
-        rows_in_week(passes, "pay_date", *week).select("money"),
+        rows_in_week(trips, "trip_time", week, half_open).select(collected().alias("money")),
+        rows_in_week(passes, "pay_date", week, half_open).select("money"),
     ).agg(dollars("money").alias("revenue"))
 
 
@@ -98,18 +79,19 @@ def kpi_history(
     else:
         listed = trips.sparkSession.range(0, weeks + 1, 1, 1).select(F.col("id").cast("int").alias("prior_weeks"))
 
-    def tally(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
+    def events(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
         narrow = rows.select(time, *[value.alias(name) for name, value in measures.items()])
-        return in_week_ranges(narrow, time, weeks, half_open).select(*RANGE, *measures)
+        return _anchored(narrow, time, weeks).drop(time)
 
+    counted = stack(
+        events(users, "download_date", downloads=F.lit(1)),
+        events(trips, "trip_time", trips=F.lit(1), revenue=collected()),
+        events(passes, "pay_date", revenue=F.col("money")),
+    )
+    listed = listed.select("*", F.explode(F.lit([False, True])).alias("full_week"), F.lit(True).alias("listed"))
     return (
-        stack(
-            listed.select("*", F.explode(F.lit([False, True])).alias("full_week"), F.lit(True).alias("listed")),
-            tally(users, "download_date", downloads=F.lit(1)),
-            tally(trips, "trip_time", trips=F.lit(1), revenue=collected()),
-            tally(passes, "pay_date", revenue=F.col("money")),
-        )
-        .groupBy(*RANGE)
+        stack(listed, _in_week_ranges(counted, half_open))
+        .groupBy(*Week._fields)
         .agg(
             total("downloads").alias("downloads"),
             total("trips").alias("trips"),
@@ -123,7 +105,7 @@ def kpi_history(
 
 def topline(users: DataFrame, trips: DataFrame, passes: DataFrame, half_open: bool = False) -> DataFrame:
     """The nine headline figures: three measures for each of the ``TIME_FRAMES``, over all markets."""
-    time_frame = F.coalesce(*[F.when(_is_range(*week), name) for name, week in TIME_FRAMES.items()])
+    time_frame = F.coalesce(*[F.when(_is_week(week), name) for name, week in TIME_FRAMES.items()])
     measures = [F.col(name).cast("double").alias(name.capitalize()) for name in ("downloads", "trips", "revenue")]
     return (
         kpi_history(users, trips, passes, weeks=1, half_open=half_open)
@@ -155,3 +137,31 @@ def topline_tiles(figures: DataFrame, trips: DataFrame) -> DataFrame:
             time_label("last_updated").alias("label"),
         ),
     )
+
+
+def _anchored(rows: DataFrame, time: str, weeks: int | None) -> DataFrame:
+    """Add ``time`` as the timestamp ``moment``, the source's ``anchor``, and whether it is dated ``by_day``."""
+    rows, moment = rows.where(F.col(time).isNotNull()), F.col(time).cast("timestamp_ntz")
+    rows = rows.withColumn("anchor", overall(rows, F.max(moment))) if weeks is None else recent_weeks(rows, time, weeks)
+    return rows.withColumns({"moment": moment, "by_day": F.lit(rows.schema[time].dataType == DateType())})
+
+
+def _in_week_ranges(anchored: DataFrame, half_open: bool) -> DataFrame:
+    """Each row once for every ``Week`` that it counts in: its own, to date or in full, or the full one before."""
+    own_week = weeks_between("anchor", "moment")
+    candidates = [
+        F.struct((own_week + back).alias("prior_weeks"), F.lit(full).alias("full_week"))
+        for back, full in ((0, False), (0, True), (1, True))
+    ]
+    moment, moved = F.col("moment"), shift_time("anchor", days=F.col("prior_weeks") * -7)
+    if half_open:
+        in_full_week = moment < next_monday(moved)
+    else:
+        in_full_week = moment <= F.when(F.col("by_day"), next_monday(moved)).otherwise(ceil_week(moved))
+    before_end = F.when(F.col("full_week"), in_full_week).otherwise(moment <= moved)
+    placed = anchored.select("*", F.inline(F.array(*candidates)))
+    return placed.where((moment >= floor_period(moved, "week")) & before_end)
+
+
+def _is_week(week: Week) -> Column:
+    return (F.col("prior_weeks") == week.prior_weeks) & (F.col("full_week") == week.full_week)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.choices import ANY, Choice, matches
 from spokewise.functions.geo import CELL_METRES, has_valid_start, start_cell
 from spokewise.operators.components import grid_components
+from spokewise.operators.joins import join_null_safe
 from spokewise.operators.ranking import latest_with_ties
 
 # The market that the map opens on, and how many of the latest trips it draws.
@@ -56,4 +57,4 @@ def hot_zones(density: DataFrame, busy_trips: int = BUSY_CELL_TRIPS) -> DataFram
     busy = density.where(F.col("trips") >= busy_trips)
     zoned = grid_components(busy, reach_x=2, reach_y=1).withColumnsRenamed({"root_x": "zone_x", "root_y": "zone_y"})
     zones = zoned.groupBy("zone_x", "zone_y").agg(F.count("*").alias("zone_cells"), F.sum("trips").alias("zone_trips"))
-    return zoned.join(zones, ["zone_x", "zone_y"]).select(*zoned.columns, "zone_cells", "zone_trips")
+    return join_null_safe(zoned, zones, ["zone_x", "zone_y"])

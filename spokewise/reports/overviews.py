@@ -1,6 +1,6 @@
 """Views that bring all four curated tables together: per market and week, and per rider."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import LAPSE_DAYS
@@ -8,18 +8,20 @@ from spokewise.functions.measures import collected, distinct_count, dollars, giv
 from spokewise.functions.periods import floor_period
 from spokewise.operators.joins import join_null_safe, overall
 from spokewise.operators.reshape import stack
+from spokewise.operators.windows import group_total
 
 
 def market_scorecard(users: DataFrame, trips: DataFrame, passes: DataFrame, feedback: DataFrame) -> DataFrame:
     """Signups, trips, revenue and grades of each market and week, with the change in trips on the week before."""
 
-    def weekly(rows: DataFrame, day: str, **measures) -> DataFrame:
+    def weekly(rows: DataFrame, day: str, **measures: Column) -> DataFrame:
         weeks = rows.where(F.col(day).isNotNull()).groupBy("market", floor_period(day, "week").alias("week_start"))
         return weeks.agg(*[measure.alias(name) for name, measure in measures.items()])
 
+    riders = distinct_count("user_id")
     sources = stack(
         weekly(users, "join_date", downloads=F.count("*"), registrations=F.sum("has_registered")),
-        weekly(trips, "trip_date", trips=F.count("*"), riders=distinct_count("user_id"), trip_revenue=F.sum(collected())),
+        weekly(trips, "trip_date", trips=F.count("*"), riders=riders, trip_revenue=F.sum(collected())),
         weekly(passes, "pay_date", pass_revenue=F.sum("money")),
         weekly(feedback, "feedback_date", mean_grade=F.avg(given_grade())),
     )
@@ -41,13 +43,7 @@ def rider_profiles(
 ) -> DataFrame:
     """One marketing record per account: riding, spending, grades given, and whether the rider has lapsed."""
     summaries = (
-        trips.groupBy("user_id").agg(
-            F.count("*").alias("trips"),
-            F.count_distinct("trip_date").alias("active_days"),
-            F.max("trip_time").alias("last_trip_time"),
-            F.mode("market", deterministic=True).alias("main_market"),
-            dollars(collected()).alias("trip_revenue"),
-        ),
+        _riding_summary(trips),
         passes.groupBy("user_id").agg(dollars("money").alias("pass_revenue")),
         feedback.groupBy("user_id").agg(F.avg(given_grade()).alias("mean_grade")),
     )
@@ -57,3 +53,27 @@ def rider_profiles(
     idle_days = F.datediff(overall(trips, F.max("trip_date")), F.to_date("last_trip_time"))
     zeros = {name: or_zero(name) for name in ("trips", "active_days", "trip_revenue", "pass_revenue")}
     return profiles.withColumns({**zeros, "lapsed": idle_days > lapse_days})
+
+
+def _riding_summary(trips: DataFrame) -> DataFrame:
+    """Each user's riding in one row, by way of one row per market and month with a bit for each day ridden."""
+    sums = [F.sum("trips").alias("trips"), F.sum("paid").alias("paid"), F.max("trip_time").alias("trip_time")]
+    day_bit = F.expr("shiftleft(1, day(trip_date) - 1)")
+    preference = F.struct(-group_total("trips", ["user_id", "market"]), "market")
+    return (
+        trips.withColumns({"trips": F.lit(1), "paid": collected()})
+        .groupBy("user_id", "market", "trip_month")
+        .agg(*sums, F.bit_or(day_bit).alias("days"))
+        .repartition("user_id")
+        .withColumn("preference", F.when(F.col("market").isNotNull(), preference))
+        .groupBy("user_id", "trip_month")
+        .agg(*sums, F.bit_count(F.bit_or("days")).alias("days"), F.min("preference").alias("preference"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("days").alias("active_days"),
+            F.max("trip_time").alias("last_trip_time"),
+            F.min("preference")["market"].alias("main_market"),
+            dollars("paid").alias("trip_revenue"),
+        )
+    )

@@ -18,7 +18,7 @@ from spokewise.reports import (
     subscriptions,
     usage,
 )
-from spokewise.reports.scope import WEEKLY_PER_MARKET, Scope
+from spokewise.reports.scope import WEEKLY, WEEKLY_PER_MARKET, Scope
 
 
 def topline(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,22 +210,23 @@ def revenue_breakdown_by_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def coupon_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The latest week's redemptions by coupon and lifecycle segment."""
-    return coupons.coupon_usage(Curated.in_folder(spark, folder).trips)
+    return coupons.coupon_usage(_latest_coupon_trips(spark, folder, WEEKLY))
 
 
 def coupon_usage_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """The latest week's redemptions in each start market."""
-    return coupons.coupon_usage(Curated.in_folder(spark, folder).trips, WEEKLY_PER_MARKET)
+    return coupons.coupon_usage(_latest_coupon_trips(spark, folder, WEEKLY_PER_MARKET), WEEKLY_PER_MARKET)
 
 
 def coupon_riders(spark: SparkSession, folder: str) -> DataFrame:
     """Riders per coupon in the latest week."""
-    return coupons.coupon_riders(Curated.in_folder(spark, folder).trips)
+    return coupons.coupon_riders(_latest_coupon_trips(spark, folder, WEEKLY))
 
 
 def coupon_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many riders come back after each first-ride coupon, and what they then pay."""
-    return coupons.coupon_repeat_rate(Curated.in_folder(spark, folder).rides)
+    tables = Curated.in_folder(spark, folder)
+    return coupons.coupon_repeat_rate(tables.rides, tables.trip_log)
 
 
 def pass_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,3 +312,8 @@ def rider_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One marketing record per account."""
     tables = Curated.in_folder(spark, folder)
     return overviews.rider_profiles(tables.users, tables.located_rides, tables.pass_records, tables.ratings)
+
+
+def _latest_coupon_trips(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
+    tables = Curated.in_folder(spark, folder)
+    return tables.trips_since(coupons.latest_coupon_period(tables.located_log, scope))

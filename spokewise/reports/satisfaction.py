@@ -24,7 +24,8 @@ def feedback_by_trip_market(feedback: DataFrame, trips: DataFrame) -> DataFrame:
         F.sum(given_grade()).alias("points"),
         F.count_if(F.col("grade").isin(*COMPLAINT_GRADES)).alias("complaints"),
     )
-    rides = first_per_key(trips.where(F.col("order_id").isNotNull()), ["order_id"], trip_order())
+    orders = feedback.select(F.col("orderno").alias("order_id")).dropna().distinct()
+    rides = first_per_key(join_null_safe(trips, orders, ["order_id"], "left_semi"), ["order_id"], trip_order())
     return (
         rated.join(rides.select("order_id", "market", "trip_payment_type"), "order_id", "left")
         .fillna({"trip_payment_type": "unmatched"})

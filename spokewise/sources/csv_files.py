@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,13 @@ from spokewise.sources.csv_records import RECORDS
 from spokewise.sources.files import escape_glob
 
 
-def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The ``RECORDS`` of the files at ``paths``, which maps each kind to a file, folder or glob.
+def read_records(spark: SparkSession, paths: Iterable[tuple[str, str]]) -> DataFrame:
+    """The ``RECORDS`` of the files at ``paths``, which are pairs of a kind and a file, folder or glob.
 
     Files with a line break inside quotes are read whole, one task each. All others are read by line,
     so Spark can split them however large they are. Blank lines are no records.
     """
-    parts = [part.withColumn("kind", F.lit(kind)) for kind, path in paths.items() for part in _by_layout(spark, path)]
+    parts = [part.withColumn("kind", F.lit(kind)) for kind, path in paths for part in _by_layout(spark, path)]
     if not parts:
         return spark.createDataFrame([], schemas.ddl(RECORDS))
     return stack(*parts).withColumn("record_id", F.monotonically_increasing_id()).select(*RECORDS)
@@ -28,15 +28,14 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 def _by_layout(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """One table of records for each set of files that can share a reader. Only a row per file is fetched."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    place_in_first_block = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     profiles = (
         spark.read.text(path, lineSep="\n")
-        .select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("line"))
-        .where(F.btrim("value", F.lit("\r")) != "")
+        .select("_metadata.file_path", "value", place_in_first_block.alias("place"))
+        .where(_without_line_end(F.col("value")) != "")
         .groupBy("file_path")
-        .agg(
-            F.min_by("value", F.when(F.col("file_block_start") == 0, F.col("line"))),
-            F.bool_or((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1),
-        )
+        .agg(F.min_by("value", "place").alias("header"), F.bool_or(quotes % 2 == 1).alias("spans_lines"))
     )
     layouts = defaultdict(list)
     for file_path, header, spans_lines in profiles.collect():
@@ -56,13 +55,14 @@ def _read_whole_files(spark: SparkSession, files: list[str], header: str) -> Dat
     """Let Spark's reader find the records. It hands over those of the wrong width as they were written."""
     names = [f"field_{at}" for at, _ in enumerate(next(csv.reader([header])))]
     schema = schemas.ddl(dict.fromkeys([*names, "misfit"], "string"))
-    reader = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="misfit")
+    rows = spark.read.csv(
+        files, schema, header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="misfit"
+    )
     fields = [F.coalesce(name, F.lit("")) for name in names]
     if header.endswith("\r"):
         fields[-1] = F.regexp_replace(fields[-1], r"\r\z", "")
     text = F.coalesce(_without_line_end(F.col("misfit")), F.concat_ws(",", *map(_quoted_if_needed, fields)))
-    records = reader.csv(files, schema).select("_metadata.file_name", text.alias("record_text"))
-    return records.where(F.col("record_text") != "")
+    return rows.select("_metadata.file_name", text.alias("record_text")).where(F.col("record_text") != "")
 
 
 def _without_line_end(text: Column) -> Column:
@@ -71,4 +71,5 @@ def _without_line_end(text: Column) -> Column:
 
 def _quoted_if_needed(field: Column) -> Column:
     quote = F.lit('"')
-    return F.when(field.rlike('[",\r\n]'), F.concat(quote, F.replace(field, quote, F.lit('""')), quote)).otherwise(field)
+    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+    return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)

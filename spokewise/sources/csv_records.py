@@ -11,8 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.labels import NULL_TEXT
-from spokewise.functions.parsing import MISSING_TEXTS, field_text, parse_iso_time, parse_value, split_fields
+from spokewise.functions.parsing import field_text, parse_iso_time, parse_value, split_fields
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.sources import schemas
 
@@ -34,6 +33,10 @@ class CsvExtract:
     kinds: tuple[str, ...]
     iso_kinds: tuple[str, ...] = ()
 
+    def names(self) -> Column:
+        """The column names as a constant array."""
+        return F.split(F.lit(",".join(self.schema)), ",")
+
 
 USERS = CsvExtract("users", schemas.USERS, ("users",))
 TRIPS = CsvExtract("trips", schemas.TRIPS, ("trips_quarterly", "trips_recent"), iso_kinds=("trips_quarterly",))
@@ -70,7 +73,7 @@ def header_names() -> Column:
 
 def expected_names() -> Column:
     """The column names that a record of its ``kind`` should have; none for an unknown kind."""
-    known = [F.when(F.col("kind").isin(*extract.kinds), F.lit(list(extract.schema))) for extract in EXTRACTS]
+    known = [F.when(F.col("kind").isin(*extract.kinds), extract.names()) for extract in EXTRACTS]
     return F.coalesce(*known, F.array())
 
 
@@ -85,28 +88,21 @@ class CsvDelivery:
         return self.parse(extract).select("record_id", *extract.schema)
 
     def parse(self, extract: CsvExtract) -> DataFrame:
-        """The typed columns beside the record itself, its ``surplus_fields`` and its ``unreadable`` texts.
-
-        ``unreadable`` has a field for each typed column, which is null unless that column's text was lost.
-        """
-        picked = {name: F.get("fields", F.col("positions")[at]) for at, name in enumerate(extract.schema)}
-        texts = (
+        """The typed columns beside the record itself, its ``surplus_fields`` and the ``texts`` of those columns."""
+        texts = F.transform("positions", lambda position: field_text(F.get("fields", position)))
+        return (
             self.records.where(F.col("kind").isin(*extract.kinds))
             .join(self._layouts, ["kind", "header_line"])
-            .withColumn("fields", split_fields("record_text"))
+            .select("*", split_fields("record_text").alias("fields"))
+            # As a generator's output, the texts are made once and not copied into each later filter.
+            .select("*", F.explode(F.array(texts)).alias("texts"))
             .select(
                 *RECORDS,
+                *[_value(extract, at, kind).alias(name) for at, (name, kind) in enumerate(extract.schema.items())],
                 (F.size("fields") - F.col("width")).alias("surplus_fields"),
-                *[field_text(field).alias(f"text_{name}") for name, field in picked.items()],
+                "texts",
             )
         )
-        typed = texts.select("*", *[_value(extract, name).alias(name) for name in extract.schema])
-        lost = [
-            F.when(F.isnull(name) & ~F.col(f"text_{name}").isin(*MISSING_TEXTS, NULL_TEXT), F.col(f"text_{name}")).alias(name)
-            for name, kind in extract.schema.items()
-            if kind != "string"
-        ]
-        return typed.select(*RECORDS, *extract.schema, "surplus_fields", F.struct(*lost).alias("unreadable"))
 
     @cached_property
     def _layouts(self) -> DataFrame:
@@ -117,8 +113,8 @@ class CsvDelivery:
         return broadcast_if_small(layouts)
 
 
-def _value(extract: CsvExtract, name: str) -> Column:
-    text, kind = F.col(f"text_{name}"), extract.schema[name]
+def _value(extract: CsvExtract, at: int, kind: str) -> Column:
+    text = F.expr(f"texts[{at}]")
     if kind == schemas.TIME and extract.iso_kinds:
         return F.when(F.col("kind").isin(*extract.iso_kinds), parse_iso_time(text)).otherwise(parse_value(text, kind))
     return parse_value(text, kind)

@@ -22,6 +22,32 @@ class Extracts(Protocol):
     def market_sheet(self) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class GivenExtracts:
+    """Extracts that are DataFrames already, such as catalog tables. They may have further columns."""
+
+    raw_users: DataFrame
+    raw_trips: DataFrame
+    raw_passes: DataFrame
+    raw_feedback: DataFrame
+    sheet: DataFrame
+
+    def users(self) -> DataFrame:
+        return schemas.require(self.raw_users, schemas.USERS, "users")
+
+    def trips(self) -> DataFrame:
+        return schemas.require(self.raw_trips, schemas.TRIPS, "trips")
+
+    def passes(self) -> DataFrame:
+        return schemas.require(self.raw_passes, schemas.PASSES, "passes")
+
+    def feedback(self) -> DataFrame:
+        return schemas.require(self.raw_feedback, schemas.FEEDBACK, "feedback")
+
+    def market_sheet(self) -> DataFrame:
+        return schemas.require(self.sheet, schemas.MARKET_SHEET, "market sheet")
+
+
 @dataclass(frozen=True)
 class Locations:
     """Where each extract lies: a file, a folder or a glob."""
@@ -90,7 +116,7 @@ def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> Data
 def read_market_sheet(spark: SparkSession, path: str) -> DataFrame:
     """An export of the hand-kept sheet of cities and markets: CSV if ``path`` ends so, else Parquet.
 
-    Its headings may be written in any case.
+    Its headings may be written in any case. A blank cell of a CSV export is a missing value.
     """
     if path.lower().endswith(".csv"):
         sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)

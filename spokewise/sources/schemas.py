@@ -77,6 +77,8 @@ FEEDBACK: Schema = {
 
 MARKET_SHEET: Schema = {"city": "string", "market": "string"}
 
+BY_EXTRACT = {"users": USERS, "trips": TRIPS, "passes": PASSES, "feedback": FEEDBACK}
+
 
 class SchemaError(ValueError):
     """A source lacks a required column or holds it with another type."""

@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.session import work_folder
-from spokewise.sources.files import Files
+from spokewise.sources.files import Files, escape_glob
 
 # The folder name that Spark gives to the partition of nulls.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,7 +44,7 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A saved table: its name, the date column that partitions it, if any, and its file format."""
+    """A saved table: its name, the date or integer column that partitions it, if any, and its file format."""
 
     name: str
     partition_by: str | None = None
@@ -62,7 +62,7 @@ class Written:
 class Version:
     """The tables of a store as of one commit. Later commits do not affect it.
 
-    Partitions are named by their ISO date; an unpartitioned table has the single partition ''.
+    Partitions are named by their value, such as '2018-06-01'; an unpartitioned table has the single partition ''.
     """
 
     def __init__(self, spark: SparkSession, root: str, number: int, manifest: dict):
@@ -74,6 +74,9 @@ class Version:
         """Facts that jobs save along with the tables, such as the last stream batch applied."""
         return self._manifest["notes"]
 
+    def tables(self) -> list[Table]:
+        return [Table(**entry["table"]) for entry in self._manifest["tables"].values()]
+
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
@@ -98,9 +101,11 @@ class Version:
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
         if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*blanks).limit(0)
         reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format])
-        return reader.load(folders, table.format, basePath=f"{self.root}/{table.name}").select(*schema.names)
+        paths = [escape_glob(folder) for folder in folders]
+        return reader.load(paths, table.format, basePath=f"{self.root}/{table.name}").select(*schema.names)
 
 
 class Draft(Version):
@@ -119,7 +124,7 @@ class Draft(Version):
 
     def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] | None) -> Written:
         if replaced is None or not self.has(table):
-            entry = {"schema": rows.schema.toNullable().jsonValue(), "partitions": {}}
+            entry = {"table": asdict(table), "schema": rows.schema.toNullable().jsonValue(), "partitions": {}}
         else:
             entry = self._entry(table)
             rows = rows.to(StructType.fromJson(entry["schema"]))
@@ -127,11 +132,7 @@ class Draft(Version):
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
         rows.write.save(location, table.format, partitionBy=table.partition_by, **FORMAT_OPTIONS[table.format])
-        if table.partition_by is None:
-            added = {"": folder}
-        else:
-            names = Files(self.spark, location).names_in(location)
-            added = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
+        added = _partition_folders(Files(self.spark, location), self.root, folder, table)
 
         for partition in replaced or ():
             entry["partitions"].pop(partition, None)
@@ -148,6 +149,8 @@ class Store:
         self.spark, self.root = spark, root.rstrip("/")
         self._files = Files(spark, self.root)
         self._log = f"{self.root}/_versions"
+        published = [name for name in self._files.names_in(self._log) if name.endswith(".json")]
+        self._number = int(published[-1].removesuffix(".json")) if published else 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -156,25 +159,58 @@ class Store:
 
     def current(self) -> Version:
         """The latest complete version; version 0, without tables, if nothing was committed yet."""
-        return Version(self.spark, self.root, *self._latest())
+        number = self._latest_number()
+        return Version(self.spark, self.root, number, self._manifest(number))
 
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """Write tables within the block. They are published together if it ends without an error."""
-        number, manifest = self._latest()
+        number = self._latest_number()
+        manifest = self._manifest(number)
         yield Draft(self.spark, self.root, number + 1, manifest)
         staging = f"{self._log}/{uuid.uuid4().hex}.staged"
-        self._files.publish_text(f"{self._log}/{number + 1:010d}.json", json.dumps(manifest), staging)
-
-    def _latest(self) -> tuple[int, dict]:
-        names = [name for name in self._files.names_in(self._log) if name.endswith(".json")]
-        if not names:
-            return 0, {"tables": {}, "notes": {}}
-        return int(names[-1].removesuffix(".json")), json.loads(self._files.read_text(f"{self._log}/{names[-1]}"))
+        self._files.publish_text(self._manifest_path(number + 1), json.dumps(manifest), staging)
+
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders as one, in well-sized files."""
+        with self.commit() as draft:
+            for table in draft.tables():
+                if spread := [name for name in draft.partitions(table) if len(draft.folders(table, [name])) > 1]:
+                    by = [table.partition_by] if table.partition_by else []
+                    draft.replace(table, draft.read(table, spread).hint("rebalance", *by), spread)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped runs, which may be cleared while no job uses the store."""
+        version = self.current()
+        unused = []
+        for table in version.tables():
+            used = set(version.folders(table))
+            for write in self._files.names_in(f"{self.root}/{table.name}"):
+                folders = _partition_folders(self._files, self.root, f"{table.name}/{write}", table).values()
+                unused += [path for folder in folders if (path := f"{self.root}/{folder}") not in used]
+        return unused
+
+    def _latest_number(self) -> int:
+        while self._files.is_file(self._manifest_path(self._number + 1)):
+            self._number += 1
+        return self._number
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self._log}/{number:010d}.json"
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(self._files.read_text(self._manifest_path(number))) if number else {"tables": {}, "notes": {}}
+
+
+def _partition_folders(files: Files, root: str, write: str, table: Table) -> dict[str, str]:
+    """The folders of one write, relative to ``root``, by partition."""
+    if table.partition_by is None:
+        return {"": write}
+    return {name.partition("=")[2]: f"{write}/{name}" for name in files.names_in(f"{root}/{write}") if "=" in name}
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
-    """The partitions of ``table`` that ``rows`` fall into. The calendar bounds their number."""
+    """The partitions of ``table`` that ``rows`` fall into."""
     if table.partition_by is None:
         return [""]
     values = rows.select(F.col(table.partition_by).cast("string")).distinct().collect()

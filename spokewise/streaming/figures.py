@@ -1,5 +1,6 @@
 """Dashboard figures that follow arriving records: the headline figures and the daily signup funnel."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,12 +49,17 @@ def topline(
     return into_store(store, apply, users=raw_users, trips=raw_trips, passes=raw_passes)
 
 
-def _advance(draft: Draft, state: Table, arrived: DataFrame, time: str, condense) -> DataFrame:
+def _advance(
+    draft: Draft, state: Table, arrived: DataFrame, time: str, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the arrived rows to a source's state, forget what has fallen behind, and return the new state."""
     rows = stack(draft.read(state), arrived) if draft.has(state) else arrived
     return draft.replace(state, condense(headline.recent_weeks(rows, time, weeks=1).drop("anchor"))).rows
 
 
-def signup_funnel(raw_users: DataFrame, markets: DataFrame, store: Store, year: int = REPORTING_YEAR) -> DataStreamWriter:
+def signup_funnel(
+    raw_users: DataFrame, markets: DataFrame, store: Store, year: int = REPORTING_YEAR
+) -> DataStreamWriter:
     """Keep the funnel counts per home market and join date current in ``SIGNUP_FUNNEL``.
 
     When a record replaces an earlier one, the counts of the earlier one are withdrawn.

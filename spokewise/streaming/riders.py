@@ -29,7 +29,8 @@ def rider_recency(raw_trips: DataFrame, users: DataFrame, store: Store, year: in
         fresh = land_trips(draft, distinct_trips(trips, year))
         rides = fresh.select("user_id", "trip_time", F.lit(1).alias("trips"))
         if draft.has(RIDER_RECENCY):
-            known = join_null_safe(draft.read(RIDER_RECENCY), fresh.select("user_id").distinct(), ["user_id"], "left_semi")
+            arrived = fresh.select("user_id").distinct()
+            known = join_null_safe(draft.read(RIDER_RECENCY), arrived, ["user_id"], "left_semi")
             rides = stack(rides, _rides_remembered(known))
         riders = join_null_safe(_latest_rides(rides), users.select("user_id", "join_date"), ["user_id"], "left")
         states = riders.withColumn("time_since_join", F.datediff("day", "join_date")).select(
@@ -125,6 +126,6 @@ def _join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
         spans.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
         .withColumn("session_start", F.max("opening").over(in_order))
         .groupBy("user_id", "session_start")
-        .agg(F.max("session_end").alias("session_end"), F.sum("trips").alias("trips"), F.sum("collected").alias("collected"))
+        .agg(F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in ("trips", "collected")])
         .withColumn("session_month", F.trunc(F.to_date("session_end"), "month"))
     )

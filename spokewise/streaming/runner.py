@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from spokewise.operators.reshape import stack
 from spokewise.sources import schemas
 from spokewise.sources.files import Files, escape_glob
-from spokewise.sources.store import Draft, Store
+from spokewise.sources.store import Store
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: schemas.Schema, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, path: str, schema: schemas.Schema, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive at ``path``, as a stream with the declared ``schema``."""
     if Files(spark, path).is_file(path):
         # A file stream watches a folder or a pattern, so a single file becomes a pattern that only it matches.

@@ -16,7 +16,9 @@ from spokewise.streaming.runner import into_store
 MARKET_HOURS = Table("market_hours")
 
 
-def ingest_trips(raw_trips: DataFrame, markets: DataFrame, store: Store, year: int = REPORTING_YEAR) -> DataStreamWriter:
+def ingest_trips(
+    raw_trips: DataFrame, markets: DataFrame, store: Store, year: int = REPORTING_YEAR
+) -> DataStreamWriter:
     """Append each distinct trip of ``year`` to ``LANDED_TRIPS`` once, with its market and payment type."""
 
     def apply(draft: Draft, trips: DataFrame) -> None:
@@ -25,7 +27,9 @@ def ingest_trips(raw_trips: DataFrame, markets: DataFrame, store: Store, year: i
     return into_store(store, apply, trips=raw_trips)
 
 
-def market_hours(raw_trips: DataFrame, markets: DataFrame, store: Store, year: int = REPORTING_YEAR) -> DataStreamWriter:
+def market_hours(
+    raw_trips: DataFrame, markets: DataFrame, store: Store, year: int = REPORTING_YEAR
+) -> DataStreamWriter:
     """Keep trips, riders and money collected per market and hour current in ``MARKET_HOURS``.
 
     Exact rider counts cannot be added to, so the hours that gain trips are counted again from the landed ones.
