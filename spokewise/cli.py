@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.catalog import QUERIES
@@ -24,7 +25,7 @@ from spokewise.quality.csv_checks import header_drift
 from spokewise.session import build_session
 from spokewise.sources import schemas
 from spokewise.sources.csv_files import read_records
-from spokewise.sources.csv_records import KINDS
+from spokewise.sources.csv_records import EXTRACTS, KINDS
 from spokewise.sources.extracts import Locations, ParquetExtracts, read_market_sheet, read_parquet
 from spokewise.sources.store import Store
 from spokewise.streaming.complaints import match_complaints
@@ -66,6 +67,8 @@ def refresh_csv(
     spark: SparkSession, csv: list[tuple[str, str]], markets: str, out: str, year: int = REPORTING_YEAR
 ) -> None:
     """Replace the snapshot with one made from CSV extracts."""
+    if missing := [extract.name for extract in EXTRACTS if not any(kind in extract.kinds for kind, _ in csv)]:
+        raise ValueError(f"--csv names no files for {', '.join(missing)}, which would leave those tables empty")
     records, sheet = read_records(spark, csv), read_market_sheet(spark, markets)
     _show(refresh_from_csv(records, sheet, Store(spark, out), year).summary())
 
@@ -96,8 +99,8 @@ def merge_trips(spark: SparkSession, snapshot: str, trips: str, markets: str, ye
     """Merge a new trip extract into the snapshot."""
     raw_trips = read_parquet(spark, trips, schemas.TRIPS)
     with Store(spark, snapshot).commit() as draft:
-        changes = trip_updates.merge_trips(draft, raw_trips, draft.read(USERS), _lookup(spark, markets), year)
-    _show(changes.groupBy("merge_action").count())
+        merged = trip_updates.merge_trips(draft, raw_trips, draft.read(USERS), _lookup(spark, markets), year)
+    _show(merged.groupBy("merge_action").count())
 
 
 def backfill(spark: SparkSession, snapshot: str, trips: str, markets: str, month: date) -> None:
@@ -146,7 +149,7 @@ def stream(
     start, streamed, static = STREAMS[job]
     paths = {"users": users, "trips": trips, "passes": passes, "feedback": feedback, "markets": markets}
     if missing := [f"--{name}" for name in (*streamed, *static) if paths[name] is None]:
-        raise SystemExit(f"{job} needs {', '.join(missing)}")
+        raise ValueError(f"{job} needs {', '.join(missing)}")
     readers = {"markets": _lookup, "users": _accounts}
     streams = [read_arrivals(spark, paths[name], schemas.BY_EXTRACT[name], files_per_batch) for name in streamed]
     writer = start(*streams, *[readers[name](spark, paths[name]) for name in static], Store(spark, out), year)
@@ -191,7 +194,10 @@ def _list_tables(store: Store) -> None:
 
 
 def _month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError("write the month as YYYY-MM") from None
 
 
 def _kind_and_path(text: str) -> tuple[str, str]:
@@ -257,4 +263,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in ``spark`` or in a new session."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    arguments.pop("command")(spark or build_session(), **arguments)
+    try:
+        arguments.pop("command")(spark or build_session(), **arguments)
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+        raise SystemExit(f"spokewise: {error}") from error

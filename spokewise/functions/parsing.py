@@ -4,6 +4,9 @@ Spark's own casts are lenient: they take '1e3' for an amount and '2018' for a ti
 field must first match the form that the extracts are declared to use.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +47,12 @@ def field_text(field: Column) -> Column:
     return F.when(bare.startswith('"'), F.btrim(F.regexp_replace(bare, r'\A"|"(")|"\z', "$1"), padding)).otherwise(bare)
 
 
+def is_plain(record: ColumnOrName) -> Column:
+    """Whether a record has neither quotes nor padding, so that its fields need no ``field_text``."""
+    enclosed = F.concat(F.lit(","), record, F.lit(","))
+    return ~reduce(or_, [enclosed.contains(mark) for mark in ('"', "\t", " ,", ", ")])
+
+
 def parse_value(text: ColumnOrName, kind: str) -> Column:
     """``text`` as a value of the SQL type ``kind``. Timestamps must be 'yyyy-MM-dd HH:mm:ss'."""
     text = as_column(text)

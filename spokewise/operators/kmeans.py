@@ -24,6 +24,7 @@ from spokewise.session import stash
 
 SUMMARY_CELLS = 2048
 GRID_LEVELS = 10
+MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,13 @@ class GroupedKMeans:
         scaling = points.groupBy(self.group).agg(F.array(*scales).alias("scales"))
         moving = self._starting_centres(points, scaling)
         settled = []
-        while True:
+        for _ in range(MAX_PASSES):
             outcome = stash(self._lloyd_pass(points, moving))
             settled.append(outcome.where("settled").select(self.group, "scales", "centres", "weights"))
             moving = outcome.where(~F.col("settled")).select(self.group, "scales", F.col("moved").alias("centres"))
             if moving.isEmpty():
                 return stack(*settled)
+        raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes; raise the tolerance")
 
     def assign(self, points: DataFrame, model: DataFrame) -> DataFrame:
         """Add the model's columns and the index of each point's ``nearest`` centre; ties go to the lower."""

@@ -29,34 +29,40 @@ def latest_period(rows: DataFrame, day: str, grain: str) -> DataFrame:
 def latest_with_ties(rows: DataFrame, time: str, count: int, by: Sequence[str] = ()) -> DataFrame:
     """The latest ``count`` rows of each group, and every row tied with the last of them.
 
-    Rows are never sorted. A tally of distinct instants per minute gives a safe lower bound, and a
-    tally of rows per instant above that bound gives the exact cutoff. The first tally ignores
-    repeats, so a ``distinct`` below ``rows`` only ever runs on the few rows above the bound.
+    No group is ever sorted. Counting back ``count`` distinct instants gives a safe lower bound, and counting
+    the rows above that bound gives the exact cutoff. The first count ignores repeats, so a ``distinct``
+    below ``rows`` only ever runs on the few rows above the bound.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    minute, instant = minute_number(time), F.col(time)
-    bounds = _cutoffs(rows, minute, F.count_distinct(time), count, by)
-    candidates = _from_cutoffs(rows, minute, broadcast_if_small(bounds) if by else bounds, by)
-    return _from_cutoffs(candidates, instant, _cutoffs(candidates, instant, F.count(time), count, by), by)
-
-
-def _cutoffs(rows: DataFrame, bucket: Column, size: Column, count: int, by: Sequence[str]) -> DataFrame:
-    """For each group, the earliest of the fewest latest buckets whose sizes add up to ``count``."""
-    return (
-        rows.groupBy(*by, bucket.alias("_bucket"))
-        .agg(size.alias("_size"))
-        .withColumn("_later", running_total("_size", by, F.desc("_bucket")) - F.col("_size"))
-        .where(F.col("_later") < count)
-        .groupBy(*by)
-        .agg(F.min("_bucket").alias("_cutoff"))
-    )
-
-
-def _from_cutoffs(rows: DataFrame, bucket: Column, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:
-    if not by:
-        return rows.where(bucket >= cutoffs.scalar())
-    return join_null_safe(rows, cutoffs, by, "left_semi", where=bucket >= F.col("_cutoff"))
+    return _latest_per_group(rows, time, count, by) if by else _latest_overall(rows, time, count)
+
+
+def _latest_overall(rows: DataFrame, time: str, count: int) -> DataFrame:
+    def cutoff(times: DataFrame) -> Column:
+        return overall(times.orderBy(F.desc(time)).limit(count), F.min(time))
+
+    candidates = rows.where(F.col(time) >= cutoff(rows.select(time).distinct()))
+    return rows.where(F.col(time) >= cutoff(candidates.select(time)))
+
+
+def _latest_per_group(rows: DataFrame, time: str, count: int, by: Sequence[str]) -> DataFrame:
+    def cutoffs(counted: DataFrame, bucket: Column, size: Column) -> DataFrame:
+        """For each group, the earliest of the fewest latest buckets whose sizes add up to ``count``."""
+        return (
+            counted.groupBy(*by, bucket.alias("_bucket"))
+            .agg(size.alias("_size"))
+            .withColumn("_later", running_total("_size", by, F.desc("_bucket")) - F.col("_size"))
+            .where(F.col("_later") < count)
+            .groupBy(*by)
+            .agg(F.min("_bucket").alias("_cutoff"))
+        )
+
+    occupied_seconds = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, second(`{time}`))")))
+    for bucket, size in ((minute_number(time), occupied_seconds), (F.col(time), F.count(time))):
+        bounds = broadcast_if_small(cutoffs(rows, bucket, size))
+        rows = join_null_safe(rows, bounds, by, "left_semi", where=bucket >= F.col("_cutoff"))
+    return rows
 
 
 def with_dense_rank(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

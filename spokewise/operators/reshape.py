@@ -1,4 +1,4 @@
-"""Stacking tables and closing the gaps in time series."""
+"""Stacking and subtracting tables, and closing the gaps in time series."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -15,6 +15,19 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that the much larger table ``known`` lacks, going by the columns of ``rows``.
+
+    Hashes, few enough to broadcast for most deliveries, only pick the known rows worth shuffling. One
+    aggregation on all columns then removes both the repeats and the known rows.
+    """
+    digest = F.xxhash64(*rows.columns)
+    digests = rows.select(digest.alias("_digest")).distinct()
+    suspects = known.select(*rows.columns).join(digests, digest == F.col("_digest"), "left_semi")
+    both = stack(rows.withColumn("_is_new", F.lit(True)), suspects.withColumn("_is_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def fill_calendar(
     series: DataFrame, by: Sequence[str], period: str, grain: str, last: Column, first: Column | None = None
 ) -> DataFrame:

@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.curation.trips import IDENTITY
-from spokewise.operators.joins import join_null_safe
+from spokewise.curation.markets import attach_market
+from spokewise.curation.trips import IDENTITY, REPORTING_YEAR, describe_trips, rows_of_year
+from spokewise.operators.reshape import distinct_except
 from spokewise.sources.store import Draft, Table, Version
 
 LANDED_TRIPS = Table("landed_trips", partition_by="trip_month")
 
 
-def days_of(rows: DataFrame, day: str = "trip_date") -> list[date]:
+def days_of(rows: DataFrame, time: str = "trip_date") -> list[date]:
     """The distinct dates of a table that is limited to the reporting year."""
-    return [value for (value,) in rows.select(day).distinct().collect()]
+    return [day for (day,) in rows.select(F.to_date(time)).distinct().collect()]
 
 
 def trips_on(version: Version, table: Table, days: Collection[date]) -> DataFrame:
@@ -24,24 +25,22 @@ def trips_on(version: Version, table: Table, days: Collection[date]) -> DataFram
     return version.read(table, months).where(F.col("trip_date").isin(list(days)))
 
 
-def unseen_trips(version: Version, table: Table, trips: DataFrame) -> DataFrame:
-    """Those of the distinct ``trips`` that ``table`` does not hold yet.
-
-    Hashes, small enough to broadcast for most deliveries, only pick the saved rows worth shuffling. The
-    comparison itself is on all raw columns.
-    """
+def unseen_trips(version: Version, table: Table, raw_trips: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
+    """The ``IDENTITY`` columns of the distinct trips of ``year`` that ``table`` does not hold yet."""
+    log = rows_of_year(raw_trips, year)
     if not version.has(table):
-        return trips
-    digest = F.xxhash64(*IDENTITY)
-    saved = trips_on(version, table, days_of(trips)).select(*IDENTITY)
-    suspects = saved.join(trips.select(digest.alias("digest")), digest == F.col("digest"), "left_semi")
-    return join_null_safe(trips, suspects, IDENTITY, "left_anti")
-
-
-def land_trips(draft: Draft, trips: DataFrame) -> DataFrame:
-    """Append the distinct ``trips`` that are new to ``LANDED_TRIPS``, and return just those, as saved."""
-    derived = [name for name in ("trip_date", "trip_week", "trip_payment_type", "market") if name in trips.columns]
-    fresh = unseen_trips(draft, LANDED_TRIPS, trips.select(*IDENTITY, *derived, "trip_month"))
+        return log.distinct()
+    return distinct_except(log, trips_on(version, table, days_of(log, "trip_time")))
+
+
+def land_trips(
+    draft: Draft, raw_trips: DataFrame, markets: DataFrame | None = None, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """Append the ``unseen_trips`` to ``LANDED_TRIPS``, with their market if wanted, and return just those, as saved."""
+    fresh = describe_trips(unseen_trips(draft, LANDED_TRIPS, raw_trips, year))
+    fresh = fresh.select(*IDENTITY, "trip_date", "trip_week", "trip_month", "trip_payment_type")
+    if markets is not None:
+        fresh = attach_market(fresh, markets, "start_city")
     return draft.append(LANDED_TRIPS, fresh.sortWithinPartitions("trip_month", "trip_date")).rows
 
 

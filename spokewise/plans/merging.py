@@ -10,11 +10,16 @@ from spokewise.session import stash
 from spokewise.sources.store import Draft, Table, partitions_of
 
 
-def swap_rows(draft: Draft, table: Table, keys: Sequence[str], removed: DataFrame, added: DataFrame) -> None:
-    """Take the saved rows ``removed``, known by their ``keys``, out of the table and put ``added`` in."""
+def swap_rows(
+    draft: Draft, table: Table, keys: Sequence[str], removed: DataFrame, added: DataFrame | None = None
+) -> None:
+    """Take the saved rows ``removed``, known by their ``keys``, out of the table and put ``added`` in.
+
+    ``removed`` is read twice. If it is stashed, Spark knows its size and spares the table a shuffle where it can.
+    """
     touched = partitions_of(removed, table)
     kept = join_null_safe(draft.read(table, touched), removed.select(*keys), keys, "left_anti")
-    draft.replace(table, kept.unionByName(added.select(*kept.columns)), touched)
+    draft.replace(table, kept if added is None else kept.unionByName(added), touched)
 
 
 def upsert(
@@ -23,24 +28,29 @@ def upsert(
     keys: Sequence[str],
     incoming: DataFrame,
     resolve: Callable[[Column, Column], Column] = lambda new, old: new,
+    recall: Sequence[str] = (),
 ) -> DataFrame:
     """Insert or update one row per key, and return the rows that changed as structs ``new`` and ``old``.
 
     Where a key is already saved, ``resolve`` makes the row to keep from the incoming and the saved one.
-    Null is one key. ``old`` is null for inserted rows. The first upsert creates the table.
+    Null is one key. In the result, ``old`` has the replaced row's keys and the columns in ``recall``, and
+    is null for an inserted row. The first upsert creates the table.
     """
-    row = F.struct(*incoming.columns)
+    row, new, old = F.struct(*incoming.columns), F.col("new"), F.col("old")
+    recalled = [name for name in incoming.columns if name in (*keys, table.partition_by, *recall)]
     if not draft.has(table):
         inserted = draft.replace(table, incoming).rows
-        return inserted.select(row.alias("new"), F.lit(None).cast(inserted.schema).alias("old"))
+        return inserted.select(row.alias("new"), F.lit(None).cast(inserted.select(*recalled).schema).alias("old"))
 
     # A small delivery is broadcast to pick its saved rows, so the rest of the table is never shuffled.
     matched = join_null_safe(draft.read(table), incoming.select(*keys), keys, "left_semi")
-    new, old = F.col("new"), F.col("old")
     sides = incoming.select(*keys, row.alias("new")), matched.select(*keys, row.alias("old"))
-    pairs = join_null_safe(*sides, keys, "left")
-    resolved = pairs.select(F.when(old.isNull(), new).otherwise(resolve(new, old)).alias("new"), old)
-    changes = stash(resolved.where(~new.eqNullSafe(old)))
+    changes = stash(
+        join_null_safe(*sides, keys, "left")
+        .withColumn("new", F.when(old.isNull(), new).otherwise(resolve(new, old)))
+        .where(~new.eqNullSafe(old))
+        .select(new, F.when(old.isNotNull(), F.struct(*[old[name].alias(name) for name in recalled])).alias("old"))
+    )
     swap_rows(draft, table, keys, changes.where(old.isNotNull()).select("old.*"), changes.select("new.*"))
     return changes
 
@@ -48,9 +58,3 @@ def upsert(
 def actions_of(changes: DataFrame) -> DataFrame:
     """The new rows of an ``upsert`` with their ``merge_action``, 'inserted' or 'updated'."""
     return changes.select("new.*", F.when(F.isnull("old"), "inserted").otherwise("updated").alias("merge_action"))
-
-
-def with_merge_action(rows: DataFrame, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``merge_action`` that ``actions`` has for each row of a table, else 'unchanged'."""
-    marked = join_null_safe(rows, actions.select(*keys, "merge_action"), keys, "left")
-    return marked.fillna({"merge_action": "unchanged"})

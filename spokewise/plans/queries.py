@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.passes import clean_passes
 from spokewise.curation.tables import Curated
-from spokewise.curation.trips import IDENTITY, clean_trips
+from spokewise.curation.trips import clean_trips
 from spokewise.functions.measures import collected, distinct_count, dollars, total
 from spokewise.functions.periods import midnight
+from spokewise.operators.joins import join_null_safe
 from spokewise.plans import dashboard, exports, refresh, trip_updates, upserts
-from spokewise.plans.merging import actions_of, with_merge_action
+from spokewise.plans.merging import actions_of
 from spokewise.plans.snapshot import TRIPS
 from spokewise.session import stash
 from spokewise.sources.csv_records import read_staged_records
@@ -61,7 +62,9 @@ def upsert_users(spark: SparkSession, folder: str, second_delivery: date = SECON
     for delivery in (raw_users.where(~is_second), raw_users.where(is_second)):
         with store.commit() as draft:
             changes = upserts.upsert_users(draft, delivery, tables.markets)
-    return with_merge_action(upserts.read_users(store.current()), actions_of(changes), ["user_id"])
+    actions = actions_of(changes).select("user_id", "merge_action")
+    users = join_null_safe(upserts.read_users(store.current()), actions, ["user_id"], "left")
+    return users.fillna({"merge_action": "unchanged"})
 
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +81,8 @@ def merge_trip_extracts(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Curated.in_folder(spark, folder), Store.scratch(spark, "trips")
     for delivery in _earlier_and_newest_trips(spark, folder):
         with store.commit() as draft:
-            changes = trip_updates.merge_trips(draft, delivery, tables.accounts, tables.markets)
-    return with_merge_action(store.current().read(TRIPS), changes, IDENTITY).select(
+            saved = trip_updates.merge_trips(draft, delivery, tables.accounts, tables.markets)
+    return saved.select(
         "order_id",
         "user_id",
         "trip_time",

@@ -30,6 +30,7 @@ def refresh_snapshot(extracts: Extracts, store: Store, year: int = REPORTING_YEA
     """
     with store.commit() as draft:
         write_snapshot(draft, extracts, year)
+        draft.forget(FAULTY_RECORDS)
     return Snapshot.load(store)
 
 

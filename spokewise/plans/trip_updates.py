@@ -5,15 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.curation.trips import (
-    COLUMNS,
-    HISTORY,
-    IDENTITY,
-    REPORTING_YEAR,
-    clean_trips,
-    located_trips,
-    with_history,
-)
+from spokewise.curation.markets import attach_market
+from spokewise.curation.trips import HISTORY, IDENTITY, REPORTING_YEAR, clean_trips, describe_trips, with_history
 from spokewise.functions.measures import collected, or_zero
 from spokewise.functions.periods import midnight
 from spokewise.operators.joins import join_null_safe
@@ -30,26 +23,42 @@ WEEKLY_FIGURES = Table("weekly_figures")
 def merge_trips(
     draft: Draft, raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Merge an extract into the curated trips table, and return the changed trips with their ``merge_action``.
+    """Merge an extract into the curated trips table, and return the saved table with each row's ``merge_action``.
 
-    Overlap is skipped. A late trip shortens the gap of the trip after it, which is then 'updated'. Only
-    the first trip of a rider's day can be that trip, so no other saved row is looked at again.
+    New trips are 'inserted' and overlap is skipped. A late trip shortens the gap of the trip after it, which
+    is then 'updated'. The rest is 'unchanged'. Each kind is written to files of its own, so telling them
+    apart afterwards takes no join.
     """
     if not draft.has(TRIPS):
-        saved = draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year)).rows
-        return saved.withColumn("merge_action", F.lit("inserted"))
-
-    fresh = stash(unseen_trips(draft, TRIPS, located_trips(raw_trips, markets, year)))
-    gap = F.col("time_since_last_trip")
-    day_openers = draft.read(TRIPS).where(~gap.eqNullSafe(0))
-    affected = join_null_safe(day_openers, fresh.select("user_id").distinct(), ["user_id"], "left_semi")
-    timeline = stack(fresh, affected.withColumns({"was_saved": F.lit(True), "saved_gap": gap}).drop(*HISTORY))
-    action = F.when(F.isnull("was_saved"), "inserted").when(~gap.eqNullSafe(F.col("saved_gap")), "updated")
-    recomputed = with_history(timeline, users).select(*COLUMNS, action.alias("merge_action"))
-    changes = stash(recomputed.dropna(subset="merge_action"))
-    swap_rows(draft, TRIPS, IDENTITY, removed=changes.where(F.col("merge_action") == "updated"), added=changes)
+        saved = {"inserted": draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year)).rows}
+    else:
+        fresh = stash(attach_market(unseen_trips(draft, TRIPS, raw_trips, year), markets, "start_city"))
+        changes = stash(_changed_trips(fresh, draft.read(TRIPS), users))
+        inserted = describe_trips(changes.where(F.isnull("was_saved")))
+        updated = stash(describe_trips(changes.where("was_saved")))
+        swap_rows(draft, TRIPS, IDENTITY, removed=updated)
+        saved = {
+            "unchanged": draft.read(TRIPS),
+            "updated": draft.append(TRIPS, updated).rows,
+            "inserted": draft.append(TRIPS, inserted).rows,
+        }
     update_topline(draft)
-    return changes
+    return stack(*[rows.withColumn("merge_action", F.lit(action)) for action, rows in saved.items()])
+
+
+def _changed_trips(fresh: DataFrame, saved: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``fresh`` trips with their history, and those that ``was_saved`` but now have another gap.
+
+    Only the first trip of a rider's day can change, and only from the day of their earliest fresh trip on.
+    """
+    gap, is_later = F.col("time_since_last_trip"), F.col("trip_date") >= F.col("since")
+    reach = fresh.groupBy("user_id").agg(F.to_date(F.min("trip_time")).alias("since"))
+    day_openers = join_null_safe(saved.where(~gap.eqNullSafe(0)), reach, ["user_id"])
+    marks = [F.lit(True).alias("was_saved"), gap.alias("saved_gap")]
+    timeline = stack(fresh, day_openers.where(is_later).select(*fresh.columns, *marks))
+    recomputed = with_history(timeline, users, earlier=day_openers.where(~is_later))
+    is_changed = F.isnull("was_saved") | ~gap.eqNullSafe(F.col("saved_gap"))
+    return recomputed.where(is_changed).select(*fresh.columns, *HISTORY, "was_saved")
 
 
 def backfill_month(draft: Draft, raw_trips: DataFrame, users: DataFrame, markets: DataFrame, month: date) -> None:
@@ -68,14 +77,14 @@ def restate_weekly_revenue(
 ) -> DataFrame:
     """Add an extract's new trips to ``WEEKLY_FIGURES``, and return the figures that moved, before and after."""
     keys = ["market", "trip_week"]
-    fresh = land_trips(draft, located_trips(raw_trips, markets, year))
+    fresh = land_trips(draft, raw_trips, markets, year)
     gains = fresh.groupBy(*keys).agg(F.count("*").alias("trips"), F.sum(collected()).alias("collected"))
 
     def add(new: Column, old: Column) -> Column:
         money = (new["collected"] + old["collected"]).cast(gains.schema["collected"].dataType)
         return new.withField("trips", new["trips"] + old["trips"]).withField("collected", money)
 
-    return upsert(draft, WEEKLY_FIGURES, keys, gains, add).select(
+    return upsert(draft, WEEKLY_FIGURES, keys, gains, add, recall=gains.columns).select(
         *[f"new.{key}" for key in keys],
         or_zero("old.trips").alias("trips_before"),
         F.col("new.trips").alias("trips_after"),

@@ -1,5 +1,7 @@
 """Saved tables that keep one current row per account or order while deliveries arrive in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,15 @@ ROWS_WITHOUT_ORDER = Table("rows_without_order")
 VERSION_PRECEDENCE = ("extract_no", *[name for name in schemas.TRIPS if name != "order_id"])
 
 
-def upsert_users(draft: Draft, raw_users: DataFrame, markets: DataFrame) -> DataFrame:
-    """Apply a user delivery and return its changes. An older record never overwrites a newer one."""
+def upsert_users(draft: Draft, raw_users: DataFrame, markets: DataFrame, recall: Sequence[str] = ()) -> DataFrame:
+    """Apply a user delivery and return its changes, as ``upsert`` does. An older record never wins."""
     records = latest_records(raw_users).withColumn("record", F.struct(*RECORD_PRECEDENCE))
     incoming = attach_market(describe_accounts(records, keep=["record"]), markets, "user_city")
-    return upsert(draft, ACCOUNTS, ["user_id"], incoming, lambda new, old: _greater(new, old, "record"))
+
+    def resolve(new: Column, old: Column) -> Column:
+        return F.when(new["record"] > old["record"], new).otherwise(old)
+
+    return upsert(draft, ACCOUNTS, ["user_id"], incoming, resolve, recall)
 
 
 def read_users(version: Version) -> DataFrame:
@@ -51,11 +57,8 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
 
     def resolve(new: Column, old: Column) -> Column:
         first_extract = F.least(new["first_extract"], old["first_extract"])
-        return _greater(new, old, *VERSION_PRECEDENCE).withField("first_extract", first_extract)
+        new_rank, old_rank = (F.struct(*[row[name].alias(name) for name in VERSION_PRECEDENCE]) for row in (new, old))
+        new, old = (row.withField("first_extract", first_extract) for row in (new, old))
+        return F.when(new_rank > old_rank, new).otherwise(old)
 
     return upsert(draft, ORDERS, ["order_id"], incoming, resolve)
-
-
-def _greater(new: Column, old: Column, *fields: str) -> Column:
-    new_rank, old_rank = (F.struct(*[row[name].alias(name) for name in fields]) for row in (new, old))
-    return F.when(new_rank > old_rank, new).otherwise(old)

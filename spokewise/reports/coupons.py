@@ -12,37 +12,41 @@ from spokewise.functions.periods import floor_period
 from spokewise.operators.joins import overall
 from spokewise.operators.ranking import first_per_key, latest_period, with_dense_rank
 from spokewise.operators.windows import group_total
-from spokewise.reports.scope import WEEKLY, Scope
+from spokewise.reports.scope import PERIOD, WEEKLY, Scope
 
 
 def latest_coupon_period(trips: DataFrame, scope: Scope = WEEKLY) -> date | None:
-    """The first day of the period that ``redemptions`` covers. Earlier trips need not be curated for it."""
+    """The first day of the latest period with a coupon trip in the chosen markets."""
     return scope.select(trips.where(has_coupon())).agg(floor_period(F.max("trip_time"), scope.grain)).first()[0]
 
 
-def redemptions(trips: DataFrame, scope: Scope = WEEKLY) -> DataFrame:
-    """Uses and users of each coupon by the lifecycle segment of the trip, in the latest period with any use.
+def redemptions(trips: DataFrame, scope: Scope = WEEKLY, period: date | None = None) -> DataFrame:
+    """Uses and users of each coupon by the lifecycle segment of the trip, in the period that begins on ``period``.
 
-    That is one period for all chosen markets, so a market without coupon use in it has no rows.
+    The default is the ``latest_coupon_period``. That is one period for all chosen markets, so a market
+    without coupon use in it has no rows.
     """
     redeemed = scope.apply(trips.where(has_coupon()), "trip_date")
-    return (
-        latest_period(redeemed, "trip_date", scope.grain)
-        .groupBy(*scope.keys, "coupon_name", lifecycle_segment().alias("trip_type"))
-        .agg(F.count("*").alias("coupons_used"), distinct_count("user_id").alias("unique_users"))
+    if period is None:
+        redeemed = latest_period(redeemed, "trip_date", scope.grain)
+    else:
+        redeemed = redeemed.where(F.col(PERIOD) == period)
+    return redeemed.groupBy(*scope.keys, "coupon_name", lifecycle_segment().alias("trip_type")).agg(
+        F.count("*").alias("coupons_used"), distinct_count("user_id").alias("unique_users")
     )
 
 
-def coupon_usage(trips: DataFrame, scope: Scope = WEEKLY) -> DataFrame:
+def coupon_usage(trips: DataFrame, scope: Scope = WEEKLY, period: date | None = None) -> DataFrame:
     """``redemptions`` with each coupon's total. The chart form numbers the coupons from least to most used."""
     coupon_total = group_total("coupons_used", [*scope.series, "coupon_name"])
-    usage = redemptions(trips, scope).withColumn("total_coupons", coupon_total)
+    usage = redemptions(trips, scope, period).withColumn("total_coupons", coupon_total)
     return usage if scope.by_market else with_dense_rank(usage, "coupon_order", ["total_coupons", "coupon_name"])
 
 
-def coupon_riders(trips: DataFrame, scope: Scope = WEEKLY) -> DataFrame:
+def coupon_riders(trips: DataFrame, scope: Scope = WEEKLY, period: date | None = None) -> DataFrame:
     """The height of each coupon's stacked bar of riders: someone who used it in two segments counts twice."""
-    return redemptions(trips, scope).groupBy(*scope.series, "coupon_name").agg(F.sum("unique_users").alias("riders"))
+    bars = redemptions(trips, scope, period).groupBy(*scope.series, "coupon_name")
+    return bars.agg(F.sum("unique_users").alias("riders"))
 
 
 def coupon_repeat_rate(trips: DataFrame, log: DataFrame | None = None, days: int = LAPSE_DAYS) -> DataFrame:

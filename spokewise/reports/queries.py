@@ -1,5 +1,7 @@
 """Every report with its default choices, computed straight from the extracts of a delivery folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.curation.tables import Curated
@@ -210,17 +212,17 @@ def revenue_breakdown_by_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def coupon_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The latest week's redemptions by coupon and lifecycle segment."""
-    return coupons.coupon_usage(_latest_coupon_trips(spark, folder, WEEKLY))
+    return _latest_coupon_report(coupons.coupon_usage, Curated.in_folder(spark, folder), WEEKLY)
 
 
 def coupon_usage_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """The latest week's redemptions in each start market."""
-    return coupons.coupon_usage(_latest_coupon_trips(spark, folder, WEEKLY_PER_MARKET), WEEKLY_PER_MARKET)
+    return _latest_coupon_report(coupons.coupon_usage, Curated.in_folder(spark, folder), WEEKLY_PER_MARKET)
 
 
 def coupon_riders(spark: SparkSession, folder: str) -> DataFrame:
     """Riders per coupon in the latest week."""
-    return coupons.coupon_riders(_latest_coupon_trips(spark, folder, WEEKLY))
+    return _latest_coupon_report(coupons.coupon_riders, Curated.in_folder(spark, folder), WEEKLY)
 
 
 def coupon_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +316,7 @@ def rider_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return overviews.rider_profiles(tables.users, tables.located_rides, tables.pass_records, tables.ratings)
 
 
-def _latest_coupon_trips(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
-    tables = Curated.in_folder(spark, folder)
-    return tables.trips_since(coupons.latest_coupon_period(tables.located_log, scope))
+def _latest_coupon_report(report: Callable[..., DataFrame], tables: Curated, scope: Scope) -> DataFrame:
+    """Find the latest period first, so that only its trips have to be curated."""
+    period = coupons.latest_coupon_period(tables.located_log, scope)
+    return report(tables.trips_since(period), scope, period)

@@ -11,9 +11,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.parsing import field_text, parse_iso_time, parse_value, split_fields
+from spokewise.functions.parsing import field_text, is_plain, parse_iso_time, parse_value, split_fields
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.sources import schemas
+from spokewise.sources.files import is_small_input
 
 RECORDS: schemas.Schema = {
     "record_id": "bigint",
@@ -89,10 +90,13 @@ class CsvDelivery:
 
     def parse(self, extract: CsvExtract) -> DataFrame:
         """The typed columns beside the record itself, its ``surplus_fields`` and the ``texts`` of those columns."""
-        texts = F.transform("positions", lambda position: field_text(F.get("fields", position)))
+        records = self.records.where(F.col("kind").isin(*extract.kinds))
+        if is_small_input(records):
+            records = records.repartition(records.sparkSession.sparkContext.defaultParallelism, "record_id")
+        picked = F.transform("positions", lambda position: F.get("fields", position))
+        texts = F.when(is_plain("record_text"), picked).otherwise(F.transform(picked, field_text))
         return (
-            self.records.where(F.col("kind").isin(*extract.kinds))
-            .join(self._layouts, ["kind", "header_line"])
+            records.join(self._layouts, ["kind", "header_line"])
             .select("*", split_fields("record_text").alias("fields"))
             # As a generator's output, the texts are made once and not copied into each later filter.
             .select("*", F.explode(F.array(texts)).alias("texts"))

@@ -1,8 +1,11 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read also works here."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
 
 def escape_glob(path: str) -> str:
@@ -20,6 +23,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of the entries of ``folder``; none if it does not exist."""
         path = self._path(folder)
@@ -44,3 +50,11 @@ class Files:
             stream.close()
         if self._system.exists(target) or not self._system.rename(staged, target):
             raise FileExistsError(f"{path} was published by another writer")
+
+
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so few and so small files that their scan would leave most cores idle."""
+    spark, paths = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Files(spark, path).size(path) for path in paths)
+    return 0 < len(paths) < cores and sum(sizes) < cores * SMALL_INPUT_BYTES_PER_CORE

@@ -29,9 +29,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    # RFC 4180 with a header, NA for null, and white space left as it is.
+    # RFC 4180 with a header that is checked on reading, NA for null, and white space left as it is.
     "csv": {
         "header": "true",
+        "enforceSchema": "false",
         "nullValue": "NA",
         "escape": '"',
         "multiLine": "true",
@@ -75,7 +76,7 @@ class Version:
         return self._manifest["notes"]
 
     def tables(self) -> list[Table]:
-        return [Table(**entry["table"]) for entry in self._manifest["tables"].values()]
+        return [Table(**entry["table"]) for _, entry in sorted(self._manifest["tables"].items())]
 
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
@@ -119,9 +120,13 @@ class Draft(Version):
         return self._write(table, rows, replaced=partitions)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows`` to the table, which need not exist yet."""
+        """Add ``rows`` to the table, which need not exist yet. If it does, only its own columns are saved."""
         return self._write(table, rows, replaced=())
 
+    def forget(self, table: Table) -> None:
+        """Leave the table out of this version, if there is one. Its files stay."""
+        self._manifest["tables"].pop(table.name, None)
+
     def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] | None) -> Written:
         if replaced is None or not self.has(table):
             entry = {"table": asdict(table), "schema": rows.schema.toNullable().jsonValue(), "partitions": {}}

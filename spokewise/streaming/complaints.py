@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewise.curation.trips import REPORTING_YEAR, located_trips
+from spokewise.curation.trips import REPORTING_YEAR
 from spokewise.functions.measures import COMPLAINT_GRADES
 from spokewise.functions.periods import shift_time
-from spokewise.operators.joins import join_null_safe
-from spokewise.operators.reshape import stack
+from spokewise.operators.reshape import distinct_except, stack
 from spokewise.plans.landing import LANDED_TRIPS, days_of, land_trips, trips_on
 from spokewise.sources.store import Draft, Store, Table
 from spokewise.streaming.runner import into_store
@@ -30,10 +29,9 @@ def match_complaints(
         before = store.current()
         complaints = _filed_by_ride_day(feedback, year)
         if before.has(COMPLAINTS):
-            known = trips_on(before, COMPLAINTS, days_of(complaints))
-            complaints = join_null_safe(complaints, known, complaints.columns, "left_anti")
+            complaints = distinct_except(complaints, trips_on(before, COMPLAINTS, days_of(complaints)))
         new_complaints = draft.append(COMPLAINTS, complaints).rows
-        new_trips = land_trips(draft, located_trips(trips, markets, year))
+        new_trips = land_trips(draft, trips, markets, year)
 
         pairs = [_matches(new_complaints, new_trips)]
         if before.has(COMPLAINTS):

@@ -71,7 +71,7 @@ def signup_funnel(
         return users.select(*keys, *[(F.col(reached) * sign).alias(stage) for stage, reached in STAGES.items()])
 
     def apply(draft: Draft, users: DataFrame) -> None:
-        changes = upsert_users(draft, users, markets)
+        changes = upsert_users(draft, users, markets, recall=[*keys, *STAGES.values()])
         saved = [draft.read(SIGNUP_FUNNEL)] if draft.has(SIGNUP_FUNNEL) else []
         entries = stack(*saved, counts(changes, "new", 1), counts(changes, "old", -1))
         funnel = entries.groupBy(*keys).agg(*[F.sum(stage).alias(stage) for stage in STAGES])

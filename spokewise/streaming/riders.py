@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewise.curation.trips import REPORTING_YEAR, distinct_trips
+from spokewise.curation.trips import REPORTING_YEAR
 from spokewise.functions.labels import lifecycle_segment
 from spokewise.functions.measures import collected
 from spokewise.functions.periods import minute_number, shift_time
@@ -26,7 +26,7 @@ def rider_recency(raw_trips: DataFrame, users: DataFrame, store: Store, year: in
     """Keep each rider's trip count, latest trip and its lifecycle segment current in ``RIDER_RECENCY``."""
 
     def apply(draft: Draft, trips: DataFrame) -> None:
-        fresh = land_trips(draft, distinct_trips(trips, year))
+        fresh = land_trips(draft, trips, year=year)
         rides = fresh.select("user_id", "trip_time", F.lit(1).alias("trips"))
         if draft.has(RIDER_RECENCY):
             arrived = fresh.select("user_id").distinct()
@@ -87,7 +87,7 @@ def ride_sessions(
     """
 
     def apply(draft: Draft, trips: DataFrame) -> None:
-        fresh = land_trips(draft, distinct_trips(trips, year).where(F.col("user_id").isNotNull()))
+        fresh = land_trips(draft, trips.where(F.col("user_id").isNotNull()), year=year)
         # Trips in the same slot of one gap's length share a session, which bounds the rows per rider.
         slot = F.floor(minute_number("trip_time") / gap_minutes)
         spans = fresh.groupBy("user_id", slot.alias("slot")).agg(

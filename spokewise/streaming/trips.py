@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewise.curation.trips import REPORTING_YEAR, located_trips
+from spokewise.curation.trips import REPORTING_YEAR
 from spokewise.functions.measures import collected, distinct_count, dollars
 from spokewise.functions.periods import floor_hour
 from spokewise.operators.joins import join_null_safe
@@ -22,7 +22,7 @@ def ingest_trips(
     """Append each distinct trip of ``year`` to ``LANDED_TRIPS`` once, with its market and payment type."""
 
     def apply(draft: Draft, trips: DataFrame) -> None:
-        land_trips(draft, located_trips(trips, markets, year))
+        land_trips(draft, trips, markets, year)
 
     return into_store(store, apply, trips=raw_trips)
 
@@ -40,7 +40,7 @@ def market_hours(
         return trips.withColumn("hour_start", floor_hour("trip_time"))
 
     def apply(draft: Draft, trips: DataFrame) -> None:
-        counted = with_hour(land_trips(draft, located_trips(trips, markets, year)))
+        counted = with_hour(land_trips(draft, trips, markets, year))
         if draft.has(MARKET_HOURS):
             same_days = with_hour(trips_on(draft, LANDED_TRIPS, days_of(counted)))
             counted = join_null_safe(same_days, counted.select(*keys).distinct(), keys, "left_semi")

@@ -130,8 +130,9 @@ def test_merging_into_a_snapshot_gives_the_full_refresh(store, tables, snapshot)
     users = refresh.refresh_snapshot(with_trips(tables, extract(tables, 5)), store).users
     for numbers in ((1, 2), (2,)):
         with store.commit() as draft:
-            changes = trip_updates.merge_trips(draft, extract(tables, *numbers), users, tables.markets)
-    assert changes.isEmpty()
+            merged = trip_updates.merge_trips(draft, extract(tables, *numbers), users, tables.markets)
+    assert set(values(merged, "merge_action")) == {"unchanged"}
+    assert_same_table(merged.drop("merge_action"), snapshot.trips)
     assert_same_table(Snapshot.load(store).trips, snapshot.trips)
     assert_same_table(Snapshot.load(store).topline, snapshot.topline)
 

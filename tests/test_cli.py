@@ -46,7 +46,11 @@ def test_refresh_from_csv_files_then_merge_and_backfill(run, paths, store, tmp_p
     files = f"--csv trips_quarterly={tmp_path}/q2.csv trips_recent={tmp_path}/new.csv"
     markets = f"--markets {paths.market_sheet}"
     assert "start_city" in run(f"check-csv {files}")
-    run(f"refresh-csv {files} {markets} --out {store.root}")
+    with pytest.raises(SystemExit, match="no files for users, passes, feedback"):
+        run(f"refresh-csv {files} {markets} --out {store.root}")
+    (tmp_path / "none.csv").write_text("id\n")
+    others = " ".join(f"{kind}={tmp_path}/none.csv" for kind in ("users", "passes", "feedback"))
+    run(f"refresh-csv {files} {others} {markets} --out {store.root}")
     assert "1 CSV records could not be read" in caplog.text
     assert "inserted" in run(f"merge-trips --snapshot {store.root} --trips {paths.trips} {markets}")
     assert values(Snapshot.load(store).trips, "time_since_last_trip") == [None, 1, 2]

@@ -21,7 +21,10 @@ def rows(spark):
     return make
 
 
-def test_a_missing_table_is_named(store):
+def test_a_missing_table_is_named(store, rows):
+    with store.commit() as draft:
+        draft.replace(PLAIN, rows())
+        draft.forget(PLAIN)
     with pytest.raises(FileNotFoundError, match="'plain'"):
         store.current().read(PLAIN)
 
