@@ -11,7 +11,7 @@ from spokewise.operators.joins import overall
 from spokewise.operators.reshape import fill_calendar
 from spokewise.operators.windows import group_total
 
-TEST_DAYS = 14
+HORIZON_DAYS = 14
 # A day's weight in the fit halves with every so many days of age.
 HALF_LIFE_DAYS = 28
 # A market's weekday pattern starts from that of all markets, counted as this many trips a weekday.
@@ -20,28 +20,38 @@ PATTERN_PRIOR_TRIPS = 200
 TREND_PRIOR = 50
 
 
-def demand_forecast(trips: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Forecast the last ``test_days`` complete days from the days before them, beside what then happened.
+def demand_forecast(trips: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the latest ``days`` complete days from the days before them, beside what then happened.
 
-    ``naive_trips``, the same weekday's count in the last week before the test days, is the figure to beat.
-    The latest date is left out as incomplete.
+    ``naive_trips``, the same weekday's count in the last week before those days, is the figure to beat.
     """
-    last_day = overall(trips, F.date_sub(F.max("trip_date"), 1))
+    return _forecast(trips, days, days_withheld=days)
+
+
+def demand_outlook(trips: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the ``days`` days that follow the latest complete one."""
+    return _forecast(trips, days, days_withheld=0).drop("actual_trips", "naive_trips")
+
+
+def _forecast(trips: DataFrame, days: int, days_withheld: int) -> DataFrame:
+    """Fit on all complete days but the latest ``days_withheld``. The latest date of all counts as incomplete."""
+    last_day = overall(trips, F.date_add(F.max("trip_date"), days - days_withheld - 1))
     counts = (
         trips.where(F.col("market").isNotNull())
         .groupBy("market", F.col("trip_date").alias("ride_date"))
         .agg(F.count("*").alias("actual_trips"))
     )
-    ahead, actual = F.col("ahead"), F.col("actual_trips")
-    days = fill_calendar(counts, ["market"], "ride_date", "day", last_day).withColumns(
-        {"ahead": F.datediff("ride_date", last_day) + test_days, "weekday": F.weekday("ride_date")}
+    ahead = F.col("ahead")
+    series = (
+        fill_calendar(counts, ["market"], "ride_date", "day", last_day)
+        .withColumns({"ahead": F.datediff("ride_date", last_day) + days, "weekday": F.weekday("ride_date")})
+        # The days to forecast get no weight, which keeps them out of every fitted sum.
+        .withColumn("weight", F.when(ahead <= 0, F.pow(2.0, ahead / HALF_LIFE_DAYS)))
     )
-    # Test days get no weight, which keeps them out of every fitted sum.
-    days = days.withColumn("weight", F.when(ahead <= 0, F.pow(2.0, ahead / HALF_LIFE_DAYS)))
-    naive = or_zero(group_total(F.when(ahead.between(-6, 0), actual), ["market", "weekday"]))
+    week_before = F.when(ahead.between(-6, 0), F.col("actual_trips"))
     return (
-        _with_trend(_with_weekday_factor(days))
-        .withColumn("naive_trips", naive)
+        _with_trend(_with_weekday_factor(series))
+        .withColumn("naive_trips", or_zero(group_total(week_before, ["market", "weekday"])))
         .where((ahead > 0) & F.col("trend").isNotNull())
         .withColumn("forecast_trips", F.greatest(F.col("trend") * F.col("factor"), F.lit(0.0)))
         .select("market", "ride_date", "actual_trips", "naive_trips", "forecast_trips")

@@ -12,7 +12,7 @@ def approx_active_riders(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated riders of every period and market, from saved daily sketches."""
     tables, store = Curated.in_folder(spark, folder), Store.scratch(spark, "sketches")
     with store.commit() as draft:
-        draft.replace(sketches.RIDER_SKETCHES, sketches.daily_rider_sketches(tables.located_log))
+        sketches.update_rider_sketches(draft, tables.located_log)
     return sketches.approx_active_riders(store.current().read(sketches.RIDER_SKETCHES))
 
 
@@ -49,6 +49,12 @@ def lapse_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return lapse.lapse_risk(tables.trip_log, tables.accounts, work_folder(spark, "lapse-model"))
 
 
+def lapse_risk_today(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk that each rider of the latest 28 days will not ride in the next 28."""
+    tables, model_folder = Curated.in_folder(spark, folder), work_folder(spark, "lapse-model")
+    return lapse.lapse_risk(tables.trip_log, tables.accounts, model_folder, days_back=0).drop("lapsed")
+
+
 def trial_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each free week's chance of turning into a paid pass, beside whether it did."""
     tables, model_folder = Curated.in_folder(spark, folder), work_folder(spark, "trial-model")
@@ -60,6 +66,11 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_forecast(Curated.in_folder(spark, folder).located_rides)
 
 
+def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips per market as forecast for the coming two weeks."""
+    return demand.demand_outlook(Curated.in_folder(spark, folder).located_rides)
+
+
 def feedback_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The themes of ride comments per home market and month."""
     return topics.feedback_topics(Curated.in_folder(spark, folder).feedback)

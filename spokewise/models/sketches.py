@@ -1,12 +1,13 @@
 """Figures from mergeable summaries of bounded size, for questions that are costly to answer exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.trips import with_previous_trip
 from spokewise.functions.periods import each_period, seconds_between
+from spokewise.plans.merging import upsert
 from spokewise.reports.scope import PERIOD
-from spokewise.sources.store import Table
+from spokewise.sources.store import Draft, Table
 
 RIDER_SKETCHES = Table("rider_sketches")
 
@@ -19,14 +20,20 @@ QUANTILE_ACCURACY = 2_000
 TRACKED_ACCOUNTS = 3_000
 
 
-def daily_rider_sketches(trips: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the riders of each market and day."""
+def update_rider_sketches(draft: Draft, trips: DataFrame) -> None:
+    """Add the riders of ``trips`` to the saved sketch of each market and day. Overlapping extracts add nobody twice."""
+    keys = ["market", "trip_date"]
     riders = trips.where(F.col("user_id").isNotNull())
-    return riders.groupBy("market", "trip_date").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+    sketches = riders.groupBy(*keys).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+
+    def unite(new: Column, old: Column) -> Column:
+        return new.withField("sketch", F.hll_union(new["sketch"], old["sketch"]))
+
+    upsert(draft, RIDER_SKETCHES, keys, sketches, unite)
 
 
 def approx_active_riders(sketches: DataFrame) -> DataFrame:
-    """Estimated riders at every grain, per market and over all markets, from ``daily_rider_sketches`` alone."""
+    """Estimated riders at every grain, per market and over all markets, from the ``RIDER_SKETCHES`` alone."""
     return (
         sketches.select("market", "sketch", each_period("trip_date"))
         .withColumn("all_markets", F.explode(F.lit([False, True])))

@@ -20,17 +20,16 @@ FEATURES = ("log_trips", "share_of_days", "has_card", *PASS_TYPES)
 def trial_weeks(passes: DataFrame, trips: DataFrame, users: DataFrame) -> DataFrame:
     """Each trial with its outcome and what was known on its seventh day.
 
-    A trial is spread over its seven dates, which makes the match with the user's ride days an equi-join.
+    A trial is spread over its seven dates, which makes the match with the user's trips an equi-join.
     """
-    trial = ["user_id", "pass_type", "day_start", "converted"]
-    ride_days = trips.groupBy("user_id", "trip_date").agg(F.count("*").alias("trips"))
+    trial, day = ["user_id", "pass_type", "day_start", "converted"], ["user_id", "trip_date"]
+    begun = fold_subscriptions(passes).where(is_trial()).dropna(subset=["user_id", "day_start"])
+    dates = F.array(*[F.date_add("day_start", later) for later in range(TRIAL_DAYS)])
+    spread = begun.withColumns({"converted": is_converted(), "trip_date": F.explode(dates)})
+    trial_days = stash(spread.select(*trial, "trip_date"))
+    ride_days = trips.join(trial_days, day, "left_semi").groupBy(*day).agg(F.count("*").alias("trips"))
     return (
-        fold_subscriptions(passes)
-        .where(is_trial())
-        .dropna(subset=["user_id", "day_start"])
-        .withColumn("converted", is_converted())
-        .withColumn("trip_date", F.explode(F.array(*[F.date_add("day_start", day) for day in range(TRIAL_DAYS)])))
-        .join(ride_days, ["user_id", "trip_date"], "left")
+        trial_days.join(ride_days, day, "left")
         .groupBy(*trial)
         .agg(total("trips").alias("trial_trips"), (F.count("trips") / TRIAL_DAYS).alias("share_of_days"))
         .join(users.select("user_id", (F.col("has_cc") == 1).cast("double").alias("has_card")), "user_id", "left")

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.in_task import lowest_connected
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.session import checkpoint
@@ -90,16 +91,7 @@ def _pieces_by_tile(numbered: DataFrame, reach_x: int, reach_y: int, tile_cells:
 
     def solve(tile: pd.DataFrame) -> pd.DataFrame:
         nodes = np.sort(tile["node"].to_numpy())
-        wanted = nodes[:, None] + np.array(steps, dtype=np.int64)
-        found = np.searchsorted(nodes, wanted).clip(max=len(nodes) - 1)
-        touching = nodes[found] == wanted
-        near, far = np.nonzero(touching)[0], found[touching]
-        parent = np.arange(len(nodes))
-        while (parent[near] != parent[far]).any():
-            np.minimum.at(parent, np.maximum(parent[near], parent[far]), np.minimum(parent[near], parent[far]))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        return pd.DataFrame({"node": nodes, "piece": nodes[parent]})
+        return pd.DataFrame({"node": nodes, "piece": lowest_connected(nodes, steps)})
 
     def tiles(axis: str, reach: int) -> Column:
         return F.explode(F.sequence(F.floor(F.col(axis) / tile_cells), F.floor((F.col(axis) + reach) / tile_cells)))

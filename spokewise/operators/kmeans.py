@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.in_task import nearest_centre, weighted_centres
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.reshape import stack
 from spokewise.session import stash
@@ -62,13 +63,13 @@ class GroupedKMeans:
 
     def assign(self, points: DataFrame, model: DataFrame) -> DataFrame:
         """Add the model's columns and the index of each point's ``nearest`` centre; ties go to the lower."""
-        shape = (-1, self.k, len(self.axes))
+        k, dimensions = self.k, len(self.axes)
 
         @F.arrow_udf("int")
         def nearest(point: pa.Array, scales: pa.Array, centres: pa.Array) -> pa.Array:
-            point, scales = (values.flatten().to_numpy().reshape(-1, 1, shape[2]) for values in (point, scales))
-            gaps = (point - centres.flatten().to_numpy().reshape(shape)) * scales
-            return pa.array(np.einsum("pca,pca->pc", gaps, gaps).argmin(axis=1), pa.int32())
+            point, scales = (lists.flatten().to_numpy().reshape(-1, dimensions) for lists in (point, scales))
+            centres = centres.flatten().to_numpy().reshape(-1, k, dimensions)
+            return pa.array(nearest_centre(point, scales, centres), pa.int32())
 
         # Copies of the first centre, which can never win a tie, give every group the same number of centres.
         padding = F.array_repeat(F.col("centres")[0], self.k - F.size("centres"))
@@ -89,6 +90,19 @@ class GroupedKMeans:
         return F.array(*[F.least(F.greatest(mean, F.min(axis)), F.max(axis)) for mean, axis in zip(means, self.axes)])
 
     def _starting_centres(self, points: DataFrame, scaling: DataFrame) -> DataFrame:
+        group, k, seed = self.group, self.k, self.seed
+
+        def cluster_cells(cells: pd.DataFrame) -> pd.DataFrame:
+            cells = cells.sort_values("cell")
+            means, weights = np.stack(cells["mean"]), cells["weight"].to_numpy(float)
+            centres = weighted_centres(means, weights, cells["scales"].iloc[0], k, seed)
+            return cells.iloc[:1][[group, "scales"]].assign(centres=[sorted(centres.tolist())])
+
+        schema = scaling.withColumn("centres", F.array("scales")).schema.toNullable()
+        return self._grid_summary(points).join(scaling, group).groupBy(group).applyInPandas(cluster_cells, schema)
+
+    def _grid_summary(self, points: DataFrame) -> DataFrame:
+        """The ``mean`` and ``weight`` of each cell, on the finest grid that a group's ``SUMMARY_CELLS`` allow."""
         shrink = 4 if len(self.axes) <= 2 else 2
         widths = [self.widest_cell / shrink**level for level in range(GRID_LEVELS)]
         cell = F.xxhash64(*[F.floor(F.col(axis) / F.col("width")) for axis in self.axes])
@@ -99,47 +113,11 @@ class GroupedKMeans:
             .groupBy(self.group)
             .agg(F.min(F.when(F.col("fits"), F.col("width")).otherwise(self.widest_cell)).alias("width"))
         )
-        cells = (
+        return (
             points.join(broadcast_if_small(grids), self.group)
             .groupBy(self.group, cell.alias("cell"))
             .agg(self._mean().alias("mean"), F.sum("weight").alias("weight"))
-            .join(scaling, self.group)
         )
-        group, k, seed = self.group, self.k, self.seed
-
-        def cluster_cells(summary: pd.DataFrame) -> pd.DataFrame:
-            summary = summary.sort_values("cell")
-            means, weights = np.stack(summary["mean"]), summary["weight"].to_numpy(float)
-            scaled = (means - means.mean(axis=0)) * summary["scales"].iloc[0]
-
-            def distances_to(centres: np.ndarray) -> np.ndarray:
-                return sum((axis[None, :] - at[:, None]) ** 2 for axis, at in zip(scaled.T, centres.T))
-
-            def centres_of(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-                mass = np.bincount(labels, weights)
-                sums = np.stack([np.bincount(labels, weights * axis) for axis in values.T], axis=1)
-                return sums[mass > 0] / mass[mass > 0, None]
-
-            # Greedy k-means++: of a few cells drawn by their present cost, take the one that saves the most.
-            random = np.random.default_rng(seed)
-            chosen = [int(weights.argmax())]
-            nearest = distances_to(scaled[chosen])[0]
-            while len(chosen) < k and (costs := weights * nearest).any():
-                drawn = random.choice(len(costs), size=8, p=costs / costs.sum())
-                trials = np.minimum(nearest, distances_to(scaled[drawn]))
-                best = int((trials * weights).sum(axis=1).argmin())
-                chosen.append(drawn[best])
-                nearest = trials[best]
-
-            labels = distances_to(scaled[chosen]).argmin(axis=0)
-            for _ in range(100):
-                labels, before = distances_to(centres_of(scaled, labels)).argmin(axis=0), labels
-                if (labels == before).all():
-                    break
-            return summary.iloc[:1][[group, "scales"]].assign(centres=[sorted(centres_of(means, labels).tolist())])
-
-        schema = scaling.withColumn("centres", F.array("scales")).schema.toNullable()
-        return cells.groupBy(group).applyInPandas(cluster_cells, schema)
 
     def _lloyd_pass(self, points: DataFrame, model: DataFrame) -> DataFrame:
         """Each group's centres that have points, whether they have ``settled``, and where they would be ``moved``.

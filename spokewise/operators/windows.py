@@ -11,6 +11,10 @@ from spokewise.functions.periods import minute_number
 
 SLICE_MINUTES = 5
 
+# Two never-null columns stand for a key, so that a window and a join on it share one partitioning.
+_KEY = ["_id", "_no_id"]
+_SLICE = ["_slice", *_KEY]
+
 
 def group_total(value: ColumnOrName, by: Sequence[str]) -> Column:
     """The sum of ``value`` over each row's group. Use it on aggregates, never on raw rows."""
@@ -39,42 +43,40 @@ def with_previous_time(
     ``attributes``, at most one row per key, reach the rows with that summary, without another shuffle of
     them. ``outline`` is a cheaper table to summarize, with the same keys and times but possibly with repeats.
     """
-    # Two never-null columns stand for the key, so that the window and the join share one partitioning.
-    identity = {"_id": or_zero(key), "_no_id": F.isnull(key)}
-    part = ["_slice", *identity]
-    outline = (rows if outline is None else outline).select(key, time).withColumns(identity)
-    busiest = _busiest(outline, list(identity)).withColumn("_busy", F.lit(True))
+    outline = _keyed((rows if outline is None else outline).select(key, time), key)
+    busiest = _busiest(outline)
     time_slice = F.floor(minute_number(time) / SLICE_MINUTES)
-    # An ordinary key has one slice, whose number is negative and differs by key, so sorts rarely look further.
-    only_slice = or_zero(key).bitwiseOR(-(2**63))
 
-    summary = outline.join(busiest, list(identity)).groupBy(*identity, time_slice.alias("_slice"))
-    summary = summary.agg(F.max(time).alias("_latest"))
-    facts = []
+    slices = outline.join(busiest, _KEY).groupBy(*_KEY, time_slice.alias("_slice")).agg(F.max(time).alias("_latest"))
+    in_order = Window.partitionBy(*_KEY).orderBy("_slice")
+    handed_on = [F.lag("_latest").over(in_order).alias("_carried")]
     if attributes is not None:
-        facts = [name for name in attributes.columns if name != key]
-        summary = summary.unionByName(
-            attributes.withColumns({**identity, "_slice": only_slice}), allowMissingColumns=True
-        )
-    slices = Window.partitionBy(*identity).orderBy("_slice")
-    from_first_slice = [F.first(name).over(slices).alias(name) for name in facts]
-    summary = summary.select(*part, F.lag("_latest").over(slices).alias("_carried"), *from_first_slice)
+        slices = slices.unionByName(_keyed(attributes, key), allowMissingColumns=True)
+        handed_on += [F.first(name).over(in_order).alias(name) for name in attributes.columns if name != key]
 
     return (
-        rows.withColumns(identity)
-        .join(busiest, list(identity), "left")
-        .withColumn("_slice", F.when(F.col("_busy"), time_slice).otherwise(only_slice))
-        .withColumn("_within", F.lag(time).over(Window.partitionBy(*part).orderBy(time, *ties)))
-        .join(summary, part, "left")
+        _keyed(rows, key)
+        .join(busiest.withColumn("_busy", F.lit(True)), _KEY, "left")
+        .withColumn("_slice", F.when(F.col("_busy"), time_slice).otherwise(F.col("_slice")))
+        .withColumn("_within", F.lag(time).over(Window.partitionBy(*_SLICE).orderBy(time, *ties)))
+        .join(slices.select(*_SLICE, *handed_on), _SLICE, "left")
         .withColumn("previous_time", F.coalesce("_within", "_carried"))
-        .drop(*part, "_busy", "_within", "_carried")
+        .drop(*_SLICE, "_busy", "_within", "_carried")
     )
 
 
-def _busiest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    """Add the ``_SLICE`` columns as for an ordinary key, which has a single slice.
+
+    Its number is negative, so it precedes all slices of time, and differs by key, so sorts rarely look further.
+    """
+    return rows.withColumns({"_slice": or_zero(key).bitwiseOR(-(2**63)), "_id": or_zero(key), "_no_id": F.isnull(key)})
+
+
+def _busiest(rows: DataFrame) -> DataFrame:
     """The keys with the most rows: so many that any other key fills less than half of an average task.
 
     Their number depends on the session's shuffle partitions and not on the data, which bounds the broadcast.
     """
     count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.broadcast(rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(count).drop("count"))
+    return F.broadcast(rows.groupBy(*_KEY).count().orderBy(F.desc("count"), *_KEY).limit(count).drop("count"))

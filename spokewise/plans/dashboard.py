@@ -79,11 +79,12 @@ def save_datasets(datasets: Mapping[str, DataFrame], store: Store) -> None:
         run_together(store.spark, {name: partial(draft.replace, Table(name), rows) for name, rows in datasets.items()})
 
 
-def summarize_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count of each dataset, and its control total if it has one."""
+def summarize_datasets(store: Store) -> DataFrame:
+    """The row count of each saved dataset, and its control total if it has one."""
+    version = store.current()
 
     def measure(name: str, rows: DataFrame) -> DataFrame:
         control = [dollars(cents(CONTROL_COLUMNS[name])).alias("total")] if name in CONTROL_COLUMNS else []
         return rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), *control)
 
-    return stack(*[measure(name, rows) for name, rows in datasets.items()])
+    return stack(*[measure(table.name, version.read(table)) for table in version.tables()])

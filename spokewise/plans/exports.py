@@ -36,6 +36,24 @@ DOWNLOADS = {
     "pass_sales_by_market": Download(subscriptions.pass_sales, ("passes",), "revenue"),
 }
 
+# The columns of the trips table that the downloads read.
+TRIP_COLUMNS = (
+    "order_id",
+    "user_id",
+    "market",
+    "trip_time",
+    "trip_date",
+    "time_since_join",
+    "time_since_last_trip",
+    "trip_payment_type",
+    "price",
+    "balance",
+    "credit_balance",
+    "receipts",
+    "coupon_name",
+    "coupon_amount",
+)
+
 
 def csv_table(name: str) -> Table:
     """The table under which the report ``name`` is exported."""

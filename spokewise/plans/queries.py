@@ -40,16 +40,18 @@ def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a snapshot, build every dashboard dataset from it, and summarize them."""
+    """Save a snapshot, publish every dashboard dataset from it, and summarize them as read back."""
     snapshot = refresh.refresh_snapshot(ParquetExtracts.in_folder(spark, folder), Store.scratch(spark, "snapshot"))
-    return dashboard.summarize_datasets(dashboard.build_dashboard(snapshot))
+    pages = Store.scratch(spark, "dashboard")
+    dashboard.save_datasets(dashboard.build_dashboard(snapshot), pages)
+    return dashboard.summarize_datasets(pages)
 
 
 def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine weekly downloads as CSV and summarize them as read back."""
     tables, store = Curated.in_folder(spark, folder), Store.scratch(spark, "downloads")
     users = stash(tables.users)
-    trips = stash(clean_trips(tables.extracts.trips(), users, tables.markets))
+    trips = stash(clean_trips(tables.extracts.trips(), users, tables.markets).select(*exports.TRIP_COLUMNS))
     exports.export_reports(users, trips, clean_passes(tables.extracts.passes(), users), store)
     return exports.summarize_exports(store)
 

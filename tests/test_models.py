@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from spokewise.catalog import QUERIES
 from spokewise.curation.tables import Curated
 from spokewise.definitions import statement
-from spokewise.models import clusters, demand, lapse, queries, topics, trials, uplift
+from spokewise.models import clusters, demand, lapse, queries, sketches, topics, trials, uplift
 from spokewise.session import run_together, stash
-from tests.building import at, curated, monthly_pass, trip, values
+from tests.building import at, curated, day, monthly_pass, trip, values
 from tests.comparing import connect
 
 
@@ -49,6 +49,13 @@ def test_rider_estimates_are_close(spark, folder):
     assert ((both.riders - both.riders_exact).abs() <= np.maximum(2, 0.05 * both.riders_exact)).all()
 
 
+def test_sketches_grow_with_overlapping_extracts(spark, store):
+    for riders in (range(0, 30), range(20, 50)):
+        with store.commit() as draft:
+            sketches.update_rider_sketches(draft, curated(spark, trips=[trip(n, "05-05") for n in riders]).located_log)
+    assert set(values(sketches.approx_active_riders(store.current().read(sketches.RIDER_SKETCHES)), "riders")) == {50}
+
+
 def test_gap_quantiles_hold_their_rank(spark, folder):
     gaps = exact(folder, "sorted_ride_gaps")
     both = paired(queries.approx_ride_gap_quantiles(spark, folder), gaps, ["market", "trip_month"])
@@ -113,6 +120,12 @@ def test_lapse_risk_beats_idle_days_and_is_calibrated(spark, large_folder):
     assert riders.risk.mean() == pytest.approx(riders.lapsed.mean(), abs=0.05)
 
 
+def test_todays_risk_covers_the_latest_riders_and_rises_with_idleness(spark, sample_folder):
+    recent = exact(sample_folder, "rider_habits").query("idle_days < 28")
+    riders = paired(queries.lapse_risk_today(spark, sample_folder), recent, ["user_id", "idle_days"])
+    assert 0 < riders.risk[riders.idle_days < 7].mean() < riders.risk[riders.idle_days >= 21].mean() < 1
+
+
 def test_trial_chances_beat_the_base_rate_on_later_trials(spark, large_folder):
     outcomes = exact(large_folder, "trial_outcomes")
     scored = paired(queries.trial_conversion_model(spark, large_folder), outcomes, list(outcomes.columns))
@@ -136,6 +149,18 @@ def test_forecast_beats_last_weeks_counts(spark, large_folder):
     assert errors.forecast_trips < 0.9 * errors.naive_trips
 
 
+def test_outlook_continues_a_trend_with_busy_weekends(spark):
+    def trips_on(days_later: int) -> float:
+        return (200 + 2 * days_later) * (1.5 if days_later % 7 >= 5 else 1)
+
+    counts = [(day("01-01") + timedelta(later), int(trips_on(later)) if later < 112 else 1) for later in range(113)]
+    days = spark.createDataFrame(counts, "trip_date date, trips int")
+    trips = days.select("trip_date", F.explode(F.array_repeat(F.lit("York"), "trips")).alias("market"))
+    expected = {day("01-01") + timedelta(later): trips_on(later) for later in range(112, 126)}
+    outlook = dict(values(demand.demand_outlook(trips), "ride_date", "forecast_trips"))
+    assert outlook == pytest.approx(expected, rel=0.05)
+
+
 @pytest.mark.parametrize(
     ("query", "facts", "column", "highest"),
     [
