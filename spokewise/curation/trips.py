@@ -25,11 +25,12 @@ IDENTITY = tuple("trip_time" if name == "local_time" else name for name in schem
 CALENDAR = ("start_hour", "start_day", "trip_iso_week", "trip_week", "trip_month", "trip_year", "trip_date")
 HISTORY = ("join_date", "user_city", "time_since_join", "time_since_last_trip")
 COLUMNS = (*IDENTITY, *CALENDAR, "trip_payment_type", *HISTORY, "market")
+_TIE_BREAKERS = tuple(name for name in IDENTITY if name != "trip_time")
 
 
 def tie_order() -> list[Column]:
     """The order of trips that start at the same instant: by order id, then by the other raw columns."""
-    return [F.asc_nulls_last(name) for name in IDENTITY if name != "trip_time"]
+    return [F.asc_nulls_last(name) for name in _TIE_BREAKERS]
 
 
 def trip_order() -> list[Column]:
@@ -37,6 +38,11 @@ def trip_order() -> list[Column]:
     return [F.col("trip_time"), *tie_order()]
 
 
+def trip_rank() -> Column:
+    """``trip_order`` as one value, for aggregates such as ``min_by``."""
+    return F.struct("trip_time", *[part for name in _TIE_BREAKERS for part in (F.isnull(name), name)])
+
+
 def rows_of_year(raw_trips: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
     """The ``IDENTITY`` columns of the raw rows of ``year``, repeats included."""
     return raw_trips.where(in_year("local_time", year)).select(*schemas.TRIPS).toDF(*IDENTITY)

@@ -34,7 +34,8 @@ def unmapped_cities(users: DataFrame, trips: DataFrame, markets: DataFrame) -> D
 def conflicting_orders(trips: DataFrame) -> DataFrame:
     """The orders that have several versions and so count more than once, with the raw columns that differ.
 
-    ``trips`` may still hold repeats. A count of ids first finds the few orders that are worth comparing.
+    ``trips`` may still hold repeats. A count of ids finds the few orders that are worth comparing; where
+    those can be broadcast, Spark picks them before it removes the repeats.
     """
 
     def differs(name: str) -> Column:
@@ -44,8 +45,7 @@ def conflicting_orders(trips: DataFrame) -> DataFrame:
     amounts = {"min": F.min, "max": F.max, "sum": F.sum}
     recurring = trips.groupBy("order_id").agg(F.count("order_id").alias("rows")).where(F.col("rows") > 1)
     return (
-        join_null_safe(trips.select(*IDENTITY), recurring, ["order_id"], "left_semi")
-        .distinct()
+        join_null_safe(trips.select(*IDENTITY).distinct(), recurring, ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("versions"),

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.curation.trips import trip_order
+from spokewise.curation.trips import trip_rank
 from spokewise.functions.labels import NULL_TEXT
 from spokewise.functions.measures import COMPLAINT_GRADES, distinct_count, given_grade, ratio
 from spokewise.functions.periods import floor_period
 from spokewise.operators.joins import join_null_safe
-from spokewise.operators.ranking import first_per_key
 
 
 def feedback_by_trip_market(feedback: DataFrame, trips: DataFrame) -> DataFrame:
@@ -24,10 +23,15 @@ def feedback_by_trip_market(feedback: DataFrame, trips: DataFrame) -> DataFrame:
         F.sum(given_grade()).alias("points"),
         F.count_if(F.col("grade").isin(*COMPLAINT_GRADES)).alias("complaints"),
     )
-    orders = feedback.select(F.col("orderno").alias("order_id")).dropna().distinct()
-    rides = first_per_key(join_null_safe(trips, orders, ["order_id"], "left_semi"), ["order_id"], trip_order())
+    # Where the rated orders are few enough to broadcast, Spark moves the semi-join below the aggregate.
+    rides = (
+        trips.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min_by(F.struct("market", "trip_payment_type"), trip_rank()).alias("first"))
+        .join(feedback.select(F.col("orderno").alias("order_id")).distinct(), "order_id", "left_semi")
+    )
     return (
-        rated.join(rides.select("order_id", "market", "trip_payment_type"), "order_id", "left")
+        rated.join(rides.select("order_id", "first.*"), "order_id", "left")
         .fillna({"trip_payment_type": "unmatched"})
         .groupBy("market", "trip_payment_type", "feedback_month")
         .agg(
