@@ -13,7 +13,7 @@ def approx_active_riders(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Curated.in_folder(spark, folder), Store.scratch(spark, "sketches")
     with store.commit() as draft:
         sketches.update_rider_sketches(draft, tables.located_log)
-    return sketches.approx_active_riders(store.current().read(sketches.RIDER_SKETCHES))
+    return sketches.approx_active_riders(sketches.RIDER_SKETCHES.read(store.current()))
 
 
 def approx_ride_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.trips import with_previous_trip
 from spokewise.functions.periods import each_period, seconds_between
-from spokewise.plans.merging import upsert
+from spokewise.plans.merging import KeyedTable
 from spokewise.reports.scope import PERIOD
-from spokewise.sources.store import Draft, Table
+from spokewise.sources.store import Draft
 
-RIDER_SKETCHES = Table("rider_sketches")
+RIDER_SKETCHES = KeyedTable("rider_sketches", ("market", "trip_date"))
 
 # A HyperLogLog sketch with 2**14 registers takes 16 KiB at most and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -22,14 +22,13 @@ TRACKED_ACCOUNTS = 3_000
 
 def update_rider_sketches(draft: Draft, trips: DataFrame) -> None:
     """Add the riders of ``trips`` to the saved sketch of each market and day. Overlapping extracts add nobody twice."""
-    keys = ["market", "trip_date"]
     riders = trips.where(F.col("user_id").isNotNull())
-    sketches = riders.groupBy(*keys).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+    sketches = riders.groupBy(*RIDER_SKETCHES.keys).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
 
     def unite(new: Column, old: Column) -> Column:
         return new.withField("sketch", F.hll_union(new["sketch"], old["sketch"]))
 
-    upsert(draft, RIDER_SKETCHES, keys, sketches, unite)
+    RIDER_SKETCHES.upsert(draft, sketches, unite)
 
 
 def approx_active_riders(sketches: DataFrame) -> DataFrame:

@@ -1,58 +1,102 @@
-"""Changing some rows of a saved table. Only the partitions that lose a row are rewritten."""
+"""Saved tables with one row per key, which deliveries change a few rows at a time."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import join_null_safe
+from spokewise.operators.joins import JoinKind, join_null_safe
+from spokewise.operators.reshape import stack
 from spokewise.session import stash
-from spokewise.sources.store import Draft, Table, partitions_of
+from spokewise.sources.store import Draft, Table, Version
 
+# The main table is rewritten once corrections make up this share of it, or it lies in this many folders.
+MAX_CORRECTED_SHARE = 0.1
+MAX_FOLDERS = 200
 
-def swap_rows(
-    draft: Draft, table: Table, keys: Sequence[str], removed: DataFrame, added: DataFrame | None = None
-) -> None:
-    """Take the saved rows ``removed``, known by their ``keys``, out of the table and put ``added`` in.
 
-    ``removed`` is read twice. If it is stashed, Spark knows its size and spares the table a shuffle where it can.
-    """
-    touched = partitions_of(removed, table)
-    kept = join_null_safe(draft.read(table, touched), removed.select(*keys), keys, "left_anti")
-    draft.replace(table, kept if added is None else kept.unionByName(added), touched)
-
-
-def upsert(
-    draft: Draft,
-    table: Table,
-    keys: Sequence[str],
-    incoming: DataFrame,
-    resolve: Callable[[Column, Column], Column] = lambda new, old: new,
-    recall: Sequence[str] = (),
-) -> DataFrame:
-    """Insert or update one row per key, and return the rows that changed as structs ``new`` and ``old``.
-
-    Where a key is already saved, ``resolve`` makes the row to keep from the incoming and the saved one.
-    Null is one key. In the result, ``old`` has the replaced row's keys and the columns in ``recall``, and
-    is null for an inserted row. The first upsert creates the table.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose ``keys`` identify each row. Null is one key.
+
+    Late rows are scattered, so rewriting the files they touch would mean rewriting nearly all, every time.
+    Instead, new keys are appended to the main table, and changed or removed ones go to a small table of
+    corrections that ``read`` lays over it. Now and then the two are folded into one.
     """
-    row, new, old = F.struct(*incoming.columns), F.col("new"), F.col("old")
-    recalled = [name for name in incoming.columns if name in (*keys, table.partition_by, *recall)]
-    if not draft.has(table):
-        inserted = draft.replace(table, incoming).rows
-        return inserted.select(row.alias("new"), F.lit(None).cast(inserted.select(*recalled).schema).alias("old"))
-
-    # A small delivery is broadcast to pick its saved rows, so the rest of the table is never shuffled.
-    matched = join_null_safe(draft.read(table), incoming.select(*keys), keys, "left_semi")
-    sides = incoming.select(*keys, row.alias("new")), matched.select(*keys, row.alias("old"))
-    changes = stash(
-        join_null_safe(*sides, keys, "left")
-        .withColumn("new", F.when(old.isNull(), new).otherwise(resolve(new, old)))
-        .where(~new.eqNullSafe(old))
-        .select(new, F.when(old.isNotNull(), F.struct(*[old[name].alias(name) for name in recalled])).alias("old"))
-    )
-    swap_rows(draft, table, keys, changes.where(old.isNotNull()).select("old.*"), changes.select("new.*"))
-    return changes
+
+    name: str
+    keys: tuple[str, ...]
+
+    @property
+    def main(self) -> Table:
+        return Table(self.name)
+
+    @property
+    def corrections(self) -> Table:
+        return Table(f"{self.name}_corrections")
+
+    def read(self, version: Version, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. A filter given as ``pick`` is applied before the corrections are joined."""
+        rows = pick(version.read(self.main))
+        if not version.has(self.corrections):
+            return rows
+        corrections = version.read(self.corrections)
+        corrected = pick(corrections.where(F.isnull("_removed")).select(*rows.columns))
+        return stack(self._match(rows, corrections, "left_anti"), corrected)
+
+    def look_up(self, version: Version, wanted: DataFrame) -> DataFrame:
+        """The current rows with a key in ``wanted``. If that can be broadcast, the table is not shuffled."""
+        return self.read(version, lambda rows: self._match(rows, wanted, "left_semi"))
+
+    def upsert(
+        self,
+        draft: Draft,
+        incoming: DataFrame,
+        resolve: Callable[[Column, Column], Column] = lambda new, old: new,
+        recall: Sequence[str] = (),
+    ) -> DataFrame:
+        """Insert or update one row per key, and return the rows that changed as structs ``new`` and ``old``.
+
+        Where a key is already saved, ``resolve`` makes the row to keep from the incoming and the saved one.
+        In the result, ``old`` has the replaced row's keys and the columns in ``recall``, and is null for an
+        inserted row. The first upsert creates the table.
+        """
+        row, new, old = F.struct(*incoming.columns), F.col("new"), F.col("old")
+        recalled = [name for name in incoming.columns if name in (*self.keys, *recall)]
+        if not draft.has(self.main):
+            inserted = draft.replace(self.main, incoming).rows
+            return inserted.select(row.alias("new"), F.lit(None).cast(inserted.select(*recalled).schema).alias("old"))
+
+        saved = self.look_up(draft, incoming).select(*self.keys, row.alias("old"))
+        changes = stash(
+            join_null_safe(incoming.select(*self.keys, row.alias("new")), saved, self.keys, "left")
+            .withColumn("new", F.when(old.isNull(), new).otherwise(resolve(new, old)))
+            .where(~new.eqNullSafe(old))
+            .select(new, F.when(old.isNotNull(), F.struct(*[old[name].alias(name) for name in recalled])).alias("old"))
+        )
+        self.swap(draft, removed=changes.where(old.isNotNull()).select("old.*"), added=changes.select("new.*"))
+        return changes
+
+    def swap(self, draft: Draft, removed: DataFrame, added: DataFrame) -> None:
+        """Take out the rows with the keys of ``removed``, and put in ``added``, whose keys must then be free.
+
+        Both are read more than once, so they should be stashed.
+        """
+        marks = removed.select(*self.keys, F.lit(True).alias("_removed"))
+        if draft.has(self.corrections):
+            marks = stack(self._match(draft.read(self.corrections), marks, "left_anti"), marks)
+        corrections = stack(self._match(added, marks, "left_semi"), self._match(marks, added, "left_anti"))
+        corrections = draft.replace(self.corrections, corrections).rows
+        draft.append(self.main, self._match(added, corrections, "left_anti"))
+
+        is_scattered = len(draft.folders(self.main)) > MAX_FOLDERS
+        if is_scattered or corrections.count() > MAX_CORRECTED_SHARE * draft.read(self.main).count():
+            draft.replace(self.main, self.read(draft))
+            draft.forget(self.corrections)
+
+    def _match(self, rows: DataFrame, others: DataFrame, how: JoinKind) -> DataFrame:
+        return join_null_safe(rows, others.select(*self.keys), self.keys, how)
 
 
 def actions_of(changes: DataFrame) -> DataFrame:

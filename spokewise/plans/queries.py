@@ -75,7 +75,7 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     for delivery in _earlier_and_newest_trips(spark, folder):
         with store.commit() as draft:
             upserts.upsert_orders(draft, delivery)
-    return store.current().read(upserts.ORDERS)
+    return upserts.ORDERS.read(store.current())
 
 
 def merge_trip_extracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,12 @@ from spokewise.functions.periods import midnight
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.plans.landing import land_trips, unseen_trips
-from spokewise.plans.merging import swap_rows, upsert
+from spokewise.plans.merging import KeyedTable
 from spokewise.plans.snapshot import TRIPS, update_topline
 from spokewise.session import stash
-from spokewise.sources.store import Draft, Table
+from spokewise.sources.store import Draft, partitions_of
 
-WEEKLY_FIGURES = Table("weekly_figures")
+WEEKLY_FIGURES = KeyedTable("weekly_figures", ("market", "trip_week"))
 
 
 def merge_trips(
@@ -26,8 +26,8 @@ def merge_trips(
     """Merge an extract into the curated trips table, and return the saved table with each row's ``merge_action``.
 
     New trips are 'inserted' and overlap is skipped. A late trip shortens the gap of the trip after it, which
-    is then 'updated'. The rest is 'unchanged'. Each kind is written to files of its own, so telling them
-    apart afterwards takes no join.
+    is then 'updated'. The rest is 'unchanged'. Only months with an updated trip are rewritten, and each kind
+    of row goes to files of its own, so telling them apart afterwards takes no join.
     """
     if not draft.has(TRIPS):
         saved = {"inserted": draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year)).rows}
@@ -36,7 +36,8 @@ def merge_trips(
         changes = stash(_changed_trips(fresh, draft.read(TRIPS), users))
         inserted = describe_trips(changes.where(F.isnull("was_saved")))
         updated = stash(describe_trips(changes.where("was_saved")))
-        swap_rows(draft, TRIPS, IDENTITY, removed=updated)
+        months = partitions_of(updated, TRIPS)
+        draft.replace(TRIPS, join_null_safe(draft.read(TRIPS, months), updated, IDENTITY, "left_anti"), months)
         saved = {
             "unchanged": draft.read(TRIPS),
             "updated": draft.append(TRIPS, updated).rows,
@@ -76,16 +77,16 @@ def restate_weekly_revenue(
     draft: Draft, raw_trips: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Add an extract's new trips to ``WEEKLY_FIGURES``, and return the figures that moved, before and after."""
-    keys = ["market", "trip_week"]
     fresh = land_trips(draft, raw_trips, markets, year)
-    gains = fresh.groupBy(*keys).agg(F.count("*").alias("trips"), F.sum(collected()).alias("collected"))
+    gains = fresh.groupBy(*WEEKLY_FIGURES.keys).agg(F.count("*").alias("trips"), F.sum(collected()).alias("collected"))
 
     def add(new: Column, old: Column) -> Column:
         money = (new["collected"] + old["collected"]).cast(gains.schema["collected"].dataType)
         return new.withField("trips", new["trips"] + old["trips"]).withField("collected", money)
 
-    return upsert(draft, WEEKLY_FIGURES, keys, gains, add, recall=gains.columns).select(
-        *[f"new.{key}" for key in keys],
+    return WEEKLY_FIGURES.upsert(draft, gains, add, recall=gains.columns).select(
+        "new.market",
+        "new.trip_week",
         or_zero("old.trips").alias("trips_before"),
         F.col("new.trips").alias("trips_after"),
         or_zero("old.collected").cast("double").alias("collected_before"),

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.curation.users import RECORD_PRECEDENCE, describe_accounts, latest_records
-from spokewise.plans.merging import upsert
+from spokewise.plans.merging import KeyedTable
 from spokewise.sources import schemas
 from spokewise.sources.store import Draft, Table, Version
 
 # Curated users, each beside the raw record it came from, against which later records are compared.
-ACCOUNTS = Table("accounts", partition_by="start_month")
+ACCOUNTS = KeyedTable("accounts", ("user_id",))
 # The current version of each order, with the number of the extract that first brought it.
-ORDERS = Table("orders", partition_by="first_extract")
+ORDERS = KeyedTable("orders", ("order_id",))
 ROWS_WITHOUT_ORDER = Table("rows_without_order")
 
 # Of an order's versions, the greatest in these columns is current; nulls rank lowest.
@@ -22,19 +22,19 @@ VERSION_PRECEDENCE = ("extract_no", *[name for name in schemas.TRIPS if name !=
 
 
 def upsert_users(draft: Draft, raw_users: DataFrame, markets: DataFrame, recall: Sequence[str] = ()) -> DataFrame:
-    """Apply a user delivery and return its changes, as ``upsert`` does. An older record never wins."""
+    """Apply a user delivery and return its changes, as ``KeyedTable.upsert`` does. An older record never wins."""
     records = latest_records(raw_users).withColumn("record", F.struct(*RECORD_PRECEDENCE))
     incoming = attach_market(describe_accounts(records, keep=["record"]), markets, "user_city")
 
     def resolve(new: Column, old: Column) -> Column:
         return F.when(new["record"] > old["record"], new).otherwise(old)
 
-    return upsert(draft, ACCOUNTS, ["user_id"], incoming, resolve, recall)
+    return ACCOUNTS.upsert(draft, incoming, resolve, recall)
 
 
 def read_users(version: Version) -> DataFrame:
     """The upserted users, with the columns of the curated users table."""
-    return version.read(ACCOUNTS).drop("record")
+    return ACCOUNTS.read(version).drop("record")
 
 
 def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
@@ -61,4 +61,4 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
         new, old = (row.withField("first_extract", first_extract) for row in (new, old))
         return F.when(new_rank > old_rank, new).otherwise(old)
 
-    return upsert(draft, ORDERS, ["order_id"], incoming, resolve)
+    return ORDERS.upsert(draft, incoming, resolve)

@@ -216,7 +216,5 @@ def _partition_folders(files: Files, root: str, write: str, table: Table) -> dic
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     """The partitions of ``table`` that ``rows`` fall into."""
-    if table.partition_by is None:
-        return [""]
     values = rows.select(F.col(table.partition_by).cast("string")).distinct().collect()
     return sorted(value or NULL_PARTITION for (value,) in values)

@@ -23,14 +23,14 @@ def stream_market_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, riders and money collected per market and hour."""
     store = Store.scratch(spark, "hours")
     drain(trips.market_hours(_arriving_trips(spark, folder), Curated.in_folder(spark, folder).markets, store))
-    return store.current().read(trips.MARKET_HOURS)
+    return trips.MARKET_HOURS.read(store.current())
 
 
 def stream_rider_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Each rider's latest trip and lifecycle segment."""
     store = Store.scratch(spark, "recency")
     drain(riders.rider_recency(_arriving_trips(spark, folder), Curated.in_folder(spark, folder).accounts, store))
-    return riders.read_rider_recency(store.current())
+    return riders.RIDER_RECENCY.read(store.current())
 
 
 def stream_ride_sessions(spark: SparkSession, folder: str) -> DataFrame:

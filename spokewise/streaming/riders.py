@@ -1,5 +1,7 @@
 """Per-rider tables that follow arriving trips: lifecycle segment and outings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,13 +13,13 @@ from spokewise.functions.periods import minute_number, shift_time
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.plans.landing import land_trips
-from spokewise.plans.merging import swap_rows, upsert
+from spokewise.plans.merging import KeyedTable
 from spokewise.session import stash
-from spokewise.sources.store import Draft, Store, Table, Version
+from spokewise.sources.store import Draft, Store, Version
 from spokewise.streaming.runner import into_store
 
-RIDER_RECENCY = Table("rider_recency", partition_by="last_trip_month")
-RIDE_SESSIONS = Table("ride_sessions", partition_by="session_month")
+RIDER_RECENCY = KeyedTable("rider_recency", ("user_id",))
+RIDE_SESSIONS = KeyedTable("ride_sessions", ("user_id", "session_start"))
 
 SESSION_GAP_MINUTES = 60
 
@@ -28,9 +30,8 @@ def rider_recency(raw_trips: DataFrame, users: DataFrame, store: Store, year: in
     def apply(draft: Draft, trips: DataFrame) -> None:
         fresh = land_trips(draft, trips, year=year)
         rides = fresh.select("user_id", "trip_time", F.lit(1).alias("trips"))
-        if draft.has(RIDER_RECENCY):
-            arrived = fresh.select("user_id").distinct()
-            known = join_null_safe(draft.read(RIDER_RECENCY), arrived, ["user_id"], "left_semi")
+        if draft.has(RIDER_RECENCY.main):
+            known = RIDER_RECENCY.look_up(draft, fresh.select("user_id").distinct())
             rides = stack(rides, _rides_remembered(known))
         riders = join_null_safe(_latest_rides(rides), users.select("user_id", "join_date"), ["user_id"], "left")
         states = riders.withColumn("time_since_join", F.datediff("day", "join_date")).select(
@@ -40,18 +41,12 @@ def rider_recency(raw_trips: DataFrame, users: DataFrame, store: Store, year: in
             "time_since_join",
             "time_since_last_trip",
             lifecycle_segment().alias("trip_type"),
-            F.trunc("day", "month").alias("last_trip_month"),
         )
-        upsert(draft, RIDER_RECENCY, ["user_id"], states)
+        RIDER_RECENCY.upsert(draft, states)
 
     return into_store(store, apply, trips=raw_trips)
 
 
-def read_rider_recency(version: Version) -> DataFrame:
-    """The current state of every rider."""
-    return version.read(RIDER_RECENCY).drop(RIDER_RECENCY.partition_by)
-
-
 def _rides_remembered(states: DataFrame) -> DataFrame:
     """All of a rider's past that can still matter: the last trip, and the others on the day of the one before."""
     last = F.struct(F.col("last_trip_time").alias("trip_time"), F.lit(1).cast("long").alias("trips"))
@@ -96,25 +91,24 @@ def ride_sessions(
             F.count("*").alias("trips"),
             F.sum(collected()).alias("collected"),
         )
-        if not draft.has(RIDE_SESSIONS):
-            draft.replace(RIDE_SESSIONS, _join_spans(spans, gap_minutes))
+        if not draft.has(RIDE_SESSIONS.main):
+            RIDE_SESSIONS.upsert(draft, _join_spans(spans, gap_minutes))
             return
         reach = fresh.groupBy("user_id").agg(
             shift_time(F.min("trip_time"), minutes=-gap_minutes).alias("since"),
             shift_time(F.max("trip_time"), minutes=gap_minutes).alias("until"),
         )
         in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-        reopened = stash(join_null_safe(draft.read(RIDE_SESSIONS), reach, ["user_id"], "left_semi", in_reach))
-        joined = _join_spans(stack(spans, reopened), gap_minutes)
-        swap_rows(draft, RIDE_SESSIONS, ["user_id", "session_start"], removed=reopened, added=joined)
+        near_fresh_trips = partial(join_null_safe, right=reach, keys=["user_id"], how="left_semi", where=in_reach)
+        reopened = stash(RIDE_SESSIONS.read(draft, near_fresh_trips))
+        RIDE_SESSIONS.swap(draft, removed=reopened, added=stash(_join_spans(stack(spans, reopened), gap_minutes)))
 
     return into_store(store, apply, trips=raw_trips)
 
 
 def read_ride_sessions(version: Version) -> DataFrame:
     """All sessions so far, those that may still grow included."""
-    sessions = version.read(RIDE_SESSIONS).drop(RIDE_SESSIONS.partition_by)
-    return sessions.withColumn("collected", F.col("collected").cast("double"))
+    return RIDE_SESSIONS.read(version).withColumn("collected", F.col("collected").cast("double"))
 
 
 def _join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
@@ -127,5 +121,4 @@ def _join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
         .withColumn("session_start", F.max("opening").over(in_order))
         .groupBy("user_id", "session_start")
         .agg(F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in ("trips", "collected")])
-        .withColumn("session_month", F.trunc(F.to_date("session_end"), "month"))
     )

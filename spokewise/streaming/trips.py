@@ -9,11 +9,11 @@ from spokewise.functions.measures import collected, distinct_count, dollars
 from spokewise.functions.periods import floor_hour
 from spokewise.operators.joins import join_null_safe
 from spokewise.plans.landing import LANDED_TRIPS, days_of, land_trips, trips_on
-from spokewise.plans.merging import upsert
-from spokewise.sources.store import Draft, Store, Table
+from spokewise.plans.merging import KeyedTable
+from spokewise.sources.store import Draft, Store
 from spokewise.streaming.runner import into_store
 
-MARKET_HOURS = Table("market_hours")
+MARKET_HOURS = KeyedTable("market_hours", ("market", "hour_start"))
 
 
 def ingest_trips(
@@ -34,14 +34,14 @@ def market_hours(
 
     Exact rider counts cannot be added to, so the hours that gain trips are counted again from the landed ones.
     """
-    keys = ["market", "hour_start"]
+    keys = MARKET_HOURS.keys
 
     def with_hour(trips: DataFrame) -> DataFrame:
         return trips.withColumn("hour_start", floor_hour("trip_time"))
 
     def apply(draft: Draft, trips: DataFrame) -> None:
         counted = with_hour(land_trips(draft, trips, markets, year))
-        if draft.has(MARKET_HOURS):
+        if draft.has(MARKET_HOURS.main):
             same_days = with_hour(trips_on(draft, LANDED_TRIPS, days_of(counted)))
             counted = join_null_safe(same_days, counted.select(*keys).distinct(), keys, "left_semi")
         figures = counted.groupBy(*keys).agg(
@@ -49,6 +49,6 @@ def market_hours(
             distinct_count("user_id").alias("riders"),
             dollars(collected()).alias("collected"),
         )
-        upsert(draft, MARKET_HOURS, keys, figures)
+        MARKET_HOURS.upsert(draft, figures)
 
     return into_store(store, apply, trips=raw_trips)

@@ -121,7 +121,7 @@ def test_trip_extracts_in_any_order_give_the_current_orders(store, tables, defin
         with store.commit() as draft:
             changes = upserts.upsert_orders(draft, extract(tables, number))
     assert changes.isEmpty()
-    assert_same_table(store.current().read(upserts.ORDERS), defined("upsert_orders"))
+    assert_same_table(upserts.ORDERS.read(store.current()), defined("upsert_orders"))
     set_aside = store.current().read(upserts.ROWS_WITHOUT_ORDER)
     assert_same_table(set_aside, extract(tables, 1, 2, 5).where("order_id IS NULL"))
 
@@ -153,7 +153,7 @@ def test_restated_weeks_add_up_and_a_repeated_extract_moves_nothing(store, table
         with store.commit() as draft:
             moved = trip_updates.restate_weekly_revenue(draft, extract(tables, *numbers), tables.markets)
     assert moved.isEmpty()
-    saved = store.current().read(trip_updates.WEEKLY_FIGURES)
+    saved = trip_updates.WEEKLY_FIGURES.read(store.current())
     assert_same_table(
         saved.selectExpr("market", "trip_week AS time_dimension", "double(collected) AS collected"),
         defined("revenue_breakdown_by_market").select(["market", "time_dimension", "collected"]),

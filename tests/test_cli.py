@@ -6,7 +6,7 @@ from spokewise.cli import main
 from spokewise.plans.snapshot import Snapshot
 from spokewise.sources.extracts import Locations
 from spokewise.sources.store import Store
-from spokewise.streaming.riders import read_rider_recency
+from spokewise.streaming.riders import RIDER_RECENCY
 from tests.building import trip, user, values, write_tables
 
 
@@ -70,7 +70,7 @@ def test_stream_needs_the_inputs_of_its_job(spark, run, paths, tmp_path):
     with pytest.raises(SystemExit, match="--users"):
         run(line)
     run(f"{line} --users {paths.users}")
-    assert values(read_rider_recency(Store(spark, f"{tmp_path}/live").current()), "trip_type") == ["New User"]
+    assert values(RIDER_RECENCY.read(Store(spark, f"{tmp_path}/live").current()), "trip_type") == ["New User"]
 
 
 def test_query_by_name(run, paths, tmp_path):

@@ -53,7 +53,7 @@ def test_sketches_grow_with_overlapping_extracts(spark, store):
     for riders in (range(0, 30), range(20, 50)):
         with store.commit() as draft:
             sketches.update_rider_sketches(draft, curated(spark, trips=[trip(n, "05-05") for n in riders]).located_log)
-    assert set(values(sketches.approx_active_riders(store.current().read(sketches.RIDER_SKETCHES)), "riders")) == {50}
+    assert set(values(sketches.approx_active_riders(sketches.RIDER_SKETCHES.read(store.current())), "riders")) == {50}
 
 
 def test_gap_quantiles_hold_their_rank(spark, folder):

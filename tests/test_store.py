@@ -5,9 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from spokewise.plans.merging import KeyedTable
 from spokewise.session import shared_folder
 from spokewise.sources.store import NULL_PARTITION, Store, Table
 from tests.building import day, frame, values
+from tests.comparing import assert_same_table
 
 PLAIN, MONTHLY = Table("plain"), Table("monthly", partition_by="month")
 
@@ -96,6 +98,25 @@ def test_csv_tables_keep_awkward_text(spark, store):
     assert values(store.current().read(table), "name") == names
 
 
+def test_a_keyed_table_is_rewritten_only_once_many_rows_are_corrected(spark, store):
+    def keyed(pairs: dict):
+        return frame(spark, {"key": "int", "n": "int"}, [{"key": key, "n": n} for key, n in pairs.items()])
+
+    table, expected = KeyedTable("keyed", ("key",)), dict.fromkeys([None, *range(99)], 0)
+    with store.commit() as draft:
+        table.upsert(draft, keyed(expected))
+    (first_files,) = store.current().folders(table.main)
+    steps = [([None, 1], {None: 1, 100: 1}), ([100], {1: 2}), (range(2, 20), {2: 3})]
+    kept_its_files = []
+    for removed, added in steps:
+        with store.commit() as draft:
+            table.swap(draft, keyed(dict.fromkeys(removed)), keyed(added))
+        expected = {key: n for key, n in expected.items() if key not in removed} | added
+        assert_same_table(table.read(store.current()), keyed(expected))
+        kept_its_files.append(first_files in store.current().folders(table.main))
+    assert kept_its_files == [True, True, False]
+
+
 def session_with(master: str, folder: str | None) -> Mock:
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return Mock(sparkContext=context, **{"conf.get.return_value": folder})

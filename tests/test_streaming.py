@@ -27,8 +27,8 @@ from tests.concurrency import started_cases
 # Each job with its streams, its static tables and how its result is read.
 JOBS = {
     "stream_trip_ingest": (trips.ingest_trips, ["trips"], ["markets"], read_landed_trips),
-    "stream_market_hours": (trips.market_hours, ["trips"], ["markets"], trips.MARKET_HOURS),
-    "stream_rider_recency": (riders.rider_recency, ["trips"], ["accounts"], riders.read_rider_recency),
+    "stream_market_hours": (trips.market_hours, ["trips"], ["markets"], trips.MARKET_HOURS.read),
+    "stream_rider_recency": (riders.rider_recency, ["trips"], ["accounts"], riders.RIDER_RECENCY.read),
     "stream_ride_sessions": (riders.ride_sessions, ["trips"], [], riders.read_ride_sessions),
     "stream_topline": (figures.topline, ["users", "trips", "passes"], [], TOPLINE),
     "stream_signup_funnel": (figures.signup_funnel, ["users"], ["markets"], figures.SIGNUP_FUNNEL),
