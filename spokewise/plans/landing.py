@@ -41,7 +41,7 @@ def land_trips(
     fresh = fresh.select(*IDENTITY, "trip_date", "trip_week", "trip_month", "trip_payment_type")
     if markets is not None:
         fresh = attach_market(fresh, markets, "start_city")
-    return draft.append(LANDED_TRIPS, fresh.sortWithinPartitions("trip_month", "trip_date")).rows
+    return draft.append(LANDED_TRIPS, fresh.sortWithinPartitions("trip_month", "trip_date"))
 
 
 def read_landed_trips(version: Version) -> DataFrame:

@@ -65,7 +65,7 @@ class KeyedTable:
         row, new, old = F.struct(*incoming.columns), F.col("new"), F.col("old")
         recalled = [name for name in incoming.columns if name in (*self.keys, *recall)]
         if not draft.has(self.main):
-            inserted = draft.replace(self.main, incoming).rows
+            inserted = draft.replace(self.main, incoming)
             return inserted.select(row.alias("new"), F.lit(None).cast(inserted.select(*recalled).schema).alias("old"))
 
         saved = self.look_up(draft, incoming).select(*self.keys, row.alias("old"))
@@ -87,7 +87,7 @@ class KeyedTable:
         if draft.has(self.corrections):
             marks = stack(self._match(draft.read(self.corrections), marks, "left_anti"), marks)
         corrections = stack(self._match(added, marks, "left_semi"), self._match(marks, added, "left_anti"))
-        corrections = draft.replace(self.corrections, corrections).rows
+        corrections = draft.replace(self.corrections, corrections)
         draft.append(self.main, self._match(added, corrections, "left_anti"))
 
         is_scattered = len(draft.folders(self.main)) > MAX_FOLDERS

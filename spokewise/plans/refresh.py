@@ -55,7 +55,7 @@ def write_snapshot(draft: Draft, extracts: Extracts, year: int = REPORTING_YEAR)
     """Write the five tables. The users come first, so that the others join them from their saved files."""
     raw_trips, raw_passes, raw_feedback = extracts.trips(), extracts.passes(), extracts.feedback()
     markets = clean_market_map(extracts.market_sheet())
-    users = draft.replace(USERS, clean_users(extracts.users(), markets)).rows
+    users = draft.replace(USERS, clean_users(extracts.users(), markets))
     jobs = {
         "trips": lambda: draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year)),
         "passes": lambda: draft.replace(PASSES, clean_passes(raw_passes, users)),
@@ -75,7 +75,7 @@ def _report_conflicts(markets: DataFrame) -> None:
 
 
 def _report_faults(draft: Draft, faulty: DataFrame) -> None:
-    if count := draft.replace(FAULTY_RECORDS, faulty).rows.count():
+    if count := draft.replace(FAULTY_RECORDS, faulty).count():
         log.warning("%d CSV records could not be read as declared; see %s", count, *draft.folders(FAULTY_RECORDS))
 
 

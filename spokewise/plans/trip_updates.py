@@ -30,7 +30,7 @@ def merge_trips(
     of row goes to files of its own, so telling them apart afterwards takes no join.
     """
     if not draft.has(TRIPS):
-        saved = {"inserted": draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year)).rows}
+        saved = {"inserted": draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year))}
     else:
         fresh = stash(attach_market(unseen_trips(draft, TRIPS, raw_trips, year), markets, "start_city"))
         changes = stash(_changed_trips(fresh, draft.read(TRIPS), users))
@@ -40,8 +40,8 @@ def merge_trips(
         draft.replace(TRIPS, join_null_safe(draft.read(TRIPS, months), updated, IDENTITY, "left_anti"), months)
         saved = {
             "unchanged": draft.read(TRIPS),
-            "updated": draft.append(TRIPS, updated).rows,
-            "inserted": draft.append(TRIPS, inserted).rows,
+            "updated": draft.append(TRIPS, updated),
+            "inserted": draft.append(TRIPS, inserted),
         }
     update_topline(draft)
     return stack(*[rows.withColumn("merge_action", F.lit(action)) for action, rows in saved.items()])

@@ -68,7 +68,7 @@ def account_for_rows(extracts: Extracts, quarantine: Store, year: int = REPORTIN
     entries = [
         stack(
             _each_row(rows.select(), F.lit(KEPT)),
-            dropped[source].rows.select(F.inline(F.array(as_dropped, off_the_kept))),
+            dropped[source].select(F.inline(F.array(as_dropped, off_the_kept))),
         ).withColumn("source_name", F.lit(source))
         for source, rows in zip(labelled, inputs, strict=True)
     ]

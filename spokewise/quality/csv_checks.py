@@ -66,7 +66,7 @@ def faulty_records(*parsed: DataFrame) -> DataFrame:
 def quarantine_faulty_records(draft: Draft, delivery: CsvDelivery) -> DataFrame:
     """Save the ``faulty_records`` of a delivery and return them as saved."""
     faulty = faulty_records(*[parse_with_problems(delivery, extract) for extract in EXTRACTS])
-    return draft.replace(FAULTY_RECORDS, faulty).rows
+    return draft.replace(FAULTY_RECORDS, faulty)
 
 
 def list_problems(faulty: DataFrame) -> DataFrame:

@@ -1,75 +1,86 @@
-"""CSV files as a table of records, each with the header of its own file."""
+"""CSV files as a table of records, each as it was written and with the header of its own file.
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
+Spark's multi-line CSV reader gives a whole file to one task. Here files are read by line, so they split
+however large they are, and the lines of a record with line breaks in quotes are put together afterwards.
+A line that opens or closes such a field is called a toggle: the first two toggles of a file enclose one
+record, the next two another, and so on.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.parsing import begins_with_field_end, ends_in_open_field, has_unpaired_quote
 from spokewise.operators.reshape import stack
+from spokewise.operators.windows import running_total
+from spokewise.session import stash
 from spokewise.sources import schemas
 from spokewise.sources.csv_records import RECORDS
-from spokewise.sources.files import escape_glob
+
+_BLOCK = ["file_path", "file_block_start"]
 
 
 def read_records(spark: SparkSession, paths: Iterable[tuple[str, str]]) -> DataFrame:
     """The ``RECORDS`` of the files at ``paths``, which are pairs of a kind and a file, folder or glob.
 
-    Files with a line break inside quotes are read whole, one task each. All others are read by line,
-    so Spark can split them however large they are. Blank lines are no records.
+    Blank lines are no records. In a file whose quotes do not pair up, every line is taken as a record; the
+    pieces of longer records then show up as parse problems, and all others are read as usual.
     """
-    parts = [part.withColumn("kind", F.lit(kind)) for kind, path in paths for part in _by_layout(spark, path)]
-    if not parts:
+    sources = list(paths)
+    if not sources:
         return spark.createDataFrame([], schemas.ddl(RECORDS))
-    return stack(*parts).withColumn("record_id", F.monotonically_increasing_id()).select(*RECORDS)
-
-
-def _by_layout(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """One table of records for each set of files that can share a reader. Only a row per file is fetched."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    place_in_first_block = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    profiles = (
-        spark.read.text(path, lineSep="\n")
-        .select("_metadata.file_path", "value", place_in_first_block.alias("place"))
-        .where(_without_line_end(F.col("value")) != "")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"), F.bool_or(quotes % 2 == 1).alias("spans_lines"))
+    # An id goes back to the record's first line in the scan, so a retried task cannot change it.
+    parts = [
+        _records_at(spark, path).withColumns({"kind": F.lit(kind), "record_id": F.col("line") * len(sources) + at})
+        for at, (kind, path) in enumerate(sources)
+    ]
+    return stack(*parts).select(*RECORDS)
+
+
+def _records_at(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n").select(
+        *[f"_metadata.{name}" for name in (*_BLOCK, "file_name")],
+        F.monotonically_increasing_id().alias("line"),
+        has_unpaired_quote("value").cast("int").alias("toggle"),
+        "value",
     )
-    layouts = defaultdict(list)
-    for file_path, header, spans_lines in profiles.collect():
-        layouts[header, spans_lines].append(escape_glob(unquote(file_path)))
-    for (header, spans_lines), files in sorted(layouts.items()):
-        read = _read_whole_files if spans_lines else _read_lines
-        yield read(spark, sorted(files), header).withColumn("header_line", F.lit(header.removesuffix("\r")))
-
-
-def _read_lines(spark: SparkSession, files: list[str], header: str) -> DataFrame:
-    lines = spark.read.text(files, lineSep="\n")
-    records = lines.select("_metadata.file_name", _without_line_end(F.col("value")).alias("record_text"))
-    return records.where(~F.col("record_text").isin("", header.removesuffix("\r")))
-
-
-def _read_whole_files(spark: SparkSession, files: list[str], header: str) -> DataFrame:
-    """Let Spark's reader find the records. It hands over those of the wrong width as they were written."""
-    names = [f"field_{at}" for at, _ in enumerate(next(csv.reader([header])))]
-    schema = schemas.ddl(dict.fromkeys([*names, "misfit"], "string"))
-    rows = spark.read.csv(
-        files, schema, header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="misfit"
+    files = stash(_describe_files(lines))
+    records = lines.join(files, "file_path")
+    if not files.where("spans_lines").isEmpty():
+        # Where Spark splits a file depends on the executors it has, so the lines are saved with their splits.
+        records = stack(records.where(~F.col("spans_lines")), _join_lines(stash(records.where("spans_lines"))))
+    records = records.select("line", "file_name", "header_line", _without_line_end("value").alias("record_text"))
+    return records.where((F.col("record_text") != "") & (F.col("record_text") != F.col("header_line")))
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's ``header_line``, and whether it ``spans_lines``: has toggles, and those can form pairs."""
+    text, is_toggle, toggles = _without_line_end("value"), F.col("toggle") == 1, F.sum("toggle")
+    opening, closing = (F.count_if(is_toggle & fits("value")) for fits in (ends_in_open_field, begins_with_field_end))
+    return lines.groupBy("file_path").agg(
+        F.min_by(text, F.when(text != "", F.struct("file_block_start", "line"))).alias("header_line"),
+        ((toggles > 0) & (toggles % 2 == 0) & (F.least(opening, closing) * 2 >= toggles)).alias("spans_lines"),
     )
-    fields = [F.coalesce(name, F.lit("")) for name in names]
-    if header.endswith("\r"):
-        fields[-1] = F.regexp_replace(fields[-1], r"\r\z", "")
-    text = F.coalesce(_without_line_end(F.col("misfit")), F.concat_ws(",", *map(_quoted_if_needed, fields)))
-    return rows.select("_metadata.file_name", text.alias("record_text")).where(F.col("record_text") != "")
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.rtrim(text, F.lit("\r\n"))
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """One ``value`` per record. Toggles are counted per split and then within it, so no task sees a whole file."""
+    blocks = lines.groupBy(*_BLOCK).agg(F.sum("toggle").alias("toggles"))
+    before = running_total("toggles", ["file_path"], "file_block_start") - F.col("toggles")
+    seen = F.col("seen")
+    counted = lines.join(blocks.withColumn("before", before), _BLOCK).withColumn(
+        "seen", F.col("before") + running_total("toggle", _BLOCK, "line")
+    )
+    is_piece = (F.col("toggle") == 1) | (seen % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))
+    joined = (
+        counted.where(is_piece)
+        .groupBy("file_path", "file_name", "header_line", F.ceil(seen / 2).alias("record"))
+        .agg(pieces["line"][0].alias("line"), F.array_join(pieces["value"], "\n").alias("value"))
+    )
+    return stack(counted.where(~is_piece), joined)
 
 
-def _quoted_if_needed(field: Column) -> Column:
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-    return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+def _without_line_end(text: str) -> Column:
+    return F.rtrim(text, F.lit("\r"))

@@ -52,14 +52,6 @@ class Table:
     format: str = "parquet"
 
 
-@dataclass(frozen=True)
-class Written:
-    """What one write saved: the rows, read back from their files, and the partitions they fell into."""
-
-    rows: DataFrame
-    partitions: list[str]
-
-
 class Version:
     """The tables of a store as of one commit. Later commits do not affect it.
 
@@ -110,16 +102,19 @@ class Version:
 
 
 class Draft(Version):
-    """The next version while it is being written. It reads its own writes; nobody else sees them."""
+    """The next version while it is being written. It reads its own writes; nobody else sees them.
+
+    Each write returns its rows as read back from their files, so that later steps do not compute them again.
+    """
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> Written:
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Put ``rows`` in place of the whole table, or of just the given ``partitions``.
 
         Rows that belong to other partitions are added to those.
         """
         return self._write(table, rows, replaced=partitions)
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, which need not exist yet. If it does, only its own columns are saved."""
         return self._write(table, rows, replaced=())
 
@@ -127,7 +122,7 @@ class Draft(Version):
         """Leave the table out of this version, if there is one. Its files stay."""
         self._manifest["tables"].pop(table.name, None)
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] | None) -> Written:
+    def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] | None) -> DataFrame:
         if replaced is None or not self.has(table):
             entry = {"table": asdict(table), "schema": rows.schema.toNullable().jsonValue(), "partitions": {}}
         else:
@@ -144,7 +139,7 @@ class Draft(Version):
         for partition, path in added.items():
             entry["partitions"].setdefault(partition, []).append(path)
         self._manifest["tables"][table.name] = entry
-        return Written(self._load(table, [f"{self.root}/{path}" for path in added.values()]), list(added))
+        return self._load(table, [f"{self.root}/{path}" for path in added.values()])
 
 
 class Store:

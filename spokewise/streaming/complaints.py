@@ -30,7 +30,7 @@ def match_complaints(
         complaints = _filed_by_ride_day(feedback, year)
         if before.has(COMPLAINTS):
             complaints = distinct_except(complaints, trips_on(before, COMPLAINTS, days_of(complaints)))
-        new_complaints = draft.append(COMPLAINTS, complaints).rows
+        new_complaints = draft.append(COMPLAINTS, complaints)
         new_trips = land_trips(draft, trips, markets, year)
 
         pairs = [_matches(new_complaints, new_trips)]

@@ -54,7 +54,7 @@ def _advance(
 ) -> DataFrame:
     """Add the arrived rows to a source's state, forget what has fallen behind, and return the new state."""
     rows = stack(draft.read(state), arrived) if draft.has(state) else arrived
-    return draft.replace(state, condense(headline.recent_weeks(rows, time, weeks=1).drop("anchor"))).rows
+    return draft.replace(state, condense(headline.recent_weeks(rows, time, weeks=1).drop("anchor")))
 
 
 def signup_funnel(

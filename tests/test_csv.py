@@ -1,6 +1,8 @@
 """Reading CSV records and files. All texts are made up for the tests, and many are corrupted on purpose."""
 
+import csv
 import gzip
+import random
 from decimal import Decimal
 
 import pytest
@@ -86,19 +88,39 @@ def test_header_drift(spark):
     assert values(drift, *columns) == [(2, 7, "feedback_options,grade", "Grade", "id")]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("extract", [csv_records.TRIPS, csv_records.FEEDBACK], ids=lambda extract: extract.name)
-def test_files_read_like_their_staged_records(spark, tmp_path, extract, line_end):
-    staged = [record for record in awkward_tables(seed=2)["csv_records"] if record["kind"] in extract.kinds]
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", "128m"), ("\r\n", "3000")])
+def test_files_give_back_their_records_unchanged(spark, tmp_path, line_end, split_bytes):
+    kinds = ("users", "passes", "feedback")
+    staged = [record for record in awkward_tables(seed=2)["csv_records"] if record["kind"] in kinds]
+    staged.append({**staged[-1], "record_text": '1,"' + 'a long, ""wordy"" comment\n\n' * 400 + '","b\n",2'})
     lines = {record["file_name"]: [record["header_line"]] for record in staged}
     for record in staged:
         lines[record["file_name"]].append(record["record_text"])
     for name, texts in lines.items():
         (tmp_path / name).write_text(line_end.join([*texts, "", ""]), newline="", encoding="utf-8")
-    from_files = read_records(spark, [(kind, f"{tmp_path}/{kind}_*.csv") for kind in extract.kinds])
-    columns = ["file_name", "header_line", "surplus_fields", *extract.schema]
-    deliveries = CsvDelivery(from_files), CsvDelivery(frame(spark, RECORDS, staged))
-    assert_same_table(*[delivery.parse(extract).select(*columns) for delivery in deliveries])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        planned = read_records(spark, [(kind, f"{tmp_path}/{kind}_*.csv") for kind in kinds])
+    # The splits have changed by now, as they do when executors come and go.
+    found = planned.toArrow()
+    assert_same_table(found.drop_columns("record_id"), frame(spark, RECORDS, staged).drop("record_id"))
+    assert len(found["record_id"].unique()) == len(staged)
+
+
+def test_whatever_a_csv_writer_quotes_is_read_back(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(n, *["".join(chance.choices('"",,\n\ra\\', k=1 + n % 5)) for _ in range(2)]) for n in range(2000)]
+    with (tmp_path / "feedback.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "options", "comment"), *rows])
+    feedback = CsvDelivery(read_records(spark, [("feedback", str(tmp_path))])).read(csv_records.FEEDBACK)
+    assert values(feedback, "id", "feedback_options", "feedback_comment") == rows
+
+
+@pytest.mark.parametrize("stray", ['a 26" wheel', 'wheel 26"', '"unclosed'])
+def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, stray):
+    texts = [f"1,{stray},5", "2,fine,4", f"3,{stray},5", "4,fine,4", f"5,{stray},5"]
+    (tmp_path / "odd.csv").write_text("\n".join(["id,comment,grade", *texts]))
+    (tmp_path / "even.csv").write_text("\n".join(["id,comment,grade", *texts[:4]]))
+    assert values(read_records(spark, [("feedback", str(tmp_path))]), "record_text") == sorted(texts + texts[:4])
 
 
 def test_a_large_file_is_split_and_odd_file_names_are_taken_literally(spark, tmp_path):
