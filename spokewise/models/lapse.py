@@ -1,25 +1,13 @@
 """Which recent riders will not ride again within 28 days, to aim win-back coupons."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import LAPSE_DAYS
-from spokewise.functions.measures import or_zero
 from spokewise.models import logistic
 from spokewise.operators.joins import overall
 from spokewise.session import stash
 
-FEATURES = (
-    "idleness",
-    "log_idle",
-    "recent_days",
-    "earlier_days",
-    "days_missed",
-    "one_day_only",
-    "pass_share",
-    "newness",
-)
-
 
 def rider_situations(trips: DataFrame, users: DataFrame, days_back: list[int]) -> DataFrame:
     """How each recent rider stood at cutoffs that lie ``days_back`` days before the latest trip.
@@ -35,7 +23,7 @@ def rider_situations(trips: DataFrame, users: DataFrame, days_back: list[int]) -
     )
     age = F.col("before_latest") - F.col("days_back")
     recent = age.between(0, LAPSE_DAYS - 1)
-    situations = (
+    return (
         ride_days.withColumn("days_back", F.explode(F.lit(days_back)))
         .where(age.between(-LAPSE_DAYS, 2 * LAPSE_DAYS - 1))
         .groupBy("user_id", "days_back")
@@ -51,34 +39,36 @@ def rider_situations(trips: DataFrame, users: DataFrame, days_back: list[int]) -
         .where(F.col("recent") > 0)
         .join(users.select("user_id", "join_date"), "user_id", "left")
     )
-    idle, days = F.col("idle_days"), F.col("recent") + F.col("earlier")
-    days_per_day = days / (F.col("longest_ago") - idle + 7)
-    tenure = F.datediff("cutoff", "join_date")
-    return situations.select(
-        "user_id",
-        "days_back",
-        "idle_days",
-        "lapsed",
-        (idle / LAPSE_DAYS).alias("idleness"),
-        F.log1p(idle).alias("log_idle"),
-        F.log("recent").alias("recent_days"),
-        F.log1p("earlier").alias("earlier_days"),
-        F.log1p(idle * days_per_day).alias("days_missed"),
-        (days == 1).cast("double").alias("one_day_only"),
-        "pass_share",
-        or_zero(F.when(tenure >= 0, F.exp(-tenure / LAPSE_DAYS))).alias("newness"),
-    )
 
 
 def lapse_risk(trips: DataFrame, users: DataFrame, model_folder: str, days_back: int = LAPSE_DAYS) -> DataFrame:
     """The ``risk`` that each recent rider lapses after a cutoff ``days_back`` days before the latest trip.
 
-    The model learns from a cutoff 28 days earlier, whose outcomes were all known by then. The default
-    is a back-test in which ``lapsed`` is the true outcome; 0 scores today's riders, whose outcome is open.
+    The model learns from a cutoff 28 days earlier, whose outcomes were all known by then. The default is a
+    back-test in which ``lapsed`` is the true outcome. With fewer days it is null while the outcome is open.
     """
-    situations = stash(rider_situations(trips, users, [days_back, days_back + LAPSE_DAYS]))
+    features = _features()
+    situations = stash(rider_situations(trips, users, [days_back, days_back + LAPSE_DAYS]).withColumns(features))
     is_scored = F.col("days_back") == days_back
-    logistic.train(situations.where(~is_scored), FEATURES, "lapsed", model_folder)
-    outcome = F.when(F.lit(days_back >= LAPSE_DAYS) | ~F.col("lapsed"), F.col("lapsed")).alias("lapsed")
-    scored = logistic.score(situations.where(is_scored), FEATURES, model_folder, "risk")
-    return scored.select("user_id", "idle_days", outcome, "risk")
+    logistic.train(situations.where(~is_scored), list(features), "lapsed", model_folder)
+    scored = logistic.score(situations.where(is_scored), list(features), model_folder, "risk")
+    outcome = F.col("lapsed") if days_back >= LAPSE_DAYS else F.nullif("lapsed", F.lit(True))
+    return scored.select("user_id", "idle_days", outcome.alias("lapsed"), "risk")
+
+
+def _features() -> dict[str, Column]:
+    """The model's inputs from ``rider_situations``, each of the order of 1."""
+    idle, ride_days = F.col("idle_days"), F.col("recent") + F.col("earlier")
+    # A week is added to the rider's active span, so that a single ride day does not pass for daily riding.
+    usual_rate = ride_days / (F.col("longest_ago") - idle + 7)
+    tenure = F.datediff("cutoff", "join_date")
+    return {
+        "idleness": idle / LAPSE_DAYS,
+        "log_idle": F.log1p(idle),
+        "log_recent": F.log("recent"),
+        "log_earlier": F.log1p("earlier"),
+        "log_days_missed": F.log1p(idle * usual_rate),
+        "one_day_only": ride_days == 1,
+        "pass_share": F.col("pass_share"),
+        "newness": F.when(tenure >= 0, F.exp(-tenure / LAPSE_DAYS)),
+    }

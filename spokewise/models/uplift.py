@@ -1,9 +1,11 @@
 """How many extra trips and how much extra revenue each coupon campaign caused.
 
 Coupons are not handed out at random, so redeemers are compared with riders like them: people of the same
-home market who rode in the same week without a coupon, were as new, and had ridden about as much in the
-four weeks before (coarsened exact matching). The effect is the difference between the two groups' changes
-from those four weeks to the four weeks after. It assumes that nothing else tells the groups apart.
+home market who rode about as often in the same week but without a coupon, were as new, likewise did or did
+not use a pass, and had ridden about as much in the four weeks before (coarsened exact matching). The effect
+is the difference between the two groups' changes from those four weeks to the four weeks after, or to as
+many of them as have passed. It assumes that nothing else tells the groups apart, and leaves out the week of
+the redemption itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,20 +15,22 @@ from spokewise.functions.labels import has_coupon
 from spokewise.functions.measures import collected, dollars, or_zero
 from spokewise.functions.periods import weeks_between
 from spokewise.operators.joins import join_null_safe, overall
+from spokewise.session import stash
 
 WINDOW_WEEKS = 4
 OUTCOMES = ("trips", "revenue")
-STRATUM = ["market", "trip_week", "is_new", "habit"]
+STRATUM = ["market", "trip_week", "is_new", "on_pass", "habit", "pace"]
 
 
 def coupon_uplift(trips: DataFrame, users: DataFrame, window_weeks: int = WINDOW_WEEKS) -> DataFrame:
     """Per coupon: its redeemers and cost, the extra trips and revenue per matched redeemer, and their totals.
 
     A redeemer counts in the week of their first use of the coupon. They are matched if the table covers
-    the weeks before and after it, and riders like them exist. Estimates are null if no redeemer is matched.
+    the weeks before it and at least one after, and riders like them exist. Estimates are null without any match.
+    The standard errors treat a rider's weeks as independent, so they are on the low side.
     """
     known = trips.where(F.col("user_id").isNotNull())
-    weeks = _rider_weeks(known, users, window_weeks)
+    weeks = stash(_rider_weeks(known, users, window_weeks))
     redeemers = (
         known.where(has_coupon())
         .groupBy("user_id", "coupon_name")
@@ -69,28 +73,34 @@ def _moments() -> Column:
 
 def _rider_weeks(trips: DataFrame, users: DataFrame, window_weeks: int) -> DataFrame:
     """Each week in which a rider rode: its ``STRATUM``, and the change in each outcome from before it to after it."""
-    days = 7 * window_weeks
-    timeline = Window.partitionBy("user_id").orderBy(F.unix_date("trip_week"))
+    days, week = 7 * window_weeks, F.col("trip_week")
+    timeline = Window.partitionBy("user_id").orderBy(F.unix_date(week))
+    last_complete_week = overall(trips, F.date_sub(F.max(week), 7))
 
     def summed(name: str, start: int, end: int) -> Column:
-        return or_zero(F.sum(name).over(timeline.rangeBetween(start, end)))
+        return or_zero(F.sum(name).over(timeline.rangeBetween(start, end))).cast("double")
 
     return (
-        trips.groupBy("user_id", "trip_week")
+        trips.groupBy("user_id", week)
         .agg(
             F.count("*").alias("trips"),
             F.sum(collected()).alias("revenue"),
             (F.count_if(has_coupon()) > 0).alias("used_coupon"),
+            F.bool_or(F.col("trip_payment_type") == "Pass").alias("on_pass"),
         )
+        .withColumn("passed", F.least(F.datediff(last_complete_week, week) / days, F.lit(1.0)))
+        .where(F.col("passed") >= 0)
         .select(
             "user_id",
-            "trip_week",
+            week,
             "used_coupon",
+            "on_pass",
+            "passed",
             F.floor(F.log2(summed("trips", -days, -1) + 1)).alias("habit"),
-            *[(summed(name, 1, days) - summed(name, -days, -1)).cast("double").alias(name) for name in OUTCOMES],
+            F.floor(F.log2("trips") * 2).alias("pace"),
+            *[(summed(name, 1, days) - summed(name, -days, -1) * F.col("passed")).alias(name) for name in OUTCOMES],
         )
-        .where(F.col("trip_week") >= overall(trips, F.date_add(F.min("trip_week"), days)))
-        .where(F.col("trip_week") < overall(trips, F.date_sub(F.max("trip_week"), days)))
+        .where((F.col("passed") > 0) & (week >= overall(trips, F.date_add(F.min(week), days))))
         .join(users.select("user_id", "market", "join_date"), "user_id", "left")
-        .withColumn("is_new", weeks_between("trip_week", "join_date") < window_weeks)
+        .withColumn("is_new", weeks_between(week, "join_date") < window_weeks)
     )

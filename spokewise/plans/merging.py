@@ -86,14 +86,14 @@ class KeyedTable:
         marks = removed.select(*self.keys, F.lit(True).alias("_removed"))
         if draft.has(self.corrections):
             marks = stack(self._match(draft.read(self.corrections), marks, "left_anti"), marks)
-        corrections = stack(self._match(added, marks, "left_semi"), self._match(marks, added, "left_anti"))
-        corrections = draft.replace(self.corrections, corrections)
-        draft.append(self.main, self._match(added, corrections, "left_anti"))
-
-        is_scattered = len(draft.folders(self.main)) > MAX_FOLDERS
-        if is_scattered or corrections.count() > MAX_CORRECTED_SHARE * draft.read(self.main).count():
-            draft.replace(self.main, self.read(draft))
+        is_scattered = len(draft.folders(self.main)) >= MAX_FOLDERS
+        if is_scattered or marks.count() > MAX_CORRECTED_SHARE * draft.read(self.main).count():
+            draft.replace(self.main, self._match(self.read(draft), removed, "left_anti").unionByName(added))
             draft.forget(self.corrections)
+        else:
+            corrected, standing = self._match(added, marks, "left_semi"), self._match(marks, added, "left_anti")
+            draft.replace(self.corrections, stack(corrected, standing))
+            draft.append(self.main, self._match(added, marks, "left_anti"))
 
     def _match(self, rows: DataFrame, others: DataFrame, how: JoinKind) -> DataFrame:
         return join_null_safe(rows, others.select(*self.keys), self.keys, how)

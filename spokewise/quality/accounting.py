@@ -63,24 +63,27 @@ def account_for_rows(extracts: Extracts, quarantine: Store, year: int = REPORTIN
         }
         dropped = run_together(quarantine.spark, writes)
     inputs = (extracts.users(), extracts.trips(), extracts.passes(), extracts.feedback(), extracts.market_sheet())
-    as_dropped = F.struct("outcome", "copies")
-    off_the_kept = F.struct(F.lit(KEPT).alias("outcome"), (-F.col("copies")).alias("copies"))
     entries = [
-        stack(
-            _each_row(rows.select(), F.lit(KEPT)),
-            dropped[source].select(F.inline(F.array(as_dropped, off_the_kept))),
-        ).withColumn("source_name", F.lit(source))
+        _ledger(rows, dropped[source]).withColumn("source_name", F.lit(source))
         for source, rows in zip(labelled, inputs, strict=True)
     ]
     totals = stack(*entries).groupBy("source_name", "outcome").agg(F.sum("copies").alias("row_count"))
     return totals.where(F.col("row_count") > 0)
 
 
+def _ledger(raw: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Entries that book every raw row as kept, and then move each dropped one from there to its own outcome."""
+    debit = F.struct(F.lit(KEPT).alias("outcome"), (-F.col("copies")).alias("copies"))
+    moves = dropped.select(F.inline(F.array(debit, F.struct("outcome", "copies"))))
+    return stack(_each_row(raw.select(), F.lit(KEPT)), moves)
+
+
 def _each_row(rows: DataFrame, outcome: Column) -> DataFrame:
     return rows.withColumns({"outcome": outcome, "copies": F.lit(1).cast("long")})
 
 
 def _first_and_other_copies(counted: DataFrame, first: Column, others: str) -> DataFrame:
+    """Give one copy of each counted row the outcome ``first``, and the remaining copies ``others``."""
     shares = F.array(
         F.struct(first.alias("outcome"), F.lit(1).cast("long").alias("copies")),
         F.struct(F.lit(others).alias("outcome"), (F.col("count") - 1).alias("copies")),
@@ -89,6 +92,7 @@ def _first_and_other_copies(counted: DataFrame, first: Column, others: str) -> D
 
 
 def _one_kept_per_key(rows: DataFrame, key: str, rank: Column, best: Callable[[Column], Column]) -> DataFrame:
+    """Keep one copy of each key's row with the ``best`` rank. All else is superseded."""
     counted = rows.groupBy(*rows.columns).count()
     winners = rows.groupBy(key).agg(best(rank).alias("_best"))
     outcome = F.when(rank == F.col("_best"), KEPT).otherwise("superseded")

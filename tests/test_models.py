@@ -227,6 +227,15 @@ def test_uplift_finds_a_planted_effect_although_keen_riders_get_more_coupons(spa
         assert abs(estimate.extra_trips_per_rider - planted) < 3 * estimate.trips_standard_error < 0.6
 
 
+def test_coupons_put_on_arbitrary_trips_show_no_uplift(spark, large_folder):
+    tables, lot = Curated.in_folder(spark, large_folder), F.pmod(F.hash("order_id"), 200)
+    placebos = tables.rides.withColumn("coupon_name", F.when(lot < 12, lot.cast("string")))
+    found = uplift.coupon_uplift(placebos, tables.users).toPandas()
+    deviations = found.extra_trips_per_rider / found.trips_standard_error
+    assert deviations.abs().max() < 3
+    assert abs(deviations.mean()) < 3 / np.sqrt(len(found))
+
+
 def test_models_run_on_empty_tables(spark, empty_folder):
     def count(query) -> int:
         return query(spark, empty_folder).count()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from spokewise.catalog import QUERIES
 from spokewise.curation.tables import Curated
 from spokewise.curation.users import attach_home
+from spokewise.operators import joins
 from spokewise.plans.snapshot import TRIPS
+from tests.comparing import assert_same_table
 from tests.plans import plan_of, settings
 
 # Only the market sheet is below this size, as on a cluster where every other table is large.
@@ -70,3 +72,11 @@ def test_a_hot_buyer_is_split_over_several_join_tasks(spark, sample_folder):
         joined = attach_home(passes, Curated.in_folder(spark, sample_folder).users)
         assert len(joined.collect()) == 90_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("name", ["read_passes_csv", "recent_heatmaps_by_market", "parking_hubs"])
+def test_results_are_the_same_where_a_side_is_too_large_to_broadcast(spark, awkward_folder, monkeypatch, name):
+    expected = QUERIES[name](spark, awkward_folder).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_table(QUERIES[name](spark, awkward_folder), expected)
