@@ -18,7 +18,7 @@ from spokewise.curation.trips import (
     located_trips,
     rows_of_year,
 )
-from spokewise.curation.users import clean_users, describe_accounts, latest_records
+from spokewise.curation.users import clean_users, describe_accounts, latest_downloads, latest_records
 from spokewise.sources.extracts import Extracts, ParquetExtracts
 
 
@@ -67,6 +67,11 @@ class Curated:
         """``users`` without the market."""
         return describe_accounts(latest_records(self.extracts.users()))
 
+    @cached_property
+    def downloads(self) -> DataFrame:
+        """``users`` with nothing but the id and the download time."""
+        return latest_downloads(describe_accounts(self.extracts.users()))
+
     @cached_property
     def located_rides(self) -> DataFrame:
         """``trips`` without rider history: one shuffle."""

@@ -55,6 +55,11 @@ def describe_accounts(
     )
 
 
+def latest_downloads(records: DataFrame) -> DataFrame:
+    """Each user's ``download_date``, from all their described records. It needs no tie-breaking and so no sort."""
+    return records.groupBy("user_id").agg(F.max("download_date").alias("download_date"))
+
+
 def clean_users(raw_users: DataFrame, markets: DataFrame) -> DataFrame:
     """The curated users table. Its ``market`` is the user's home market."""
     return attach_market(describe_accounts(latest_records(raw_users)), markets, "user_city")

@@ -13,7 +13,7 @@ from spokewise.sources.store import Draft, Table, Version
 
 # Curated users, each beside the raw record it came from, against which later records are compared.
 ACCOUNTS = KeyedTable("accounts", ("user_id",))
-# The current version of each order, with the number of the extract that first brought it.
+# Each order with its current version as one value, against which later versions are compared.
 ORDERS = KeyedTable("orders", ("order_id",))
 ROWS_WITHOUT_ORDER = Table("rows_without_order")
 
@@ -51,14 +51,17 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
         numbered_trips.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max(F.struct(*VERSION_PRECEDENCE)).alias("current"), F.min("extract_no").alias("first_extract"))
-        .select("order_id", "current.*", "first_extract")
-        .select(*schemas.NUMBERED_TRIPS, "first_extract")
     )
 
     def resolve(new: Column, old: Column) -> Column:
+        current = F.greatest(new["current"], old["current"])
         first_extract = F.least(new["first_extract"], old["first_extract"])
-        new_rank, old_rank = (F.struct(*[row[name].alias(name) for name in VERSION_PRECEDENCE]) for row in (new, old))
-        new, old = (row.withField("first_extract", first_extract) for row in (new, old))
-        return F.when(new_rank > old_rank, new).otherwise(old)
+        return new.withField("current", current).withField("first_extract", first_extract)
 
     return ORDERS.upsert(draft, incoming, resolve)
+
+
+def read_orders(version: Version) -> DataFrame:
+    """The current version of each order under its raw column names, and the ``first_extract`` that brought it."""
+    orders = ORDERS.read(version).select("order_id", "current.*", "first_extract")
+    return orders.select(*schemas.NUMBERED_TRIPS, "first_extract")

@@ -67,7 +67,7 @@ def stack_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads, trips and revenue of exactly the seven days of last week, one labelled row each."""
     tables, last_week = Curated.in_folder(spark, folder), {"week": headline.PREVIOUS_WEEK, "half_open": True}
     figures = {
-        "Downloads": headline.kpi_downloads(tables.accounts, **last_week),
+        "Downloads": headline.kpi_downloads(tables.downloads, **last_week),
         "Trips": headline.kpi_trips(tables.rides, **last_week),
         "Revenue": headline.kpi_revenue(tables.rides, tables.pass_records, **last_week),
     }

@@ -26,7 +26,7 @@ from spokewise.reports.scope import WEEKLY, WEEKLY_PER_MARKET, Scope
 def topline(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads, trips and revenue for this week to date, last week to date and all of last week."""
     tables = Curated.in_folder(spark, folder)
-    return headline.topline(tables.accounts, tables.rides, tables.pass_records)
+    return headline.topline(tables.downloads, tables.rides, tables.pass_records)
 
 
 def topline_tiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def last_updated(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads in the week to date."""
-    return headline.kpi_downloads(Curated.in_folder(spark, folder).accounts)
+    return headline.kpi_downloads(Curated.in_folder(spark, folder).downloads)
 
 
 def kpi_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def kpi_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
     """The headline measures for every week back to the first trip, to date and in full."""
     tables = Curated.in_folder(spark, folder)
-    return headline.kpi_history(tables.accounts, tables.rides, tables.pass_records)
+    return headline.kpi_history(tables.downloads, tables.rides, tables.pass_records)
 
 
 def selector_values(spark: SparkSession, folder: str) -> DataFrame:

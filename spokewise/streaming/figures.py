@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.curation.passes import describe_passes
 from spokewise.curation.trips import REPORTING_YEAR, rows_of_year
-from spokewise.curation.users import describe_accounts
+from spokewise.curation.users import describe_accounts, latest_downloads
 from spokewise.operators.reshape import stack
 from spokewise.plans.snapshot import TOPLINE
 from spokewise.plans.upserts import upsert_users
@@ -31,9 +31,6 @@ def topline(
     The state is therefore just the last two weeks of each source, however long the job runs.
     """
 
-    def latest_downloads(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.max("download_date").alias("download_date"))
-
     def daily_payments(rows: DataFrame) -> DataFrame:
         return rows.groupBy("pay_date").agg(F.sum("money").alias("money"))
 

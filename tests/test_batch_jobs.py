@@ -121,7 +121,7 @@ def test_trip_extracts_in_any_order_give_the_current_orders(store, tables, defin
         with store.commit() as draft:
             changes = upserts.upsert_orders(draft, extract(tables, number))
     assert changes.isEmpty()
-    assert_same_table(upserts.ORDERS.read(store.current()), defined("upsert_orders"))
+    assert_same_table(upserts.read_orders(store.current()), defined("upsert_orders"))
     set_aside = store.current().read(upserts.ROWS_WITHOUT_ORDER)
     assert_same_table(set_aside, extract(tables, 1, 2, 5).where("order_id IS NULL"))
 
