@@ -17,13 +17,17 @@ def lowest_connected(nodes: np.ndarray, steps: list[int]) -> np.ndarray:
     wanted = nodes[:, None] + np.array(steps, dtype=np.int64)
     found = np.searchsorted(nodes, wanted).clip(max=len(nodes) - 1)
     linked = nodes[found] == wanted
-    near, far = np.nonzero(linked)[0], found[linked]
-    parent = np.arange(len(nodes))
+    return nodes[lowest_linked(len(nodes), np.nonzero(linked)[0], found[linked])]
+
+
+def lowest_linked(count: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the lowest one that it can reach over links from ``near`` to ``far``."""
+    parent = np.arange(count)
     while (parent[near] != parent[far]).any():
         np.minimum.at(parent, np.maximum(parent[near], parent[far]), np.minimum(parent[near], parent[far]))
         while (parent != parent[parent]).any():
             parent = parent[parent]
-    return nodes[parent]
+    return parent
 
 
 def nearest_centre(points: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
