@@ -27,14 +27,19 @@ def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mix(first * GOLDEN + np.asarray(second).astype(np.uint64, copy=False))
 
 
-def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each ``values[start:end]`` that depends on nothing outside it, from one polynomial prefix sum."""
-    count = len(values)
-    powers = np.cumprod(np.full(count + 1, GOLDEN))
-    sums = np.zeros(count + 1, np.uint64)
-    np.cumsum(powers[:-1] * values, out=sums[1:])
-    scale_back = np.uint64(pow(int(GOLDEN), -count, 1 << 64))
-    return mix((sums[ends] - sums[starts]) * powers[count - starts] * scale_back)
+class SpanHashes:
+    """Hashes of any spans of ``values``, all from one polynomial prefix sum."""
+
+    def __init__(self, values: np.ndarray):
+        self.count = len(values)
+        self.powers = np.cumprod(np.full(self.count + 1, GOLDEN))
+        self.sums = np.zeros(self.count + 1, np.uint64)
+        np.cumsum(self.powers[:-1] * values, out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each ``values[start:end]`` that does not depend on where the span lies."""
+        scale_back = np.uint64(pow(int(GOLDEN), -self.count, 1 << 64))
+        return mix((self.sums[ends] - self.sums[starts]) * self.powers[self.count - starts] * scale_back)
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:

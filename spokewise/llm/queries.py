@@ -5,12 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import decontamination, mixing, sharding, token_counts, warc
+from spokewise.llm import decontamination, mixing, quality, sharding, similarity, token_counts, toxicity, warc
 from spokewise.llm.columns import or_empty
 from spokewise.session import stash, work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+TOXIC_SCORE = 0.7
+JUNK, READABLE, CLEAN = range(3)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +61,33 @@ def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     sized = stash(read_table(spark, folder, "documents").select("doc_id", "source", mixing.text_size().alias("size")))
     weights = mixing.damped_weights(sized, size=F.col("size"))
     return mixing.schedule_sources(sized, weights, size=F.col("size"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies or near copies of each other, and of how many?"""
+    return similarity.similarity_join(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document to be toxic? A third of the labels is held out, to measure the scores against."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``grade`` from the two flags of a label: junk, readable but toxic, or clean."""
+    readable = F.when(F.col("toxic") == 1, READABLE).otherwise(CLEAN)
+    return labels.select("doc_id", F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable).alias("grade"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """What grade is each document expected to get, and is it more likely than not to be better than junk?"""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    graded = quality.with_quality(docs, quality.fit_quality(docs, graded_ratings(labels)), READABLE)
+    return graded.select("doc_id", "expected_grade", "tail_probability", quality.is_selected().alias("keep"))

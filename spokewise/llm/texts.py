@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName
-from spokewise.llm.arrays import combine, hash_spans, portions, spread, starts_of
+from spokewise.llm.arrays import SpanHashes, combine, portions, spread, starts_of
 from spokewise.llm.columns import or_empty
 
 PORTION_BYTES = 512 << 10
@@ -83,8 +83,13 @@ class Tokens:
         self.start, self.end = np.flatnonzero(changes & solid), np.flatnonzero(changes & np.roll(solid, 1))
         self.counts = np.diff(np.searchsorted(self.start, self.characters.starts), append=len(self.start))
         self.row = np.repeat(np.arange(len(texts)), self.counts)
-        folded = self.characters.translate(lambda character: ord(character.lower()[0]) + 1, np.uint32)
-        self.hash = hash_spans(folded, self.start, self.end)
+        self._spans = SpanHashes(self.characters.translate(lambda character: ord(character.lower()[0]) + 1, np.uint32))
+        self.hash = self._spans.of(self.start, self.end)
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row and a hash of the first ``length`` characters of every longer word."""
+        longer = np.flatnonzero((self.end - self.start > length) & self.is_word())
+        return self.row[longer], ~self._spans.of(self.start[longer], self.start[longer] + length)
 
     def is_word(self) -> np.ndarray:
         """Whether each token starts with a letter or digit."""
@@ -102,7 +107,7 @@ def shingles(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     words = Tokens(texts, split_symbols=False)
     rows, position = spread(np.maximum(words.counts - width + 1, 1))
     first = starts_of(words.counts)[rows] + position
-    return rows, hash_spans(words.hash, first, first + np.minimum(words.counts, width)[rows])
+    return rows, SpanHashes(words.hash).of(first, first + np.minimum(words.counts, width)[rows])
 
 
 def pairs(rows: np.ndarray, hashes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
