@@ -40,8 +40,11 @@ class Vocabulary:
         keys = parts[:, 0] << 32 | parts[:, 1]
         self.pairs, self.pair_tokens = np.sort(keys), np.append(merged[np.argsort(keys)], len(spellings))
 
-        # A token whose bytes encode to something else never occurs.
-        occurring = [*range(256), *merged[self.stay_apart(parts[:, 0], parts[:, 1], merged)].tolist()]
+        # A token occurs only if its parts do, and no earlier merge reaches across the border between them.
+        occurring = set(range(256))
+        for token in merged[self.stay_apart(parts[:, 0], parts[:, 1], merged)].tolist():
+            if self.left[token] in occurring and self.right[token] in occurring:
+                occurring.add(token)
         edges: dict[int, int] = {}
         ends = {}
         for token in occurring:
