@@ -111,7 +111,7 @@ def close_pairs(bucket_sizes: np.ndarray, tokens: np.ndarray, least_agreement: i
 
 
 def exact_links(texts: Sequence[str], settings: JoinSettings) -> np.ndarray:
-    """For every two texts, whether the Jaccard similarity of their shingle sets reaches the threshold."""
+    """For every two different rows, whether the Jaccard similarity of their shingle sets reaches the threshold."""
     rows, hashes = shingles(texts, settings.shingle_words)
     column, rows = np.divmod(tally(np.unique(hashes, return_inverse=True)[1] * len(texts) + rows)[0], len(texts))
     sizes = np.bincount(rows)
@@ -124,4 +124,5 @@ def exact_links(texts: Sequence[str], settings: JoinSettings) -> np.ndarray:
         present = np.zeros((len(texts), column[cells][-1] - first + 1), np.float32)
         present[rows[cells], column[cells] - first] = 1
         common += present @ present.T
+    np.fill_diagonal(common, 0)
     return common / (sizes[:, None] + sizes - common) >= settings.threshold

@@ -8,10 +8,11 @@
    fetched once, however many runs found it. Large neighbourhoods are cut into tiles of bounded size.
 
 No step emits the pairs of a group: tasks return link counts and spanning forests. Counting the links among n
-different near copies still takes n² / 2 comparisons, which the tiles spread over the cluster.
+different near copies still takes n² / 2 comparisons, which the tiles spread over the cluster. Deduplication needs
+only the classes, and so skips the pairs that a few pivots already connect.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.measures import total
 from spokewise.llm import chosen_paths
 from spokewise.llm.arrays import portions
 from spokewise.llm.bloom import possibly_among
@@ -49,13 +51,13 @@ def similarity_join(docs: DataFrame, settings: JoinSettings | None = None) -> Da
     repeated row is a copy of itself. Rows go by their text, so ids may be null or repeat; a class of null ids has a
     null id. Other columns are ignored. Texts are told apart by a 64-bit hash.
     """
-    rows, texts = _classes(docs, settings or JoinSettings())
+    rows, texts = _classes(docs, settings or JoinSettings(), _count_all_links)
     return rows.join(texts, "key").select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
     """Exactly one row, unchanged, of each class of ``similarity_join``: that with the lowest id, null last."""
-    _, texts = _classes(docs, settings or JoinSettings())
+    _, texts = _classes(docs, settings or JoinSettings(), _connect)
     packed = pack(docs, key=_text_key(), doc_id=F.col("doc_id"))
     distinct = first_per_key(packed, ["key"], [F.col("doc_id").asc_nulls_last()])
     return distinct.join(texts.where("leads_class"), "key", "left_semi").select("row.*")
@@ -65,13 +67,15 @@ def _text_key() -> Column:
     return F.xxhash64(or_empty("text"))
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+def _classes(
+    docs: DataFrame, settings: JoinSettings, check: Callable[[DataFrame, JoinSettings], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """The ``key`` of each row's text, and for each key its ``class_id``, ``n_links`` and whether it ``leads_class``."""
     signed = stash(_signed(docs, settings))
     sets = stash(
         signed.groupBy("key", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    checked = stash(_check_exactly(docs, sets, _candidates(sets, settings), settings))
+    checked = stash(check(_neighbourhoods(docs, sets, _candidates(sets, settings)), settings))
     links = checked.groupBy("key").agg(F.sum("links").alias("links"))
     roots = connected_roots(checked.select("key", "root")).toDF("key", "root")
     linked = stash(
@@ -201,35 +205,75 @@ def _brute_force(members: DataFrame, sets: DataFrame, settings: JoinSettings) ->
     )
 
 
-def _check_exactly(docs: DataFrame, sets: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set and tile, its ``links`` to rows with other texts and the ``root`` that they connect it to."""
-    stars = connected_roots(candidates)
-    members = (
-        stars.select(F.explode(F.array("node", "root")).alias("key"), F.col("root").alias("hood"))
+def _neighbourhoods(docs: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set that has a candidate, with its ``text`` and the neighbourhood, ``hood``, that candidates tie it to."""
+    members = stash(
+        connected_roots(candidates)
+        .select(F.explode(F.array("node", "root")).alias("key"), F.col("root").alias("hood"))
         .distinct()
         .join(sets.select("key", "copies", "n_shingles"), "key")
-        .transform(stash)
     )
-    fill = F.greatest(F.count("*") / settings.block_texts, F.sum("n_shingles") / settings.block_shingles)
-    hoods = members.groupBy("hood").agg(F.ceil(fill).alias("blocks"))
-    texts = possibly_among(docs.select(_text_key().alias("key"), or_empty("text").alias("text")), members, "key")
-
-    def check(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        keys, block = rows["key"].to_numpy(), rows["block"].to_numpy()
-        linked = chosen_paths.exact_links(rows["text"].to_pylist(), settings)
-        side = keys if tile[1] == tile[2] else block
-        linked &= side[:, None] != side
-        roots = keys[lowest_linked(len(keys), *np.nonzero(np.triu(linked)))]
-        links = linked @ rows["copies"].to_numpy()
-        return pa.table({"key": keys, "links": links, "root": roots}).filter(links > 0)
+    texts = docs.select(_text_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    return stash(possibly_among(texts, members, "key").dropDuplicates(["key"]).join(members, "key"))
 
+
+def _count_all_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    return _compare(members.withColumn("active", F.lit(True)), settings)
+
+
+def _connect(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Enough comparisons for exact classes, though not for link counts.
+
+    Everyone meets one block of pivots. Those whom that connects to the best-linked pivot need not meet each other,
+    so a crowd of close copies takes linear time. The stragglers then meet everyone.
+    """
+    hoods = members.groupBy("hood").agg(_blocks(F.lit(True), settings).alias("stride"))
+    members = members.join(hoods.hint("rebalance"), "hood").withColumn("active", F.pmod("key", "stride") == 0)
+    with_pivots = stash(_compare(members, settings, active_blocks=F.lit(1)))
+    anchored = with_pivots.where("anchored").select("key", "anchored")
+    others = members.where(~F.col("active")).join(anchored, "key", "left").withColumn("active", F.isnull("anchored"))
+    return stack(with_pivots, _compare(others, settings))
+
+
+def _blocks(counted: Column, settings: JoinSettings) -> Column:
+    by_size = total("n_shingles", counted) / settings.block_shingles
+    return F.ceil(F.greatest(F.count_if(counted) / settings.block_texts, by_size))
+
+
+def _compare(members: DataFrame, settings: JoinSettings, active_blocks: Column | None = None) -> DataFrame:
+    """Compare the ``active`` members exactly with everyone in their neighbourhood, two blocks at a time.
+
+    Each tile gives its linked members with their ``links`` there, counted in rows, the ``root`` that they are connected
+    to, and whether they are ``anchored``, that is connected to the best-linked member of the tile's first block.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("key")
+        keys, in_first = tile["key"].to_numpy(), pc.equal(tile["block"], tile["first"]).to_numpy()
+        linked = chosen_paths.exact_links(tile["text"].to_pylist(), settings)
+        roots = lowest_linked(len(keys), *np.nonzero(np.triu(linked)))
+        hub = ((linked & in_first).sum(axis=1) * in_first).argmax()
+        # Pairs within a block are counted in the tile where it faces itself.
+        counted = linked if tile["first"][0] == tile["second"][0] else linked & (in_first[:, None] != in_first)
+        found = {
+            "key": keys,
+            "links": counted @ tile["copies"].to_numpy(),
+            "root": keys[roots],
+            "anchored": (roots == roots[hub]) & in_first[hub],
+        }
+        return pa.table(found).filter(linked.any(axis=1))
+
+    active, leading, trailing = F.col("active"), F.col("leading"), F.col("trailing")
+    hoods = members.groupBy("hood").agg(
+        (_blocks(active, settings) if active_blocks is None else active_blocks).alias("leading"),
+        _blocks(~active, settings).alias("trailing"),
+    )
+    lot, first, second = F.xxhash64("key"), F.least("block", "facing"), F.greatest("block", "facing")
     return (
-        texts.dropDuplicates(["key"])
-        .join(members.join(hoods.hint("rebalance"), "hood"), "key")
-        .select("hood", "key", "copies", F.make_valid_utf8("text").alias("text"), "blocks")
-        .withColumn("block", F.pmod("key", "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("hood", F.least("block", "facing"), F.greatest("block", "facing"))
-        .applyInArrow(check, "key long, links long, root long")
+        members.join(hoods.where(leading > 0).hint("rebalance"), "hood")
+        .withColumn("block", F.when(active, F.pmod(lot, leading)).otherwise(leading + F.pmod(lot, trailing)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), leading + F.when(active, trailing).otherwise(0) - 1)))
+        .select("hood", first.alias("first"), second.alias("second"), "block", "key", "copies", "text")
+        .groupBy("hood", "first", "second")
+        .applyInArrow(compare, "key long, links long, root long, anchored boolean")
     )

@@ -48,6 +48,20 @@ def test_classes_and_link_counts_equal_brute_force(spark, settings):
     assert values(found, "doc_id", "class_id", "n_links") == join_by_brute_force(texts, settings.threshold)
 
 
+def test_pivots_spare_comparisons_but_lose_no_class(spark):
+    crowd = [substituted(prose("tight", 400), [n], n) for n in range(200)]
+    texts, compared, compare = mixed_corpus() + crowd, [], similarity._compare
+
+    def recorded(members, *arguments, **options):
+        compared.append(members.where("active AND n_shingles = 396").count())
+        return compare(members, *arguments, **options)
+
+    with patch.object(similarity, "_compare", recorded):
+        kept = similarity.drop_near_duplicates(documents(spark, texts), JoinSettings(block_texts=8))
+    assert values(kept, "doc_id") == sorted({class_id for _, class_id, _ in join_by_brute_force(texts, 0.8)})
+    assert 0 < sum(compared) < 20
+
+
 def test_runs_are_repeated_when_the_splits_went_deeper_than_planned(spark):
     settings, depths, split = JoinSettings(threshold=0.7, bucket_texts=2), [], similarity._split_recursively
 
