@@ -41,22 +41,6 @@ def split_fields(record: ColumnOrName) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def has_unpaired_quote(line: ColumnOrName) -> Column:
-    """Whether a line has an odd number of quotes that open or close fields. Quotes within a value do not count."""
-    at_edges = F.regexp_count(F.replace(line, F.lit('""')), F.lit(r'(?<![^,])"|"(?![^,\r])'))
-    return as_column(line).contains('"') & (at_edges % 2 == 1)
-
-
-def ends_in_open_field(line: ColumnOrName) -> Column:
-    """Whether a line, read as the start of a record, ends within quotes."""
-    return F.concat(F.lit(","), line).rlike(rf'\A(?:,(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+)*+,"{_QUOTED_TEXT}\z')
-
-
-def begins_with_field_end(line: ColumnOrName) -> Column:
-    """Whether a line, read as continuing a quoted field, closes that field properly."""
-    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}"(?![^,\r])')
-
-
 def field_text(field: Column) -> Column:
     """A field of ``split_fields`` without its quotes and without padding spaces and tabs."""
     padding = F.lit(" \t")

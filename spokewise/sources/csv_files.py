@@ -1,86 +1,86 @@
-"""CSV files as a table of records, each as it was written and with the header of its own file.
+"""CSV files as a table of records, each with the header of its own file.
 
-Spark's multi-line CSV reader gives a whole file to one task. Here files are read by line, so they split
-however large they are, and the lines of a record with line breaks in quotes are put together afterwards.
-A line that opens or closes such a field is called a toggle: the first two toggles of a file enclose one
-record, the next two another, and so on.
+Spark's CSV reader finds the records, once per header layout and in parallel over the files. A file whose quoted
+fields may hold line breaks is read by one task; one that is declared free of them is split like any other input.
 """
 
-from collections.abc import Iterable
+import csv
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.parsing import begins_with_field_end, ends_in_open_field, has_unpaired_quote
 from spokewise.operators.reshape import stack
-from spokewise.operators.windows import running_total
-from spokewise.session import stash
 from spokewise.sources import schemas
 from spokewise.sources.csv_records import RECORDS
+from spokewise.sources.files import escape_glob
 
-_BLOCK = ["file_path", "file_block_start"]
+# RFC 4180. With a fixed line separator Spark leaves line ends inside quotes as they are, and the trimming removes
+# the carriage return at the end of a record.
+READER_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": True,
+    "columnNameOfCorruptRecord": "misshapen",
+}
 
 
-def read_records(spark: SparkSession, paths: Iterable[tuple[str, str]]) -> DataFrame:
+def read_records(spark: SparkSession, paths: Iterable[tuple[str, str]], single_line: Collection[str] = ()) -> DataFrame:
     """The ``RECORDS`` of the files at ``paths``, which are pairs of a kind and a file, folder or glob.
 
-    Blank lines are no records. In a file whose quotes do not pair up, every line is taken as a record; the
-    pieces of longer records then show up as parse problems, and all others are read as usual.
+    ``single_line`` names the kinds whose records never span lines. Blank lines are no records. A record with more or
+    fewer fields than its header keeps its text; any other is spelled with just the quotes that it needs.
     """
-    sources = list(paths)
-    if not sources:
-        return spark.createDataFrame([], schemas.ddl(RECORDS))
-    # An id goes back to the record's first line in the scan, so a retried task cannot change it.
     parts = [
-        _records_at(spark, path).withColumns({"kind": F.lit(kind), "record_id": F.col("line") * len(sources) + at})
-        for at, (kind, path) in enumerate(sources)
+        _read_layout(spark, files, header_line, kind not in single_line).withColumn("kind", F.lit(kind))
+        for kind, path in paths
+        for header_line, files in _files_by_header(spark, path).items()
     ]
-    return stack(*parts).select(*RECORDS)
-
-
-def _records_at(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").select(
-        *[f"_metadata.{name}" for name in (*_BLOCK, "file_name")],
-        F.monotonically_increasing_id().alias("line"),
-        has_unpaired_quote("value").cast("int").alias("toggle"),
-        "value",
-    )
-    files = stash(_describe_files(lines))
-    records = lines.join(files, "file_path")
-    if not files.where("spans_lines").isEmpty():
-        # Where Spark splits a file depends on the executors it has, so the lines are saved with their splits.
-        records = stack(records.where(~F.col("spans_lines")), _join_lines(stash(records.where("spans_lines"))))
-    records = records.select("line", "file_name", "header_line", _without_line_end("value").alias("record_text"))
-    return records.where((F.col("record_text") != "") & (F.col("record_text") != F.col("header_line")))
-
-
-def _describe_files(lines: DataFrame) -> DataFrame:
-    """Each file's ``header_line``, and whether it ``spans_lines``: has toggles, and those can form pairs."""
-    text, is_toggle, toggles = _without_line_end("value"), F.col("toggle") == 1, F.sum("toggle")
-    opening, closing = (F.count_if(is_toggle & fits("value")) for fits in (ends_in_open_field, begins_with_field_end))
-    return lines.groupBy("file_path").agg(
-        F.min_by(text, F.when(text != "", F.struct("file_block_start", "line"))).alias("header_line"),
-        ((toggles > 0) & (toggles % 2 == 0) & (F.least(opening, closing) * 2 >= toggles)).alias("spans_lines"),
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """One ``value`` per record. Toggles are counted per split and then within it, so no task sees a whole file."""
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("toggle").alias("toggles"))
-    before = running_total("toggles", ["file_path"], "file_block_start") - F.col("toggles")
-    seen = F.col("seen")
-    counted = lines.join(blocks.withColumn("before", before), _BLOCK).withColumn(
-        "seen", F.col("before") + running_total("toggle", _BLOCK, "line")
-    )
-    is_piece = (F.col("toggle") == 1) | (seen % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))
-    joined = (
-        counted.where(is_piece)
-        .groupBy("file_path", "file_name", "header_line", F.ceil(seen / 2).alias("record"))
-        .agg(pieces["line"][0].alias("line"), F.array_join(pieces["value"], "\n").alias("value"))
+    if not parts:
+        return spark.createDataFrame([], schemas.ddl(RECORDS))
+    # An id goes back to the record's place in its scan, so a retried task cannot change it.
+    numbered = [part.withColumn("record_id", F.col("place") * len(parts) + at) for at, part in enumerate(parts)]
+    return stack(*numbered).select(*RECORDS)
+
+
+def header_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_path`` and ``header_line``, the first line that is not blank, of each file at ``paths``."""
+    lines = spark.read.text(paths).select("_metadata.*", "value", F.monotonically_increasing_id().alias("line"))
+    opening = lines.where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+    return opening.groupBy("file_path").agg(F.min_by("value", "line").alias("header_line"))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` by header. Like Spark's own listing of them, it holds one entry per file."""
+    files = defaultdict(list)
+    for file, header_line in sorted(header_lines(spark, path).collect()):
+        files[header_line].append(escape_glob(unquote(file)))
+    return files
+
+
+def _read_layout(spark: SparkSession, files: list[str], header_line: str, multi_line: bool) -> DataFrame:
+    (headings,) = csv.reader([header_line], skipinitialspace=True)
+    fields = [f"field_{at}" for at in range(len(headings))]
+    reader = spark.read.schema(schemas.ddl(dict.fromkeys([*fields, "misshapen"], "string")))
+    text = F.coalesce(F.btrim("misshapen", F.lit("\r\n")), F.concat_ws(",", *map(_quoted_if_needed, fields)))
+    return (
+        reader.options(multiLine=multi_line, **READER_OPTIONS)
+        .csv(files)
+        .select(
+            F.monotonically_increasing_id().alias("place"),
+            "_metadata.file_name",
+            F.lit(header_line).alias("header_line"),
+            text.alias("record_text"),
+        )
+        .where(F.col("record_text") != "")
     )
-    return stack(counted.where(~is_piece), joined)
 
 
-def _without_line_end(text: str) -> Column:
-    return F.rtrim(text, F.lit("\r"))
+def _quoted_if_needed(field: str) -> Column:
+    quote, value = F.lit('"'), F.coalesce(field, F.lit(""))
+    quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
+    return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)

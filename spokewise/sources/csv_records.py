@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from spokewise.functions.parsing import field_text, is_plain, parse_iso_time, parse_value, split_fields
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.sources import schemas
-from spokewise.sources.files import is_small_input
 
 RECORDS: schemas.Schema = {
     "record_id": "bigint",
@@ -91,8 +90,6 @@ class CsvDelivery:
     def parse(self, extract: CsvExtract) -> DataFrame:
         """The typed columns beside the record itself, its ``surplus_fields`` and the ``texts`` of those columns."""
         records = self.records.where(F.col("kind").isin(*extract.kinds))
-        if is_small_input(records):
-            records = records.repartition(records.sparkSession.sparkContext.defaultParallelism, "record_id")
         picked = F.transform("positions", lambda position: F.get("fields", position))
         texts = F.when(is_plain("record_text"), picked).otherwise(F.transform(picked, field_text))
         return (

@@ -25,6 +25,12 @@ def records(spark, kind: str, header: str, *texts: str):
     return frame(spark, RECORDS, [{**file, "record_id": n, "record_text": text} for n, text in enumerate(texts)])
 
 
+def parsed(rows, extract: csv_records.CsvExtract):
+    """All that parsing finds in some records: file, header, typed values and problems."""
+    found = csv_checks.parse_with_problems(CsvDelivery(rows), extract)
+    return found.withColumn("problems", F.to_json("problems")).drop("record_id", "record_text")
+
+
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [
@@ -89,7 +95,7 @@ def test_header_drift(spark):
 
 
 @pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", "128m"), ("\r\n", "3000")])
-def test_files_give_back_their_records_unchanged(spark, tmp_path, line_end, split_bytes):
+def test_files_give_back_the_values_and_problems_of_their_records(spark, tmp_path, line_end, split_bytes):
     kinds = ("users", "passes", "feedback")
     staged = [record for record in awkward_tables(seed=2)["csv_records"] if record["kind"] in kinds]
     staged.append({**staged[-1], "record_text": '1,"' + 'a long, ""wordy"" comment\n\n' * 400 + '","b\n",2'})
@@ -101,9 +107,9 @@ def test_files_give_back_their_records_unchanged(spark, tmp_path, line_end, spli
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         planned = read_records(spark, [(kind, f"{tmp_path}/{kind}_*.csv") for kind in kinds])
     # The splits have changed by now, as they do when executors come and go.
-    found = planned.toArrow()
-    assert_same_table(found.drop_columns("record_id"), frame(spark, RECORDS, staged).drop("record_id"))
-    assert len(found["record_id"].unique()) == len(staged)
+    assert planned.select("record_id").distinct().count() == len(staged)
+    for extract in (csv_records.USERS, csv_records.PASSES, csv_records.FEEDBACK):
+        assert_same_table(parsed(planned, extract), parsed(frame(spark, RECORDS, staged), extract))
 
 
 def test_whatever_a_csv_writer_quotes_is_read_back(spark, tmp_path):
@@ -115,12 +121,34 @@ def test_whatever_a_csv_writer_quotes_is_read_back(spark, tmp_path):
     assert values(feedback, "id", "feedback_options", "feedback_comment") == rows
 
 
-@pytest.mark.parametrize("stray", ['a 26" wheel', 'wheel 26"', '"unclosed'])
-def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, stray):
+@pytest.mark.parametrize("third", ['3,wheel is 26",2018-05-03 10:00:00', '3,"cut o', '3, "a\nb",2018-05-03 10:00:00'])
+def test_one_odd_record_leaves_multi_line_records_whole(spark, tmp_path, third):
+    sound = [f'{n},"two\r\nlines",2018-05-0{n} 10:00:00' for n in (1, 2)]
+    (tmp_path / "feedback.csv").write_text("\n".join(["id,comment,time", *sound, third]), newline="")
+    feedback = CsvDelivery(read_records(spark, [("feedback", str(tmp_path))])).read(csv_records.FEEDBACK)
+    *whole, odd = values(feedback, "id", "feedback_comment", "feedback_time")
+    assert whole == [(n, "two\r\nlines", at(f"05-0{n} 10:00")) for n in (1, 2)]
+    assert odd[0] == 3
+
+
+def test_a_repeated_header_and_misshapen_records_are_reported_as_written(spark, tmp_path):
+    (tmp_path / "users.csv").write_text('userid,state\n1,2\nuserid,state\n"3", 4 ,5\n6\n')
+    delivery = CsvDelivery(read_records(spark, [("users", str(tmp_path))]))
+    faulty = csv_checks.faulty_records(csv_checks.parse_with_problems(delivery, csv_records.USERS))
+    assert values(faulty, "record_text") == ['"3", 4 ,5', "6", "userid,state"]
+
+
+@pytest.mark.parametrize(
+    ("stray", "single_line"), [('a 26" wheel', []), ('wheel 26"', []), ('"unclosed', ["feedback"])]
+)
+def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, stray, single_line):
     texts = [f"1,{stray},5", "2,fine,4", f"3,{stray},5", "4,fine,4", f"5,{stray},5"]
     (tmp_path / "odd.csv").write_text("\n".join(["id,comment,grade", *texts]))
     (tmp_path / "even.csv").write_text("\n".join(["id,comment,grade", *texts[:4]]))
-    assert values(read_records(spark, [("feedback", str(tmp_path))]), "record_text") == sorted(texts + texts[:4])
+    feedback = CsvDelivery(read_records(spark, [("feedback", str(tmp_path))], single_line)).read(csv_records.FEEDBACK)
+    assert values(feedback, "id") == [1, 1, 2, 2, 3, 3, 4, 4, 5]
+    assert set(values(feedback.where("id % 2 = 0"), "feedback_comment", "grade")) == {("fine", 4)}
+    assert single_line or set(values(feedback.where("id % 2 = 1"), "feedback_comment", "grade")) == {(stray, 5)}
 
 
 def test_a_large_file_is_split_and_odd_file_names_are_taken_literally(spark, tmp_path):
@@ -129,7 +157,7 @@ def test_a_large_file_is_split_and_odd_file_names_are_taken_literally(spark, tmp
     (tmp_path / "more.csv.gz").write_bytes(gzip.compress(b"state,userid\n1,3000"))
     (tmp_path / "nothing.csv").write_text("")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = read_records(spark, [("users", str(tmp_path))])
+        found = read_records(spark, [("users", str(tmp_path))], single_line=["users"])
         assert found.select(F.spark_partition_id()).distinct().count() > 5
         assert values(CsvDelivery(found).read(csv_records.USERS), "userid") == list(range(3001))
 
