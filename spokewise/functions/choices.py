@@ -11,17 +11,21 @@ Choice = str | re.Pattern[str] | None
 
 ANY = "*"
 
+# Python's regular expression flags as Java spells them inline.
+_INLINE_FLAGS = {re.IGNORECASE: "i", re.MULTILINE: "m", re.DOTALL: "s", re.VERBOSE: "x", re.UNICODE: "U"}
+
 
 def matches(value: ColumnOrName, choice: Choice) -> Column:
     """Whether ``value`` falls under ``choice``. Case matters.
 
     ``ANY`` takes every value that is present. Other text takes the values that contain it, so
     'York' includes 'New York' and brackets in a name need no escaping. A compiled pattern is
-    searched for as a regular expression; write its flags inline. ``None`` takes nulls too.
+    searched for as a regular expression, with its flags. ``None`` takes nulls too.
     """
     value = as_column(value)
     if choice is None:
         return F.lit(True)
     if isinstance(choice, re.Pattern):
-        return value.rlike(choice.pattern)
+        flags = "".join(f"(?{letter})" for flag, letter in _INLINE_FLAGS.items() if choice.flags & flag)
+        return value.rlike(flags + choice.pattern)
     return value.isNotNull() if choice == ANY else value.contains(choice)

@@ -37,6 +37,8 @@ EVERYWHERE = Scope(market=None)
         ("york", []),
         ("Kent (Metro)", ["Kent (Metro)"]),
         (re.compile("^York|Metro"), ["Kent (Metro)", "York"]),
+        (re.compile("^york", re.IGNORECASE), ["York"]),
+        (re.compile("New . York", re.VERBOSE), ["New York"]),
         ("*", ["Kent (Metro)", "New York", "York"]),
         (None, [None, "Kent (Metro)", "New York", "York"]),
     ],
