@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.curation.markets import attach_market
 from spokewise.functions.labels import payment_type
 from spokewise.functions.periods import floor_period, in_year, iso_weekday, midnight
-from spokewise.operators.joins import join_null_safe
+from spokewise.operators.reshape import stack
 from spokewise.operators.windows import with_previous_time
 from spokewise.sources import schemas
 
@@ -85,7 +85,13 @@ def with_previous_trip(trips: DataFrame, log: DataFrame | None = None, riders: D
 
     ``log`` may give the same trips before their repeats were removed, which are cheaper to read again.
     """
-    return with_previous_time(trips, "user_id", "trip_time", tie_order(), attributes=riders, outline=log)
+    outline = (trips if log is None else log).select("user_id", "trip_time", "order_id")
+    return with_previous_time(trips, "user_id", "trip_time", tie_order(), attributes=riders, outline=outline)
+
+
+def rider_details(users: DataFrame) -> DataFrame:
+    """What a trip shows of its rider: ``user_id``, ``join_date`` and ``user_city``."""
+    return users.select("user_id", "join_date", F.coalesce("user_city", F.lit(NO_CITY)).alias("user_city"))
 
 
 def with_history(
@@ -93,16 +99,14 @@ def with_history(
 ) -> DataFrame:
     """Add the ``HISTORY`` columns: when and where the rider joined, and how long ago they last rode.
 
-    If ``trips`` are only the latest of each rider, ``earlier`` has the rest. Just their last date is shuffled.
+    If ``trips`` are only the latest of each rider, ``earlier`` has the rest. Just their last time is shuffled.
     """
-    riders = users.select("user_id", "join_date", F.coalesce("user_city", F.lit(NO_CITY)).alias("user_city"))
-    previous_day = F.to_date("previous_time")
     if earlier is not None:
-        last_days = earlier.groupBy("user_id").agg(F.to_date(F.max("trip_time")).alias("earlier_day"))
-        riders = join_null_safe(riders, last_days, ["user_id"], "full")
-        previous_day = F.coalesce(previous_day, "earlier_day")
-    day = F.to_date("trip_time")
-    return with_previous_trip(trips, log, riders).withColumns(
+        last_trips = earlier.groupBy("user_id").agg(F.max("trip_time").alias("trip_time"), F.lit(1).alias("_earlier"))
+        timeline = with_history(stack(trips, last_trips), users, trips if log is None else log)
+        return timeline.where(F.isnull("_earlier")).drop("_earlier")
+    day, previous_day = F.to_date("trip_time"), F.to_date("previous_time")
+    return with_previous_trip(trips, log, rider_details(users)).withColumns(
         {"time_since_join": F.datediff(day, "join_date"), "time_since_last_trip": F.datediff(day, previous_day)}
     )
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName
 from spokewise.functions.measures import or_zero
-from spokewise.functions.periods import minute_number
+from spokewise.operators.joins import overall
 
-SLICE_MINUTES = 5
+CUTS_PER_PARTITION = 4
+LEAST_CUTS = 400
 
 # Two never-null columns stand for a key, so that a window and a join on it share one partitioning.
 _KEY = ["_id", "_no_id"]
-_SLICE = ["_slice", *_KEY]
+_SLICE = [*_KEY, "_slice"]
 
 
 def group_total(value: ColumnOrName, by: Sequence[str]) -> Column:
@@ -37,46 +38,40 @@ def with_previous_time(
     """Add ``previous_time``: the ``time`` of the same key's preceding row, null for its first.
 
     This equals ``lag(time)`` over the integer ``key``, null being one key, in the order of ``time`` and
-    ``ties``. But the rows of the busiest keys are cut into slices of a few minutes that spread over all
-    tasks, and the first row of each slice takes its answer from a summary with one row per slice.
+    ``ties``. But a small sample of the rows cuts the timelines into slices, which spread over all tasks. Cuts fall
+    where the rows are, so a busy key is split however its rows bunch in time, and most keys get none. A slice ends
+    with the instant of its cut, which is therefore the answer for the first row of the next slice.
 
-    ``attributes``, at most one row per key, reach the rows with that summary, without another shuffle of
-    them. ``outline`` is a cheaper table to summarize, with the same keys and times but possibly with repeats.
+    ``attributes``, at most one row per key, reach the rows without another shuffle of them. ``outline`` is a cheaper
+    table to sample: its keys and times must occur in ``rows``, and its other columns should tell its rows apart.
     """
-    outline = _keyed((rows if outline is None else outline).select(key, time), key)
-    busiest = _busiest(outline)
-    time_slice = F.floor(minute_number(time) / SLICE_MINUTES)
-
-    slices = outline.join(busiest, _KEY).groupBy(*_KEY, time_slice.alias("_slice")).agg(F.max(time).alias("_latest"))
-    in_order = Window.partitionBy(*_KEY).orderBy("_slice")
-    handed_on = [F.lag("_latest").over(in_order).alias("_carried")]
-    if attributes is not None:
-        slices = slices.unionByName(_keyed(attributes, key), allowMissingColumns=True)
-        handed_on += [F.first(name).over(in_order).alias(name) for name in attributes.columns if name != key]
-
-    return (
-        _keyed(rows, key)
-        .join(busiest.withColumn("_busy", F.lit(True)), _KEY, "left")
-        .withColumn("_slice", F.when(F.col("_busy"), time_slice).otherwise(F.col("_slice")))
-        .withColumn("_within", F.lag(time).over(Window.partitionBy(*_SLICE).orderBy(time, *ties)))
-        .join(slices.select(*_SLICE, *handed_on), _SLICE, "left")
-        .withColumn("previous_time", F.coalesce("_within", "_carried"))
-        .drop(*_SLICE, "_busy", "_within", "_carried")
+    wanted = max(LEAST_CUTS, CUTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = _cuts(rows if outline is None else outline, key, time, wanted)
+
+    sliced = _keyed(rows, key).join(cuts, _KEY, "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of earlier cuts, unrolled so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range((wanted + wanted // 4).bit_length()))):
+        advanced = F.expr(f"if(get(_cuts, _slice + {step - 1}) < `{time}`, _slice + {step}, _slice)")
+        sliced = sliced.withColumn("_slice", advanced)
+    within = F.lag(time).over(Window.partitionBy(*_SLICE).orderBy(time, *ties))
+    lagged = (
+        sliced.withColumn("previous_time", F.expr("get(_cuts, _slice - 1)"))
+        .drop("_cuts")
+        .withColumn("previous_time", F.coalesce(within, "previous_time"))
     )
+    if attributes is not None:
+        each_slice = F.explode(F.sequence(F.lit(0), or_zero(F.array_size("_cuts"))))
+        copies = _keyed(attributes, key).join(cuts, _KEY, "left").withColumn("_slice", each_slice)
+        lagged = lagged.join(copies.drop(key, "_cuts"), _SLICE, "left")
+    return lagged.drop(*_SLICE)
 
 
 def _keyed(rows: DataFrame, key: str) -> DataFrame:
-    """Add the ``_SLICE`` columns as for an ordinary key, which has a single slice.
+    return rows.withColumns({"_id": or_zero(key), "_no_id": F.isnull(key)})
 
-    Its number is negative, so it precedes all slices of time, and differs by key, so sorts rarely look further.
-    """
-    return rows.withColumns({"_slice": or_zero(key).bitwiseOR(-(2**63)), "_id": or_zero(key), "_no_id": F.isnull(key)})
 
-
-def _busiest(rows: DataFrame) -> DataFrame:
-    """The keys with the most rows: so many that any other key fills less than half of an average task.
-
-    Their number depends on the session's shuffle partitions and not on the data, which bounds the broadcast.
-    """
-    count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.broadcast(rows.groupBy(*_KEY).count().orderBy(F.desc("count"), *_KEY).limit(count).drop("count"))
+def _cuts(outline: DataFrame, key: str, time: str, wanted: int) -> DataFrame:
+    """Each key's sorted ``_cuts``. A hash draws about ``wanted`` from any table, which bounds the broadcast."""
+    stride = overall(outline, F.greatest(F.ceil(F.count("*") / wanted), F.lit(1)))
+    drawn = _keyed(outline.where(F.pmod(F.xxhash64(*outline.columns), stride) == 0), key)
+    return F.broadcast(drawn.groupBy(*_KEY).agg(F.sort_array(F.collect_set(time)).alias("_cuts")))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from spokewise.curation import markets
 from spokewise.curation.tables import Curated
+from spokewise.curation.trips import rider_details
 from spokewise.functions.periods import seconds_between
+from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.reports import activity, cohorts, funnel, headline
 from spokewise.reports.scope import PERIOD, WEEKLY_PER_MARKET
@@ -15,7 +17,9 @@ from spokewise.sources.queries import read_trips_csv
 
 def join_trip_users(spark: SparkSession, folder: str) -> DataFrame:
     """When did the rider of each trip join, and where do they live?"""
-    return Curated.in_folder(spark, folder).trips.select("order_id", "user_id", "join_date", "user_city")
+    tables = Curated.in_folder(spark, folder)
+    orders = tables.rides.select("order_id", "user_id")
+    return join_null_safe(orders, rider_details(tables.accounts), ["user_id"], "left")
 
 
 def join_home_city(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spokewise.functions.periods import midnight
 from spokewise.operators.components import connected_roots, grid_components
 from spokewise.operators.joins import broadcast_if_small, join_null_safe
 from spokewise.operators.kmeans import GroupedKMeans
@@ -52,6 +53,20 @@ def test_previous_time_spreads_a_hot_key_over_all_tasks(spark, events):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_previous_time_spreads_a_burst_of_five_minutes_over_all_tasks(spark):
+    in_burst = F.col("id") % 3 == 0
+    seconds = F.when(in_burst, F.pmod(F.hash("id"), 300)).otherwise(F.col("id") * 100)
+    time = midnight(day("03-10")) + F.make_dt_interval(secs=seconds)
+    key = F.when(in_burst, 7).otherwise(F.col("id") % 5000)
+    rows = spark.range(60_000).select("id", key.alias("key"), time.alias("time"))
+    with settings(spark, UNCOALESCED):
+        lagged = with_previous_time(rows, "key", "time", ["id"])
+        sizes = values(lagged.groupBy(F.spark_partition_id()).agg(F.count("previous_time").alias("rows")), "rows")
+    assert max(sizes) < 1.4 * sum(sizes) / 8
+    plain_lag = F.lag("time").over(Window.partitionBy("key").orderBy("time", "id"))
+    assert_same_table(lagged, rows.withColumn("previous_time", plain_lag))
+
+
 @pytest.mark.parametrize(("count", "by"), [(1, []), (333, []), (5000, []), (25, ["key"])])
 def test_latest_with_ties_equals_a_rank(events, count, by):
     rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("time")))
