@@ -30,12 +30,6 @@ def lowest_linked(count: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:
     return parent
 
 
-def nearest_centre(points: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of the nearest centre, for points that each come with their own ``scales`` and ``centres``."""
-    gaps = (points[:, None] - centres) * scales[:, None]
-    return np.einsum("pca,pca->pc", gaps, gaps).argmin(axis=1)
-
-
 def weighted_centres(points: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to ``k`` k-means centres of a few thousand weighted points."""
     scaled = (points - points.mean(axis=0)) * scales

@@ -14,11 +14,10 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.in_task import nearest_centre, weighted_centres
+from spokewise.operators.in_task import weighted_centres
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.reshape import stack
 from spokewise.session import stash
@@ -62,23 +61,19 @@ class GroupedKMeans:
         raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes; raise the tolerance")
 
     def assign(self, points: DataFrame, model: DataFrame) -> DataFrame:
-        """Add the model's columns and the index of each point's ``nearest`` centre; ties go to the lower."""
-        k, dimensions = self.k, len(self.axes)
-
-        @F.arrow_udf("int")
-        def nearest(point: pa.Array, scales: pa.Array, centres: pa.Array) -> pa.Array:
-            point, scales = (lists.flatten().to_numpy().reshape(-1, dimensions) for lists in (point, scales))
-            centres = centres.flatten().to_numpy().reshape(-1, k, dimensions)
-            return pa.array(nearest_centre(point, scales, centres), pa.int32())
-
-        # Copies of the first centre, which can never win a tie, give every group the same number of centres.
-        padding = F.array_repeat(F.col("centres")[0], self.k - F.size("centres"))
-        padded = model.withColumn("_padded", F.flatten(F.concat("centres", padding)))
-        located = points.join(broadcast_if_small(padded), self.group)
-        return located.withColumn("nearest", nearest(F.array(*self.axes), "scales", "_padded")).drop("_padded")
+        """Add the model's columns, the ``nearest`` centre (the lower of tied ones) and its ``squared_distance``."""
+        point = [F.col(axis) for axis in self.axes]
+        return (
+            points.join(broadcast_if_small(model), self.group)
+            .withColumn("distances", F.transform("centres", lambda centre: self._squared_distance(point, centre)))
+            .withColumn("squared_distance", F.array_min("distances"))
+            .withColumn("nearest", F.array_position("distances", F.col("squared_distance")).cast("int") - 1)
+            .drop("distances")
+        )
 
     def _squared_distance(self, one: Column | Sequence[Column], other: Column) -> Column:
-        return reduce(add, [((one[at] - other[at]) * F.col("scales")[at]) ** 2 for at in range(len(self.axes))])
+        gaps = [(one[at] - other[at]) * F.col("scales")[at] for at in range(len(self.axes))]
+        return reduce(add, [gap * gap for gap in gaps])
 
     def _shared(self, values: Column) -> Column:
         """An array that all points of a cluster have, taken by element so that the aggregate can use a hash table."""
@@ -127,7 +122,6 @@ class GroupedKMeans:
         centre = F.col("centres")[F.col("nearest")]
         groups = (
             self.assign(points, model)
-            .withColumn("squared_distance", self._squared_distance([F.col(axis) for axis in self.axes], centre))
             .groupBy(self.group, "nearest")
             .agg(
                 self._shared(F.col("scales")).alias("scales"),
