@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.catalog import QUERIES
 from spokewise.curation.markets import clean_market_map
+from spokewise.curation.passes import PASS_TYPES
+from spokewise.curation.rules import Rules
 from spokewise.curation.trips import REPORTING_YEAR
-from spokewise.curation.users import describe_accounts, latest_records
+from spokewise.curation.users import CLOCK_AHEAD_HOURS, REGISTERED_STATES, describe_accounts, latest_records
 from spokewise.functions.choices import ANY
 from spokewise.functions.periods import GRAINS
-from spokewise.plans import exports, trip_updates, upserts
+from spokewise.plans import exports, revisions, trip_updates, upserts
 from spokewise.plans.dashboard import build_dashboard, save_datasets
 from spokewise.plans.merging import actions_of
 from spokewise.plans.refresh import refresh_from_csv, refresh_snapshot
 from spokewise.plans.snapshot import USERS, Snapshot
 from spokewise.quality.csv_checks import header_drift
+from spokewise.reports.heatmaps import OPENING_MARKET
+from spokewise.reports.scope import Options
 from spokewise.session import build_session
 from spokewise.sources import schemas
 from spokewise.sources.csv_files import read_records
@@ -57,20 +61,35 @@ def refresh(
     markets: str,
     out: str,
     year: int = REPORTING_YEAR,
+    clock_ahead_hours: int = CLOCK_AHEAD_HOURS,
+    registered_states: Sequence[int] = REGISTERED_STATES,
+    pass_types: Sequence[str] = PASS_TYPES,
+    half_open: bool = False,
 ) -> None:
     """Replace the snapshot with one made from Parquet extracts."""
     extracts = ParquetExtracts(spark, Locations(users, trips, passes, feedback, markets))
-    _show(refresh_snapshot(extracts, Store(spark, out), year).summary())
+    rules = Rules(year, clock_ahead_hours, registered_states, pass_types, half_open)
+    _show(refresh_snapshot(extracts, Store(spark, out), rules).summary())
 
 
 def refresh_csv(
-    spark: SparkSession, csv: list[tuple[str, str]], markets: str, out: str, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    csv: list[tuple[str, str]],
+    markets: str,
+    out: str,
+    single_line: Sequence[str] = (),
+    year: int = REPORTING_YEAR,
+    clock_ahead_hours: int = CLOCK_AHEAD_HOURS,
+    registered_states: Sequence[int] = REGISTERED_STATES,
+    pass_types: Sequence[str] = PASS_TYPES,
+    half_open: bool = False,
 ) -> None:
     """Replace the snapshot with one made from CSV extracts."""
     if missing := [extract.name for extract in EXTRACTS if not any(kind in extract.kinds for kind, _ in csv)]:
         raise ValueError(f"--csv names no files for {', '.join(missing)}, which would leave those tables empty")
-    records, sheet = read_records(spark, csv), read_market_sheet(spark, markets)
-    _show(refresh_from_csv(records, sheet, Store(spark, out), year).summary())
+    records, sheet = read_records(spark, csv, single_line), read_market_sheet(spark, markets)
+    rules = Rules(year, clock_ahead_hours, registered_states, pass_types, half_open)
+    _show(refresh_from_csv(records, sheet, Store(spark, out), rules).summary())
 
 
 def check_csv(spark: SparkSession, csv: list[tuple[str, str]]) -> None:
@@ -79,27 +98,72 @@ def check_csv(spark: SparkSession, csv: list[tuple[str, str]]) -> None:
     _show(drift.groupBy("kind", "missing_columns", "extra_columns", "clashing_columns").count())
 
 
+def compare(spark: SparkSession, snapshot: str, proposed: str, out: str | None = None) -> None:
+    """Show, or write as Parquet, the weekly figures that differ in a snapshot refreshed under other rules."""
+    _show_or_write(revisions.moved_figures(*[Snapshot.load(Store(spark, root)) for root in (snapshot, proposed)]), out)
+
+
+def remap(spark: SparkSession, snapshot: str, markets: str) -> None:
+    """Apply a corrected market sheet to the snapshot, and show what moved between markets."""
+    moves = revisions.remap_markets(Store(spark, snapshot), read_market_sheet(spark, markets))
+    _show(moves.where("old_market IS DISTINCT FROM new_market"))
+
+
 def dashboard(
-    spark: SparkSession, snapshot: str, out: str, market: str = ANY, regex: bool = False, grain: str = "week"
+    spark: SparkSession,
+    snapshot: str,
+    out: str,
+    market: str = ANY,
+    regex: bool = False,
+    grain: str = "week",
+    coupon: str = ANY,
+    payment_type: str = ANY,
+    zero_bucket: bool = False,
+    keep_gaps: bool = False,
 ) -> None:
     """Save the datasets behind every dashboard page for one market and grain."""
     saved, store = Snapshot.load(Store(spark, snapshot)), Store(spark, out)
-    save_datasets(build_dashboard(saved, re.compile(market) if regex else market, grain), store)
+    options = Options(coupon, payment_type, zero_bucket, keep_gaps)
+    save_datasets(build_dashboard(saved, re.compile(market) if regex else market, grain, options), store)
     _list_tables(store)
 
 
-def export(spark: SparkSession, snapshot: str, out: str, reports: Sequence[str] = (), grain: str = "week") -> None:
+def export(
+    spark: SparkSession,
+    snapshot: str,
+    out: str,
+    reports: Sequence[str] = tuple(exports.DOWNLOADS),
+    grain: str = "week",
+    zero_bucket: bool = False,
+    keep_gaps: bool = False,
+) -> None:
     """Write per-market reports as CSV: the named ones, or all nine."""
     saved, store = Snapshot.load(Store(spark, snapshot)), Store(spark, out)
-    exports.export_reports(saved.users, saved.trips, saved.passes, store, reports or exports.DOWNLOADS, grain)
+    options = Options(zero_bucket=zero_bucket, keep_gaps=keep_gaps)
+    exports.export_reports(saved.users, saved.trips, saved.passes, store, reports, grain, saved.rules, options)
     _list_tables(store)
 
 
-def merge_trips(spark: SparkSession, snapshot: str, trips: str, markets: str, year: int = REPORTING_YEAR) -> None:
+def publish(
+    spark: SparkSession,
+    snapshot: str,
+    out: str,
+    grain: str = "week",
+    market: str = OPENING_MARKET,
+    coupon: str = ANY,
+    payment_type: str = ANY,
+) -> None:
+    """Write the trip mix, the coupon use and one market's heat map points as CSV, in display order."""
+    saved, store = Snapshot.load(Store(spark, snapshot)), Store(spark, out)
+    exports.publish_lists(saved, store, grain, market, Options(coupon, payment_type))
+    _list_tables(store)
+
+
+def merge_trips(spark: SparkSession, snapshot: str, trips: str, markets: str) -> None:
     """Merge a new trip extract into the snapshot."""
     raw_trips = read_parquet(spark, trips, schemas.TRIPS)
     with Store(spark, snapshot).commit() as draft:
-        merged = trip_updates.merge_trips(draft, raw_trips, draft.read(USERS), _lookup(spark, markets), year)
+        merged = trip_updates.merge_trips(draft, raw_trips, draft.read(USERS), _lookup(spark, markets))
     _show(merged.groupBy("merge_action").count())
 
 
@@ -168,7 +232,10 @@ def compact(spark: SparkSession, out: str) -> None:
 
 def query(spark: SparkSession, name: str, folder: str, out: str | None = None) -> None:
     """Run a ready-made query on a delivery folder, and show its first rows or write all as Parquet."""
-    rows = QUERIES[name](spark, folder)
+    _show_or_write(QUERIES[name](spark, folder), out)
+
+
+def _show_or_write(rows: DataFrame, out: str | None) -> None:
     if out:
         rows.write.parquet(out)
     else:
@@ -211,8 +278,11 @@ COMMANDS: Sequence[Callable[..., None]] = (
     refresh,
     refresh_csv,
     check_csv,
+    compare,
+    remap,
     dashboard,
     export,
+    publish,
     merge_trips,
     backfill,
     upsert_users,
@@ -231,6 +301,16 @@ OPTIONS = {
     "snapshot": {"help": "the folder of a saved snapshot"},
     "out": {"help": "the folder that receives the results"},
     "year": {"type": int, "help": "the reporting year (default: %(default)s)"},
+    "clock_ahead_hours": {"type": int, "help": "how far the account clock runs ahead (default: %(default)s)"},
+    "registered_states": {"type": int, "nargs": "+", "help": "states of registered accounts (default: %(default)s)"},
+    "pass_types": {"nargs": "+", "help": "the pass products to keep (default: %(default)s)"},
+    "half_open": {"action": "store_true", "help": "end a full week of the headline figures before the next Monday"},
+    "single_line": {"choices": KINDS, "nargs": "+", "help": "kinds without line breaks in fields; their files split"},
+    "proposed": {"help": "the folder of the snapshot to compare with"},
+    "coupon": {"help": "text that the coupon of a heat map point contains, or * for any"},
+    "payment_type": {"help": "text that the payment type of a heat map point contains, or * for any"},
+    "zero_bucket": {"action": "store_true", "help": "count users who never rode at 0 trips instead of 1"},
+    "keep_gaps": {"action": "store_true", "help": "keep periods without signups in the active users"},
     "month": {"type": _month, "metavar": "YYYY-MM"},
     "market": {"help": "text that the market's name contains, or * for all (default: %(default)s)"},
     "regex": {"action": "store_true", "help": "take --market as a regular expression"},

@@ -10,15 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.curation.feedback import clean_feedback, describe_ratings
 from spokewise.curation.markets import attach_market, clean_market_map
 from spokewise.curation.passes import clean_passes, describe_passes
-from spokewise.curation.trips import (
-    REPORTING_YEAR,
-    clean_trips,
-    describe_trips,
-    distinct_trips,
-    located_trips,
-    rows_of_year,
-)
-from spokewise.curation.users import clean_users, describe_accounts, latest_downloads, latest_records
+from spokewise.curation.rules import STANDARD_RULES, Rules
+from spokewise.curation.trips import clean_trips, describe_trips, distinct_trips, located_trips, rows_of_year
+from spokewise.curation.users import describe_accounts, latest_downloads, latest_records
+from spokewise.operators.joins import broadcast_if_small, join_null_safe
 from spokewise.sources.extracts import Extracts, ParquetExtracts
 
 
@@ -31,7 +26,7 @@ class Curated:
     """
 
     extracts: Extracts
-    year: int = REPORTING_YEAR
+    rules: Rules = STANDARD_RULES
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -44,48 +39,57 @@ class Curated:
 
     @cached_property
     def users(self) -> DataFrame:
-        return clean_users(self.extracts.users(), self.markets)
+        return attach_market(self.accounts, self.markets, "user_city")
 
     @cached_property
     def trips(self) -> DataFrame:
-        return clean_trips(self.extracts.trips(), self.accounts, self.markets, self.year)
+        return clean_trips(self.extracts.trips(), self.accounts, self.markets, self.rules.year)
 
     @cached_property
     def passes(self) -> DataFrame:
-        return clean_passes(self.extracts.passes(), self.users)
+        return clean_passes(self.extracts.passes(), self.users, self.rules.pass_types)
 
     @cached_property
     def feedback(self) -> DataFrame:
         return clean_feedback(self.extracts.feedback(), self.users)
 
-    def trips_since(self, day: date | None) -> DataFrame:
-        """``trips`` from ``day`` on. Earlier rows are read only for the gaps that reach back to them."""
-        return clean_trips(self.extracts.trips(), self.accounts, self.markets, self.year, day)
+    def trips_since(self, day: date | None, riders: DataFrame | None = None) -> DataFrame:
+        """``trips`` from ``day`` on, of all users or of the ids in ``riders``.
+
+        Earlier rows are read only for the gaps that reach back to them.
+        """
+        raw_trips, accounts = self.extracts.trips(), self.accounts
+        if riders is not None:
+            ids = broadcast_if_small(riders.select("user_id").distinct())
+            raw_trips = join_null_safe(raw_trips, ids, ["user_id"], "left_semi")
+            records = join_null_safe(self.extracts.users(), ids.toDF("userid"), ["userid"], "left_semi")
+            accounts = self._described(latest_records(records))
+        return clean_trips(raw_trips, accounts, self.markets, self.rules.year, day)
 
     @cached_property
     def accounts(self) -> DataFrame:
         """``users`` without the market."""
-        return describe_accounts(latest_records(self.extracts.users()))
+        return self._described(latest_records(self.extracts.users()))
 
     @cached_property
     def downloads(self) -> DataFrame:
         """``users`` with nothing but the id and the download time."""
-        return latest_downloads(describe_accounts(self.extracts.users()))
+        return latest_downloads(self._described(self.extracts.users()))
 
     @cached_property
     def located_rides(self) -> DataFrame:
         """``trips`` without rider history: one shuffle."""
-        return located_trips(self.extracts.trips(), self.markets, self.year)
+        return located_trips(self.extracts.trips(), self.markets, self.rules.year)
 
     @cached_property
     def rides(self) -> DataFrame:
         """``trips`` without rider history or market."""
-        return distinct_trips(self.extracts.trips(), self.year)
+        return distinct_trips(self.extracts.trips(), self.rules.year)
 
     @cached_property
     def trip_log(self) -> DataFrame:
         """``rides`` with the repeats still in: no shuffle, and only the columns in use are read."""
-        return describe_trips(rows_of_year(self.extracts.trips(), self.year))
+        return describe_trips(rows_of_year(self.extracts.trips(), self.rules.year))
 
     @cached_property
     def located_log(self) -> DataFrame:
@@ -95,9 +99,12 @@ class Curated:
     @cached_property
     def pass_records(self) -> DataFrame:
         """``passes`` without the buyer's city and market."""
-        return describe_passes(self.extracts.passes())
+        return describe_passes(self.extracts.passes(), self.rules.pass_types)
 
     @cached_property
     def ratings(self) -> DataFrame:
         """``feedback`` without the author's city and market."""
         return describe_ratings(self.extracts.feedback())
+
+    def _described(self, records: DataFrame) -> DataFrame:
+        return describe_accounts(records, self.rules.clock_ahead_hours, self.rules.registered_states)

@@ -60,9 +60,15 @@ def latest_downloads(records: DataFrame) -> DataFrame:
     return records.groupBy("user_id").agg(F.max("download_date").alias("download_date"))
 
 
-def clean_users(raw_users: DataFrame, markets: DataFrame) -> DataFrame:
+def clean_users(
+    raw_users: DataFrame,
+    markets: DataFrame,
+    clock_ahead_hours: int = CLOCK_AHEAD_HOURS,
+    registered_states: Sequence[int] = REGISTERED_STATES,
+) -> DataFrame:
     """The curated users table. Its ``market`` is the user's home market."""
-    return attach_market(describe_accounts(latest_records(raw_users)), markets, "user_city")
+    accounts = describe_accounts(latest_records(raw_users), clock_ahead_hours, registered_states)
+    return attach_market(accounts, markets, "user_city")
 
 
 def attach_home(rows: DataFrame, users: DataFrame) -> DataFrame:

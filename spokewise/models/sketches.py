@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.trips import with_previous_trip
 from spokewise.functions.periods import each_period, seconds_between
-from spokewise.plans.merging import KeyedTable
+from spokewise.plans.merging import KeyedTable, by_period
 from spokewise.reports.scope import PERIOD
 from spokewise.sources.store import Draft
 
-RIDER_SKETCHES = KeyedTable("rider_sketches", ("market", "trip_date"))
+RIDER_SKETCHES = KeyedTable("rider_sketches", ("market", "trip_date"), by_period("trip_date", "month"))
 
 # A HyperLogLog sketch with 2**14 registers takes 16 KiB at most and has a standard error of 0.8%.
 SKETCH_BITS = 14

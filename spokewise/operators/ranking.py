@@ -21,9 +21,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def from_time_on(rows: DataFrame, time: str, start: Column) -> DataFrame:
+    """The rows whose ``time`` is at least ``start``.
+
+    A month column that goes with it, such as ``trip_month`` with ``trip_time``, is bounded too, so that Spark skips the
+    earlier partitions of a saved table.
+    """
+    later, month = rows.where(F.col(time) >= start), f"{time.rpartition('_')[0]}_month"
+    return later.where(F.col(month) >= floor_period(start, "month")) if month in rows.columns else later
+
+
 def latest_period(rows: DataFrame, day: str, grain: str) -> DataFrame:
     """The rows whose date ``day`` lies in the latest period that has any row."""
-    return rows.where(F.col(day) >= overall(rows, floor_period(F.max(day), grain)))
+    return from_time_on(rows, day, overall(rows, floor_period(F.max(day), grain)))
 
 
 def latest_with_ties(rows: DataFrame, time: str, count: int, by: Sequence[str] = ()) -> DataFrame:
@@ -39,11 +49,14 @@ def latest_with_ties(rows: DataFrame, time: str, count: int, by: Sequence[str] =
 
 
 def _latest_overall(rows: DataFrame, time: str, count: int) -> DataFrame:
+    """Both cutoffs are found now, once, so that they reach the scans as constants."""
+
     def cutoff(times: DataFrame) -> Column:
-        return overall(times.orderBy(F.desc(time)).limit(count), F.min(time))
+        (earliest,) = times.orderBy(F.desc(time)).limit(count).agg(F.min(time).cast("string")).first()
+        return F.lit(earliest).cast(rows.schema[time].dataType)
 
-    candidates = rows.where(F.col(time) >= cutoff(rows.select(time).distinct()))
-    return rows.where(F.col(time) >= cutoff(candidates.select(time)))
+    candidates = from_time_on(rows, time, cutoff(rows.select(time).distinct()))
+    return from_time_on(rows, time, cutoff(candidates.select(time)))
 
 
 def _latest_per_group(rows: DataFrame, time: str, count: int, by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.choices import ANY, Choice
+from spokewise.functions.choices import ANY, Choice, matches
+from spokewise.functions.labels import has_coupon
 from spokewise.functions.measures import cents, dollars
 from spokewise.operators.reshape import stack
 from spokewise.plans.snapshot import Snapshot
@@ -22,7 +23,7 @@ from spokewise.reports import (
     subscriptions,
     usage,
 )
-from spokewise.reports.scope import Scope
+from spokewise.reports.scope import STANDARD_OPTIONS, Options, Scope
 from spokewise.session import run_together
 from spokewise.sources.store import Store, Table
 
@@ -43,8 +44,10 @@ CONTROL_COLUMNS = {
 }
 
 
-def build_dashboard(snapshot: Snapshot, market: Choice = ANY, grain: str = "week") -> dict[str, DataFrame]:
-    """The fourteen datasets of the dashboard, by name, all from the same snapshot.
+def build_dashboard(
+    snapshot: Snapshot, market: Choice = ANY, grain: str = "week", options: Options = STANDARD_OPTIONS
+) -> dict[str, DataFrame]:
+    """The fourteen datasets of the dashboard, by name, all from the same snapshot and for its year.
 
     The map has no all-markets view, so for that choice it shows the market that it opens on. Raises
     ``ValueError`` for an unknown grain, and for a market that is not given or that no user or trip has.
@@ -54,25 +57,33 @@ def build_dashboard(snapshot: Snapshot, market: Choice = ANY, grain: str = "week
     if not market or (market != ANY and scope.select(users).isEmpty() and scope.select(trips).isEmpty()):
         raise ValueError(f"there is no market {market!r}; choose one from the selectors, or {ANY!r} for all")
     mapped_market = heatmaps.OPENING_MARKET if market == ANY else market
+    since = snapshot.rules.first_day
+    latest_coupon_trips = snapshot.latest_trips(has_coupon() & matches("market", market), grain=grain)
     datasets = {
-        "topline_tiles": lambda: headline.topline_tiles(snapshot.topline, trips),
-        "conversion_funnel": lambda: funnel.conversion_funnel(users, scope),
-        "cohort_retention": lambda: cohorts.cohort_retention(users, trips, scope),
-        "trip_distribution": lambda: cohorts.trip_distribution(users, trips, scope),
-        "active_users": lambda: activity.active_users(users, trips, scope),
+        "topline_tiles": lambda: headline.topline_tiles(snapshot.topline, snapshot.latest_trips(F.lit(True))),
+        "conversion_funnel": lambda: funnel.conversion_funnel(users, scope, snapshot.rules.year),
+        "cohort_retention": lambda: cohorts.cohort_retention(users, trips, scope, since),
+        "trip_distribution": lambda: cohorts.trip_distribution(users, trips, scope, since, None, options.zero_bucket),
+        "active_users": lambda: activity.active_users(users, trips, scope, options.keep_gaps),
         "trip_mix": lambda: usage.trip_mix(trips, scope),
         "recency_segments": lambda: usage.recency_segments(trips, scope),
         "revenue_breakdown": lambda: revenue.revenue_breakdown(trips, scope),
-        "coupon_usage": lambda: coupons.coupon_usage(trips, scope),
-        "coupon_riders": lambda: coupons.coupon_riders(trips, scope),
+        "coupon_usage": lambda: coupons.coupon_usage(latest_coupon_trips, scope),
+        "coupon_riders": lambda: coupons.coupon_riders(latest_coupon_trips, scope),
         "pass_sales": lambda: subscriptions.pass_sales(passes, scope),
         "trial_conversion": lambda: subscriptions.trial_conversion(passes, scope),
-        "recent_trip_points": lambda: heatmaps.recent_trip_points(trips, mapped_market),
+        "recent_trip_points": lambda: map_points(snapshot, mapped_market, options),
         "selector_values": lambda: selectors.selector_values(users, trips),
     }
     return run_together(users.sparkSession, datasets)
 
 
+def map_points(snapshot: Snapshot, market: Choice, options: Options = STANDARD_OPTIONS) -> DataFrame:
+    """The heat map's points, from only the months that hold the market's latest trips."""
+    trips = snapshot.latest_trips(matches("market", market), heatmaps.RECENT_TRIPS)
+    return heatmaps.recent_trip_points(trips, market, options.coupon, options.payment_type)
+
+
 def save_datasets(datasets: Mapping[str, DataFrame], store: Store) -> None:
     """Publish all datasets at once, each as a table of its name, for a front end to draw."""
     with store.commit() as draft:

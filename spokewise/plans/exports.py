@@ -1,4 +1,4 @@
-"""The per-market reports as CSV downloads."""
+"""The per-market reports and the dashboard's sorted lists as CSV downloads."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -7,28 +7,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.curation.rules import STANDARD_RULES, Rules
+from spokewise.functions.choices import Choice
+from spokewise.functions.labels import has_coupon
 from spokewise.functions.measures import cents, dollars
+from spokewise.operators.joins import overall
+from spokewise.operators.ranking import with_dense_rank
 from spokewise.operators.reshape import stack
+from spokewise.plans.dashboard import map_points
+from spokewise.plans.snapshot import Snapshot
 from spokewise.reports import activity, cohorts, coupons, funnel, revenue, subscriptions, usage
-from spokewise.reports.scope import Scope
+from spokewise.reports.heatmaps import OPENING_MARKET
+from spokewise.reports.scope import STANDARD_OPTIONS, Options, Scope
 from spokewise.session import run_together
+from spokewise.sources.csv_files import header_lines
+from spokewise.sources.files import escape_glob
 from spokewise.sources.store import Draft, Store, Table
 
 
 @dataclass(frozen=True)
 class Download:
-    """A report, the curated tables it takes, and the column whose sum serves as its control total."""
+    """A report, the curated tables it takes, the column whose sum is its control total, and the settings it heeds."""
 
     report: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     control_column: str
+    settings: tuple[str, ...] = ()
 
 
 DOWNLOADS = {
-    "conversion_funnel_by_market": Download(funnel.conversion_funnel, ("users",), "registrations"),
-    "cohort_retention_by_market": Download(cohorts.cohort_retention, ("users", "trips"), "riders"),
-    "trip_distribution_by_market": Download(cohorts.trip_distribution, ("users", "trips"), "riders"),
-    "active_users_by_market": Download(activity.active_users, ("users", "trips"), "users"),
+    "conversion_funnel_by_market": Download(funnel.conversion_funnel, ("users",), "registrations", ("year",)),
+    "cohort_retention_by_market": Download(cohorts.cohort_retention, ("users", "trips"), "riders", ("since",)),
+    "trip_distribution_by_market": Download(
+        cohorts.trip_distribution, ("users", "trips"), "riders", ("since", "zero_bucket")
+    ),
+    "active_users_by_market": Download(activity.active_users, ("users", "trips"), "users", ("keep_gaps",)),
     "trip_mix_by_market": Download(usage.trip_mix, ("trips",), "users"),
     "recency_segments_by_market": Download(usage.recency_segments, ("trips",), "trips"),
     "revenue_breakdown_by_market": Download(revenue.revenue_by_period, ("trips",), "collected"),
@@ -36,6 +49,13 @@ DOWNLOADS = {
     "pass_sales_by_market": Download(subscriptions.pass_sales, ("passes",), "revenue"),
 }
 
+# The reports that the dashboard shows as sorted lists, with the direction and column of their order.
+DISPLAY_ORDERS = {
+    "trip_mix_by_market": (F.desc, "total_trips"),
+    "coupon_usage_by_market": (F.asc, "total_coupons"),
+    "recent_trip_points": (F.desc, "trip_time"),
+}
+
 # The columns of the trips table that the downloads read.
 TRIP_COLUMNS = (
     "order_id",
@@ -61,8 +81,15 @@ def csv_table(name: str) -> Table:
 
 
 def export_report(draft: Draft, name: str, report: DataFrame) -> str:
-    """Write any report as CSV, with each file's rows in order, and return the folder of the files."""
-    draft.replace(csv_table(name), report.sortWithinPartitions(*report.columns))
+    """Write any report as CSV, in order within and across its files, and return the folder of the files.
+
+    The order is the one in ``DISPLAY_ORDERS``, if any, and then that of the report's columns.
+    """
+    order = [F.asc_nulls_last(column) for column in report.columns]
+    if name in DISPLAY_ORDERS:
+        direction, column = DISPLAY_ORDERS[name]
+        order.insert(0, direction(column))
+    draft.replace(csv_table(name), report.orderBy(*order))
     return draft.folders(csv_table(name))[0]
 
 
@@ -73,33 +100,65 @@ def export_reports(
     store: Store,
     names: Iterable[str] = DOWNLOADS,
     grain: str = "week",
+    rules: Rules = STANDARD_RULES,
+    options: Options = STANDARD_OPTIONS,
 ) -> dict[str, str]:
     """Replace the named ``DOWNLOADS`` in ``store``, all at once, and return the folder of each."""
     names, scope = list(names), Scope.per_market(grain)
     if unknown := [name for name in names if name not in DOWNLOADS]:
         raise ValueError(f"unknown reports {unknown}; choose from {', '.join(DOWNLOADS)}")
     tables = {"users": users, "trips": trips, "passes": passes}
+    settings = {"year": rules.year, "since": rules.first_day, **vars(options)}
 
     def export(draft: Draft, name: str) -> str:
         download = DOWNLOADS[name]
-        return export_report(draft, name, download.report(*[tables[table] for table in download.inputs], scope))
+        inputs, chosen = [tables[table] for table in download.inputs], {key: settings[key] for key in download.settings}
+        return export_report(draft, name, download.report(*inputs, scope, **chosen))
 
     with store.commit() as draft:
         return run_together(store.spark, {name: partial(export, draft, name) for name in names})
 
 
+def publish_lists(
+    snapshot: Snapshot,
+    store: Store,
+    grain: str = "week",
+    market: Choice = OPENING_MARKET,
+    options: Options = STANDARD_OPTIONS,
+) -> dict[str, str]:
+    """Replace the three sorted lists in ``store``, all at once, and return their folders. ``market`` is the map's."""
+    scope = Scope.per_market(grain)
+    lists = {
+        "trip_mix_by_market": usage.trip_mix(snapshot.trips, scope),
+        "coupon_usage_by_market": coupons.coupon_usage(snapshot.latest_trips(has_coupon(), grain=grain), scope),
+        "recent_trip_points": map_points(snapshot, market, options),
+    }
+    with store.commit() as draft:
+        jobs = {name: partial(export_report, draft, name, rows) for name, rows in lists.items()}
+        return run_together(store.spark, jobs)
+
+
+def read_in_file_order(store: Store, names: Iterable[str] = DISPLAY_ORDERS) -> DataFrame:
+    """The records of some exports, with their ``report`` and a ``record_no`` in the order of its files."""
+    version = store.current()
+    place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    records = stack(*[version.read(csv_table(name)).withColumns({"report": F.lit(name), **place}) for name in names])
+    numbered = with_dense_rank(records, "record_no", list(place), by=["report"])
+    return numbered.withColumn("record_no", F.col("record_no").cast("long")).drop(*place)
+
+
 def summarize_exports(store: Store, names: Iterable[str] = DOWNLOADS) -> DataFrame:
     """The header, row count, market count and control total of each export, measured on its files."""
     version = store.current()
 
     def measure(name: str) -> DataFrame:
-        rows = version.read(csv_table(name))
-        return rows.agg(
-            F.lit(name).alias("report"),
-            F.lit(",".join(rows.columns)).alias("header_line"),
+        headers = header_lines(store.spark, [escape_glob(folder) for folder in version.folders(csv_table(name))])
+        figures = version.read(csv_table(name)).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("market").alias("market_count"),
             dollars(cents(DOWNLOADS[name].control_column)).alias("total"),
         )
+        header = overall(headers, F.min("header_line"))
+        return figures.select(F.lit(name).alias("report"), header.alias("header_line"), "*")
 
     return stack(*map(measure, names))

@@ -3,12 +3,11 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.curation.trips import IDENTITY, REPORTING_YEAR, describe_trips, rows_of_year
-from spokewise.operators.reshape import distinct_except
 from spokewise.sources.store import Draft, Table, Version
 
 LANDED_TRIPS = Table("landed_trips", partition_by="trip_month")
@@ -25,20 +24,22 @@ def trips_on(version: Version, table: Table, days: Collection[date]) -> DataFram
     return version.read(table, months).where(F.col("trip_date").isin(list(days)))
 
 
-def unseen_trips(version: Version, table: Table, raw_trips: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
-    """The ``IDENTITY`` columns of the distinct trips of ``year`` that ``table`` does not hold yet."""
-    log = rows_of_year(raw_trips, year)
-    if not version.has(table):
-        return log.distinct()
-    return distinct_except(log, trips_on(version, table, days_of(log, "trip_time")))
-
-
 def land_trips(
     draft: Draft, raw_trips: DataFrame, markets: DataFrame | None = None, year: int = REPORTING_YEAR
 ) -> DataFrame:
-    """Append the ``unseen_trips`` to ``LANDED_TRIPS``, with their market if wanted, and return just those, as saved."""
-    fresh = describe_trips(unseen_trips(draft, LANDED_TRIPS, raw_trips, year))
-    fresh = fresh.select(*IDENTITY, "trip_date", "trip_week", "trip_month", "trip_payment_type")
+    """Append the trips of ``year`` that ``LANDED_TRIPS`` lacks, with their market if wanted, and return them as saved.
+
+    Every trip is saved with a digest, so only that column is read, and only for the days that the delivery touches.
+    """
+    log = rows_of_year(raw_trips, year)
+    fresh = log.distinct().withColumn("trip_digest", _digest())
+    if draft.has(LANDED_TRIPS):
+        known = trips_on(draft, LANDED_TRIPS, days_of(log, "trip_time")).select("trip_digest")
+        # The delivery's digests pick the saved ones first: where they can be broadcast, the table is not shuffled.
+        overlap = known.join(log.select(_digest().alias("trip_digest")).distinct(), "trip_digest", "left_semi")
+        fresh = fresh.join(overlap, "trip_digest", "left_anti")
+    kept = ("trip_date", "trip_week", "trip_month", "trip_payment_type", "trip_digest")
+    fresh = describe_trips(fresh).select(*IDENTITY, *kept)
     if markets is not None:
         fresh = attach_market(fresh, markets, "start_city")
     return draft.append(LANDED_TRIPS, fresh.sortWithinPartitions("trip_month", "trip_date"))
@@ -46,4 +47,10 @@ def land_trips(
 
 def read_landed_trips(version: Version) -> DataFrame:
     """All trips landed so far."""
-    return version.read(LANDED_TRIPS).drop(LANDED_TRIPS.partition_by)
+    return version.read(LANDED_TRIPS).drop(LANDED_TRIPS.partition_by, "trip_digest")
+
+
+def _digest() -> Column:
+    """128 bits that stand for a trip's ``IDENTITY``. Spark's hash skips nulls, so their places are hashed too."""
+    parts = [part for name in IDENTITY for part in (F.isnull(name), name)]
+    return F.struct(F.xxhash64(*parts).alias("forward"), F.xxhash64(*reversed(parts)).alias("backward"))

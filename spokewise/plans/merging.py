@@ -1,99 +1,97 @@
-"""Saved tables with one row per key, which deliveries change a few rows at a time."""
+"""Saved tables with one row per key, which deliveries change a few partitions at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.measures import or_zero
+from spokewise.functions.periods import floor_period
 from spokewise.operators.joins import JoinKind, join_null_safe
 from spokewise.operators.reshape import stack
-from spokewise.session import stash
-from spokewise.sources.store import Draft, Table, Version
+from spokewise.session import cached
+from spokewise.sources.store import Draft, Table, Version, partitions_of
 
-# The main table is rewritten once corrections make up this share of it, or it lies in this many folders.
-MAX_CORRECTED_SHARE = 0.1
-MAX_FOLDERS = 200
+PARTITION = "key_range"
+# Each run of 2**16 consecutive ids lies in one of this many partitions.
+ID_PARTITIONS = 4096
+ID_RUN_BITS = 16
+
+
+def by_id_range(key: str) -> Callable[[], Column]:
+    """Partitions for ids that are handed out in rising order, so that those of one delivery lie close together."""
+    return lambda: F.pmod(F.shiftright(or_zero(key), ID_RUN_BITS), ID_PARTITIONS).cast("int")
+
+
+def by_period(key: str, grain: str) -> Callable[[], Column]:
+    """Partitions for a key that is a date or time."""
+    return lambda: floor_period(key, grain)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose ``keys`` identify each row. Null is one key.
+    """A table whose ``keys`` identify each row and, by ``place``, its partition. Null is one key.
 
-    Late rows are scattered, so rewriting the files they touch would mean rewriting nearly all, every time.
-    Instead, new keys are appended to the main table, and changed or removed ones go to a small table of
-    corrections that ``read`` lays over it. Now and then the two are folded into one.
+    A change rewrites the partitions that it touches and no others. The current folders thus always hold exactly the
+    current rows, for any Parquet reader.
     """
 
     name: str
     keys: tuple[str, ...]
+    place: Callable[[], Column]
 
     @property
-    def main(self) -> Table:
-        return Table(self.name)
+    def table(self) -> Table:
+        return Table(self.name, partition_by=PARTITION)
 
-    @property
-    def corrections(self) -> Table:
-        return Table(f"{self.name}_corrections")
-
-    def read(self, version: Version, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. A filter given as ``pick`` is applied before the corrections are joined."""
-        rows = pick(version.read(self.main))
-        if not version.has(self.corrections):
-            return rows
-        corrections = version.read(self.corrections)
-        corrected = pick(corrections.where(F.isnull("_removed")).select(*rows.columns))
-        return stack(self._match(rows, corrections, "left_anti"), corrected)
+    def read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some ``partitions``."""
+        return version.read(self.table, partitions).drop(PARTITION)
 
     def look_up(self, version: Version, wanted: DataFrame) -> DataFrame:
-        """The current rows with a key in ``wanted``. If that can be broadcast, the table is not shuffled."""
-        return self.read(version, lambda rows: self._match(rows, wanted, "left_semi"))
+        """The current rows with a key in ``wanted``. Only the partitions of those keys are opened."""
+        return self._match(self.read(version, self._partitions_of(wanted)), wanted, "left_semi")
 
     def upsert(
-        self,
-        draft: Draft,
-        incoming: DataFrame,
-        resolve: Callable[[Column, Column], Column] = lambda new, old: new,
-        recall: Sequence[str] = (),
+        self, draft: Draft, incoming: DataFrame, resolve: Callable[[Column, Column], Column] = lambda new, old: new
     ) -> DataFrame:
         """Insert or update one row per key, and return the rows that changed as structs ``new`` and ``old``.
 
         Where a key is already saved, ``resolve`` makes the row to keep from the incoming and the saved one.
-        In the result, ``old`` has the replaced row's keys and the columns in ``recall``, and is null for an
-        inserted row. The first upsert creates the table.
+        In the result, ``old`` is null for an inserted row. The first upsert creates the table.
         """
         row, new, old = F.struct(*incoming.columns), F.col("new"), F.col("old")
-        recalled = [name for name in incoming.columns if name in (*self.keys, *recall)]
-        if not draft.has(self.main):
-            inserted = draft.replace(self.main, incoming)
-            return inserted.select(row.alias("new"), F.lit(None).cast(inserted.select(*recalled).schema).alias("old"))
-
-        saved = self.look_up(draft, incoming).select(*self.keys, row.alias("old"))
-        changes = stash(
-            join_null_safe(incoming.select(*self.keys, row.alias("new")), saved, self.keys, "left")
-            .withColumn("new", F.when(old.isNull(), new).otherwise(resolve(new, old)))
-            .where(~new.eqNullSafe(old))
-            .select(new, F.when(old.isNotNull(), F.struct(*[old[name].alias(name) for name in recalled])).alias("old"))
-        )
-        self.swap(draft, removed=changes.where(old.isNotNull()).select("old.*"), added=changes.select("new.*"))
+        if not draft.has(self.table):
+            inserted = self._write(draft, incoming, None)
+            return inserted.select(row.alias("new"), F.when(F.lit(False), row).alias("old"))
+
+        with cached(incoming):
+            saved = self.look_up(draft, incoming).select(*self.keys, row.alias("old"))
+            changes = (
+                join_null_safe(incoming.select(*self.keys, row.alias("new")), saved, self.keys, "left")
+                .select(F.when(old.isNull(), new).otherwise(resolve(new, old)).alias("new"), old)
+                .where(~new.eqNullSafe(old))
+            )
+            with cached(changes.select("new.*")) as changed:
+                self.swap(draft, removed=changed, added=changed)
         return changes
 
     def swap(self, draft: Draft, removed: DataFrame, added: DataFrame) -> None:
         """Take out the rows with the keys of ``removed``, and put in ``added``, whose keys must then be free.
 
-        Both are read more than once, so they should be stashed.
+        Both are read twice, so they should be cached.
         """
-        marks = removed.select(*self.keys, F.lit(True).alias("_removed"))
-        if draft.has(self.corrections):
-            marks = stack(self._match(draft.read(self.corrections), marks, "left_anti"), marks)
-        is_scattered = len(draft.folders(self.main)) >= MAX_FOLDERS
-        if is_scattered or marks.count() > MAX_CORRECTED_SHARE * draft.read(self.main).count():
-            draft.replace(self.main, self._match(self.read(draft), removed, "left_anti").unionByName(added))
-            draft.forget(self.corrections)
-        else:
-            corrected, standing = self._match(added, marks, "left_semi"), self._match(marks, added, "left_anti")
-            draft.replace(self.corrections, stack(corrected, standing))
-            draft.append(self.main, self._match(added, marks, "left_anti"))
+        if touched := self._partitions_of(stack(removed, added)):
+            kept = self._match(self.read(draft, touched), removed, "left_anti")
+            self._write(draft, kept.unionByName(added), touched)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return partitions_of(rows.select(self.place().alias(PARTITION)), self.table)
+
+    def _write(self, draft: Draft, rows: DataFrame, replaced: Collection[str] | None) -> DataFrame:
+        placed = rows.withColumn(PARTITION, self.place())
+        return draft.replace(self.table, placed.hint("rebalance", PARTITION), replaced)
 
     def _match(self, rows: DataFrame, others: DataFrame, how: JoinKind) -> DataFrame:
         return join_null_safe(rows, others.select(*self.keys), self.keys, how)

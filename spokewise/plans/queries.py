@@ -4,20 +4,24 @@ The incremental jobs replay the folder's deliveries in their order: first the ea
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.curation.passes import clean_passes
+from spokewise.curation.passes import PASS_TYPES, clean_passes
+from spokewise.curation.rules import STANDARD_RULES, Rules
 from spokewise.curation.tables import Curated
 from spokewise.curation.trips import clean_trips
+from spokewise.functions.labels import NULL_TEXT
 from spokewise.functions.measures import collected, distinct_count, dollars, total
 from spokewise.functions.periods import midnight
 from spokewise.operators.joins import join_null_safe
-from spokewise.plans import dashboard, exports, refresh, trip_updates, upserts
+from spokewise.plans import dashboard, exports, refresh, revisions, trip_updates, upserts
 from spokewise.plans.merging import actions_of
 from spokewise.plans.snapshot import TRIPS
-from spokewise.session import stash
+from spokewise.reports.scope import Options
+from spokewise.session import run_together, stash
 from spokewise.sources.csv_records import read_staged_records
 from spokewise.sources.extracts import Locations, ParquetExtracts
 from spokewise.sources.store import Store
@@ -25,6 +29,10 @@ from spokewise.sources.store import Store
 # Account records with an app visit from this day on came with the second user delivery.
 SECOND_USER_DELIVERY = date(2018, 7, 1)
 BACKFILL_MONTH = date(2018, 6, 1)
+PROPOSED_RULES = Rules(
+    clock_ahead_hours=15, registered_states=(1, 2), pass_types=(*PASS_TYPES, "Yearly Pass:Campus Pass")
+)
+MERGED_MARKETS = {"Miami Campuses": "Miami"}
 
 
 def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +64,34 @@ def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     return exports.summarize_exports(store)
 
 
+def publish_ordered_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the sorted lists, with the map's paid rides without a coupon, and number their records as read back."""
+    snapshot = refresh.refresh_snapshot(ParquetExtracts.in_folder(spark, folder), Store.scratch(spark, "snapshot"))
+    store = Store.scratch(spark, "downloads")
+    exports.publish_lists(snapshot, store, options=Options(coupon=NULL_TEXT, payment_type="Pay"))
+    return exports.read_in_file_order(store).select(
+        *("report", "record_no", "market", "time_dimension", "trip_payment_type", "coupon_name", "trip_type"),
+        *("order_id", "trip_time", F.coalesce("total_trips", "total_coupons").alias("total")),
+    )
+
+
+def rule_change_impact(spark: SparkSession, folder: str, proposed: Rules = PROPOSED_RULES) -> DataFrame:
+    """Save snapshots under the standard rules and under the proposed, and list the weekly figures that differ."""
+    extracts = ParquetExtracts.in_folder(spark, folder)
+    refreshes = {
+        name: partial(refresh.refresh_snapshot, extracts, Store.scratch(spark, name), rules)
+        for name, rules in (("current", STANDARD_RULES), ("proposed", proposed))
+    }
+    return revisions.moved_figures(**run_together(spark, refreshes))
+
+
+def remap_snapshot_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a snapshot, add the misspelt cities to its sheet, merge two markets, and report what moved."""
+    extracts, store = ParquetExtracts.in_folder(spark, folder), Store.scratch(spark, "snapshot")
+    snapshot = refresh.refresh_snapshot(extracts, store)
+    return revisions.remap_markets(store, revisions.corrected_sheet(snapshot, extracts.market_sheet(), MERGED_MARKETS))
+
+
 def upsert_users(spark: SparkSession, folder: str, second_delivery: date = SECOND_USER_DELIVERY) -> DataFrame:
     """The users table after two deliveries, with what the second did to each user."""
     tables, store = Curated.in_folder(spark, folder), Store.scratch(spark, "users")

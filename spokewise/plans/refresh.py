@@ -9,32 +9,35 @@ from pyspark.sql import functions as F
 from spokewise.curation.feedback import clean_feedback
 from spokewise.curation.markets import clean_market_map, market_conflicts
 from spokewise.curation.passes import clean_passes
-from spokewise.curation.trips import REPORTING_YEAR, clean_trips
+from spokewise.curation.rules import STANDARD_RULES, Rules
+from spokewise.curation.trips import clean_trips
 from spokewise.curation.users import clean_users
-from spokewise.plans.snapshot import FEEDBACK, PASSES, TRIPS, USERS, Snapshot, update_topline
+from spokewise.plans.snapshot import FEEDBACK, PASSES, USERS, Snapshot, save_rules, save_trips, update_topline
 from spokewise.quality.csv_checks import FAULTY_RECORDS, faulty_records, is_faulty, parse_with_problems
 from spokewise.session import run_together, stash
 from spokewise.sources.csv_records import EXTRACTS, CsvDelivery, CsvExtract
 from spokewise.sources.extracts import Extracts, GivenExtracts
-from spokewise.sources.store import Draft, Store
+from spokewise.sources.store import Draft, Store, Table
 
 log = logging.getLogger(__name__)
 
-CONFLICTS_NAMED_IN_LOG = 50
+MARKET_CONFLICTS = Table("market_conflicts")
 
 
-def refresh_snapshot(extracts: Extracts, store: Store, year: int = REPORTING_YEAR) -> Snapshot:
+def refresh_snapshot(extracts: Extracts, store: Store, rules: Rules = STANDARD_RULES) -> Snapshot:
     """Replace the store's snapshot with one made from ``extracts``, and return it as read back.
 
     Readers keep seeing the earlier snapshot until all five tables are written.
     """
     with store.commit() as draft:
-        write_snapshot(draft, extracts, year)
+        write_snapshot(draft, extracts, rules)
         draft.forget(FAULTY_RECORDS)
     return Snapshot.load(store)
 
 
-def refresh_from_csv(records: DataFrame, market_sheet: DataFrame, store: Store, year: int = REPORTING_YEAR) -> Snapshot:
+def refresh_from_csv(
+    records: DataFrame, market_sheet: DataFrame, store: Store, rules: Rules = STANDARD_RULES
+) -> Snapshot:
     """``refresh_snapshot`` from a table of CSV records.
 
     An unreadable value becomes null. Its record is also saved, unchanged, in the table ``FAULTY_RECORDS``.
@@ -44,34 +47,34 @@ def refresh_from_csv(records: DataFrame, market_sheet: DataFrame, store: Store,
     staged = run_together(store.spark, {name: partial(stash, rows) for name, rows in parsed.items()})
     with store.commit() as draft:
         jobs = {
-            "snapshot": partial(write_snapshot, draft, GivenExtracts(*staged.values(), market_sheet), year),
+            "snapshot": partial(write_snapshot, draft, GivenExtracts(*staged.values(), market_sheet), rules),
             "faults": partial(_report_faults, draft, faulty_records(*staged.values())),
         }
         run_together(store.spark, jobs)
     return Snapshot.load(store)
 
 
-def write_snapshot(draft: Draft, extracts: Extracts, year: int = REPORTING_YEAR) -> None:
+def write_snapshot(draft: Draft, extracts: Extracts, rules: Rules = STANDARD_RULES) -> None:
     """Write the five tables. The users come first, so that the others join them from their saved files."""
     raw_trips, raw_passes, raw_feedback = extracts.trips(), extracts.passes(), extracts.feedback()
     markets = clean_market_map(extracts.market_sheet())
-    users = draft.replace(USERS, clean_users(extracts.users(), markets))
+    save_rules(draft, rules)
+    users = clean_users(extracts.users(), markets, rules.clock_ahead_hours, rules.registered_states)
+    users = draft.replace(USERS, users)
     jobs = {
-        "trips": lambda: draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year)),
-        "passes": lambda: draft.replace(PASSES, clean_passes(raw_passes, users)),
+        "trips": lambda: save_trips(draft, clean_trips(raw_trips, users, markets, rules.year)),
+        "passes": lambda: draft.replace(PASSES, clean_passes(raw_passes, users, rules.pass_types)),
         "feedback": lambda: draft.replace(FEEDBACK, clean_feedback(raw_feedback, users)),
-        "conflicts": lambda: _report_conflicts(markets),
+        "conflicts": lambda: report_conflicts(draft, markets),
     }
     run_together(draft.spark, jobs)
     update_topline(draft)
 
 
-def _report_conflicts(markets: DataFrame) -> None:
-    conflicts = market_conflicts(markets).orderBy("city").take(CONFLICTS_NAMED_IN_LOG + 1)
-    for row in conflicts[:CONFLICTS_NAMED_IN_LOG]:
-        log.warning("the market sheet lists %r with %d markets; using %r", row.city, row.market_count, row.market)
-    if len(conflicts) > CONFLICTS_NAMED_IN_LOG:
-        log.warning("more cities have several markets; market_conflicts() lists them all")
+def report_conflicts(draft: Draft, markets: DataFrame) -> None:
+    """Save all cities that the sheet lists with several markets as ``MARKET_CONFLICTS``, and log how many they are."""
+    if count := draft.replace(MARKET_CONFLICTS, market_conflicts(markets)).count():
+        log.warning("%d cities are listed with several markets; see %s", count, *draft.folders(MARKET_CONFLICTS))
 
 
 def _report_faults(draft: Draft, faulty: DataFrame) -> None:

@@ -1,15 +1,20 @@
-"""The five saved tables that all reports read."""
+"""The five saved tables that all reports read, and the rules that they were made under."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
+from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.curation.rules import Rules
 from spokewise.functions.measures import cents, distinct_count, dollars
+from spokewise.functions.periods import floor_period
+from spokewise.operators.ranking import from_time_on
 from spokewise.operators.reshape import stack
 from spokewise.reports.headline import topline
-from spokewise.sources.store import Draft, Store, Table
+from spokewise.sources.store import Draft, Store, Table, Version
 
 USERS = Table("users")
 TRIPS = Table("trips", partition_by="trip_month")
@@ -23,19 +28,37 @@ CONTROL_COLUMNS = {"users": "total_trips", "trips": "price", "passes": "money",
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The curated tables and headline figures of one refresh."""
+    """The curated tables and headline figures of one refresh, its rules, and the months that have trips."""
 
     users: DataFrame
     trips: DataFrame
     passes: DataFrame
     feedback: DataFrame
     topline: DataFrame
+    rules: Rules
+    months: tuple[date, ...]
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """The latest complete snapshot. It stays as it is even if a refresh ends while it is in use."""
         version = store.current()
-        return cls(*[version.read(table) for table in (USERS, TRIPS, PASSES, FEEDBACK, TOPLINE)])
+        tables = [version.read(table) for table in (USERS, TRIPS, PASSES, FEEDBACK, TOPLINE)]
+        return cls(*tables, saved_rules(version), tuple(map(date.fromisoformat, version.partitions(TRIPS))))
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in CONTROL_COLUMNS}
+
+    def latest_trips(self, wanted: Column, count: int = 1, grain: str = "month") -> DataFrame:
+        """The trips of the fewest latest months that hold ``count`` ``wanted`` ones, from the start of a period on.
+
+        The months are counted from the last one backwards, so earlier ones are never opened.
+        """
+        for month in reversed(self.months):
+            count -= self.trips.where((F.col("trip_month") == month) & wanted).count()
+            if count <= 0:
+                return from_time_on(self.trips, "trip_date", floor_period(F.lit(month), grain))
+        return self.trips
 
     def summary(self) -> DataFrame:
         """Row, user and unmapped counts and a control total of each table, to compare one refresh with the next."""
@@ -49,11 +72,29 @@ class Snapshot:
                 dollars(cents(CONTROL_COLUMNS[name])).alias("total"),
             )
 
-        return stack(*[measure(name, rows) for name, rows in vars(self).items()])
+        return stack(*[measure(name, rows) for name, rows in self.tables.items()])
+
+
+def saved_rules(version: Version) -> Rules:
+    """The rules that the saved tables were made under; the standard ones if none were saved."""
+    return Rules(**version.notes.get("rules", {}))
+
+
+def save_rules(draft: Draft, rules: Rules) -> None:
+    draft.notes["rules"] = asdict(rules)
+
+
+def save_trips(draft: Draft, trips: DataFrame, replaced: Collection[str] | None = None) -> DataFrame:
+    """Write trips in place of the ``replaced`` months, or of all, gathered by day and in time order within files."""
+    in_order = trips.hint("rebalance", "trip_date").sortWithinPartitions("trip_month", "trip_time")
+    return draft.replace(TRIPS, in_order, replaced)
 
 
 def update_topline(draft: Draft) -> None:
-    """Compute the headline figures from the draft's own tables, if it has all that they need."""
-    sources = (USERS, TRIPS, PASSES)
-    if all(map(draft.has, sources)):
-        draft.replace(TOPLINE, topline(*map(draft.read, sources)))
+    """Compute the headline figures from the draft's own tables, if it has all that they need.
+
+    They reach back two weeks from the latest trip, so the last two months hold all that count.
+    """
+    if all(map(draft.has, (USERS, TRIPS, PASSES))):
+        trips = draft.read(TRIPS, draft.partitions(TRIPS)[-2:])
+        draft.replace(TOPLINE, topline(draft.read(USERS), trips, draft.read(PASSES), saved_rules(draft).half_open))

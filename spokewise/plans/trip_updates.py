@@ -1,52 +1,77 @@
 """Bringing late and restated trips into saved tables without a full refresh."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
-from spokewise.curation.trips import HISTORY, IDENTITY, REPORTING_YEAR, clean_trips, describe_trips, with_history
+from spokewise.curation.trips import (
+    COLUMNS,
+    HISTORY,
+    IDENTITY,
+    REPORTING_YEAR,
+    clean_trips,
+    describe_trips,
+    rows_of_year,
+    with_history,
+)
 from spokewise.functions.measures import collected, or_zero
 from spokewise.functions.periods import midnight
 from spokewise.operators.joins import join_null_safe
-from spokewise.operators.reshape import stack
-from spokewise.plans.landing import land_trips, unseen_trips
-from spokewise.plans.merging import KeyedTable
-from spokewise.plans.snapshot import TRIPS, update_topline
+from spokewise.operators.reshape import distinct_except, stack
+from spokewise.plans.landing import days_of, land_trips, trips_on
+from spokewise.plans.merging import KeyedTable, by_period
+from spokewise.plans.snapshot import TRIPS, save_rules, save_trips, saved_rules, update_topline
 from spokewise.session import stash
 from spokewise.sources.store import Draft, partitions_of
 
-WEEKLY_FIGURES = KeyedTable("weekly_figures", ("market", "trip_week"))
+WEEKLY_FIGURES = KeyedTable("weekly_figures", ("market", "trip_week"), by_period("trip_week", "month"))
 
 
 def merge_trips(
-    draft: Draft, raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR
+    draft: Draft, raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int | None = None
 ) -> DataFrame:
     """Merge an extract into the curated trips table, and return the saved table with each row's ``merge_action``.
 
     New trips are 'inserted' and overlap is skipped. A late trip shortens the gap of the trip after it, which
     is then 'updated'. The rest is 'unchanged'. Only months with an updated trip are rewritten, and each kind
     of row goes to files of its own, so telling them apart afterwards takes no join.
+
+    ``year`` is that of a new table. A saved table keeps its own, and any other is refused.
     """
+    year = _reporting_year(draft, year)
     if not draft.has(TRIPS):
-        saved = {"inserted": draft.replace(TRIPS, clean_trips(raw_trips, users, markets, year))}
+        saved = {"inserted": save_trips(draft, clean_trips(raw_trips, users, markets, year))}
     else:
-        fresh = stash(attach_market(unseen_trips(draft, TRIPS, raw_trips, year), markets, "start_city"))
+        log = rows_of_year(raw_trips, year)
+        unseen = distinct_except(log, trips_on(draft, TRIPS, days_of(log, "trip_time")))
+        fresh = stash(attach_market(unseen, markets, "start_city"))
         changes = stash(_changed_trips(fresh, draft.read(TRIPS), users))
         inserted = describe_trips(changes.where(F.isnull("was_saved")))
         updated = stash(describe_trips(changes.where("was_saved")))
         months = partitions_of(updated, TRIPS)
-        draft.replace(TRIPS, join_null_safe(draft.read(TRIPS, months), updated, IDENTITY, "left_anti"), months)
+        save_trips(draft, join_null_safe(draft.read(TRIPS, months), updated, IDENTITY, "left_anti"), months)
         saved = {
             "unchanged": draft.read(TRIPS),
-            "updated": draft.append(TRIPS, updated),
-            "inserted": draft.append(TRIPS, inserted),
+            "updated": save_trips(draft, updated.select(*COLUMNS), replaced=()),
+            "inserted": save_trips(draft, inserted.select(*COLUMNS), replaced=()),
         }
     update_topline(draft)
     return stack(*[rows.withColumn("merge_action", F.lit(action)) for action, rows in saved.items()])
 
 
+def _reporting_year(draft: Draft, year: int | None) -> int:
+    """The year of the saved trips, which ``year`` must agree with. For a new table, ``year`` is saved."""
+    rules = saved_rules(draft)
+    if year not in (None, rules.year):
+        if draft.has(TRIPS):
+            raise ValueError(f"the saved trips are those of {rules.year}, not {year}")
+        save_rules(draft, replace(rules, year=year))
+    return year or rules.year
+
+
 def _changed_trips(fresh: DataFrame, saved: DataFrame, users: DataFrame) -> DataFrame:
     """The ``fresh`` trips with their history, and those that ``was_saved`` but now have another gap.
 
@@ -65,11 +90,12 @@ def _changed_trips(fresh: DataFrame, saved: DataFrame, users: DataFrame) -> Data
 def backfill_month(draft: Draft, raw_trips: DataFrame, users: DataFrame, markets: DataFrame, month: date) -> None:
     """Rebuild the month that holds the date ``month`` from all extracts. Other months keep their files.
 
-    Only that month's rows are deduplicated and shuffled in full. Earlier rows give just their times.
+    Only that month's rows are deduplicated and shuffled in full. Earlier rows give just their times. A month outside
+    the table's year is refused.
     """
-    first_day = month.replace(day=1)
+    first_day, year = month.replace(day=1), _reporting_year(draft, month.year)
     so_far = raw_trips.where(F.col("local_time") < midnight(first_day) + F.expr("INTERVAL 1 MONTH"))
-    draft.replace(TRIPS, clean_trips(so_far, users, markets, month.year, since=first_day), [first_day.isoformat()])
+    save_trips(draft, clean_trips(so_far, users, markets, year, since=first_day), [first_day.isoformat()])
     update_topline(draft)
 
 
@@ -84,7 +110,7 @@ def restate_weekly_revenue(
         money = (new["collected"] + old["collected"]).cast(gains.schema["collected"].dataType)
         return new.withField("trips", new["trips"] + old["trips"]).withField("collected", money)
 
-    return WEEKLY_FIGURES.upsert(draft, gains, add, recall=gains.columns).select(
+    return WEEKLY_FIGURES.upsert(draft, gains, add).select(
         "new.market",
         "new.trip_week",
         or_zero("old.trips").alias("trips_before"),

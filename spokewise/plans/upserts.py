@@ -1,27 +1,25 @@
 """Saved tables that keep one current row per account or order while deliveries arrive in any order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.curation.users import RECORD_PRECEDENCE, describe_accounts, latest_records
-from spokewise.plans.merging import KeyedTable
+from spokewise.plans.merging import KeyedTable, by_id_range
 from spokewise.sources import schemas
 from spokewise.sources.store import Draft, Table, Version
 
 # Curated users, each beside the raw record it came from, against which later records are compared.
-ACCOUNTS = KeyedTable("accounts", ("user_id",))
-# Each order with its current version as one value, against which later versions are compared.
-ORDERS = KeyedTable("orders", ("order_id",))
+ACCOUNTS = KeyedTable("accounts", ("user_id",), by_id_range("user_id"))
+# The raw columns of each order's current version, and the first extract that brought the order.
+ORDERS = KeyedTable("orders", ("order_id",), by_id_range("order_id"))
 ROWS_WITHOUT_ORDER = Table("rows_without_order")
 
 # Of an order's versions, the greatest in these columns is current; nulls rank lowest.
 VERSION_PRECEDENCE = ("extract_no", *[name for name in schemas.TRIPS if name != "order_id"])
 
 
-def upsert_users(draft: Draft, raw_users: DataFrame, markets: DataFrame, recall: Sequence[str] = ()) -> DataFrame:
+def upsert_users(draft: Draft, raw_users: DataFrame, markets: DataFrame) -> DataFrame:
     """Apply a user delivery and return its changes, as ``KeyedTable.upsert`` does. An older record never wins."""
     records = latest_records(raw_users).withColumn("record", F.struct(*RECORD_PRECEDENCE))
     incoming = attach_market(describe_accounts(records, keep=["record"]), markets, "user_city")
@@ -29,7 +27,7 @@ def upsert_users(draft: Draft, raw_users: DataFrame, markets: DataFrame, recall:
     def resolve(new: Column, old: Column) -> Column:
         return F.when(new["record"] > old["record"], new).otherwise(old)
 
-    return ACCOUNTS.upsert(draft, incoming, resolve, recall)
+    return ACCOUNTS.upsert(draft, incoming, resolve)
 
 
 def read_users(version: Version) -> DataFrame:
@@ -51,17 +49,18 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
         numbered_trips.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max(F.struct(*VERSION_PRECEDENCE)).alias("current"), F.min("extract_no").alias("first_extract"))
+        .select("order_id", "current.*", "first_extract")
+        .select(*schemas.NUMBERED_TRIPS, "first_extract")
     )
 
     def resolve(new: Column, old: Column) -> Column:
-        current = F.greatest(new["current"], old["current"])
-        first_extract = F.least(new["first_extract"], old["first_extract"])
-        return new.withField("current", current).withField("first_extract", first_extract)
+        new_rank, old_rank = (F.struct(*[row[name].alias(name) for name in VERSION_PRECEDENCE]) for row in (new, old))
+        current = F.when(new_rank > old_rank, new).otherwise(old)
+        return current.withField("first_extract", F.least(new["first_extract"], old["first_extract"]))
 
     return ORDERS.upsert(draft, incoming, resolve)
 
 
 def read_orders(version: Version) -> DataFrame:
     """The current version of each order under its raw column names, and the ``first_extract`` that brought it."""
-    orders = ORDERS.read(version).select("order_id", "current.*", "first_extract")
-    return orders.select(*schemas.NUMBERED_TRIPS, "first_extract")
+    return ORDERS.read(version)

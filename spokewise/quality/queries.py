@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.curation.tables import Curated
-from spokewise.quality import accounting, csv_checks, reconciliation
+from spokewise.quality import accounting, csv_checks, reconciliation, volume
 from spokewise.sources.csv_records import CsvDelivery, read_staged_records
 from spokewise.sources.extracts import ParquetExtracts
 from spokewise.sources.store import Store
@@ -20,6 +20,12 @@ def unmapped_cities(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.unmapped_cities(tables.accounts, tables.rides, tables.markets)
 
 
+def trip_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a market's trips fall far below or rise far above what is usual for the weekday."""
+    tables = Curated.in_folder(spark, folder)
+    return volume.trip_volume_alerts(tables.located_rides, tables.trip_log)
+
+
 def conflicting_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that count more than once because they were restated."""
     return reconciliation.conflicting_orders(Curated.in_folder(spark, folder).trip_log)

@@ -15,7 +15,7 @@ from spokewise.sources.store import Store
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save a snapshot. How many rows went into each table, and into each month of the trips?"""
     snapshot = refresh_snapshot(ParquetExtracts.in_folder(spark, folder), Store.scratch(spark, "snapshot"))
-    rows = stack(*[table.withColumn("table_name", F.lit(name)) for name, table in vars(snapshot).items()])
+    rows = stack(*[table.withColumn("table_name", F.lit(name)) for name, table in snapshot.tables.items()])
     return rows.groupBy("table_name", TRIPS.partition_by).agg(F.count("*").alias("row_count"))
 
 

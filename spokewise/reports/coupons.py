@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from spokewise.curation.trips import trip_order
 from spokewise.functions.labels import LAPSE_DAYS, has_coupon, lifecycle_segment
 from spokewise.functions.measures import collected, distinct_count, dollars, ratio
-from spokewise.functions.periods import floor_period
+from spokewise.functions.periods import floor_period, midnight
 from spokewise.operators.joins import overall
-from spokewise.operators.ranking import first_per_key, latest_period, with_dense_rank
+from spokewise.operators.ranking import first_per_key, from_time_on, latest_period, with_dense_rank
 from spokewise.operators.windows import group_total
 from spokewise.reports.scope import PERIOD, WEEKLY, Scope
 
@@ -20,19 +20,24 @@ def latest_coupon_period(trips: DataFrame, scope: Scope = WEEKLY) -> date | None
     return scope.select(trips.where(has_coupon())).agg(floor_period(F.max("trip_time"), scope.grain)).first()[0]
 
 
-def redemptions(trips: DataFrame, scope: Scope = WEEKLY, period: date | None = None) -> DataFrame:
-    """Uses and users of each coupon by the lifecycle segment of the trip, in the period that begins on ``period``.
+def coupon_trips(trips: DataFrame, scope: Scope = WEEKLY, period: date | None = None) -> DataFrame:
+    """The chosen markets' trips with a coupon in the period that begins on ``period``.
 
     The default is the ``latest_coupon_period``. That is one period for all chosen markets, so a market
     without coupon use in it has no rows.
     """
     redeemed = scope.apply(trips.where(has_coupon()), "trip_date")
     if period is None:
-        redeemed = latest_period(redeemed, "trip_date", scope.grain)
-    else:
-        redeemed = redeemed.where(F.col(PERIOD) == period)
-    return redeemed.groupBy(*scope.keys, "coupon_name", lifecycle_segment().alias("trip_type")).agg(
-        F.count("*").alias("coupons_used"), distinct_count("user_id").alias("unique_users")
+        return latest_period(redeemed, "trip_date", scope.grain)
+    return from_time_on(redeemed, "trip_time", midnight(period)).where(F.col(PERIOD) == period)
+
+
+def redemptions(trips: DataFrame, scope: Scope = WEEKLY, period: date | None = None) -> DataFrame:
+    """Uses and users of each coupon among the ``coupon_trips``, by the lifecycle segment of the trip."""
+    return (
+        coupon_trips(trips, scope, period)
+        .groupBy(*scope.keys, "coupon_name", lifecycle_segment().alias("trip_type"))
+        .agg(F.count("*").alias("coupons_used"), distinct_count("user_id").alias("unique_users"))
     )
 
 

@@ -18,6 +18,7 @@ from spokewise.functions.formats import count_label, dollar_label, time_label
 from spokewise.functions.measures import collected, dollars, total
 from spokewise.functions.periods import ceil_week, floor_period, next_monday, shift_time, weeks_between
 from spokewise.operators.joins import overall
+from spokewise.operators.ranking import from_time_on
 from spokewise.operators.reshape import stack
 
 
@@ -39,7 +40,7 @@ def recent_weeks(rows: DataFrame, time: str, weeks: int) -> DataFrame:
     """
     reach = 7 * (weeks + 1)
     horizon = overall(rows, shift_time(F.max(time), days=-reach).cast(rows.schema[time].dataType))
-    return rows.where(F.col(time) >= horizon).withColumn("anchor", shift_time(horizon, days=reach))
+    return from_time_on(rows, time, horizon).withColumn("anchor", shift_time(horizon, days=reach))
 
 
 def rows_in_week(rows: DataFrame, time: str, week: Week = WEEK_TO_DATE, half_open: bool = False) -> DataFrame:
@@ -80,8 +81,7 @@ def kpi_history(
         listed = trips.sparkSession.range(0, weeks + 1, 1, 1).select(F.col("id").cast("int").alias("prior_weeks"))
 
     def events(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
-        narrow = rows.select(time, *[value.alias(name) for name, value in measures.items()])
-        return _anchored(narrow, time, weeks).drop(time)
+        return _anchored(rows, time, weeks).withColumns(measures).select("anchor", "moment", "by_day", *measures)
 
     counted = stack(
         events(users, "download_date", downloads=F.lit(1)),

@@ -317,6 +317,6 @@ def rider_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest_coupon_report(report: Callable[..., DataFrame], tables: Curated, scope: Scope) -> DataFrame:
-    """Find the latest period first, so that only its trips have to be curated."""
+    """Find the latest period first, so that only the trips of its redeemers have to be curated."""
     period = coupons.latest_coupon_period(tables.located_log, scope)
-    return report(tables.trips_since(period), scope, period)
+    return report(tables.trips_since(period, coupons.coupon_trips(tables.located_log, scope, period)), scope, period)

@@ -1,6 +1,6 @@
 """What riders say about their rides: grades and ticked issues."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.trips import trip_rank
@@ -43,6 +43,12 @@ def feedback_by_trip_market(feedback: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def ticked_tags() -> Column:
+    """The distinct tags of a rating's ``feedback_options``, without case or padding."""
+    pieces = F.split(F.nullif("feedback_options", F.lit(NULL_TEXT)), ",")
+    return F.array_remove(F.array_distinct(F.transform(pieces, lambda piece: F.lower(F.trim(piece)))), "")
+
+
 def feedback_issue_tags(feedback: DataFrame) -> DataFrame:
     """How often each issue is ticked per home market and month, and its share of all ratings there.
 
@@ -50,10 +56,8 @@ def feedback_issue_tags(feedback: DataFrame) -> DataFrame:
     """
     month = ["market", "feedback_month"]
     dated = feedback.withColumn("feedback_month", floor_period("feedback_date", "month"))
-    pieces = F.transform(F.split("feedback_options", ","), lambda piece: F.lower(F.trim(piece)))
     mentions = (
-        dated.where(F.col("feedback_options") != NULL_TEXT)
-        .withColumn("tag", F.explode(F.array_remove(F.array_distinct(pieces), "")))
+        dated.withColumn("tag", F.explode(ticked_tags()))
         .groupBy(*month, "tag")
         .agg(
             F.count("*").alias("mentions"),

@@ -1,4 +1,4 @@
-"""The choices that a reader makes for a report: time grain and markets."""
+"""The choices that a reader makes for a report: time grain, markets and a few options."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -49,5 +49,20 @@ class Scope:
         return self.select(rows).withColumn(PERIOD, floor_period(day, self.grain))
 
 
+@dataclass(frozen=True)
+class Options:
+    """The choices that single reports take.
+
+    ``coupon`` and ``payment_type`` pick the heat map's points. ``zero_bucket`` gives non-riders a bar of their
+    own in the trip distribution, and ``keep_gaps`` keeps periods without signups in the active users.
+    """
+
+    coupon: Choice = ANY
+    payment_type: Choice = ANY
+    zero_bucket: bool = False
+    keep_gaps: bool = False
+
+
+STANDARD_OPTIONS = Options()
 WEEKLY = Scope()
 WEEKLY_PER_MARKET = Scope.per_market()

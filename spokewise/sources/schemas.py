@@ -77,6 +77,15 @@ FEEDBACK: Schema = {
 
 MARKET_SHEET: Schema = {"city": "string", "market": "string"}
 
+# One row per coupon and account that took part in its draw; accounts that were held out have the period too.
+COUPON_OFFERS: Schema = {
+    "coupon_id": "bigint",
+    "user_id": "bigint",
+    "valid_from": "date",
+    "valid_to": "date",
+    "offered": "boolean",
+}
+
 BY_EXTRACT = {"users": USERS, "trips": TRIPS, "passes": PASSES, "feedback": FEEDBACK}
 
 

@@ -37,6 +37,7 @@ FORMAT_OPTIONS = {
         "escape": '"',
         "multiLine": "true",
         "lineSep": "\n",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

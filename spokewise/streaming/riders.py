@@ -1,7 +1,5 @@
 """Per-rider tables that follow arriving trips: lifecycle segment and outings."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,13 +11,13 @@ from spokewise.functions.periods import minute_number, shift_time
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.plans.landing import land_trips
-from spokewise.plans.merging import KeyedTable
-from spokewise.session import stash
+from spokewise.plans.merging import KeyedTable, by_id_range, by_period
+from spokewise.session import cached
 from spokewise.sources.store import Draft, Store, Version
 from spokewise.streaming.runner import into_store
 
-RIDER_RECENCY = KeyedTable("rider_recency", ("user_id",))
-RIDE_SESSIONS = KeyedTable("ride_sessions", ("user_id", "session_start"))
+RIDER_RECENCY = KeyedTable("rider_recency", ("user_id",), by_id_range("user_id"))
+RIDE_SESSIONS = KeyedTable("ride_sessions", ("user_id", "session_start"), by_period("session_start", "week"))
 
 SESSION_GAP_MINUTES = 60
 
@@ -30,7 +28,7 @@ def rider_recency(raw_trips: DataFrame, users: DataFrame, store: Store, year: in
     def apply(draft: Draft, trips: DataFrame) -> None:
         fresh = land_trips(draft, trips, year=year)
         rides = fresh.select("user_id", "trip_time", F.lit(1).alias("trips"))
-        if draft.has(RIDER_RECENCY.main):
+        if draft.has(RIDER_RECENCY.table):
             known = RIDER_RECENCY.look_up(draft, fresh.select("user_id").distinct())
             rides = stack(rides, _rides_remembered(known))
         riders = join_null_safe(_latest_rides(rides), users.select("user_id", "join_date"), ["user_id"], "left")
@@ -91,7 +89,7 @@ def ride_sessions(
             F.count("*").alias("trips"),
             F.sum(collected()).alias("collected"),
         )
-        if not draft.has(RIDE_SESSIONS.main):
+        if not draft.has(RIDE_SESSIONS.table):
             RIDE_SESSIONS.upsert(draft, _join_spans(spans, gap_minutes))
             return
         reach = fresh.groupBy("user_id").agg(
@@ -99,9 +97,9 @@ def ride_sessions(
             shift_time(F.max("trip_time"), minutes=gap_minutes).alias("until"),
         )
         in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-        near_fresh_trips = partial(join_null_safe, right=reach, keys=["user_id"], how="left_semi", where=in_reach)
-        reopened = stash(RIDE_SESSIONS.read(draft, near_fresh_trips))
-        RIDE_SESSIONS.swap(draft, removed=reopened, added=stash(_join_spans(stack(spans, reopened), gap_minutes)))
+        reopened = join_null_safe(RIDE_SESSIONS.read(draft), reach, ["user_id"], "left_semi", where=in_reach)
+        with cached(reopened), cached(_join_spans(stack(spans, reopened), gap_minutes)) as joined:
+            RIDE_SESSIONS.swap(draft, removed=reopened, added=joined)
 
     return into_store(store, apply, trips=raw_trips)
 

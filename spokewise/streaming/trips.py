@@ -9,11 +9,11 @@ from spokewise.functions.measures import collected, distinct_count, dollars
 from spokewise.functions.periods import floor_hour
 from spokewise.operators.joins import join_null_safe
 from spokewise.plans.landing import LANDED_TRIPS, days_of, land_trips, trips_on
-from spokewise.plans.merging import KeyedTable
+from spokewise.plans.merging import KeyedTable, by_period
 from spokewise.sources.store import Draft, Store
 from spokewise.streaming.runner import into_store
 
-MARKET_HOURS = KeyedTable("market_hours", ("market", "hour_start"))
+MARKET_HOURS = KeyedTable("market_hours", ("market", "hour_start"), by_period("hour_start", "month"))
 
 
 def ingest_trips(
@@ -41,7 +41,7 @@ def market_hours(
 
     def apply(draft: Draft, trips: DataFrame) -> None:
         counted = with_hour(land_trips(draft, trips, markets, year))
-        if draft.has(MARKET_HOURS.main):
+        if draft.has(MARKET_HOURS.table):
             same_days = with_hour(trips_on(draft, LANDED_TRIPS, days_of(counted)))
             counted = join_null_safe(same_days, counted.select(*keys).distinct(), keys, "left_semi")
         figures = counted.groupBy(*keys).agg(

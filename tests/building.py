@@ -21,6 +21,8 @@ TABLES = {
     "raw_feedback": schemas.FEEDBACK,
     "market_map": schemas.MARKET_SHEET,
     "csv_records": RECORDS,
+    "coupon_offers": schemas.COUPON_OFFERS,
+    "campaign_trips": schemas.NUMBERED_TRIPS,
 }
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -28,6 +30,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
+    "boolean": pa.bool_(),
     schemas.TIME: pa.timestamp("us"),
     schemas.MONEY: pa.decimal128(18, 2),
 }

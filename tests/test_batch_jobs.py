@@ -9,19 +9,21 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.curation.rules import Rules
 from spokewise.curation.tables import Curated
 from spokewise.definitions import statement
-from spokewise.plans import exports, refresh, trip_updates, upserts
+from spokewise.plans import exports, refresh, revisions, trip_updates, upserts
 from spokewise.plans.dashboard import build_dashboard
 from spokewise.plans.snapshot import TRIPS, Snapshot
 from spokewise.quality import accounting
 from spokewise.reports import usage
-from spokewise.reports.scope import Scope
+from spokewise.reports.scope import Options, Scope
 from spokewise.sources.extracts import GivenExtracts, Locations, ParquetExtracts
 from spokewise.sources.schemas import SchemaError
 from spokewise.sources.store import Store
-from tests.building import at, curated, day, trip, user, values
+from tests.building import at, curated, day, monthly_pass, trip, user, values
 from tests.comparing import assert_same_table, connect
+from tests.plans import UNCOALESCED, settings
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,7 @@ def extract(tables: Curated, *numbers: int):
 
 
 def test_snapshot_holds_the_curated_tables_with_their_types(snapshot, defined):
-    for name, rows in vars(snapshot).items():
+    for name, rows in snapshot.tables.items():
         assert_same_table(rows, defined(name if name == "topline" else f"clean_{name}"))
 
 
@@ -62,7 +64,77 @@ def test_a_stopped_refresh_leaves_the_earlier_snapshot_and_a_restart_completes(s
     doubled = tables.extracts.trips().union(tables.extracts.trips()).repartition(3)
     with caplog.at_level(logging.WARNING):
         assert_same_table(refresh.refresh_snapshot(with_trips(tables, doubled), store).trips, snapshot.trips)
-    assert "'Brae' with 2 markets" in caplog.text
+    assert "1 cities are listed with several markets" in caplog.text
+    assert values(store.current().read(refresh.MARKET_CONFLICTS), "city", "market_count") == [("Brae", 2)]
+
+
+def test_every_conflict_is_saved_and_the_snapshot_keeps_its_rules(spark, store):
+    source = curated(
+        spark,
+        users=[user(1, "2017-12-05", user_city="1", state=5), user(2, "2017-12-05", user_city="1", state=5)],
+        trips=[
+            trip(1, "2017-12-11 09:00", start_city="1", coupon_name="Gift", payment_method=0),
+            trip(1, "2017-12-18 00:00", start_city="1", coupon_name="NULL", payment_method=1),
+            trip(1, "2017-12-19 09:00", start_city="1", coupon_name="NULL", payment_method=0),
+            trip(1, "01-02", start_city="1"),
+        ],
+        passes=[monthly_pass(1), monthly_pass(1, title="Night Pass")],
+        markets=[(str(city), market) for city in range(60) for market in ("Miami", "York")],
+    )
+    rules = Rules(year=2017, clock_ahead_hours=13, registered_states=[5], pass_types=["Night Pass"], half_open=True)
+    saved = refresh.refresh_snapshot(source.extracts, store, rules)
+    assert saved.rules == rules
+    assert store.current().read(refresh.MARKET_CONFLICTS).count() == 60
+    assert values(saved.passes, "pass_type") == ["Night Pass"]
+    assert values(saved.topline.where("measure = 'Trips' AND time_frame = 'PW'"), "value") == [1]
+
+    options = Options(coupon="NULL", payment_type="Free", zero_bucket=True, keep_gaps=True)
+    plain, chosen = build_dashboard(saved), build_dashboard(saved, options=options)
+    assert values(plain["conversion_funnel"], "time_dimension", "registrations") == [(day("2017-12-04"), 2)]
+    assert values(plain["cohort_retention"], "period_offset") == [1, 2]
+    assert [pages["recent_trip_points"].count() for pages in (plain, chosen)] == [3, 1]
+    assert [values(pages["trip_distribution"], "total_trips") for pages in (plain, chosen)] == [[1], [0, 1]]
+    assert [pages["active_users"].count() for pages in (plain, chosen)] == [0, 4]
+
+    downloads, name = Store(spark, f"{store.root}-csv"), "trip_distribution_by_market"
+    exports.export_reports(saved.users, saved.trips, saved.passes, downloads, [name], "week", rules, options)
+    assert values(downloads.current().read(exports.csv_table(name)), "total_trips") == [0, 1]
+
+    late = curated(spark, trips=[trip(1, "2017-11-01"), trip(1, "02-02")]).extracts.trips()
+    with store.commit() as draft:
+        trip_updates.merge_trips(draft, late, saved.users, source.markets)
+        with pytest.raises(ValueError, match="those of 2017, not 2018"):
+            trip_updates.merge_trips(draft, late, saved.users, source.markets, year=2018)
+        with pytest.raises(ValueError, match="those of 2017, not 2018"):
+            trip_updates.backfill_month(draft, late, saved.users, source.markets, day("02-01"))
+    assert Snapshot.load(store).months == (day("2017-11-01"), day("2017-12-01"))
+
+
+def test_equal_rules_move_no_figure(snapshot):
+    assert revisions.moved_figures(snapshot, snapshot).isEmpty()
+
+
+def test_remapping_gives_the_refresh_with_that_sheet_and_a_repeat_moves_nothing(store, tables, snapshot):
+    source, sheet = with_trips(tables, tables.extracts.trips()), tables.extracts.market_sheet()
+    refresh.refresh_snapshot(replace(source, sheet=sheet.where("city = 'Calder'").replace("York", "Kent")), store)
+    moves = revisions.remap_markets(store, sheet)
+    assert ("Kent", "York") in values(moves, "old_market", "new_market")
+    for name, rows in Snapshot.load(store).tables.items():
+        assert_same_table(rows, snapshot.tables[name])
+    folders = store.current().folders(TRIPS)
+    assert revisions.remap_markets(store, sheet).where("old_market IS DISTINCT FROM new_market").isEmpty()
+    assert store.current().folders(TRIPS) == folders
+
+
+def test_published_lists_keep_their_order_across_files(spark, store, snapshot):
+    with settings(spark, UNCOALESCED):
+        files = sorted(Path(exports.publish_lists(snapshot, store)["trip_mix_by_market"]).glob("*.csv"))
+    totals = []
+    for file in files:
+        with file.open(newline="", encoding="utf-8") as text:
+            totals += [int(row["total_trips"]) for row in csv.DictReader(text)]
+    assert len(files) > 1
+    assert totals == sorted(totals, reverse=True) != sorted(totals)
 
 
 def test_a_source_with_the_wrong_columns_stops_the_refresh_before_it_writes(spark, store, awkward_folder):
@@ -122,6 +194,8 @@ def test_trip_extracts_in_any_order_give_the_current_orders(store, tables, defin
             changes = upserts.upsert_orders(draft, extract(tables, number))
     assert changes.isEmpty()
     assert_same_table(upserts.read_orders(store.current()), defined("upsert_orders"))
+    plain_files = store.spark.read.parquet(*store.current().folders(upserts.ORDERS.table))
+    assert_same_table(plain_files, defined("upsert_orders"))
     set_aside = store.current().read(upserts.ROWS_WITHOUT_ORDER)
     assert_same_table(set_aside, extract(tables, 1, 2, 5).where("order_id IS NULL"))
 

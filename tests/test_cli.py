@@ -38,6 +38,19 @@ def test_refresh_then_dashboard_and_export(run, paths, store, tmp_path):
     assert exported.startswith(f"trip_mix_by_market {tmp_path}/csv/trip_mix_by_market/")
 
 
+def test_compare_rules_then_remap_and_publish(run, paths, store, tmp_path):
+    sources = f"--users {paths.users} --trips {paths.trips} --passes {paths.passes} --feedback {paths.feedback}"
+    refresh = f"refresh {sources} --markets {paths.market_sheet} --out {store.root}"
+    run(refresh)
+    run(f"{refresh}-strict --registered-states 2 11")
+    moved = run(f"compare --snapshot {store.root} --proposed {store.root}-strict")
+    assert "registrations" in moved
+    assert "downloads" not in moved
+    (tmp_path / "sheet.csv").write_text("City,Market\nAston,Kent\n")
+    assert "Kent" in run(f"remap --snapshot {store.root} --markets {tmp_path}/sheet.csv")
+    assert len(run(f"publish --snapshot {store.root} --out {tmp_path}/lists --market Kent").splitlines()) == 3
+
+
 def test_refresh_from_csv_files_then_merge_and_backfill(run, paths, store, tmp_path, caplog):
     # Made-up extracts, one with an unreadable price.
     (tmp_path / "q2.csv").write_text("ord.user_id,ord.local_time,ord.price\n1,2018-05-30T10:00:00-04:00,1.5\n")
@@ -50,7 +63,7 @@ def test_refresh_from_csv_files_then_merge_and_backfill(run, paths, store, tmp_p
         run(f"refresh-csv {files} {markets} --out {store.root}")
     (tmp_path / "none.csv").write_text("id\n")
     others = " ".join(f"{kind}={tmp_path}/none.csv" for kind in ("users", "passes", "feedback"))
-    run(f"refresh-csv {files} {others} {markets} --out {store.root}")
+    run(f"refresh-csv {files} {others} {markets} --out {store.root} --single-line trips_recent")
     assert "1 CSV records could not be read" in caplog.text
     assert "inserted" in run(f"merge-trips --snapshot {store.root} --trips {paths.trips} {markets}")
     assert values(Snapshot.load(store).trips, "time_since_last_trip") == [None, 1, 2]

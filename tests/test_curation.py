@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market, market_conflicts
+from spokewise.curation.rules import Rules
 from spokewise.curation.tables import Curated
 from spokewise.curation.users import describe_accounts
 from tests.building import at, curated, day, monthly_pass, trip, user, values
@@ -38,7 +39,7 @@ def test_overlap_goes_but_a_restated_order_stays(spark):
 def test_gaps_begin_anew_with_the_reporting_year(spark):
     tables = curated(spark, trips=[trip(1, "2017-12-31 23:59"), trip(1, "01-02"), trip(1, "2019-01-01")])
     assert values(tables.trips, "trip_date", "time_since_last_trip") == [(day("01-02"), None)]
-    assert values(Curated(tables.extracts, year=2019).trips, "trip_date") == [day("2019-01-01")]
+    assert values(Curated(tables.extracts, Rules(year=2019)).trips, "trip_date") == [day("2019-01-01")]
 
 
 def test_trips_at_one_instant_are_ordered_by_id_with_null_last(spark):

@@ -1,7 +1,9 @@
 """Properties of the physical plans that decide the cost on a large cluster."""
 
 import re
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,12 @@ from spokewise.catalog import QUERIES
 from spokewise.curation.tables import Curated
 from spokewise.curation.users import attach_home
 from spokewise.operators import joins
-from spokewise.plans.snapshot import TRIPS
+from spokewise.plans.refresh import refresh_snapshot
+from spokewise.reports.coupons import coupon_riders
+from spokewise.reports.headline import kpi_trips, topline
+from spokewise.reports.heatmaps import recent_trip_points
+from spokewise.sources.store import Store
+from tests.building import day
 from tests.comparing import assert_same_table
 from tests.plans import plan_of, settings
 
@@ -30,10 +37,23 @@ def shuffle_keys(plan: str) -> list[str]:
 def test_curated_trips_are_shuffled_twice_and_never_by_user_alone(plan):
     whole_rows = plan("clean_trips").partition("FileScan")[0]
     by_rider, by_all_columns = shuffle_keys(whole_rows)
-    assert by_rider == "_slice, _id, _no_id"
+    assert by_rider == "_id, _no_id, _slice"
     assert "coupon_amount" in by_all_columns
 
 
+def test_no_step_of_the_curated_trips_runs_in_one_task(plan):
+    assert "TakeOrderedAndProject" not in plan("clean_trips")
+
+
+def test_a_plain_join_scans_the_trips_once(plan):
+    assert len(re.findall(r"FileScan .*raw_trips", plan("join_trip_users"))) == 1
+
+
+def test_coupon_use_curates_only_the_trips_of_redeemers(plan):
+    assert "LeftSemi" in plan("coupon_usage_by_market")
+    assert "FullOuter" not in plan("coupon_usage_by_market")
+
+
 def test_the_year_reaches_the_scan_and_the_market_sheet_is_broadcast(plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(local_time,2018-01-01", plan("trip_mix"))
     assert "SortMergeJoin" not in plan("trip_mix")
@@ -52,11 +72,34 @@ def test_the_latest_record_is_chosen_before_the_shuffle_too(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("clean_users"))
 
 
-def test_a_filter_on_the_month_prunes_saved_trips(spark, store, sample_folder):
-    with store.commit() as draft:
-        draft.replace(TRIPS, Curated.in_folder(spark, sample_folder).trip_log)
-    june = store.current().read(TRIPS).where("trip_month = '2018-06-01'")
-    assert re.search(r"PartitionFilters: \[.*trip_month#\d+ = 2018-06-01", plan_of(june))
+@pytest.fixture(scope="module")
+def snapshot(spark, sample_folder):
+    return refresh_snapshot(Curated.in_folder(spark, sample_folder).extracts, Store.scratch(spark, "test-snapshot"))
+
+
+@pytest.mark.parametrize("report", [topline, kpi_trips, coupon_riders, recent_trip_points])
+def test_reports_on_the_latest_trips_prune_the_saved_months(spark, snapshot, report):
+    tables = [snapshot.users, snapshot.trips, snapshot.passes] if report is topline else [snapshot.trips]
+    with settings(spark, LARGE_TABLES):
+        scans = re.findall(r"FileScan .*PartitionFilters: \[(.*?)\], PushedFilters", plan_of(report(*tables)))
+    assert any(re.search(r"trip_month#\d+ >= ", filters) for filters in scans)
+
+
+def test_the_latest_trips_are_found_without_the_earlier_months(snapshot):
+    def first_day(*arguments):
+        return snapshot.latest_trips(F.lit(True), *arguments).agg(F.min("trip_date")).first()[0]
+
+    in_august = snapshot.trips.where("trip_month = '2018-08-01'").count()
+    found = [first_day(in_august), first_day(in_august + 1), first_day(1, "week")]
+    assert found == [day("08-01"), day("07-01"), day("07-30")]
+
+
+def test_saved_trips_are_in_time_order_and_no_day_is_scattered(snapshot):
+    paths = [urlsplit(uri).path for uri in snapshot.trips.inputFiles()]
+    files = [pq.ParquetFile(path).read()["trip_time"].to_pylist() for path in paths]
+    assert all(times == sorted(times) for times in files)
+    days = [{time.date() for time in times} for times in files]
+    assert sum(map(len, days)) == len(set().union(*days))
 
 
 def test_a_hot_buyer_is_split_over_several_join_tasks(spark, sample_folder):

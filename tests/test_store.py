@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from spokewise.plans.merging import KeyedTable
+from spokewise.plans.merging import KeyedTable, by_id_range
 from spokewise.session import shared_folder
 from spokewise.sources.store import NULL_PARTITION, Store, Table
 from tests.building import day, frame, values
@@ -98,23 +98,24 @@ def test_csv_tables_keep_awkward_text(spark, store):
     assert values(store.current().read(table), "name") == names
 
 
-def test_a_keyed_table_is_rewritten_only_once_many_rows_are_corrected(spark, store):
+def test_a_keyed_table_holds_plain_current_rows_and_rewrites_only_touched_partitions(spark, store):
     def keyed(pairs: dict):
         return frame(spark, {"key": "int", "n": "int"}, [{"key": key, "n": n} for key, n in pairs.items()])
 
-    table, expected = KeyedTable("keyed", ("key",)), dict.fromkeys([None, *range(99)], 0)
+    saved, far = KeyedTable("keyed", ("key",), by_id_range("key")), 1 << 20
+    expected = dict.fromkeys([None, *range(99), far], 0)
     with store.commit() as draft:
-        table.upsert(draft, keyed(expected))
-    (first_files,) = store.current().folders(table.main)
-    steps = [([None, 1], {None: 1, 100: 1}), ([100], {1: 2}), (range(2, 20), {2: 3})]
-    kept_its_files = []
+        saved.upsert(draft, keyed(expected))
+    steps = [([None, 1], {None: 1, 100: 1}), (range(2, 90), {2: 3}), ([], {-5: 2}), ([far], {}), ([], {})]
+    rewritten = []
     for removed, added in steps:
+        before = set(store.current().folders(saved.table))
         with store.commit() as draft:
-            table.swap(draft, keyed(dict.fromkeys(removed)), keyed(added))
+            saved.swap(draft, keyed(dict.fromkeys(removed)), keyed(added))
         expected = {key: n for key, n in expected.items() if key not in removed} | added
-        assert_same_table(table.read(store.current()), keyed(expected))
-        kept_its_files.append(first_files in store.current().folders(table.main))
-    assert kept_its_files == [True, True, False]
+        assert_same_table(spark.read.parquet(*store.current().folders(saved.table)), keyed(expected))
+        rewritten.append({folder.rpartition("=")[2] for folder in before ^ set(store.current().folders(saved.table))})
+    assert rewritten == [{"0"}, {"0"}, {"4095"}, {"16"}, set()]
 
 
 def session_with(master: str, folder: str | None) -> Mock:

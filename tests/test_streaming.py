@@ -115,6 +115,15 @@ def test_a_late_trip_joins_two_sessions(store, inbox):
     assert found[1] == found[2] == [(at("05-31 23:00"), 3), (at("06-01 02:00:01"), 1)]
 
 
+def test_later_batches_leave_nothing_in_the_shared_folder_or_the_cache(spark, store, inbox, tmp_path):
+    for time in ("05-05 10:00", "05-05 10:30"):
+        inbox.deliver("trips", [trip(1, time)])
+    with patch("spokewise.session.shared_folder", side_effect=AssertionError("the shared folder was used")):
+        drain(riders.ride_sessions(inbox.stream("trips"), store))
+        drain(trips.market_hours(inbox.stream("trips"), curated(spark).markets, Store(spark, f"{tmp_path}/hours")))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_newer_record_withdraws_the_earlier_signup(spark, store, inbox):
     for joined in ("03-01", "04-01", "02-01"):
         inbox.deliver("users", [user(None, joined)])
