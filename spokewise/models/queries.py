@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.curation.tables import Curated
-from spokewise.models import clusters, demand, lapse, projection, sketches, topics, trials, uplift
+from spokewise.curation.trips import distinct_trips
+from spokewise.models import clusters, demand, experiments, lapse, projection, sketches, topics, trials, uplift
 from spokewise.session import work_folder
+from spokewise.sources import schemas
+from spokewise.sources.extracts import read_parquet
 from spokewise.sources.store import Store
 
 
@@ -80,3 +83,10 @@ def coupon_uplift_model(spark: SparkSession, folder: str) -> DataFrame:
     """The extra trips and revenue that each coupon caused."""
     tables = Curated.in_folder(spark, folder)
     return uplift.coupon_uplift(tables.rides, tables.users)
+
+
+def coupon_offer_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """The extra trips and revenue that each coupon's offer caused, from the accounts that its draw held out."""
+    offers = read_parquet(spark, f"{folder}/coupon_offers.parquet", schemas.COUPON_OFFERS)
+    trips = distinct_trips(read_parquet(spark, f"{folder}/campaign_trips.parquet", schemas.TRIPS))
+    return experiments.offer_lift(offers, trips)

@@ -1,69 +1,139 @@
-"""Recurring themes in ride comments, found by spherical k-means on their TF-IDF vectors."""
+"""Recurring themes in ride comments.
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.sql import DataFrame
+Comments whose authors also ticked tags show which words speak of which issue: 'saddle' and 'sinking' go with the tag
+'seat', while 'honestly' and 'thanks' go with every tag alike and so count for nothing. Each clause of each comment,
+tagged or not, then takes the theme that its words speak for, so a comment that names two issues has two themes.
+
+Issues that no tag covers are discovered from the comments that are left. Their themes are named after the most
+common word that is peculiar to them. Every step is an aggregation or a join over all words, and themes go by name,
+so they are the same from run to run.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import NULL_TEXT
 from spokewise.functions.measures import given_grade, ratio
 from spokewise.functions.parsing import MISSING_TEXTS
 from spokewise.functions.periods import floor_period
-from spokewise.operators.joins import overall
+from spokewise.operators.joins import join_null_safe, overall
+from spokewise.operators.ranking import first_per_key
 from spokewise.operators.reshape import stack
 from spokewise.operators.windows import group_total
+from spokewise.reports.satisfaction import ticked_tags
 from spokewise.session import stash
 
-TOPICS = 12
-VOCABULARY_SIZE = 20_000
-TERMS_SHOWN = 5
 WORD = r"\p{L}[\p{L}']+"
+CLAUSE_BREAK = r"[.,;:!?\n]+| - |\b(?:and|but|also|then)\b"
+TERMS_SHOWN = 5
+# What a clause's words must add up to; a word that always comes with a tag gives 1.
+LEAST_EVIDENCE = 0.5
+# A word is peculiar to the comments without a theme if this share of its comments has none.
+PECULIAR_SHARE = 0.8
+# Every word is taken to have this many more comments without any tag, so that rare words count for less.
+DOUBT = 2
 
 
-def feedback_topics(feedback: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Comments per home market, month and theme, with the theme's leading ``terms`` and the comments' mean grade.
+def feedback_topics(feedback: DataFrame) -> DataFrame:
+    """Comments per home market, month and ``topic``, with the topic's leading ``terms`` and the comments' mean grade.
 
-    Every comment with a meaningful word in it counts. One without any word in common use has a null theme.
+    Every comment with a meaningful word in it counts, once for each of its topics. One that shares no telling word
+    with others has a null topic. ``mention_share`` is the topic's share of all mentions in its market and month.
     """
     month = ["market", "feedback_month"]
-    written = feedback.where(~F.trim("feedback_comment").isin(NULL_TEXT, *MISSING_TEXTS)).select(
-        "market",
-        floor_period("feedback_date", "month").alias("feedback_month"),
-        "grade",
-        F.array_distinct(F.regexp_extract_all(F.lower("feedback_comment"), F.lit(WORD), 0)).alias("all_words"),
-    )
-    comments = stash(StopWordsRemover(inputCol="all_words", outputCol="words").transform(written).drop("all_words"))
-    return (
-        _with_topic(comments.where(F.size("words") > 0), topics, seed)
-        .groupBy(*month, "topic_no", "terms")
+    mentions = stash(comment_topics(feedback.withColumn("feedback_month", floor_period("feedback_date", "month"))))
+    counts = (
+        mentions.groupBy(*month, "topic")
         .agg(F.count("*").alias("comments"), F.avg(given_grade()).alias("mean_grade"))
-        .withColumn("comment_share", ratio("comments", group_total("comments", month)))
+        .withColumn("mention_share", ratio("comments", group_total("comments", month)))
+    )
+    described = counts.join(_leading_terms(mentions), "topic", "left")
+    return described.select(*month, "topic", "terms", "comments", "mean_grade", "mention_share")
+
+
+def comment_topics(feedback: DataFrame) -> DataFrame:
+    """Each rating that has a comment, once per ``topic``, with the ``words`` that speak for it in place of the text."""
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+
+    def words_of(clause: Column) -> Column:
+        return F.array_except(F.regexp_extract_all(clause, F.lit(WORD), 0), stop_words)
+
+    comments = stash(
+        feedback.where(~F.trim("feedback_comment").isin(NULL_TEXT, *MISSING_TEXTS))
+        .withColumn("clauses", F.split(F.lower("feedback_comment"), CLAUSE_BREAK))
+        .withColumn("clauses", F.array_distinct(F.transform("clauses", words_of)))
+        .withColumn("comment_no", F.monotonically_increasing_id())
+        .where(F.size(F.flatten("clauses")) > 0)
+        .drop("feedback_comment")
+    )
+    each_word = F.explode(F.array_distinct(F.flatten("clauses")))
+    words = comments.select("comment_no", "feedback_options", each_word.alias("word"))
+    known = stash(_clause_topics(comments, _tag_evidence(comments, words)))
+    found = stack(known, _new_topics(words, known))
+    return comments.join(found, "comment_no", "left").drop("comment_no", "clauses")
+
+
+def _tag_evidence(comments: DataFrame, words: DataFrame) -> DataFrame:
+    """Each word's likeliest tag as ``topic``, with ``evidence`` from 0 at the tag's usual rate to 1 at certainty."""
+
+    def by_tag(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, F.explode(ticked_tags()).alias("topic")).groupBy(*keys, "topic").count()
+
+    is_tagged = F.size(ticked_tags()) > 0
+    tagged_comments = overall(comments, F.count_if(is_tagged))
+    usual = by_tag(comments).select("topic", (F.col("count") / (tagged_comments + DOUBT)).alias("usual"))
+    totals = words.where(is_tagged).groupBy("word").agg(F.count("*").alias("total"))
+    excess = (F.col("count") / (F.col("total") + DOUBT) - F.col("usual")) / (1 - F.col("usual"))
+    candidates = by_tag(words, "word").join(usual, "topic").join(totals, "word").where(excess > 0)
+    weighed = candidates.select("word", "topic", (excess**2).cast("decimal(7,6)").alias("evidence"))
+    return first_per_key(weighed, ["word"], [F.desc("evidence"), "topic"])
+
+
+def _clause_topics(comments: DataFrame, evidence: DataFrame) -> DataFrame:
+    clauses = comments.select("comment_no", F.posexplode("clauses").alias("clause_no", "words"))
+    votes = (
+        join_null_safe(clauses.select("comment_no", "clause_no", F.explode("words").alias("word")), evidence, ["word"])
+        .groupBy("comment_no", "clause_no", "topic")
+        .agg(F.sum("evidence").alias("evidence"), F.collect_list("word").alias("words"))
+        .where(F.col("evidence") >= LEAST_EVIDENCE)
     )
+    winners = first_per_key(votes, ["comment_no", "clause_no"], [F.desc("evidence"), "topic"])
+    all_words = F.array_distinct(F.flatten(F.collect_list("words")))
+    return winners.groupBy("comment_no", "topic").agg(all_words.alias("words"))
+
 
+def _new_topics(words: DataFrame, known: DataFrame) -> DataFrame:
+    """A topic for each comment that ``known`` lacks, if it has a peculiar word.
 
-def _with_topic(comments: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Add ``topic_no`` and ``terms``, by a model of the ``VOCABULARY_SIZE`` words that the most comments share."""
-    usage = comments.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("comments"))
-    rarity = F.log1p(overall(comments, F.count("*")) / F.col("comments"))
-    common = usage.where(F.col("comments") > 1).orderBy(F.desc("comments"), "word").limit(VOCABULARY_SIZE)
-    weights = dict(common.select("word", rarity).collect())
-    if not weights:
-        return comments.withColumns({"topic_no": F.lit(None).cast("int"), "terms": F.lit(None).cast("string")})
-
-    # A comment made only of other words has no direction that cosine distance could compare.
-    vocabulary = list(weights)
-    marked = StopWordsRemover(inputCol="words", outputCol="other_words", stopWords=vocabulary).transform(comments)
-    is_comparable = F.size("other_words") < F.size("words")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
-    vectors = weigher.transform(counter.transform(marked.where(is_comparable)))
-    model = KMeans(k=topics, distanceMeasure="cosine", tol=1e-3, seed=seed).fit(vectors)
-
-    def describe(centre: np.ndarray) -> str:
-        return " ".join(vocabulary[at] for at in np.argsort(-centre, kind="stable")[:TERMS_SHOWN] if centre[at] > 0)
-
-    terms = F.lit([describe(centre) for centre in model.clusterCenters()])
-    topic = F.col("prediction")
-    themed = model.transform(vectors).withColumns({"topic_no": topic + 1, "terms": terms[topic]})
-    return stack(themed.select(*comments.columns, "topic_no", "terms"), marked.where(~is_comparable))
+    A comment's keyword is its most common peculiar word. It joins the keyword that most comments with that word have,
+    so 'rattles' goes to 'basket' if it is usually baskets that rattle.
+    """
+    left = words.join(known, "comment_no", "left_anti").select("comment_no", "word")
+    peculiar = (
+        left.groupBy("word")
+        .agg(F.count("*").alias("left"))
+        .join(words.groupBy("word").count(), "word")
+        .where((F.col("left") > 1) & (F.col("left") >= PECULIAR_SHARE * F.col("count")))
+    )
+    keyed = stash(
+        join_null_safe(left, peculiar, ["word"])
+        .groupBy("comment_no")
+        .agg(F.min_by("word", F.struct(-F.col("left"), "word")).alias("word"), F.collect_list("word").alias("words"))
+    )
+    companions = keyed.select(F.col("word").alias("topic"), F.explode("words").alias("word")).groupBy("word", "topic")
+    heads = first_per_key(companions.count(), ["word"], [F.desc("count"), "topic"])
+    return join_null_safe(keyed, heads, ["word"]).select("comment_no", "topic", "words")
+
+
+def _leading_terms(mentions: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("count"), "word"))
+    return (
+        mentions.select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .count()
+        .withColumn("place", place)
+        .where(F.col("place") <= TERMS_SHOWN)
+        .groupBy("topic")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("terms"))
+    )

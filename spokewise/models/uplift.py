@@ -8,26 +8,33 @@ many of them as have passed. It assumes that nothing else tells the groups apart
 the redemption itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import has_coupon
-from spokewise.functions.measures import collected, dollars, or_zero
+from spokewise.functions.measures import collected, dollars, or_zero, total
 from spokewise.functions.periods import weeks_between
 from spokewise.operators.joins import join_null_safe, overall
+from spokewise.operators.reshape import stack
+from spokewise.operators.windows import group_total
 from spokewise.session import stash
 
 WINDOW_WEEKS = 4
+# Riders are dealt into this many independent groups, whose scatter gives the standard errors.
+RIDER_GROUPS = 128
 OUTCOMES = ("trips", "revenue")
 STRATUM = ["market", "trip_week", "is_new", "on_pass", "habit", "pace"]
 
 
 def coupon_uplift(trips: DataFrame, users: DataFrame, window_weeks: int = WINDOW_WEEKS) -> DataFrame:
-    """Per coupon: its redeemers and cost, the extra trips and revenue per matched redeemer, and their totals.
+    """Per coupon: the extra trips and revenue per matched redeemer, and their totals beside those riders' cost.
 
-    A redeemer counts in the week of their first use of the coupon. They are matched if the table covers
-    the weeks before it and at least one after, and riders like them exist. Estimates are null without any match.
-    The standard errors treat a rider's weeks as independent, so they are on the low side.
+    A redeemer counts in the week of their first use of the coupon. They are ``unobserved`` unless the table covers the
+    weeks before it and at least one after, and ``unmatched`` if no rider like them exists. ``matched_cost``,
+    ``extra_trips`` and ``extra_revenue`` all cover the same, matched riders, and ``estimate_status`` says why there is
+    no estimate. Standard errors are clustered by rider, who may serve as a control in many weeks.
     """
     known = trips.where(F.col("user_id").isNotNull())
     weeks = stash(_rider_weeks(known, users, window_weeks))
@@ -36,39 +43,57 @@ def coupon_uplift(trips: DataFrame, users: DataFrame, window_weeks: int = WINDOW
         .groupBy("user_id", "coupon_name")
         .agg(F.min("trip_week").alias("trip_week"), F.sum("coupon_amount").alias("cost"))
         .join(weeks, ["user_id", "trip_week"], "left")
-        .groupBy("coupon_name", *STRATUM)
-        .agg(F.sum("cost").alias("cost"), _moments().alias("treated"))
     )
-    controls = weeks.where(~F.col("used_coupon")).groupBy(*STRATUM).agg(_moments().alias("control"))
-
-    treated, control = F.col("treated"), F.col("control")
-    matched = F.sum(F.when(control.isNotNull(), treated["riders"]))
-    estimates = []
-    for name in OUTCOMES:
-        extra = F.sum(treated["riders"] * (treated[f"mean_{name}"] - control[f"mean_{name}"]))
-        own, theirs = treated[f"variance_{name}"], control[f"variance_{name}"]
-        variance = F.coalesce(own, theirs) / treated["riders"] + F.coalesce(theirs, own) / control["riders"]
-        estimates += [
-            (extra / matched).alias(f"extra_{name}_per_rider"),
-            (F.sqrt(F.sum(treated["riders"] ** 2 * variance)) / matched).alias(f"{name}_standard_error"),
-            extra.alias(f"extra_{name}"),
-        ]
-    return (
-        join_null_safe(redeemers, controls, STRATUM, "left")
-        .groupBy("coupon_name")
-        .agg(
-            F.sum(treated["riders"]).alias("redeemers"),
-            or_zero(matched).alias("matched_redeemers"),
-            dollars("cost").alias("coupon_cost"),
-            *estimates,
-        )
+    controls = weeks.where(~F.col("used_coupon"))
+    usual = controls.groupBy(*STRATUM).agg(F.count("*").alias("controls"), *_each(F.avg, "usual_{}"))
+    excess = {name: F.col(name) - F.col(f"usual_{name}") for name in OUTCOMES}
+    redeemers = stash(join_null_safe(redeemers, usual, STRATUM, "left").withColumns(excess))
+    controls = join_null_safe(controls, usual, STRATUM).withColumns(excess)
+
+    is_matched, is_observed = F.col("controls").isNotNull(), F.col("passed").isNotNull()
+    status = F.when(F.bool_or(is_matched), "estimated").when(F.bool_or(is_observed), "no comparable riders")
+    estimates = redeemers.groupBy("coupon_name").agg(
+        F.count("*").alias("redeemers"),
+        F.count_if(is_matched).alias("matched_redeemers"),
+        F.count_if(is_observed & ~is_matched).alias("unmatched_redeemers"),
+        F.count_if(~is_observed).alias("unobserved_redeemers"),
+        status.otherwise("weeks before or after are missing").alias("estimate_status"),
+        dollars("cost").alias("coupon_cost"),
+        dollars("cost", is_matched).alias("matched_cost"),
+        *_each(F.sum, "extra_{}"),
+        *_each(F.avg, "extra_{}_per_rider"),
     )
+    return estimates.join(_standard_errors(redeemers.where(is_matched), controls), "coupon_name", "left")
+
+
+def _each(aggregate: Callable[[str], Column], name: str = "{}") -> list[Column]:
+    return [aggregate(outcome).alias(name.format(outcome)) for outcome in OUTCOMES]
+
+
+def _standard_errors(matched: DataFrame, controls: DataFrame) -> DataFrame:
+    """By the random group method: how far each group of riders moves an estimate, as redeemers and as controls.
+
+    Both inputs hold each outcome's excess over what is usual in the stratum.
+    """
+    group = F.pmod(F.xxhash64("user_id"), RIDER_GROUPS).alias("group")
+    pulls = controls.groupBy(*STRATUM, group).agg(*_each(lambda name: F.sum(F.col(name) / F.col("controls"))))
+    as_controls = join_null_safe(matched.groupBy("coupon_name", *STRATUM).count(), pulls, STRATUM).select(
+        "coupon_name", "group", *_each(lambda name: -F.col("count") * F.col(name))
+    )
+    as_redeemers = matched.select("coupon_name", group, F.lit(1).alias("riders"), *OUTCOMES)
+    terms = stack(as_redeemers, as_controls)
+    groups = terms.groupBy("coupon_name", "group").agg(total("riders").alias("riders"), *_each(F.sum))
+
+    def influence(name: str) -> Column:
+        riders = group_total("riders", ["coupon_name"])
+        return (F.col(name) - F.col("riders") * group_total(name, ["coupon_name"]) / riders) / riders
 
+    def standard_error(name: str) -> Column:
+        redeeming = F.count_if(F.col("riders") > 0)
+        return F.sqrt(F.try_divide(redeeming, redeeming - 1) * F.sum(F.col(name) ** 2))
 
-def _moments() -> Column:
-    means = [F.avg(name).alias(f"mean_{name}") for name in OUTCOMES]
-    variances = [F.var_samp(name).alias(f"variance_{name}") for name in OUTCOMES]
-    return F.struct(F.count("*").alias("riders"), *means, *variances)
+    influences = groups.select("coupon_name", "riders", *_each(influence))
+    return influences.groupBy("coupon_name").agg(*_each(standard_error, "{}_standard_error"))
 
 
 def _rider_weeks(trips: DataFrame, users: DataFrame, window_weeks: int) -> DataFrame:

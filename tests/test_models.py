@@ -1,6 +1,7 @@
 """Estimates against exact figures, and models against held-out outcomes or effects planted in made-up rows."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from spokewise.catalog import QUERIES
 from spokewise.curation.tables import Curated
 from spokewise.definitions import statement
-from spokewise.models import clusters, demand, lapse, queries, sketches, topics, trials, uplift
+from spokewise.models import clusters, demand, experiments, lapse, queries, sketches, topics, trials, uplift
+from spokewise.reports.satisfaction import ticked_tags
 from spokewise.session import run_together, stash
-from tests.building import at, curated, day, monthly_pass, trip, values
+from spokewise.sources.schemas import COUPON_OFFERS
+from tests.building import at, curated, day, frame, monthly_pass, trip, values
 from tests.comparing import connect
 
 
@@ -196,13 +199,39 @@ def test_topics_tell_planted_themes_apart_and_lose_no_comment(spark):
         for _ in range(30)
     ]
     ratings += [{"grade": 3, "feedback_comment": text} for text in ("unique", "NULL", "the", "", None)]
-    found = topics.feedback_topics(curated(spark, feedback=ratings).feedback, topics=3).collect()
+    found = topics.feedback_topics(curated(spark, feedback=ratings).feedback).collect()
     assert {row.mean_grade: (row.comments, row.terms and set(row.terms.split())) for row in found} == {
         **{grade: (30, set(words.split())) for grade, words in themes.items()},
         3: (1, None),
     }
 
 
+def test_a_comment_with_two_issues_has_both_topics_and_filler_has_none(spark):
+    phrases = {"seat": "saddle torn", "lock": "code jammed", "tire": "went flat"}
+    ratings = [{"feedback_options": tag, "feedback_comment": f"Honestly {phrases[tag]}, thanks"} for tag in phrases]
+    asked = {"id": 1, "feedback_comment": "Honestly, the saddle hurts and it went flat. Thanks"}
+    found = topics.comment_topics(curated(spark, feedback=[*ratings * 20, asked]).ratings)
+    expected = [("seat", ["saddle"]), ("tire", ["flat", "went"])]
+    assert values(found.where("id = 1"), "topic", F.sort_array("words")) == expected
+
+
+def test_no_vocabulary_is_too_large_for_every_comment_to_get_a_topic(spark):
+    word = F.translate(F.lpad((F.col("id") % 21_000).cast("string"), 6, "0"), "0123456789", "qzxjkvbpfg")
+    ratings = spark.range(42_000).select(word.alias("feedback_comment"), F.lit("").alias("feedback_options"))
+    found = topics.comment_topics(ratings).agg(F.count("topic"), F.count_distinct("topic"))
+    assert tuple(found.first()) == (42_000, 21_000)
+
+
+def test_topics_agree_with_ticked_tags_that_were_hidden(spark, large_folder):
+    ratings = Curated.in_folder(spark, large_folder).ratings.withColumn("tags", ticked_tags())
+    is_hidden = F.col("id") % 2 == 0
+    found = topics.comment_topics(ratings.withColumn("feedback_options", F.when(~is_hidden, F.col("feedback_options"))))
+    hidden = found.where(is_hidden & (F.size("tags") > 0)).groupBy("id", "tags").agg(F.collect_set("topic")).collect()
+    for issue in ("lock", "seat", "brakes", "tire", "chain", "billing", "smooth"):
+        outcomes = Counter((issue in tags, issue in named) for _, tags, named in hidden)
+        assert outcomes[True, True] > 10 * (outcomes[True, False] + outcomes[False, True]), (issue, outcomes)
+
+
 def test_uplift_finds_a_planted_effect_although_keen_riders_get_more_coupons(spark):
     chance = np.random.default_rng(0)
     rides, changes = [], []
@@ -224,18 +253,46 @@ def test_uplift_finds_a_planted_effect_although_keen_riders_get_more_coupons(spa
         estimate = found[coupon]
         assert estimate.extra_trips_per_rider == pytest.approx(excess[riders.coupon == coupon].mean())
         assert estimate.extra_revenue_per_rider == pytest.approx(2 * estimate.extra_trips_per_rider)
+        assert (estimate.estimate_status, estimate.matched_redeemers) == ("estimated", estimate.redeemers)
         assert abs(estimate.extra_trips_per_rider - planted) < 3 * estimate.trips_standard_error < 0.6
 
 
 def test_coupons_put_on_arbitrary_trips_show_no_uplift(spark, large_folder):
-    tables, lot = Curated.in_folder(spark, large_folder), F.pmod(F.hash("order_id"), 200)
-    placebos = tables.rides.withColumn("coupon_name", F.when(lot < 12, lot.cast("string")))
+    tables, lot = Curated.in_folder(spark, large_folder), F.pmod(F.hash("order_id"), 800)
+    placebos = tables.rides.withColumn("coupon_name", F.when(lot < 80, lot.cast("string")))
     found = uplift.coupon_uplift(placebos, tables.users).toPandas()
     deviations = found.extra_trips_per_rider / found.trips_standard_error
+    assert deviations.count() == 80
+    assert 0.8 < deviations.std() < 1.2
     assert deviations.abs().max() < 3
     assert abs(deviations.mean()) < 3 / np.sqrt(len(found))
 
 
+def test_uplift_sets_cost_and_effect_on_the_same_riders_and_explains_gaps(spark):
+    rides = [trip(rider, at("01-01") + timedelta(weeks=week)) for rider in (1, 2) for week in range(12)]
+    uses = [(1, "02-06", "Mixed"), (3, "01-02", "Mixed"), (3, "01-03", "Early"), (4, "02-13", "Lonely")]
+    rides.append(trip(2, "02-06"))
+    rides += [trip(rider, time, coupon_name=name, coupon_amount=rider) for rider, time, name in uses]
+    tables = curated(spark, trips=rides)
+    columns = ["coupon_name", "redeemers", "coupon_cost", "matched_cost", "extra_trips", "estimate_status"]
+    assert values(uplift.coupon_uplift(stash(tables.rides), tables.users), *columns) == [
+        ("Early", 1, 3, 0, None, "weeks before or after are missing"),
+        ("Lonely", 1, 4, 0, None, "no comparable riders"),
+        ("Mixed", 2, 4, 1, 0, "estimated"),
+    ]
+
+
+def test_offer_lift_compares_all_offered_accounts_with_those_held_out(spark):
+    period = {"coupon_id": 7, "valid_from": day("03-01"), "valid_to": day("03-28")}
+    entries = [{**period, "user_id": account, "offered": account < 3} for account in (1, 1, 2, 3, 4)]
+    entries += [{**entries[0], "valid_to": day("04-30")}, {**entries[0], "user_id": None}]
+    entries += [{**entries[0], "user_id": 5, "valid_to": day("02-01")}]
+    rides = [trip(1, f"03-{n:02}", receipts=2, coupon_id=7, coupon_amount=1) for n in (1, 10, 20, 28, 29)]
+    trips = curated(spark, trips=[*rides, trip(3, "03-05"), trip(4, "03-06"), trip(9, "03-06")]).rides
+    (found,) = experiments.offer_lift(frame(spark, COUPON_OFFERS, entries), trips).collect()
+    assert tuple(found) == pytest.approx((7, 2, 2, 1, 4, 1, 2, 2, 4, 4, 8))
+
+
 def test_models_run_on_empty_tables(spark, empty_folder):
     def count(query) -> int:
         return query(spark, empty_folder).count()
