@@ -108,7 +108,8 @@ def decode(model: Crf, texts: Sequence[str]) -> list[list[Span]]:
     for first, last in zip(np.flatnonzero(tags % 2), np.flatnonzero((tags > 0) & ~goes_on)):
         row = tokens.row[first]
         origin = tokens.characters.starts[row]
-        spans[row].append((model.kinds[tags[first] // 2], int(tokens.start[first] - origin), int(tokens.end[last] - origin)))
+        start, end = int(tokens.start[first] - origin), int(tokens.end[last] - origin)
+        spans[row].append((model.kinds[tags[first] // 2], start, end))
     return spans
 
 

@@ -35,7 +35,7 @@ class OverlapRule:
 
     def __post_init__(self) -> None:
         placements = [
-            {start + step for step in _ones(mask)} for mask in self.masks for start in range(self.window - len(mask) + 1)
+            {at + step for step in _ones(mask)} for mask in self.masks for at in range(self.window - len(mask) + 1)
         ]
         for changed in itertools.combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
@@ -132,10 +132,11 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _matching_windows(differs: Column, width: Column, allowed: Column, reach: int) -> Column:
-    """The ``shift`` and ``substitutions`` of each window of a context that lies inside both texts and is close enough."""
+    """``shift`` and ``substitutions`` of each window of a context that lies inside both texts and is close enough."""
 
     def window(shift: Column) -> Column:
         substitutions = F.aggregate(F.slice(differs, shift + 1, width), F.lit(0), lambda total, one: total + one)
         return F.struct(shift.alias("shift"), substitutions.alias("substitutions"))
 
-    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(reach)), window), lambda one: one["substitutions"] <= allowed)
+    windows = F.transform(F.sequence(F.lit(0), F.lit(reach)), window)
+    return F.filter(windows, lambda one: one["substitutions"] <= allowed)

@@ -50,7 +50,8 @@ def with_personal_data(docs: DataFrame, tagger: crf.Crf) -> DataFrame:
 
 def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
     """The text with each span replaced by its kind in brackets. Spans that overlap give one mark."""
-    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*[span[name] for name in ("start", "end", "kind")])))
+    fields = ("start", "end", "kind")
+    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*[span[name] for name in fields])))
 
     def mask(done: Column, span: Column) -> Column:
         between = F.substring(text, done["end"] + 1, span["start"] - done["end"])

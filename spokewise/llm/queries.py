@@ -83,7 +83,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def graded_ratings(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from the two flags of a label: junk, readable but toxic, or clean."""
     readable = F.when(F.col("toxic") == 1, READABLE).otherwise(CLEAN)
-    return labels.select("doc_id", F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable).alias("grade"))
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:

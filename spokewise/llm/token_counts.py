@@ -89,7 +89,7 @@ def _check_supported(definition: dict) -> None:
     refused = {
         "a model other than BPE": model["type"] != "BPE",
         "a normalizer": definition["normalizer"],
-        "another split than the byte-level one": splitter.get("type") != "ByteLevel" or splitter.get("use_regex") is False,
+        "another split": splitter.get("type") != "ByteLevel" or splitter.get("use_regex") is False,
         "a prefix space": splitter.get("add_prefix_space"),
         "word markers": model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"),
         "merges that may be skipped": model.get("dropout") or model.get("ignore_merges"),

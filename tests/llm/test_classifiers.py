@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from spokewise.llm import quality, toxicity
 from spokewise.llm.training import labelled_sample
@@ -76,7 +75,8 @@ def test_ftrl_equals_the_published_update_rule():
         for at, before in weights.items():
             z[at] += error - (math.sqrt(n[at] + error**2) - math.sqrt(n[at])) / 0.5 * before
             n[at] += error**2
-    weights, bias = toxicity.ftrl(np.array([len(each) for each in examples]), np.concatenate(examples), marks, 12, settings)
+    lengths = np.array([len(example) for example in examples])
+    weights, bias = toxicity.ftrl(lengths, np.concatenate(examples), marks, 12, settings)
     assert [*weights, bias] == pytest.approx([weight(at) for at in range(13)])
     assert weights[0] > 0
     assert (weights == 0).sum() >= 3
@@ -97,7 +97,8 @@ def test_ordinal_loss_and_gradient_equal_the_plain_formula():
 
     def plain(step: float) -> float:
         cuts = np.array([-np.inf, *thresholds * (1 - step), np.inf])
-        return -np.log(1 / (1 + np.exp(cuts[ranks] - scores - step)) - 1 / (1 + np.exp(cuts[ranks + 1] - scores - step))).sum()
+        reaches, exceeds = (1 / (1 + np.exp(cuts[rank] - scores - step)) for rank in (ranks, ranks + 1))
+        return -np.log(reaches - exceeds).sum()
 
     loss, by_score, by_threshold = quality.ordinal_loss(scores, thresholds, ranks)
     assert loss == pytest.approx(plain(0))

@@ -30,7 +30,7 @@ def overlaps_by_brute_force(text: str, item: str) -> bool:
 def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     item = prose("item", 13)
     changes = [places for count in (0, 1, 2, 3) for places in itertools.combinations(range(13), count)]
-    texts = [f"{prose(number, 5)} {substituted(item, places)} {prose(-number, 5)}" for number, places in enumerate(changes)]
+    texts = [f"{prose(n, 5)} {substituted(item, places)} {prose(-n, 5)}" for n, places in enumerate(changes)]
     found = decontamination.find_overlaps(documents(spark, texts), benchmark(spark, [item]))
     assert values(found, "doc_id", "start", "end", "item_start", "substitutions") == [
         (number, 5, 18, 0, len(places)) for number, places in enumerate(changes) if len(places) <= 2
@@ -41,7 +41,7 @@ def test_overlaps_equal_brute_force_on_texts_of_two_words(spark):
     chance = random.Random(0)
     texts, items = ([" ".join(chance.choices("ab", k=chance.randint(13, 22))) for _ in range(n)] for n in (60, 8))
     found = decontamination.find_overlaps(documents(spark, texts), benchmark(spark, items))
-    expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlaps_by_brute_force(text, item)]
+    expected = [(d, i) for d in range(60) for i in range(8) if overlaps_by_brute_force(texts[d], items[i])]
     assert 50 < len(expected) < 400
     assert sorted(set(values(found, "doc_id", "item_id"))) == expected
 

@@ -12,12 +12,14 @@ from tests.plans import plan_of
 
 def compare(spark, one, other, *measures, scale=fingerprints.SCALE):
     pair = spark.createDataFrame([(one, other)], "one string, other string").coalesce(1)
-    return tuple(pair.select(sketch("one", scale).alias("a"), sketch("other", scale).alias("b")).select(*measures).first())
+    sketches = pair.select(sketch("one", scale).alias("a"), sketch("other", scale).alias("b"))
+    return tuple(sketches.select(*measures).first())
 
 
 def test_at_scale_one_the_measures_are_exact(spark):
     text = prose(1, 104)
-    found = compare(spark, text, substituted(text.upper(), [50]), resemblance("a", "b"), containment("a", "b", 1), scale=1)
+    edited = substituted(text.upper(), [50])
+    found = compare(spark, text, edited, resemblance("a", "b"), containment("a", "b", 1), scale=1)
     assert found == (95 / 105, 95 / 100)
 
 
@@ -38,9 +40,11 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
 
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     words = prose(1, 400).split()
-    cuts = [(" ".join(words[:n]), " ".join(words[: n // 2 + 2]), " ".join(words[n // 2 - 2 : n])) for n in (6, 8, 12, 400)]
+    halves = [(words[:n], words[: n // 2 + 2], words[n // 2 - 2 : n]) for n in (6, 8, 12, 400)]
+    cuts = [tuple(map(" ".join, parts)) for parts in halves]
     parts = spark.createDataFrame(cuts, "whole string, head string, tail string")
-    assert values(parts.select((merge(sketch("head"), sketch("tail")) == sketch("whole")).alias("same")), "same") == [True] * 4
+    same = merge(sketch("head"), sketch("tail")) == sketch("whole")
+    assert values(parts.select(same.alias("same")), "same") == [True] * 4
 
 
 def test_containment_in_a_collection(spark):

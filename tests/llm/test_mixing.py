@@ -24,7 +24,7 @@ def schedule_by_hand(weights: dict, supplies: dict) -> list[tuple]:
     shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
     served, stream = Counter(), []
     while True:
-        windows = [(math.ceil((served[name] + 1) / share), name, served[name] // share) for name, share in shares.items()]
+        windows = [(math.ceil((served[name] + 1) / w), name, served[name] // w) for name, w in shares.items()]
         deadline, source, release = min(window for window in windows if window[2] <= len(stream))
         if served[source] == supplies[source]:
             return stream
@@ -43,7 +43,8 @@ def test_the_stream_is_earliest_deadline_first_and_never_a_block_off(spark, weig
     for slot, source, _, release, deadline in stream:
         served[source] += 1
         assert release <= slot < deadline
-        assert all(abs(served[name] - Fraction((slot + 1) * weights[name], sum(weights.values()))) < 1 for name in weights)
+        cycles = Fraction(slot + 1, sum(weights.values()))
+        assert all(abs(served[name] - cycles * weight) < 1 for name, weight in weights.items())
 
 
 def test_pieces_fill_their_blocks_and_add_up_to_their_documents(spark):

@@ -36,7 +36,12 @@ def example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
     chance = random.Random(seed)
     name = prose(f"name {seed}", 2).title()
     kind, cue, value = chance.choice(
-        [("person", "Dr. ", name), ("badge", "", f"{chance.randrange(100, 999)}/XQ"), (None, "So. ", name), (None, "", "12")]
+        [
+            ("person", "Dr. ", name),
+            ("badge", "", f"{chance.randrange(100, 999)}/XQ"),
+            (None, "So. ", name),
+            (None, "", "12"),
+        ]
     )
     before = f"{prose(seed, chance.randint(1, 6))} {cue}"
     return f"{before}{value} {prose(-seed, 3)}", [(kind, len(before), len(before + value))] if kind else []

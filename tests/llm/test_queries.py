@@ -49,7 +49,8 @@ def test_archived_pages_have_their_sizes(spark, sample_folder, sample):
 
 
 def test_shards_list_every_document_and_grow_only_into_the_new_one(spark, sample_folder, sample):
-    found = values(queries.document_shards(spark, sample_folder), "doc_id", "size", "text_crc32", "shard", "grown_shard")
+    sharded = queries.document_shards(spark, sample_folder)
+    found = values(sharded, "doc_id", "size", "text_crc32", "shard", "grown_shard")
     texts = sample("SELECT doc_id, encode(text) FROM documents ORDER BY doc_id")
     assert [row[:3] for row in found] == [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts]
     assert {grown for *_, shard, grown in found if grown != shard} == {8}

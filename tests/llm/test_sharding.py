@@ -47,7 +47,8 @@ def test_places_depend_neither_on_partitioning_nor_on_order(spark):
     assert_gapless(assign_shards(rows))
     expected = values(assign_shards(rows), "doc_id", "shard", "slot")
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert values(assign_shards(rows.orderBy(F.desc("doc_id")).repartition(5)), "doc_id", "shard", "slot") == expected
+        rearranged = rows.orderBy(F.desc("doc_id")).repartition(5)
+        assert values(assign_shards(rearranged), "doc_id", "shard", "slot") == expected
 
 
 def test_one_key_with_all_rows_is_numbered_by_all_tasks(spark):

@@ -33,7 +33,8 @@ def mixed_corpus() -> list[str]:
     chain = [" ".join(prose("chain", 300).split()[start : start + 104]) for start in range(0, 100, 10)]
     borderline = [prose(f"pair {pair}", words) for pair in range(20) for words in (104, 84 - pair % 2)]
     quoting = [f"{prose('passage', 60)} {prose(f'quoting {n}', 40)}" for n in range(80)]
-    texts = [*crowd, *crowd[:3] * 20, *chain, *borderline, *quoting, *[prose(n, 50) for n in range(40)], "Hi you", "hi  YOU"]
+    unrelated = [prose(n, 50) for n in range(40)]
+    texts = [*crowd, *crowd[:3] * 20, *chain, *borderline, *quoting, *unrelated, "Hi you", "hi  YOU"]
     return chance.sample(texts, len(texts))
 
 

@@ -67,7 +67,7 @@ def test_random_merge_lists_give_the_counts_of_merging_by_hand(seed):
 
     def by_hand(piece: bytes) -> int:
         parts = [bytes([byte]) for byte in piece]
-        while found := [(merges.index(pair), at) for at, pair in enumerate(itertools.pairwise(parts)) if pair in merges]:
+        while found := [(merges.index(two), at) for at, two in enumerate(itertools.pairwise(parts)) if two in merges]:
             _, at = min(found)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return len(parts)

@@ -45,7 +45,8 @@ def test_pages_come_back_byte_for_byte_from_files_with_dictionaries(spark, tmp_p
     assert len(files) > 1
     assert files[0].read_bytes().startswith(DICTIONARY_FRAME)
     found = warc.read_records(spark, folder).collect()
-    assert sorted((int(row.headers["page-id"]), row.headers["warc-target-uri"], row.payload.decode()) for row in found) == pages
+    read_back = [(int(row.headers["page-id"]), row.headers["warc-target-uri"], row.payload.decode()) for row in found]
+    assert sorted(read_back) == pages
     assert all(row.payload_digest == base64.b32encode(hashlib.sha1(row.payload).digest()).decode() for row in found)
 
 
