@@ -17,6 +17,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """``path`` with the scheme and authority under which Spark would find it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
