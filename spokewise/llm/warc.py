@@ -6,10 +6,11 @@ and not on the size of an archive. A file is read by one task.
 
 import io
 import itertools
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokewise.llm.columns import or_empty
 from spokewise.llm.warc_format import BLANK_LINE, base32, format_record, read_archive, start_archive
 from spokewise.session import stash
+from spokewise.sources.files import Files
 
 FILE_BYTES = 256 << 20
 MAX_RECORD_BYTES = 1 << 30
@@ -119,9 +121,11 @@ def write_pages(pages: DataFrame, folder: str, captured: datetime | None = None,
 
     Each file appears by a rename once it is complete, under a name that a repeated task would give it too.
     """
-    system, path = _locate(folder)
-    if system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+    files = Files(pages.sparkSession, folder)
+    if files.names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
+    folder = files.qualified(folder)
+    system, path = _locate(folder)
     system.create_dir(path)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -151,10 +155,8 @@ def write_pages(pages: DataFrame, folder: str, captured: datetime | None = None,
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location as Spark spells it, that is without escapes."""
-    if not urlsplit(location).scheme:
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+    """The file system and path of a location as Spark spells it: with a Hadoop scheme and without escapes."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
 def _page_record(
