@@ -31,6 +31,11 @@ def text_size() -> Column:
     return F.octet_length(or_empty("text")).cast("long") + 1
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size``, saved, which is all that scheduling needs of the texts."""
+    return stash(docs.select("doc_id", "source", text_size().alias("size")))
+
+
 def damped_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> dict[str | None, int]:
     """Weights that keep large sources from dominating, without asking more of a small one than it has.
 
@@ -71,19 +76,15 @@ def schedule_sources(
     weight have no slot. Equal deadlines go to the source whose name sorts first. Repeated rows are scheduled each,
     ``doc_id`` may be null, and an empty table gives no rows.
     """
-    names = sorted(source for source in weights if source is not None)
-    quotas = _quotas([*(weights[name] for name in names), weights.get(None, 0)])
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    lane = F.when(position > 0, position - 1).otherwise(len(names)).cast("int")
-    packed = pack(docs, lane=lane, size=_size(size))
+    quotas = _quotas([*(weights[name] for name in _names(weights)), weights.get(None, 0)])
+    packed = pack(docs, lane=_lane(weights), size=_size(size), draw=_draw(_size(size), seed))
     cycle = stash(_one_cycle(docs.sparkSession, quotas))
 
     start, end = F.col("offset"), F.col("offset") + F.col("size")
     blocks = F.sequence(quotient(start, block_size), quotient(end - 1, block_size))
-    pieces = _with_slots(with_offsets(packed, "lane", seed).withColumn("block", F.explode(blocks)), cycle, quotas)
+    pieces = _with_slots(with_offsets(packed, "lane").withColumn("block", F.explode(blocks)), cycle, quotas)
 
     supplies = packed.select("lane", "size").unionByName(cycle.select("lane", F.lit(0).alias("size")))
     first_lacking = supplies.groupBy("lane").agg(quotient(F.sum("size") + block_size - 1, block_size).alias("block"))
@@ -104,11 +105,34 @@ def schedule_sources(
     return unpack(pieces, added)
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, int], block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that begin inside the mix which ``schedule_sources`` lays out."""
-    wrapped = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=text_size(), text=F.xxhash64("text"))
-    pieces = schedule_sources(wrapped, weights, block_size, F.col("size"))
-    return pieces.where(F.col("in_mix") & (F.col("piece_start") == 0)).select("row.*")
+def mix_sources(
+    docs: DataFrame, weights: Mapping[str | None, int] | None = None, block_size: int = BLOCK_SIZE, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that begin inside the mix; by default that of the ``damped_weights``.
+
+    Only ids and sizes are scheduled. That gives each source a last document, and the texts are filtered against it
+    without a shuffle. Repeated rows therefore stay or go together.
+    """
+    sized, size = document_sizes(docs), F.col("size")
+    weights = damped_weights(sized, size=size) if weights is None else weights
+    mixed = schedule_sources(sized, weights, block_size, size, seed).where("in_mix")
+    last = dict(mixed.groupBy(_lane(weights)).agg(F.max(_draw(size, seed))).collect())
+    last_draws = F.array(*[F.lit(last.get(lane)).cast("long") for lane in range(len(_names(weights)) + 1)])
+    return docs.where(_draw(text_size(), seed) <= last_draws[_lane(weights)])
+
+
+def _names(weights: Mapping[str | None, int]) -> list[str]:
+    return sorted(source for source in weights if source is not None)
+
+
+def _lane(weights: Mapping[str | None, int]) -> Column:
+    """The number of a row's source among the named ones; the next number for all others."""
+    position = F.array_position(F.lit(_names(weights)).cast("array<string>"), F.col("source").cast("string"))
+    return F.when(position > 0, position - 1).otherwise(len(_names(weights))).cast("int")
+
+
+def _draw(size: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", size)
 
 
 def _size(size: Column | None) -> Column:

@@ -1,36 +1,26 @@
 """Laying the rows of each group end to end, without giving any group to one task."""
 
-import re
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.windows import running_total
+
 RANGES_PER_PARTITION = 8
 
 
-def with_offsets(rows: DataFrame, group: str, seed: int = 0) -> DataFrame:
-    """Add ``offset``, the total ``size`` of the rows that come earlier in the same ``group``, which is never null.
+def with_offsets(rows: DataFrame, group: str) -> DataFrame:
+    """Add ``offset``, the total ``size`` of the rows with a lower ``draw`` in the same ``group``, which is never null.
 
-    Rows are ordered by a hash of ``row``, the struct that ``pack`` makes, leaving out maps and variants, which Spark
-    cannot compare. The leading bits of the hash cut each group into even ranges, so no sampling is needed and a
-    repeated task sees the same ranges. Rows are added up within their range and shifted by the totals of earlier
-    ranges. The number of ranges does not affect the result.
+    ``draw`` is a 64-bit hash, and rows that tie on it follow each other. Its leading bits cut each group into even
+    ranges, so no sampling is needed and a repeated task sees the same ranges. Rows are added up within their range and
+    shifted by the totals of earlier ranges. The number of ranges does not affect the result.
     """
-    values = [
-        F.col("row")[field.name]
-        for field in rows.schema["row"].dataType
-        if not re.search(r"\b(map<|variant(?!:))", field.dataType.simpleString())
-    ]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = (RANGES_PER_PARTITION * partitions).bit_length()
-    ranged = rows.withColumn("draw", F.xxhash64(F.lit(seed), F.lit(group), *values))
-    ranged = ranged.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    earlier_ranges = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = rows.withColumn("range", F.shiftright("draw", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
     shifts = (
         ranged.groupBy(group, "range")
         .agg(F.sum("size").alias("size"))
-        .select(group, "range", F.coalesce(F.sum("size").over(earlier_ranges), F.lit(0)).alias("shift"))
+        .select(group, "range", (running_total("size", [group], "range") - F.col("size")).alias("shift"))
     )
-    so_far = Window.partitionBy(group, "range").orderBy("draw", *values).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("shift") + F.sum("size").over(so_far) - F.col("size")
+    offset = F.col("shift") + running_total("size", [group, "range"], "draw") - F.col("size")
     return ranged.join(shifts.hint("shuffle_hash"), [group, "range"]).select(*rows.columns, offset.alias("offset"))

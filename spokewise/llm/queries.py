@@ -58,7 +58,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in a training stream that damps the largest sources."""
-    sized = stash(read_table(spark, folder, "documents").select("doc_id", "source", mixing.text_size().alias("size")))
+    sized = mixing.document_sizes(read_table(spark, folder, "documents"))
     weights = mixing.damped_weights(sized, size=F.col("size"))
     return mixing.schedule_sources(sized, weights, size=F.col("size"))
 

@@ -6,6 +6,7 @@ gives up only its own.
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from spokewise.llm.offsets import with_offsets
 
 EIGHT_EVEN_SHARDS = (1.0,) * 8
 
+_UNHASHABLE = re.compile(r"\b(map<|variant\b(?!:))")
+
 
 def shard_of(key: ColumnOrName, weights: Sequence[float]) -> Column:
     """The shard of ``key``, from 0. Each shard gets a share of the keys in proportion to its weight.
@@ -42,7 +45,8 @@ def assign_shards(rows: DataFrame, weights: Sequence[float] = EIGHT_EVEN_SHARDS,
     tasks even if one key holds most rows. Input columns named ``shard`` or ``slot`` are replaced.
     """
     placed = pack(rows, shard=shard_of(key, weights), size=F.lit(1))
-    numbered = with_offsets(placed, "shard")
+    hashable = [F.col("row")[name] for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    numbered = with_offsets(placed.withColumn("draw", F.xxhash64(*hashable)), "shard")
     return unpack(numbered, {"shard": F.col("shard"), "slot": F.col("offset")})
 
 

@@ -66,6 +66,13 @@ def test_the_mix_keeps_the_target_shares_and_pools_unnamed_sources(spark):
     assert (kept["hot"], kept["rare"], kept["unnamed"] + kept[None], kept["unwanted"]) == (105, 50, 50, 0)
 
 
+def test_the_kept_documents_are_those_that_the_schedule_has_in_the_mix(spark):
+    chance = random.Random(1)
+    docs, weights = corpus(spark, {"a": 150, "b": 40}, lambda: chance.randrange(300)), {"a": 3, "b": 2}
+    scheduled = values(schedule_sources(docs, weights, 100, seed=5).where("in_mix AND piece_start = 0"), "doc_id")
+    assert values(mix_sources(docs, weights, 100, seed=5), "doc_id") == scheduled
+
+
 def test_a_weighted_source_without_documents_ends_the_mix_at_its_first_slot(spark):
     assert mix_sources(corpus(spark, {"a": 9}), {"a": 3, "missing": 1}, block_size=1).count() == 3
 
