@@ -11,14 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.arrays import mix, sigmoid, tally
 from spokewise.llm.columns import pack, unpack
-from spokewise.llm.texts import Tokens, as_lists, over_texts, pairs
-from spokewise.llm.training import labelled_sample, minimize
+from spokewise.llm.texts import Tokens, over_texts, pairs
+from spokewise.llm.training import Examples, collect_examples, labelled_sample, minimize
 
 FEATURE_BITS = 17
 LEAST_CHANCE = 0.5
@@ -52,20 +51,11 @@ def fit_quality(
     """
     settings = settings or OrdinalSettings()
     sample, _ = labelled_sample(docs, ratings, column, settings.max_examples, settings.max_bytes)
-
-    def vectors(texts: list[str]) -> pa.Array:
-        rows, features, values = _features(texts)
-        cells = pa.StructArray.from_arrays([features.astype(np.int32), values.astype(np.float32)], ["at", "value"])
-        return as_lists(len(texts), rows, cells)
-
-    vector = over_texts(vectors, "array<struct<at: int, value: float>>", "text")
-    examples = sample.select("draw", "label", vector.alias("vector")).toArrow().sort_by("draw")
-    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
+    examples = collect_examples(sample, _features)
+    grades, ranks = np.unique(examples.labels, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(np.zeros(1 << FEATURE_BITS), tuple(grades.tolist()), ())
-    cells = examples["vector"].combine_chunks()
-    features, values = (part.to_numpy() for part in cells.flatten().flatten())
-    weights, thresholds = _fit(pc.list_parent_indices(cells).to_numpy(), features, values, ranks, settings)
+    weights, thresholds = _fit(examples._replace(labels=ranks), settings)
     return QualityModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
 
 
@@ -137,10 +127,9 @@ def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return rows, features, np.sqrt(counts / np.bincount(rows, counts)[rows])
 
 
-def _fit(
-    rows: np.ndarray, features: np.ndarray, values: np.ndarray, ranks: np.ndarray, settings: OrdinalSettings
-) -> tuple[np.ndarray, np.ndarray]:
+def _fit(examples: Examples, settings: OrdinalSettings) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds. Gaps between thresholds are fitted as logarithms, which keeps them in order."""
+    rows, features, values, ranks = examples
     dimension, features = 1 << FEATURE_BITS, features.astype(np.intp)
 
     def steps_of(parameters: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Toxicity scores from logistic regression trained by FTRL-proximal (McMahan et al. 2013).
 
-A text is the set of its hashed words, word stems, bigrams and skip-grams. Hashes keep all 64 bits, since a long clean
-text would otherwise soon collide with an insult. Every feature has a learning rate of its own, so rare words are
+A text's features are its hashed words, word stems, bigrams and skip-grams. Hashes keep all 64 bits, since a long
+clean text would otherwise soon collide with an insult. Every feature has a learning rate of its own, so rare words are
 learned from few examples, and the L1 term leaves most weights at exactly zero. The rest are broadcast for scoring.
 """
 
@@ -12,17 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.arrays import HashIndex, sigmoid, spread, starts_of, tally
 from spokewise.llm.texts import Tokens, as_lists, over_texts, pairs
-from spokewise.llm.training import labelled_sample
+from spokewise.llm.training import Examples, collect_examples, labelled_sample
 
 # Neighbours, and words with one or two others between them.
 PAIR_DISTANCES = (1, 2, 3)
 STEM_LETTERS = (4, 5, 6)
+# A feature's value grows with the logarithm of its count up to here, so that length alone cannot raise a score.
+SATURATING_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class FtrlSettings:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 3.0
     l2: float = 0.01
     epochs: int = 10
     batch_examples: int = 8
@@ -71,16 +72,7 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
 
     features = _admitted_features(sample, sampled, settings)
-
-    def coordinates(texts: list[str]) -> pa.Array:
-        rows, present = _present(texts, HashIndex(features))
-        return as_lists(len(texts), rows, present.astype(np.int32))
-
-    examples = sample.select("draw", "label", over_texts(coordinates, "array<int>", "text").alias("present"))
-    examples = examples.toArrow().sort_by("draw")
-    present = examples["present"].combine_chunks()
-    lengths = pc.list_value_length(present).to_numpy()
-    weights, bias = ftrl(lengths, present.flatten().to_numpy(), examples["label"].to_numpy(), len(features), settings)
+    weights, bias = ftrl(collect_examples(sample, lambda texts: _vectors(texts, features)), len(features), settings)
     # The sample holds the labels in other proportions than the data.
     correction = prior - math.log((sampled[1] + 1) / (sampled[0] + 1))
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias + correction)
@@ -95,16 +87,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: list[str]) -> pa.Array:
         features, weights, intercept = shared.value
-        rows, present = _present(texts, HashIndex(features))
-        return pa.array(sigmoid(intercept + np.bincount(rows, weights[present], len(texts))))
+        rows, coordinates, values = _vectors(texts, features)
+        return pa.array(sigmoid(intercept + np.bincount(rows, weights[coordinates] * values, len(texts))))
 
     return docs.withColumn("toxicity", over_texts(score, "double", "text"))
 
 
-def ftrl(
-    lengths: np.ndarray, present: np.ndarray, labels: np.ndarray, dimension: int, settings: FtrlSettings
-) -> tuple[np.ndarray, float]:
-    """The weights and intercept for examples whose ``present`` coordinates lie end to end."""
+def ftrl(examples: Examples, dimension: int, settings: FtrlSettings) -> tuple[np.ndarray, float]:
+    """The weights and the intercept after some passes over the shuffled examples."""
     z, n = np.zeros(dimension + 1), np.zeros(dimension + 1)
     l1 = np.append(np.full(dimension, settings.l1), 0.0)
 
@@ -113,15 +103,18 @@ def ftrl(
         return -excess / ((settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2)
 
     # The intercept is one more coordinate, present in every example.
-    present, lengths = np.insert(present, starts_of(lengths), dimension), lengths + 1
-    starts, random = starts_of(lengths), np.random.default_rng(0)
+    lengths = np.bincount(examples.rows, minlength=len(examples.labels))
+    coordinates = np.insert(examples.features, starts_of(lengths), dimension)
+    values = np.insert(examples.values, starts_of(lengths), 1)
+    starts, random = starts_of(lengths + 1), np.random.default_rng(0)
     for _ in range(settings.epochs):
-        for batch in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / settings.batch_examples)):
-            example, nth = spread(lengths[batch])
-            active, cell = np.unique(present[starts[batch][example] + nth], return_inverse=True)
+        for batch in np.array_split(random.permutation(len(starts)), math.ceil(len(starts) / settings.batch_examples)):
+            example, nth = spread(lengths[batch] + 1)
+            cells = starts[batch][example] + nth
+            active, which = np.unique(coordinates[cells], return_inverse=True)
             weights = weights_at(active)
-            errors = sigmoid(np.bincount(example, weights[cell])) - labels[batch]
-            gradient = np.bincount(cell, errors[example])
+            errors = sigmoid(np.bincount(example, weights[which] * values[cells])) - examples.labels[batch]
+            gradient = np.bincount(which, errors[example] * values[cells])
             z[active] += gradient - weights * (np.sqrt(n[active] + gradient**2) - np.sqrt(n[active])) / settings.alpha
             n[active] += gradient**2
     weights = weights_at(np.arange(dimension + 1))
@@ -138,12 +131,12 @@ def _grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*kinds)))
 
 
-def _present(texts: Sequence[str], index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The row and coordinate of each indexed feature that a text has, once, in row order."""
+def _vectors(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, coordinate and value of each text's sparse vector over the sorted hashes ``features``."""
     rows, hashes = _grams(texts)
-    matched, coordinates = index.match(hashes)
-    cells, _ = tally(rows[matched] << 32 | coordinates)
-    return cells >> 32, cells & 0xFFFFFFFF
+    matched, coordinates = HashIndex(features).match(hashes)
+    cells, counts = tally(rows[matched] << 32 | coordinates)
+    return cells >> 32, cells & 0xFFFFFFFF, 1 + np.log(counts.clip(max=SATURATING_COUNT))
 
 
 def _admitted_features(sample: DataFrame, sampled: dict[int, int], settings: FtrlSettings) -> np.ndarray:

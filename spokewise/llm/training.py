@@ -5,10 +5,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.columns import or_empty
+from spokewise.llm.texts import as_lists, over_texts
 from spokewise.session import stash
 
 MAX_LABELS = 100
@@ -23,6 +26,15 @@ class Sample(NamedTuple):
     population: dict[int, int]
 
 
+class Examples(NamedTuple):
+    """The cells of sparse vectors, in row order, and the label of each row."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_examples: int, max_bytes: int) -> Sample:
     """At most ``max_examples`` labelled documents with about ``max_bytes`` of text, drawn by a hash of their id.
 
@@ -45,7 +57,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
     place = F.lit(0.0)
     for label, count in population.items():
         place = F.when(F.col("label") == label, draw * count).otherwise(place)
-    chosen = labelled.withColumn("place", place).orderBy("place", "doc_id").limit(max_examples)
+    # About n rows of a label have a place below n, so the filter spares the sort all that cannot be chosen.
+    chosen = labelled.where(place < 2 * max_examples + 100).orderBy(place, "doc_id").limit(max_examples)
     rows = stash(
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
@@ -57,6 +70,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
     return Sample(rows.where(F.pmod("draw", 1 << 32) < max_bytes / size * (1 << 32)), population)
 
 
+def collect_examples(sample: DataFrame, vectors: Callable[[list[str]], tuple[np.ndarray, ...]]) -> Examples:
+    """The rows of a ``Sample`` as the cells (row, feature and value) that ``vectors`` makes of them in the tasks."""
+
+    def as_arrow(texts: list[str]) -> pa.Array:
+        rows, features, values = vectors(texts)
+        cells = pa.StructArray.from_arrays([features.astype(np.int32), values.astype(np.float32)], ["at", "value"])
+        return as_lists(len(texts), rows, cells)
+
+    vector = over_texts(as_arrow, "array<struct<at: int, value: float>>", "text")
+    table = sample.select("draw", "label", vector.alias("vector")).toArrow().sort_by("draw")
+    cells = table["vector"].combine_chunks()
+    columns = (pc.list_parent_indices(cells), *cells.flatten().flatten(), table["label"])
+    return Examples(*[column.to_numpy() for column in columns])
+
+
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int, tolerance: float = 1e-6
 ) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from spokewise.llm import quality, toxicity
-from spokewise.llm.training import labelled_sample
+from spokewise.llm.training import Examples, labelled_sample
 from spokewise.llm.toxicity import FtrlSettings
 from tests.building import values
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, odd_documents, prose
@@ -75,8 +75,8 @@ def test_ftrl_equals_the_published_update_rule():
         for at, before in weights.items():
             z[at] += error - (math.sqrt(n[at] + error**2) - math.sqrt(n[at])) / 0.5 * before
             n[at] += error**2
-    lengths = np.array([len(example) for example in examples])
-    weights, bias = toxicity.ftrl(lengths, np.concatenate(examples), marks, 12, settings)
+    rows = np.repeat(np.arange(80), [len(example) for example in examples])
+    weights, bias = toxicity.ftrl(Examples(rows, np.concatenate(examples), np.ones(len(rows)), marks), 12, settings)
     assert [*weights, bias] == pytest.approx([weight(at) for at in range(13)])
     assert weights[0] > 0
     assert (weights == 0).sum() >= 3
