@@ -5,16 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 22
+MAX_WORDS = 1 << 20
+
 _BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+_SPARE_WORDS = 1 << 14
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, column: str, words: int = FILTER_WORDS) -> DataFrame:
+def possibly_among(rows: DataFrame, keys: DataFrame, column: str, max_words: int = MAX_WORDS) -> DataFrame:
     """All ``rows`` whose 64-bit hash ``column`` occurs in ``keys``, and a few others.
 
-    Each key sets four bits in one of ``words`` 64-bit words, so the broadcast never has more rows than that, however
-    many keys there are. About 1% of the other rows pass at five keys per word.
+    Each key sets four bits in one of at most ``max_words`` 64-bit words, so the broadcast never has more rows than
+    that. Below 1% of the other rows pass, until the keys outgrow the filter. ``keys`` are read twice.
     """
+    words = min(max_words, _SPARE_WORDS + keys.count() // _KEYS_PER_WORD)
     word = F.pmod(F.shiftright(column, 6 * _BITS_PER_KEY), words)
     one = F.lit(1).cast("long")
     places = [F.shiftright(column, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
