@@ -73,7 +73,9 @@ def _classes(
     """The ``key`` of each row's text, and for each key its ``class_id``, ``n_links`` and whether it ``leads_class``."""
     signed = stash(_signed(docs, settings))
     sets = stash(
-        signed.groupBy("key", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        signed.groupBy("key", "n_shingles", "signature").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
     )
     checked = stash(check(_neighbourhoods(docs, sets, _candidates(sets, settings)), settings))
     links = checked.groupBy("key").agg(F.sum("links").alias("links"))
@@ -274,6 +276,15 @@ def _compare(members: DataFrame, settings: JoinSettings, active_blocks: Column |
         .withColumn("block", F.when(active, F.pmod(lot, leading)).otherwise(leading + F.pmod(lot, trailing)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), leading + F.when(active, trailing).otherwise(0) - 1)))
         .select("hood", first.alias("first"), second.alias("second"), "block", "key", "copies", "text")
-        .groupBy("hood", "first", "second")
+        .transform(_deal_tiles)
+        .groupBy("task", "hood", "first", "second")
         .applyInArrow(compare, "key long, links long, root long, anchored boolean")
     )
+
+
+def _deal_tiles(tiles: DataFrame) -> DataFrame:
+    """Deal each neighbourhood's tiles to the tasks in turn; by hash, some tasks would get several and others none."""
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.shiftright(F.col("second") * (F.col("second") + 1), 1) + F.col("first")
+    dealt = tiles.withColumn("task", F.pmod(F.pmod("hood", tasks) + number, tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task")
