@@ -4,17 +4,21 @@ Tiles of the grid are solved independently, each small enough for one task. Only
 at tile borders form a graph, which is then contracted with joins until no link is left.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.in_task import lowest_connected
+from spokewise.operators.in_task import lowest_connected, star_forests
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
-from spokewise.session import checkpoint
+from spokewise.session import checkpoint, stash
 
 TILE_CELLS = 1024
+LINKS_AT_ONCE = 1_000_000
 
 # A cell's number is (cell_y << 32) + cell_x + 2**31, so numbers sort by row and then by column.
 _ROW = 1 << 32
@@ -41,15 +45,20 @@ def grid_components(cells: DataFrame, reach_x: int, reach_y: int, tile_cells: in
     )
 
 
-def connected_roots(links: DataFrame) -> DataFrame:
+def connected_roots(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for each linked node that is not a root itself.
 
-    ``links`` has two columns of node numbers. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until each component is a star.
+    ``links`` has two columns of node numbers. Tasks first contract the links that they read, ``links_at_once`` at a
+    time. The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    then alternate until each component is a star.
     """
-    one, other = (F.col(name) for name in links.columns)
-    edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("peer"))
-    edges = checkpoint(edges.distinct())
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, peers in star_forests((np.column_stack(batch.columns) for batch in batches), links_at_once):
+            yield pa.record_batch({"node": nodes, "peer": peers})
+
+    saved = stash(links.select(*[F.col(name).cast("long") for name in links.columns]))
+    edges = stash(saved.coalesce(1 + saved.count() // links_at_once).mapInArrow(contract, "node long, peer long"))
     while not _is_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")

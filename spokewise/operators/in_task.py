@@ -1,6 +1,7 @@
 """The NumPy steps that run inside Spark tasks, each on a piece of bounded size."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -30,6 +31,17 @@ def lowest_linked(count: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:
     return parent
 
 
+def star_forests(links: Iterator[np.ndarray], at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For about ``at_once`` of the two-column ``links`` at a time, their nodes and the lowest that each is tied to."""
+    for first in links:
+        held = [first]
+        while sum(map(len, held)) < at_once and (more := next(links, None)) is not None:
+            held.append(more)
+        nodes, ends = np.unique(np.concatenate(held), return_inverse=True)
+        roots = nodes[lowest_linked(len(nodes), *ends.reshape(-1, 2).T)]
+        yield nodes[nodes != roots], roots[nodes != roots]
+
+
 def weighted_centres(points: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to ``k`` k-means centres of a few thousand weighted points."""
     scaled = (points - points.mean(axis=0)) * scales

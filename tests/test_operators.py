@@ -113,10 +113,11 @@ def test_components_cross_many_tiles(spark):
     assert found == sorted((*cell, *root) for cell, root in roots.items())
 
 
-def test_a_shuffled_chain_has_one_root(spark):
+@pytest.mark.parametrize("links_at_once", [2, 100])
+def test_a_shuffled_chain_has_one_root(spark, links_at_once):
     chain = random.Random(1).sample(range(24), 24)
     links = frame(spark, {"a": "bigint", "b": "bigint"}, [{"a": a, "b": b} for a, b in pairwise(chain)])
-    assert values(connected_roots(links), "node", "root") == [(node, 0) for node in range(1, 24)]
+    assert values(connected_roots(links, links_at_once), "node", "root") == [(node, 0) for node in range(1, 24)]
 
 
 def test_kmeans_settles_even_from_a_summary_that_is_too_coarse(spark):
