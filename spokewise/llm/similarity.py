@@ -35,7 +35,9 @@ from spokewise.session import stash
 
 # A bucket is dense if its sets are on average this fraction of the threshold alike.
 DENSE_FRACTION = 0.75
-EXPECTED_DEPTH = 2 * LEVELS_PER_SPLIT
+# The depth that the first runs are planned for, and the splits after which a large bucket is checked as if dense.
+EXPECTED_DEPTH = 3 * LEVELS_PER_SPLIT
+MAX_SPLITS = 10
 
 _SKETCH_BITS = 64
 _MEMBERS_AT_ONCE = 10_000
@@ -151,11 +153,11 @@ def _split_recursively(sets: DataFrame, runs: range, settings: JoinSettings) ->
             .where(F.col("similarity") < DENSE_FRACTION * settings.threshold)
             .transform(stash)
         )
-        if sparse.isEmpty():
+        if len(leaves) + 1 == MAX_SPLITS or sparse.isEmpty():
             return [*leaves, members]
         leaves.append(members.join(sparse, "path", "left_anti"))
         open_paths = members.where(is_large).join(sparse, "path", "left_semi")
-        unsettled = sets.join(open_paths.groupBy("key").agg(F.collect_list("path").alias("paths")), "key")
+        unsettled = stash(sets.join(open_paths.groupBy("key").agg(F.collect_list("path").alias("paths")), "key"))
 
 
 def _extended(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -209,14 +211,14 @@ def _brute_force(members: DataFrame, sets: DataFrame, settings: JoinSettings) ->
 
 def _neighbourhoods(docs: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each set that has a candidate, with its ``text`` and the neighbourhood, ``hood``, that candidates tie it to."""
-    members = stash(
-        connected_roots(candidates)
-        .select(F.explode(F.array("node", "root")).alias("key"), F.col("root").alias("hood"))
-        .distinct()
+    members = connected_roots(candidates).select(F.explode(F.array("node", "root")), "root").toDF("key", "hood")
+    texts = docs.select(_text_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    return stash(
+        possibly_among(texts, members, "key")
+        .dropDuplicates(["key"])
+        .join(members.dropDuplicates(["key"]), "key")
         .join(sets.select("key", "copies", "n_shingles"), "key")
     )
-    texts = docs.select(_text_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return stash(possibly_among(texts, members, "key").dropDuplicates(["key"]).join(members, "key"))
 
 
 def _count_all_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
