@@ -11,7 +11,14 @@ from spokewise.curation.feedback import clean_feedback, describe_ratings
 from spokewise.curation.markets import attach_market, clean_market_map
 from spokewise.curation.passes import clean_passes, describe_passes
 from spokewise.curation.rules import STANDARD_RULES, Rules
-from spokewise.curation.trips import clean_trips, describe_trips, distinct_trips, located_trips, rows_of_year
+from spokewise.curation.trips import (
+    clean_trips,
+    describe_trips,
+    distinct_trips,
+    located_trips,
+    rider_days,
+    rows_of_year,
+)
 from spokewise.curation.users import describe_accounts, latest_downloads, latest_records
 from spokewise.operators.joins import broadcast_if_small, join_null_safe
 from spokewise.sources.extracts import Extracts, ParquetExtracts
@@ -81,6 +88,11 @@ class Curated:
         """``trips`` without rider history: one shuffle."""
         return located_trips(self.extracts.trips(), self.markets, self.rules.year)
 
+    @cached_property
+    def rider_days(self) -> DataFrame:
+        """``trips`` condensed to a row per rider, date and market, with the day counts of its first trip."""
+        return rider_days(self.located_rides, self.accounts)
+
     @cached_property
     def rides(self) -> DataFrame:
         """``trips`` without rider history or market."""

@@ -6,12 +6,13 @@ an order that was restated with other amounts stays in all its versions.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.functions.labels import payment_type
 from spokewise.functions.periods import floor_period, in_year, iso_weekday, midnight
+from spokewise.operators.joins import join_null_safe
 from spokewise.operators.reshape import stack
 from spokewise.operators.windows import with_previous_time
 from spokewise.sources import schemas
@@ -38,9 +39,10 @@ def trip_order() -> list[Column]:
     return [F.col("trip_time"), *tie_order()]
 
 
-def trip_rank() -> Column:
-    """``trip_order`` as one value, for aggregates such as ``min_by``."""
-    return F.struct("trip_time", *[part for name in _TIE_BREAKERS for part in (F.isnull(name), name)])
+def trip_rank(through: str = _TIE_BREAKERS[-1]) -> Column:
+    """``trip_order``, as far as the column ``through``, as one value for aggregates such as ``min_by``."""
+    names = _TIE_BREAKERS[: _TIE_BREAKERS.index(through) + 1]
+    return F.struct("trip_time", *[part for name in names for part in (F.isnull(name), name)])
 
 
 def rows_of_year(raw_trips: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
@@ -111,6 +113,22 @@ def with_history(
     )
 
 
+def rider_days(trips: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per rider, date and start market: its ``trips``, and the two day counts of the first of them.
+
+    Trips in different markets differ in their city at the latest, so no later column is needed to order them.
+    """
+    previous_day = F.lag("trip_date").over(Window.partitionBy("user_id").orderBy("first"))
+    days = (
+        trips.groupBy("user_id", "trip_date", "market")
+        .agg(F.count("*").alias("trips"), F.min(trip_rank(through="start_city")).alias("first"))
+        .withColumn("time_since_last_trip", F.datediff("trip_date", previous_day))
+        .drop("first")
+    )
+    joined = join_null_safe(days, users.select("user_id", "join_date"), ["user_id"], "left")
+    return joined.withColumn("time_since_join", F.datediff("trip_date", "join_date"))
+
+
 def clean_trips(
     raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR, since: date | None = None
 ) -> DataFrame:

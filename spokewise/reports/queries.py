@@ -176,12 +176,12 @@ def trip_mix_by_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def recency_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly trips of new, returning, lapsed and first-time riders."""
-    return usage.recency_segments(Curated.in_folder(spark, folder).trips)
+    return usage.recency_segments(Curated.in_folder(spark, folder).rider_days)
 
 
 def recency_segments_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly trips by lifecycle segment for each start market."""
-    return usage.recency_segments(Curated.in_folder(spark, folder).trips, WEEKLY_PER_MARKET)
+    return usage.recency_segments(Curated.in_folder(spark, folder).rider_days, WEEKLY_PER_MARKET)
 
 
 def usage_all_grains(spark: SparkSession, folder: str) -> DataFrame:

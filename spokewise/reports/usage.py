@@ -29,13 +29,14 @@ def rider_periods(trips: DataFrame, scope: Scope = WEEKLY) -> DataFrame:
 
     The day counts depend only on a trip's date and on whether it opens the rider's day, which is when
     its gap is not 0. That makes the order a single integer and keeps the aggregate a hash aggregate.
+    Rows that already have a count of ``trips``, such as rider days, stand for that many.
     """
     order = F.unix_date("trip_date") * 2 + F.col("time_since_last_trip").eqNullSafe(0).cast("int")
     return (
         scope.apply(trips, "trip_date")
         .groupBy(*scope.keys, "user_id")
         .agg(
-            F.count("*").alias("trips"),
+            (F.sum("trips") if "trips" in trips.columns else F.count("*")).alias("trips"),
             *[F.min_by(name, order).alias(name) for name in ("time_since_join", "time_since_last_trip")],
         )
     )
