@@ -222,7 +222,7 @@ def _neighbourhoods(docs: DataFrame, sets: DataFrame, candidates: DataFrame) ->
 
 
 def _count_all_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    return _compare(members.withColumn("active", F.lit(True)), settings)
+    return _compare(_with_blocks(members.withColumn("active", F.lit(True)), settings), settings)
 
 
 def _connect(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -231,20 +231,29 @@ def _connect(members: DataFrame, settings: JoinSettings) -> DataFrame:
     Everyone meets one block of pivots. Those whom that connects to the best-linked pivot need not meet each other,
     so a crowd of close copies takes linear time. The stragglers then meet everyone.
     """
-    hoods = members.groupBy("hood").agg(_blocks(F.lit(True), settings).alias("stride"))
-    members = members.join(hoods.hint("rebalance"), "hood").withColumn("active", F.pmod("key", "stride") == 0)
-    with_pivots = stash(_compare(members, settings, active_blocks=F.lit(1)))
+    blocked, stride = _with_blocks(members.withColumn("active", F.lit(True)), settings), F.col("leading")
+    members = blocked.withColumns({"active": F.pmod("key", stride) == 0, "leading": F.lit(1), "trailing": stride - 1})
+    with_pivots = stash(_compare(members, settings))
     anchored = with_pivots.where("anchored").select("key", "anchored")
-    others = members.where(~F.col("active")).join(anchored, "key", "left").withColumn("active", F.isnull("anchored"))
+    others = stash(members.where(~F.col("active")).drop("leading", "trailing").join(anchored, "key", "left"))
+    others = _with_blocks(others.withColumn("active", F.isnull("anchored")), settings)
     return stack(with_pivots, _compare(others, settings))
 
 
-def _blocks(counted: Column, settings: JoinSettings) -> Column:
-    by_size = total("n_shingles", counted) / settings.block_shingles
-    return F.ceil(F.greatest(F.count_if(counted) / settings.block_texts, by_size))
+def _with_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add how many ``leading`` blocks a neighbourhood's ``active`` members fill, and how many ``trailing`` the rest."""
 
+    def blocks(counted: Column) -> Column:
+        by_size = total("n_shingles", counted) / settings.block_shingles
+        return F.ceil(F.greatest(F.count_if(counted) / settings.block_texts, by_size))
 
-def _compare(members: DataFrame, settings: JoinSettings, active_blocks: Column | None = None) -> DataFrame:
+    active = F.col("active")
+    hoods = members.groupBy("hood").agg(blocks(active).alias("leading"), blocks(~active).alias("trailing"))
+    # Rebalancing parts the join from the aggregate, so that a large neighbourhood can be split over tasks.
+    return members.join(hoods.hint("rebalance"), "hood")
+
+
+def _compare(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare the ``active`` members exactly with everyone in their neighbourhood, two blocks at a time.
 
     Each tile gives its linked members with their ``links`` there, counted in rows, the ``root`` that they are connected
@@ -268,13 +277,9 @@ def _compare(members: DataFrame, settings: JoinSettings, active_blocks: Column |
         return pa.table(found).filter(linked.any(axis=1))
 
     active, leading, trailing = F.col("active"), F.col("leading"), F.col("trailing")
-    hoods = members.groupBy("hood").agg(
-        (_blocks(active, settings) if active_blocks is None else active_blocks).alias("leading"),
-        _blocks(~active, settings).alias("trailing"),
-    )
     lot, first, second = F.xxhash64("key"), F.least("block", "facing"), F.greatest("block", "facing")
     return (
-        members.join(hoods.where(leading > 0).hint("rebalance"), "hood")
+        members.where(leading > 0)
         .withColumn("block", F.when(active, F.pmod(lot, leading)).otherwise(leading + F.pmod(lot, trailing)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), leading + F.when(active, trailing).otherwise(0) - 1)))
         .select("hood", first.alias("first"), second.alias("second"), "block", "key", "copies", "text")

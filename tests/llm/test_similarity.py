@@ -53,9 +53,9 @@ def test_pivots_spare_comparisons_but_lose_no_class(spark):
     crowd = [substituted(prose("tight", 400), [n], n) for n in range(200)]
     texts, compared, compare = mixed_corpus() + crowd, [], similarity._compare
 
-    def recorded(members, *arguments, **options):
+    def recorded(members, settings):
         compared.append(members.where("active AND n_shingles = 396").count())
-        return compare(members, *arguments, **options)
+        return compare(members, settings)
 
     with patch.object(similarity, "_compare", recorded):
         kept = similarity.drop_near_duplicates(documents(spark, texts), JoinSettings(block_texts=8))
