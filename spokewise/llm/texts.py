@@ -103,11 +103,18 @@ class Tokens:
 
 
 def shingles(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every run of ``width`` space-separated words. A shorter text is a single shingle."""
-    words = Tokens(texts, split_symbols=False)
-    rows, position = spread(np.maximum(words.counts - width + 1, 1))
-    first = starts_of(words.counts)[rows] + position
-    return rows, SpanHashes(words.hash).of(first, first + np.minimum(words.counts, width)[rows])
+    """The row and hash of every run of ``width`` space-separated words. A shorter text is a single shingle.
+
+    The texts are taken in portions, since their characters need far more memory than their shingles.
+    """
+    found = []
+    for portion in portions(np.array([len(text) + 1 for text in texts]), PORTION_BYTES):
+        words = Tokens(texts[portion], split_symbols=False)
+        rows, position = spread(np.maximum(words.counts - width + 1, 1))
+        first = starts_of(words.counts)[rows] + position
+        hashes = SpanHashes(words.hash).of(first, first + np.minimum(words.counts, width)[rows])
+        found.append((rows + portion.start, hashes))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def pairs(rows: np.ndarray, hashes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
