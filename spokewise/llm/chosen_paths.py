@@ -110,19 +110,23 @@ def close_pairs(bucket_sizes: np.ndarray, tokens: np.ndarray, least_agreement: i
     return tuple(np.concatenate(found, axis=1))
 
 
-def exact_links(texts: Sequence[str], settings: JoinSettings) -> np.ndarray:
-    """For every two different rows, whether the Jaccard similarity of their shingle sets reaches the threshold."""
-    rows, hashes = shingles(texts, settings.shingle_words)
-    column, rows = np.divmod(tally(np.unique(hashes, return_inverse=True)[1] * len(texts) + rows)[0], len(texts))
-    sizes = np.bincount(rows)
+def exact_links(rows: np.ndarray, differences: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """For every two different sets, whether their Jaccard similarity reaches the threshold.
+
+    A set is given by its size and by the elements in which it differs from a centre that all share, and which may be
+    empty. Two sets then differ in just those elements that only one of them lists.
+    """
+    count = len(sizes)
+    listed = np.bincount(rows, minlength=count)
+    column, rows = np.divmod(np.sort(np.unique(differences, return_inverse=True)[1] * count + rows), count)
 
     is_shared = np.bincount(column) > 1
     rows, column = rows[is_shared[column]], (np.cumsum(is_shared) - 1)[column[is_shared[column]]]
-    common = np.zeros((len(texts), len(texts)))
+    apart = np.add.outer(listed, listed).astype(float)
     for first in range(0, is_shared.sum(), _COLUMNS_AT_ONCE):
         cells = slice(*np.searchsorted(column, [first, first + _COLUMNS_AT_ONCE]))
-        present = np.zeros((len(texts), column[cells][-1] - first + 1), np.float32)
+        present = np.zeros((count, column[cells][-1] - first + 1), np.float32)
         present[rows[cells], column[cells] - first] = 1
-        common += present @ present.T
-    np.fill_diagonal(common, 0)
-    return common / (sizes[:, None] + sizes - common) >= settings.threshold
+        apart -= 2 * (present @ present.T)
+    together = np.add.outer(sizes, sizes)
+    return ((together - apart) / (together + apart) >= threshold) & ~np.eye(count, dtype=bool)

@@ -5,11 +5,13 @@
    at small buckets, which are brute-forced on signatures, and at dense ones, which no split would take apart.
 3. Runs are repeated until the recall for the depths that they reached meets the target.
 4. Candidates that hang together form a neighbourhood, which is checked exactly on the whole texts. A text is thus
-   fetched once, however many runs found it. Large neighbourhoods are cut into tiles of bounded size.
+   fetched once, however many runs found it.
+5. A large neighbourhood gets a centre: the shingles that most of its members have. Members keep only their differences
+   from it, and are compared in tiles of bounded size.
 
-No step emits the pairs of a group: tasks return link counts and spanning forests. Counting the links among n
-different near copies still takes n² / 2 comparisons, which the tiles spread over the cluster. Deduplication needs
-only the classes, and so skips the pairs that a few pivots already connect.
+No step emits the pairs of a group: tasks return link counts and spanning forests. The members close to a centre, its
+core, are provably all linked and are only counted. Each of the others meets the whole neighbourhood, which the tiles
+spread over the cluster. Deduplication needs only the classes, and so skips the pairs that a few pivots already connect.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +28,7 @@ from spokewise.llm.arrays import portions
 from spokewise.llm.bloom import possibly_among
 from spokewise.llm.chosen_paths import LEVELS_PER_SPLIT, SIGNATURE_TOKENS, JoinSettings
 from spokewise.llm.columns import or_empty, pack
-from spokewise.llm.texts import over_texts
+from spokewise.llm.texts import as_lists, over_texts, shingles
 from spokewise.operators.components import connected_roots
 from spokewise.operators.in_task import lowest_linked
 from spokewise.operators.ranking import first_per_key
@@ -79,7 +81,8 @@ def _classes(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )
     )
-    checked = stash(check(_neighbourhoods(docs, sets, _candidates(sets, settings)), settings))
+    members = _neighbourhoods(docs, sets, _candidates(sets, settings))
+    checked = stash(check(_centred(members, settings), settings))
     links = checked.groupBy("key").agg(F.sum("links").alias("links"))
     roots = connected_roots(checked.select("key", "root")).toDF("key", "root")
     linked = stash(
@@ -221,8 +224,60 @@ def _neighbourhoods(docs: DataFrame, sets: DataFrame, candidates: DataFrame) ->
     )
 
 
+def _shingles(settings: JoinSettings) -> Column:
+    def hashed(texts: list[str]) -> pa.Array:
+        rows, hashes = shingles(texts, settings.shingle_words)
+        return as_lists(len(texts), rows, hashes.view(np.int64))
+
+    return over_texts(hashed, "array<long>", "text")
+
+
+def _centres(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``centre`` of each neighbourhood that overflows a block. It is smaller than two of its average sets."""
+    crowds = stash(
+        members.groupBy("hood")
+        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("held"))
+        .where((F.col("members") > settings.block_texts) | (F.col("held") > settings.block_shingles))
+    )
+    return stash(
+        members.join(crowds, "hood")
+        .select("hood", "members", F.explode_outer(F.array_distinct(_shingles(settings))).alias("shingle"))
+        .groupBy("hood", "members", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("members"))
+        .groupBy("hood")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+
+
+def _centred(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """In place of its text, each member's ``differences`` from its centre, if any, and whether it is ``in_core``.
+
+    Two members share at least what neither lacks of the centre, and together hold at most the centre and what both add.
+    The core are those who would reach the threshold even so with someone who lacks and adds as much as they do.
+    """
+    centre, lacking, added = F.size("centre"), F.size("lacking"), F.size("added")
+    return stash(
+        members.join(_centres(members, settings), "hood", "left")
+        .withColumns({"centre": F.coalesce("centre", F.array().cast("array<long>")), "own": _shingles(settings)})
+        .withColumns({"lacking": F.array_except("centre", "own"), "added": F.array_except("own", "centre")})
+        .select(
+            *("hood", "key", "copies"),
+            F.concat("lacking", "added").alias("differences"),
+            (lacking + added).alias("n_differences"),
+            (centre - lacking + added).alias("n_shingles"),
+            ((centre - 2 * lacking) / (centre + 2 * added) >= settings.threshold).alias("in_core"),
+        )
+    )
+
+
 def _count_all_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    return _compare(_with_blocks(members.withColumn("active", F.lit(True)), settings), settings)
+    """Count the links within each core, and find all others by comparison."""
+    core = members.where("in_core").select("hood", "key", "copies")
+    cores = core.groupBy("hood").agg(F.sum("copies").alias("rows"), F.min("key").alias("root"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    counted = core.join(cores.hint("rebalance"), "hood").select("key", links, "root")
+    return stack(counted, _compare(_with_blocks(members.withColumn("active", ~F.col("in_core")), settings), settings))
 
 
 def _connect(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -244,7 +299,7 @@ def _with_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Add how many ``leading`` blocks a neighbourhood's ``active`` members fill, and how many ``trailing`` the rest."""
 
     def blocks(counted: Column) -> Column:
-        by_size = total("n_shingles", counted) / settings.block_shingles
+        by_size = total("n_differences", counted) / settings.block_shingles
         return F.ceil(F.greatest(F.count_if(counted) / settings.block_texts, by_size))
 
     active = F.col("active")
@@ -263,7 +318,9 @@ def _compare(members: DataFrame, settings: JoinSettings) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("key")
         keys, in_first = tile["key"].to_numpy(), pc.equal(tile["block"], tile["first"]).to_numpy()
-        linked = chosen_paths.exact_links(tile["text"].to_pylist(), settings)
+        differences = tile["differences"].combine_chunks()
+        rows, hashes = pc.list_parent_indices(differences).to_numpy(), differences.flatten().to_numpy()
+        linked = chosen_paths.exact_links(rows, hashes, tile["n_shingles"].to_numpy(), settings.threshold)
         roots = lowest_linked(len(keys), *np.nonzero(np.triu(linked)))
         hub = ((linked & in_first).sum(axis=1) * in_first).argmax()
         # Pairs within a block are counted in the tile where it faces itself.
@@ -282,7 +339,8 @@ def _compare(members: DataFrame, settings: JoinSettings) -> DataFrame:
         members.where(leading > 0)
         .withColumn("block", F.when(active, F.pmod(lot, leading)).otherwise(leading + F.pmod(lot, trailing)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), leading + F.when(active, trailing).otherwise(0) - 1)))
-        .select("hood", first.alias("first"), second.alias("second"), "block", "key", "copies", "text")
+        .withColumns({"first": first, "second": second})
+        .select("hood", "first", "second", "block", "key", "copies", "n_shingles", "differences")
         .transform(_deal_tiles)
         .groupBy("task", "hood", "first", "second")
         .applyInArrow(compare, "key long, links long, root long, anchored boolean")

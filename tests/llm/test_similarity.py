@@ -63,6 +63,33 @@ def test_pivots_spare_comparisons_but_lose_no_class(spark):
     assert 0 < sum(compared) < 20
 
 
+def test_close_copies_are_counted_without_comparing_them(spark):
+    original = prose("core", 94)
+    core = [original] * 3 + [substituted(original, [5 + n % 80], n) for n in range(120)]
+    fringe = [substituted(original, range(10, 30 + 10 * n, 10), f"far{n}") for n in range(3)]
+    texts, compared, compare = core + fringe, [], similarity._compare
+
+    def recorded(members, settings):
+        compared.extend(values(members, "active", "n_differences"))
+        return compare(members, settings)
+
+    with patch.object(similarity, "_compare", recorded):
+        found = similarity.similarity_join(documents(spark, texts), JoinSettings(block_texts=8))
+    assert values(found, "doc_id", "class_id", "n_links") == join_by_brute_force(texts, 0.8)
+    assert [differences for active, differences in compared if not active] == [0] + [10] * 120
+
+
+@pytest.mark.parametrize("centre", [set(), set(range(10)), set(range(5, 30))])
+def test_links_are_exact_whatever_the_centre(centre):
+    chance = random.Random(0)
+    sets = [set(chance.sample(range(12), chance.randint(1, 12))) for _ in range(60)] + [set(range(10))] * 2
+    rows, differences = np.array([(row, element) for row, each in enumerate(sets) for element in each ^ centre]).T
+    linked = chosen_paths.exact_links(rows, differences, np.array([len(each) for each in sets]), 0.8)
+    assert linked.tolist() == [
+        [one != other and len(a & b) / len(a | b) >= 0.8 for other, b in enumerate(sets)] for one, a in enumerate(sets)
+    ]
+
+
 def test_runs_are_repeated_when_the_splits_went_deeper_than_planned(spark):
     settings, depths, split = JoinSettings(threshold=0.7, bucket_texts=2), [], similarity._split_recursively
 
