@@ -5,6 +5,9 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from spokewise.session import cached
 
 JoinKind = Literal["inner", "left", "full", "left_semi", "left_anti"]
 
@@ -38,9 +41,17 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """Measure a join side and broadcast it if it is small; otherwise leave it to a shuffle join.
 
     Spark takes a summary of a large table to be large, and shuffles the other side before it
-    finds out better. This runs ``side`` now and never fetches more than ``max_rows`` + 1 rows.
+    finds out better. This runs ``side`` now, measures it on the executors, and fetches it only if it fits.
     """
-    head = side.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return side
-    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
+    with cached(side.limit(max_rows + 1)) as head:
+        rows, size = head.agg(F.count("*"), F.sum(_row_bytes(side))).first()
+        if rows > max_rows or (size or 0) > MAX_BROADCAST_BYTES:
+            return side
+        return F.broadcast(side.sparkSession.createDataFrame(head.toArrow(), side.schema))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes up: eight bytes for a number, and for other values the length of their text."""
+    others = [rows[at] for at, field in enumerate(rows.schema) if not isinstance(field.dataType, NumericType)]
+    text = F.concat_ws("", *[value.cast("string") for value in others])
+    return F.octet_length(text) + 8 * (len(rows.columns) - len(others))

@@ -90,6 +90,12 @@ def test_a_side_is_broadcast_only_within_its_bound(spark, events):
         assert_same_table(small, large)
 
 
+def test_a_few_rows_that_are_too_wide_to_broadcast_are_not_fetched(spark, monkeypatch):
+    wide = spark.range(40).withColumn("texts", F.array(F.repeat(F.col("id").cast("string"), 1 << 20)))
+    monkeypatch.setattr(type(wide), "toArrow", lambda _: pytest.fail("the rows were fetched"))
+    assert broadcast_if_small(wide) is wide
+
+
 def test_calendar_is_filled_between_its_bounds(spark):
     rows = [{"month": day(month), "n": n} for month, n in (("02-01", 1), ("04-01", 2), ("09-01", 3))]
     series = frame(spark, {"month": "date", "n": "int"}, rows)
