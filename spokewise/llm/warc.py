@@ -1,11 +1,12 @@
 """Reading and writing web archives compressed with Zstandard (``.warc.zst``).
 
 Tasks stream files through PyArrow's file systems (local, HDFS, S3 and so on), so memory depends on the largest record
-and not on the size of an archive. A file is read by one task.
+and not on the size of an archive. Every record is a frame of its own, so many tasks share a large file.
 """
 
 import io
 import itertools
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokewise.llm.columns import or_empty
-from spokewise.llm.warc_format import BLANK_LINE, base32, format_record, read_archive, start_archive
+from spokewise.llm.columns import or_empty, quotient
+from spokewise.llm.warc_format import BLANK_LINE, base32, format_record, read_split, start_archive
 from spokewise.session import stash
 from spokewise.sources.files import Files
 
 FILE_BYTES = 256 << 20
+SPLIT_BYTES = 64 << 20
 MAX_RECORD_BYTES = 1 << 30
 COMPRESSION_LEVEL = 3
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -48,7 +50,11 @@ _RECORDS = pa.schema(
 
 
 def read_records(
-    spark: SparkSession, location: str, payloads: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    location: str,
+    payloads: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """One row per record of the ``*.warc.zst`` files at ``location``; none if it is an empty folder.
 
@@ -56,14 +62,18 @@ def read_records(
     stored; null without ``payloads``), ``payload_bytes``, ``payload_digest`` (SHA-1 in base 32) and ``error``. A
     revisit has only the digest that it states. A record with a bad checksum, header, length or digest, or of more
     than ``max_record_bytes``, gives a row with just an ``error``; the records after it are still read.
+
+    A task takes about ``split_bytes`` of the archives. That size does not affect the rows.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+        for file, split in ((row["path"], row["split"]) for batch in batches for row in batch.to_pylist()):
             system, path = _locate(file)
             with io.BufferedReader(system.open_input_file(path), _BATCH_BYTES) as stream:
-                for record in read_archive(stream, max_record_bytes):
+                for record in read_split(stream, max_record_bytes, split, split_bytes):
                     size = None if record.payload is None else len(record.payload)
                     payload = record.payload if payloads else None
                     rows.append(record._asdict() | {"file": file, "payload": payload, "payload_bytes": size})
@@ -74,7 +84,11 @@ def read_records(
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return listing.load(location).select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    files = listing.load(location).select("path", "length").where(F.col("length") > 0)
+    size = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / split_bytes))
+    splits = files.withColumn("split", F.explode(F.sequence(F.lit(0), quotient(F.col("length") - 1, split_bytes))))
+    return splits.repartitionByRange(tasks, "path", "split").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def index_pages(records: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ A skippable frame at the start may hold the dictionary that all other frames wer
 
 import base64
 import hashlib
+import io
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -73,13 +76,14 @@ def start_archive(samples: Sequence[bytes], level: int) -> tuple[bytes, zstandar
     return frame, zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
 
 
-def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of a seekable stream, one at a time.
+def read_archive(stream: BinaryIO, max_record_bytes: int, start: int = 0, end: float = math.inf) -> Iterator[Record]:
+    """The records of a seekable stream, one at a time, from the frame at ``start`` to the last before ``end``.
 
     Damage gives a record with an ``error``, and reading goes on with the next frame.
     """
-    decompressor = zstandard.ZstdDecompressor()
-    while magic := stream.read(4):
+    decompressor = _with_leading_dictionary(stream, max_record_bytes) if start else zstandard.ZstdDecompressor()
+    stream.seek(start)
+    while stream.tell() < end and (magic := stream.read(4)):
         offset, frame = stream.tell() - len(magic), None
         try:
             frame = _read_frame(stream, magic, max_record_bytes)
@@ -93,6 +97,46 @@ def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
                 _seek_data_frame(stream, offset + 1)
 
 
+def read_split(stream: BinaryIO, max_record_bytes: int, split: int, split_bytes: int) -> Iterator[Record]:
+    """The share of an archive's records that goes with its ``split``-th stretch of ``split_bytes``.
+
+    A reader enters its stretch at the first sure start of a record, and reads on to where the next reader enters. So
+    all shares together hold every record and every error once. A stretch without a sure start has an empty share.
+    """
+    size = stream.seek(0, io.SEEK_END)
+    cuts = range(split * split_bytes, size, split_bytes)
+    entries = (_sure_start(stream, max_record_bytes, cut, cut + split_bytes) if cut else 0 for cut in cuts)
+    if (start := next(entries, None)) is not None:
+        end = next((entry for entry in entries if entry is not None), size)
+        yield from read_archive(stream, max_record_bytes, start, end)
+
+
+def _sure_start(stream: BinaryIO, max_record_bytes: int, start: int, end: int) -> int | None:
+    """The first offset in a stretch from which sound records run for more than a block, or to the end of the file.
+
+    One sound record is not enough, since a payload may itself be an archive, which its frame stores as it is. But the
+    header of every block of that frame breaks the run.
+    """
+    first = None
+    for record in read_archive(stream, max_record_bytes, start):
+        if record.error:
+            first = None
+        elif first is None and record.offset < end:
+            first = record.offset
+        if record.offset >= (end if first is None else first + zstandard.BLOCKSIZE_MAX):
+            break
+    return first
+
+
+def _with_leading_dictionary(stream: BinaryIO, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A damaged dictionary counts as none. Whoever reads the start of the file reports it."""
+    stream.seek(0)
+    with suppress(DamagedRecord, zstandard.ZstdError):
+        if stream.read(4) == DICTIONARY_FRAME:
+            return _with_dictionary(_read_frame(stream, DICTIONARY_FRAME, max_bytes))
+    return zstandard.ZstdDecompressor()
+
+
 def _take(stream: BinaryIO, count: int) -> bytes:
     data = stream.read(count)
     if len(data) < count:

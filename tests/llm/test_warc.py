@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from spokewise.llm import warc
-from spokewise.llm.warc_format import DICTIONARY_FRAME, read_archive
+from spokewise.llm.warc_format import DICTIONARY_FRAME, read_archive, read_split, start_archive
 from tests.building import values
 from tests.llm.corpus import prose
 
@@ -125,3 +125,47 @@ def test_a_cut_off_file_gives_an_error_row(spark, tmp_path):
         (0, 5, None),
         (len(frame(record())), None, "the file ends inside a frame"),
     ]
+
+
+def archive(seed: str, count: int) -> bytes:
+    records = [record(prose(f"{seed} {n}", 400).encode()) for n in range(count)]
+    leading, compressor = start_archive(records, 3)
+    return leading + b"".join(map(compressor.compress, records))
+
+
+def noisy_frames(seed: int, count: int) -> bytes:
+    chance = random.Random(seed)
+    return b"".join(frame(record(chance.randbytes(20_000))) for _ in range(count))
+
+
+def with_an_archive_as_payload() -> bytes:
+    outer = frame(record(noisy_frames(1, 30)))
+    assert any(found.payload for found in read_archive(io.BytesIO(outer), 1 << 20, start=1))
+    return noisy_frames(0, 10) + outer + noisy_frames(2, 10) + outer
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        with_an_archive_as_payload,
+        lambda: archive("one", 400) + archive("other", 400),
+        lambda: noisy_frames(0, 12)[:-7] + noisy_frames(1, 3) + b"noise" * 30_000 + noisy_frames(2, 20)[:-7],
+        lambda: archive("one", 400).replace(b"\x28\xb5\x2f\xfd", b"\x28\xb5\x2f\xfd?", 1),
+    ],
+    ids=["nested archive", "two dictionaries", "damaged frames", "damaged dictionary"],
+)
+@pytest.mark.parametrize("split_bytes", [9_001, 150_000])
+def test_splits_together_equal_one_reading(build, split_bytes):
+    data = build()
+    splits = range(len(data) // split_bytes + 1)
+    shares = [found for split in splits for found in read_split(io.BytesIO(data), 1 << 20, split, split_bytes)]
+    assert shares == list(read_archive(io.BytesIO(data), 1 << 20))
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.zst").write_bytes(archive("large", 600))
+    (tmp_path / "empty.warc.zst").touch()
+    found = warc.read_records(spark, str(tmp_path), split_bytes=80_000).withColumn("task", F.spark_partition_id())
+    _, payloads, tasks = zip(*values(found, "offset", "payload", "task"))
+    assert list(payloads) == [prose(f"large {n}", 400).encode() for n in range(600)]
+    assert max(map(tasks.count, set(tasks))) < 200
