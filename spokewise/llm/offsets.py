@@ -1,9 +1,14 @@
 """Laying the rows of each group end to end, without giving any group to one task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions import ColumnOrName
+from spokewise.operators.joins import overall
 from spokewise.operators.windows import running_total
+from spokewise.session import checkpoint, stash
 
 RANGES_PER_PARTITION = 8
 
@@ -14,13 +19,32 @@ def with_offsets(rows: DataFrame, group: str) -> DataFrame:
     ``draw`` is a 64-bit hash, and rows that tie on it follow each other. Its leading bits cut each group into even
     ranges, so no sampling is needed and a repeated task sees the same ranges. Rows are added up within their range and
     shifted by the totals of earlier ranges. The number of ranges does not affect the result.
+
+    Ties can crowd a range, and no hash tells them apart. Its rows are then dealt into lots by their position, and saved
+    so that a repeated task sees the same lots.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_range, by_lot = [group, "range"], [group, "range", "draw", "lot"]
+    size, count = F.sum("size").alias("size"), F.count("*").alias("rows")
+
+    def laid_out(some: DataFrame, shifts: DataFrame, by: list[str]) -> DataFrame:
+        offset = F.col("shift") + _size_before(by, "draw")
+        return some.join(shifts.hint("shuffle_hash"), by).select(*rows.columns, offset.alias("offset"))
+
     ranged = rows.withColumn("range", F.shiftright("draw", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
-    shifts = (
-        ranged.groupBy(group, "range")
-        .agg(F.sum("size").alias("size"))
-        .select(group, "range", (running_total("size", [group], "range") - F.col("size")).alias("shift"))
-    )
-    offset = F.col("shift") + running_total("size", [group, "range"], "draw") - F.col("size")
-    return ranged.join(shifts.hint("shuffle_hash"), [group, "range"]).select(*rows.columns, offset.alias("offset"))
+    ranges = stash(ranged.groupBy(*by_range).agg(size, count).withColumn("shift", _size_before([group], "range")))
+    range_shifts = ranges.select(*by_range, "shift")
+    # Fewer than twice as many ranges as there are partitions can pass this filter, which bounds the broadcast.
+    is_crowded = F.col("rows") > overall(ranges, F.sum("rows")) / (2 * partitions)
+    crowded = F.broadcast(ranges.where(is_crowded).select(*by_range, F.col("shift").alias("start")))
+
+    lot = F.monotonically_increasing_id() % (RANGES_PER_PARTITION * partitions)
+    dealt = checkpoint(ranged.join(crowded, by_range).withColumn("lot", lot))
+    lot_shift = F.col("start") + _size_before(by_range, F.struct("draw", "lot"))
+    lot_shifts = dealt.groupBy(*by_lot, "start").agg(size).select(*by_lot, lot_shift.alias("shift"))
+    uncrowded = ranged.join(crowded, by_range, "left_anti")
+    return laid_out(uncrowded, range_shifts, by_range).union(laid_out(dealt, lot_shifts, by_lot))
+
+
+def _size_before(by: Sequence[str], order: ColumnOrName) -> Column:
+    return running_total("size", by, order) - F.col("size")

@@ -41,8 +41,8 @@ def assign_shards(rows: DataFrame, weights: Sequence[float] = EIGHT_EVEN_SHARDS,
     """Add ``shard`` and ``slot``, which numbers each shard's rows from 0 in a fixed pseudo-random order.
 
     Every row comes back, and an empty table stays empty. Rows with the same key, or with a null key, share a shard;
-    repeated rows take neighbouring slots. Slots follow a hash of the whole row, so numbering stays spread over the
-    tasks even if one key holds most rows. Input columns named ``shard`` or ``slot`` are replaced.
+    repeated rows take neighbouring slots. Slots follow a hash of the whole row, and numbering stays spread over the
+    tasks even if one key or one repeated row makes up the table. Columns named ``shard`` or ``slot`` are replaced.
     """
     placed = pack(rows, shard=shard_of(key, weights), size=F.lit(1))
     hashable = [F.col("row")[name] for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]

@@ -92,6 +92,15 @@ def test_a_source_with_all_rows_is_laid_out_by_all_tasks(spark):
     assert max(sizes) < 1000
 
 
+def test_documents_that_tie_on_id_and_size_are_laid_out_by_many_tasks(spark):
+    docs = corpus(spark, {"hot": 3000}, lambda: 2).withColumn("doc_id", F.lit(None).cast("long"))
+    with settings(spark, UNCOALESCED):
+        scheduled = schedule_sources(docs, {"hot": 1}, block_size=3).withColumn("task", F.spark_partition_id())
+        slots, tasks = zip(*values(scheduled, "slot", "task"))
+    assert list(slots) == list(range(3000))
+    assert max(Counter(tasks).values()) < 1000
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     scheduled = schedule_sources(docs, damped_weights(docs))

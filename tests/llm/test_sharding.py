@@ -59,6 +59,17 @@ def test_one_key_with_all_rows_is_numbered_by_all_tasks(spark):
     assert max(sizes) < 2000
 
 
+def test_a_much_repeated_row_is_numbered_by_many_tasks_and_stays_together(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    with settings(spark, UNCOALESCED):
+        sharded = assign_shards(rows)
+        assert_gapless(sharded)
+        repeats = [row for row in sharded.withColumn("task", F.spark_partition_id()).collect() if row.doc_id is None]
+    slots = sorted(row.slot for row in repeats)
+    assert slots == list(range(slots[0], slots[0] + 3000))
+    assert max(Counter(row.task for row in repeats).values()) < 1000
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     sharded = assign_shards(docs)
