@@ -6,24 +6,26 @@ the released block with the earliest deadline. All deadlines are then met, so in
 source is less than one block away from its share.
 
 Weights are whole numbers, which makes the schedule repeat after as many slots as they add up to. Only that one cycle
-is worked out step by step; every block of the corpus then finds its slot by arithmetic.
+is worked out, on all tasks; every block of the corpus then finds its slot by arithmetic.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from spokewise.llm.columns import bind, or_empty, pack, quotient, unpack
+from spokewise.llm.columns import or_empty, pack, quotient, unpack
+from spokewise.llm.deadlines import STRETCH, serve_in_order
 from spokewise.llm.offsets import with_offsets
-from spokewise.operators.joins import overall
+from spokewise.operators.joins import broadcast_if_small, overall
 from spokewise.session import stash
 
 BLOCK_SIZE = 16_384
 MAX_CYCLE = 10_000
-DAMPED_CYCLE = 2_000
-LEAST_NAMED_SHARE = 0.005
+
+Weights = Mapping[str | None, int] | DataFrame
 
 
 def text_size() -> Column:
@@ -36,30 +38,26 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return stash(docs.select("doc_id", "source", text_size().alias("size")))
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> dict[str | None, int]:
-    """Weights that keep large sources from dominating, without asking more of a small one than it has.
+def damped_weights(
+    docs: DataFrame, exponent: float = 0.5, size: Column | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """A ``weight`` for every ``source`` that keeps large ones from dominating and asks of a small one all that it has.
 
     A source up to the average size weighs as much as it holds; the factor by which a larger one exceeds the average
-    is raised to ``exponent``. Sources below ``LEAST_NAMED_SHARE`` of the corpus go unnamed, which bounds the result,
-    and with the null source they keep their joint share under the key ``None``. Shares are rounded down to
-    1 / ``DAMPED_CYCLE``. An empty table gives ``{None: 1}``.
+    is raised to ``exponent``. Null is a source like any other. The weight is the number of blocks that this amount
+    takes up, a short last one included. Scheduled with the same ``block_size``, a source that is not damped therefore
+    lies wholly in the mix, however small it is. An empty table gives no rows.
     """
-    held = stash(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size(size)).alias("held")))
-    name = F.when(F.col("held") >= LEAST_NAMED_SHARE * overall(held, F.sum("held")), F.col("source"))
-    sizes = dict(held.select(name.alias("name"), "held").groupBy("name").sum("held").collect()) or {None: 1}
-    average = sum(sizes.values()) / len(sizes)
-    wanted = {
-        source: amount if source is None else min(amount, average * (amount / average) ** exponent)
-        for source, amount in sizes.items()
-    }
-    total = math.fsum(wanted.values())
-    weights = {source: math.floor(DAMPED_CYCLE * amount / total) for source, amount in wanted.items()}
-    return {source: weight // math.gcd(*weights.values()) for source, weight in weights.items()}
+    _check_block_size(block_size)
+    sizes = stash(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size(size)).alias("held")))
+    held, average = F.col("held"), overall(sizes, F.avg("held"))
+    wanted = F.when(held <= average, held).otherwise(F.least(held, F.ceil(average * (held / average) ** exponent)))
+    return sizes.select("source", _blocks_for(wanted, block_size).alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Weights,
     block_size: int = BLOCK_SIZE,
     size: Column | None = None,
     seed: int = 0,
@@ -67,7 +65,8 @@ def schedule_sources(
     """One row for each piece of a document that lies in one block, with that block's place in the mixed stream.
 
     ``weights`` maps values of ``source`` to whole numbers; the key ``None`` stands for all other sources and null
-    together. ``size`` measures a document, by default with ``text_size``; null or less than 1 counts as 1.
+    together. Or it is a table of ``source`` and ``weight`` for any number of sources, in which null stands only for
+    itself. ``size`` measures a document, by default with ``text_size``; null or less than 1 counts as 1.
 
     The input columns are followed by ``piece_start`` and ``piece_size`` within the document, ``block`` within the
     source, ``block_offset`` within the block, ``release``, ``deadline``, ``slot`` and ``in_mix``. The mix ends at the
@@ -76,19 +75,18 @@ def schedule_sources(
     weight have no slot. Equal deadlines go to the source whose name sorts first. Repeated rows are scheduled each,
     ``doc_id`` may be null, and an empty table gives no rows.
     """
-    if block_size < 1:
-        raise ValueError("block_size must be at least 1")
-    quotas = _quotas([*(weights[name] for name in _names(weights)), weights.get(None, 0)])
+    _check_block_size(block_size)
+    quotas, length = _quotas(docs.sparkSession, weights)
     packed = pack(docs, lane=_lane(weights), size=_size(size), draw=_draw(_size(size), seed))
-    cycle = stash(_one_cycle(docs.sparkSession, quotas))
+    cycle = stash(_one_cycle(quotas, length))
 
     start, end = F.col("offset"), F.col("offset") + F.col("size")
     blocks = F.sequence(quotient(start, block_size), quotient(end - 1, block_size))
-    pieces = _with_slots(with_offsets(packed, "lane").withColumn("block", F.explode(blocks)), cycle, quotas)
+    pieces = _with_slots(with_offsets(packed, "lane").withColumn("block", F.explode(blocks)), quotas, cycle, length)
 
-    supplies = packed.select("lane", "size").unionByName(cycle.select("lane", F.lit(0).alias("size")))
-    first_lacking = supplies.groupBy("lane").agg(quotient(F.sum("size") + block_size - 1, block_size).alias("block"))
-    end_of_mix = _with_slots(first_lacking, cycle, quotas).agg(F.min("slot")).first()[0]
+    supplies = packed.select("lane", "size").unionByName(quotas.select("lane", F.lit(0).alias("size")))
+    first_lacking = supplies.groupBy("lane").agg(_blocks_for(F.sum("size"), block_size).alias("block"))
+    end_of_mix = _with_slots(first_lacking, quotas, cycle, length).agg(F.min("slot")).first()[0]
 
     block_start = F.col("block") * block_size
     piece_start = F.greatest(start, block_start)
@@ -97,8 +95,8 @@ def schedule_sources(
         "piece_size": F.least(end, block_start + block_size) - piece_start,
         "block": F.col("block"),
         "block_offset": piece_start - block_start,
-        "release": _release(F.col("block"), F.col("quota"), sum(quotas)),
-        "deadline": _deadline(F.col("block"), F.col("quota"), sum(quotas)),
+        "release": _release(F.col("block"), F.col("quota"), length),
+        "deadline": _deadline(F.col("block"), F.col("quota"), length),
         "slot": F.col("slot"),
         "in_mix": F.coalesce(F.col("slot") < end_of_mix, F.lit(False)),
     }
@@ -106,29 +104,27 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, int] | None = None, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame, weights: Weights | None = None, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that begin inside the mix; by default that of the ``damped_weights``.
 
     Only ids and sizes are scheduled. That gives each source a last document, and the texts are filtered against it
-    without a shuffle. Repeated rows therefore stay or go together.
+    without a shuffle unless the sources are too many to broadcast. Repeated rows therefore stay or go together.
     """
     sized, size = document_sizes(docs), F.col("size")
-    weights = damped_weights(sized, size=size) if weights is None else weights
+    weights = damped_weights(sized, size=size, block_size=block_size) if weights is None else weights
     mixed = schedule_sources(sized, weights, block_size, size, seed).where("in_mix")
-    last = dict(mixed.groupBy(_lane(weights)).agg(F.max(_draw(size, seed))).collect())
-    last_draws = F.array(*[F.lit(last.get(lane)).cast("long") for lane in range(len(_names(weights)) + 1)])
-    return docs.where(_draw(text_size(), seed) <= last_draws[_lane(weights)])
-
+    last = mixed.groupBy(_lane(weights).alias("lane")).agg(F.max(_draw(size, seed)).alias("draw"))
+    last = broadcast_if_small(last)
+    return docs.join(last, (_lane(weights) == last["lane"]) & (_draw(text_size(), seed) <= last["draw"]), "left_semi")
 
-def _names(weights: Mapping[str | None, int]) -> list[str]:
-    return sorted(source for source in weights if source is not None)
 
-
-def _lane(weights: Mapping[str | None, int]) -> Column:
-    """The number of a row's source among the named ones; the next number for all others."""
-    position = F.array_position(F.lit(_names(weights)).cast("array<string>"), F.col("source").cast("string"))
-    return F.when(position > 0, position - 1).otherwise(len(_names(weights))).cast("int")
+def _lane(weights: Weights) -> Column:
+    """The key under which a row's source is scheduled. It is never null, and sorts by name with ``None`` last."""
+    source = F.col("source").cast("string")
+    if not isinstance(weights, DataFrame):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+    return F.coalesce(F.concat(F.lit("named "), source), F.lit("unnamed"))
 
 
 def _draw(size: Column, seed: int) -> Column:
@@ -139,57 +135,61 @@ def _size(size: Column | None) -> Column:
     return text_size() if size is None else F.greatest(size.cast("long"), F.lit(1))
 
 
-def _quotas(weights: Sequence[int]) -> list[int]:
-    """The blocks that each source gets in one cycle."""
-    if not any(weights) or not all(isinstance(weight, int) and weight >= 0 for weight in weights):
-        raise ValueError("weights must be whole numbers from 0, and one must be positive")
-    quotas = [weight // math.gcd(*weights) for weight in weights]
-    if sum(quotas) > MAX_CYCLE:
-        raise ValueError(f"weights in lowest terms must add up to at most {MAX_CYCLE}")
-    return quotas
-
-
-def _release(block: Column, quota: Column, length: int) -> Column:
-    return quotient(block.cast("long") * length, quota)
+def _check_block_size(block_size: int) -> None:
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
 
 
-def _deadline(block: Column, quota: Column, length: int) -> Column:
-    return quotient((block.cast("long") + 1) * length + quota - 1, quota)
+def _blocks_for(amount: Column, block_size: int) -> Column:
+    return quotient(amount + block_size - 1, block_size)
 
 
-def _quota(quotas: Sequence[int], lane: Column) -> Column:
-    """Null for a source without weight, whose blocks are then never released."""
-    return F.lit([quota or None for quota in quotas])[lane]
+def _lowest_terms(weights: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
+    if not any(weights.values()) or not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
+        raise ValueError("weights must be whole numbers from 0, and one must be positive")
+    divisor = math.gcd(*weights.values())
+    if sum(weights.values()) // divisor > MAX_CYCLE:
+        raise ValueError(f"weights in lowest terms must add up to at most {MAX_CYCLE}; give larger ones as a table")
+    return [(source, weight // divisor) for source, weight in weights.items()]
+
+
+def _quotas(spark: SparkSession, weights: Weights) -> tuple[DataFrame, int]:
+    """The ``quota`` of blocks that each ``lane`` with a weight gets in one cycle, and the length of the cycle."""
+    if not isinstance(weights, DataFrame):
+        rows = [F.struct(F.lit(name).cast("string"), F.lit(weight)) for name, weight in _lowest_terms(weights)]
+        weights = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("source", "weight")
+    least, length = weights.agg(F.min(F.coalesce("weight", F.lit(-1))), F.sum("weight")).first()
+    if not isinstance(weights.schema["weight"].dataType, IntegralType) or (least or 0) < 0 or length == 0:
+        raise ValueError("weights must be whole numbers from 0, and one must be positive")
+    quotas = weights.where("weight > 0").groupBy(_lane(weights).alias("lane")).agg(F.sum("weight").alias("quota"))
+    return stash(quotas), length or 0
 
 
-def _one_cycle(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """Earliest deadline first: the ``phase`` of the cycle at which each ``lane`` has each ``turn``."""
-    length = sum(quotas)
+def _release(block: Column, quota: Column, length: int) -> Column:
+    return quotient(block.cast("decimal(19, 0)") * length, quota)
 
-    def bid(phases: Column, lane: Column, now: Column) -> Column:
-        block, quota = F.size(phases), _quota(quotas, lane)
-        due = F.struct(_deadline(block, quota, length).alias("deadline"), lane.alias("lane"))
-        return F.when(_release(block, quota, length) <= now, due)
 
-    def serve(served: Column, now: Column) -> Column:
-        def give_to(winner: Column) -> Column:
-            return F.transform(
-                served, lambda phases, lane: F.when(lane == winner, F.concat(phases, F.array(now))).otherwise(phases)
-            )
+def _deadline(block: Column, quota: Column, length: int) -> Column:
+    return quotient((block.cast("decimal(19, 0)") + 1) * length + quota - 1, quota)
 
-        return bind(F.array_min(F.transform(served, lambda phases, lane: bid(phases, lane, now)))["lane"], give_to)
 
-    unserved = F.array_repeat(F.array().cast("array<int>"), len(quotas))
-    served = F.aggregate(F.sequence(F.lit(0), F.lit(length - 1)), unserved, serve)
-    lanes = spark.range(1, numPartitions=1).select(F.posexplode(served).alias("lane", "phases"))
-    return lanes.select("lane", F.posexplode("phases").alias("turn", "phase"))
+def _one_cycle(quotas: DataFrame, length: int) -> DataFrame:
+    """Earliest deadline first: the ``phase`` of the cycle at which each ``lane`` has each ``turn``."""
+    quota, first, turn = F.col("quota"), F.col("first"), F.col("turn")
+    turns = (
+        quotas.withColumn("first", F.explode(F.sequence(F.lit(0), quota - 1, F.lit(STRETCH))))
+        .repartition("lane", "first")
+        .select("lane", "quota", F.explode(F.sequence(first, F.least(first + STRETCH, quota) - 1)).alias("turn"))
+        .withColumns({"release": _release(turn, quota, length), "deadline": _deadline(turn, quota, length)})
+    )
+    return serve_in_order(turns, ["deadline", "lane"]).select("lane", "turn", F.col("slot").alias("phase"))
 
 
-def _with_slots(blocks: DataFrame, cycle: DataFrame, quotas: Sequence[int]) -> DataFrame:
-    """Add ``quota`` and ``slot`` to rows of ``lane`` and ``block``. The cycle has at most ``MAX_CYCLE`` rows."""
+def _with_slots(blocks: DataFrame, quotas: DataFrame, cycle: DataFrame, length: int) -> DataFrame:
+    """Add ``quota`` and ``slot`` to rows of ``lane`` and ``block``. Both are null for a source without weight."""
     return (
-        blocks.withColumn("quota", _quota(quotas, F.col("lane")))
+        blocks.join(quotas, "lane", "left")
         .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(cycle), ["lane", "turn"], "left")
-        .withColumn("slot", quotient(F.col("block"), F.col("quota")) * sum(quotas) + F.col("phase"))
+        .join(F.broadcast(cycle) if length <= MAX_CYCLE else cycle, ["lane", "turn"], "left")
+        .withColumn("slot", quotient(F.col("block"), F.col("quota")) * length + F.col("phase"))
     )

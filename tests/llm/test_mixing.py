@@ -77,11 +77,33 @@ def test_a_weighted_source_without_documents_ends_the_mix_at_its_first_slot(spar
     assert mix_sources(corpus(spark, {"a": 9}), {"a": 3, "missing": 1}, block_size=1).count() == 3
 
 
-def test_only_large_sources_are_damped_and_tiny_ones_are_pooled(spark):
-    weights = damped_weights(corpus(spark, {"hot": 1600, "a": 195, "b": 195, "tiny": 5, None: 5}), exponent=0.0)
-    assert {source: weight / sum(weights.values()) for source, weight in weights.items()} == pytest.approx(
-        {"hot": 500 / 900, "a": 195 / 900, "b": 195 / 900, None: 10 / 900}, abs=0.001
-    )
+def test_only_large_sources_are_damped_and_tiny_ones_keep_their_own_weights(spark):
+    docs = corpus(spark, {"hot": 1600, "a": 195, "b": 195, "tiny": 5, None: 5})
+    weights = dict(damped_weights(docs, exponent=0.0, block_size=1).collect())
+    assert weights == {"hot": 400, "a": 195, "b": 195, "tiny": 5, None: 5}
+
+
+def test_a_hot_source_is_damped_among_a_thousand_small_ones_that_each_have_their_own_deadlines(spark):
+    small = {f"small {number}": 2 for number in range(1000)}
+    docs = corpus(spark, {"hot": 1000, **small})
+    weights = {"hot": math.ceil(math.sqrt(1000 * 3000 / 1001)), **small}
+    assert Counter(values(mix_sources(docs, block_size=1), "source")) == {**weights, "hot": weights["hot"] + 1}
+    scheduled = schedule_sources(docs, damped_weights(docs, block_size=1), block_size=1)
+    stream = values(scheduled.where("in_mix"), "slot", "source", "block", "release", "deadline")
+    assert [row[0] for row in stream] == list(range(sum(weights.values()) + 1))
+    for slot, source, block, release, deadline in stream:
+        share = Fraction(weights[source], len(stream) - 1)
+        assert block // share == release <= slot < deadline == math.ceil((block + 1) / share)
+
+
+def test_a_long_cycle_from_a_table_of_weights_is_earliest_deadline_first(spark):
+    weights = {"a": 6007, "b": 2003, "c": 2003, "d": 701, "e": 97, "f": 13, "g": 3, "h": 2, "i": 1, "j": 1}
+    supplies = {**weights, "a": 7000}
+    table = spark.createDataFrame(list(weights.items()), "source string, weight long")
+    with settings(spark, UNCOALESCED):
+        scheduled = schedule_sources(corpus(spark, supplies), table, block_size=1)
+    stream = values(scheduled.where("in_mix"), "slot", "source", "block", "release", "deadline")
+    assert stream == schedule_by_hand(weights, supplies)
 
 
 def test_a_source_with_all_rows_is_laid_out_by_all_tasks(spark):
