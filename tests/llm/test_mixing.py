@@ -96,6 +96,17 @@ def test_a_hot_source_is_damped_among_a_thousand_small_ones_that_each_have_their
         assert block // share == release <= slot < deadline == math.ceil((block + 1) / share)
 
 
+def test_a_rare_and_a_null_source_with_a_ten_thousandth_of_the_bytes_get_slots_and_stay(spark):
+    undamped = {**{f"even {number}": 350 for number in range(19)}, "rare": 1, None: 1}
+    docs = corpus(spark, {"hot": 3348, **undamped}, lambda: 99)
+    scheduled = schedule_sources(docs, damped_weights(docs)).collect()
+    assert all(piece.slot is not None and piece.release <= piece.slot < piece.deadline for piece in scheduled)
+    assert {piece.source for piece in scheduled if not piece.in_mix} == {"hot"}
+    kept = Counter(values(mix_sources(docs), "source"))
+    assert kept.pop("hot") < 3348 / 2
+    assert kept == undamped
+
+
 def test_a_long_cycle_from_a_table_of_weights_is_earliest_deadline_first(spark):
     weights = {"a": 6007, "b": 2003, "c": 2003, "d": 701, "e": 97, "f": 13, "g": 3, "h": 2, "i": 1, "j": 1}
     supplies = {**weights, "a": 7000}
