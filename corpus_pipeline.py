@@ -29,7 +29,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the largest sources hold beyond their damped weights. Null sources mix as one."""
+    """Drop what the largest sources hold beyond their damped weights and interleave the rest. Null is one source."""
     return mixing.mix_sources(docs)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from spokewise.llm.columns import or_empty, pack, quotient, unpack
 from spokewise.llm.deadlines import STRETCH, serve_in_order
 from spokewise.llm.offsets import with_offsets
-from spokewise.operators.joins import broadcast_if_small, overall
+from spokewise.operators.joins import overall
 from spokewise.session import stash
 
 BLOCK_SIZE = 16_384
@@ -108,15 +108,18 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that begin inside the mix; by default that of the ``damped_weights``.
 
-    Only ids and sizes are scheduled. That gives each source a last document, and the texts are filtered against it
-    without a shuffle unless the sources are too many to broadcast. Repeated rows therefore stay or go together.
+    They come in the order of the stream, each whole at the slot and offset where it begins. Only ids and sizes are
+    scheduled; the texts are then joined to their places and sorted. Repeated rows stay or go together. They are
+    numbered and saved first, so that the sort can spread them over the tasks.
     """
     sized, size = document_sizes(docs), F.col("size")
     weights = damped_weights(sized, size=size, block_size=block_size) if weights is None else weights
-    mixed = schedule_sources(sized, weights, block_size, size, seed).where("in_mix")
-    last = mixed.groupBy(_lane(weights).alias("lane")).agg(F.max(_draw(size, seed)).alias("draw"))
-    last = broadcast_if_small(last)
-    return docs.join(last, (_lane(weights) == last["lane"]) & (_draw(text_size(), seed) <= last["draw"]), "left_semi")
+    begun = schedule_sources(sized, weights, block_size, size, seed).where("in_mix AND piece_start = 0")
+    by_document = begun.groupBy(_lane(weights).alias("lane"), _draw(size, seed).alias("draw"))
+    places = stash(by_document.agg(F.min(F.col("slot") * block_size + F.col("block_offset")).alias("place")))
+    kept = pack(docs, lane=_lane(weights), draw=_draw(text_size(), seed)).join(places, ["lane", "draw"])
+    numbered = stash(kept.select("row", "place", F.monotonically_increasing_id().alias("number")))
+    return unpack(numbered.orderBy("place", "number"), {})
 
 
 def _lane(weights: Weights) -> Column:

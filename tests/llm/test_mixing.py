@@ -73,6 +73,15 @@ def test_the_kept_documents_are_those_that_the_schedule_has_in_the_mix(spark):
     assert values(mix_sources(docs, weights, 100, seed=5), "doc_id") == scheduled
 
 
+def test_the_kept_documents_come_in_the_order_of_the_stream(spark):
+    chance = random.Random(2)
+    docs, weights = corpus(spark, {"a": 150, "b": 40}, lambda: chance.randrange(300)), {"a": 3, "b": 2}
+    begun = schedule_sources(docs, weights, 400).where("in_mix AND piece_start = 0")
+    stream = [doc_id for *_, doc_id in values(begun, "slot", "block_offset", "doc_id")]
+    with settings(spark, UNCOALESCED):
+        assert [row.doc_id for row in mix_sources(docs, weights, 400).collect()] == stream
+
+
 def test_a_weighted_source_without_documents_ends_the_mix_at_its_first_slot(spark):
     assert mix_sources(corpus(spark, {"a": 9}), {"a": 3, "missing": 1}, block_size=1).count() == 3
 
