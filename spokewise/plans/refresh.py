@@ -10,9 +10,9 @@ from spokewise.curation.feedback import clean_feedback
 from spokewise.curation.markets import clean_market_map, market_conflicts
 from spokewise.curation.passes import clean_passes
 from spokewise.curation.rules import STANDARD_RULES, Rules
-from spokewise.curation.trips import clean_trips
+from spokewise.curation.trips import clean_trips_by_day
 from spokewise.curation.users import clean_users
-from spokewise.plans.snapshot import FEEDBACK, PASSES, USERS, Snapshot, save_rules, save_trips, update_topline
+from spokewise.plans.snapshot import FEEDBACK, PASSES, USERS, Snapshot, save_gathered_trips, save_rules, update_topline
 from spokewise.quality.csv_checks import FAULTY_RECORDS, faulty_records, is_faulty, parse_with_problems
 from spokewise.session import run_together, stash
 from spokewise.sources.csv_records import EXTRACTS, CsvDelivery, CsvExtract
@@ -62,7 +62,7 @@ def write_snapshot(draft: Draft, extracts: Extracts, rules: Rules = STANDARD_RUL
     users = clean_users(extracts.users(), markets, rules.clock_ahead_hours, rules.registered_states)
     users = draft.replace(USERS, users)
     jobs = {
-        "trips": lambda: save_trips(draft, clean_trips(raw_trips, users, markets, rules.year)),
+        "trips": lambda: save_gathered_trips(draft, clean_trips_by_day(raw_trips, users, markets, rules.year)),
         "passes": lambda: draft.replace(PASSES, clean_passes(raw_passes, users, rules.pass_types)),
         "feedback": lambda: draft.replace(FEEDBACK, clean_feedback(raw_feedback, users)),
         "conflicts": lambda: report_conflicts(draft, markets),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market, clean_market_map
+from spokewise.functions.labels import NEW_DAYS
 from spokewise.functions.measures import cents, distinct_count, dollars
 from spokewise.functions.periods import floor_period
 from spokewise.operators.reshape import stack
@@ -36,7 +37,9 @@ def moved_figures(current: Snapshot, proposed: Snapshot) -> DataFrame:
 
 def _weekly_figures(snapshot: Snapshot, name: str) -> DataFrame:
     """The terms of each market's weekly figures, in the column ``name``."""
-    new_users = recency_segments(snapshot.trips, WEEKLY_PER_MARKET).where(F.col("trip_type") == "New User")
+    # A rider who is new at their first trip of a week makes its last one at most six days later.
+    early_trips = snapshot.trips.where(F.col("time_since_join") <= NEW_DAYS + 6)
+    new_users = recency_segments(early_trips, WEEKLY_PER_MARKET).where(F.col("trip_type") == "New User")
     terms = {
         "downloads": (snapshot.users, "join_date", "has_downloaded"),
         "registrations": (snapshot.users, "join_date", "has_registered"),

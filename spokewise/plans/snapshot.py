@@ -86,8 +86,12 @@ def save_rules(draft: Draft, rules: Rules) -> None:
 
 def save_trips(draft: Draft, trips: DataFrame, replaced: Collection[str] | None = None) -> DataFrame:
     """Write trips in place of the ``replaced`` months, or of all, gathered by day and in time order within files."""
-    in_order = trips.hint("rebalance", "trip_date").sortWithinPartitions("trip_month", "trip_time")
-    return draft.replace(TRIPS, in_order, replaced)
+    return save_gathered_trips(draft, trips.hint("rebalance", "trip_date"), replaced)
+
+
+def save_gathered_trips(draft: Draft, trips: DataFrame, replaced: Collection[str] | None = None) -> DataFrame:
+    """``save_trips`` without a shuffle, for trips that are gathered by day already."""
+    return draft.replace(TRIPS, trips.sortWithinPartitions("trip_month", "trip_time"), replaced)
 
 
 def update_topline(draft: Draft) -> None:

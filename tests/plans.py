@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -12,6 +13,41 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows: DataFrame, column: str) -> list[int]:
+    """Compute ``rows``, and count the records of each shuffle that carries ``column``."""
+
+    def below(node) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec" and column in node.schema().catalogString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        elif kind == "InMemoryTableScanExec" and (source := node.relation().cachedPlan()).id() not in caches:
+            caches.add(source.id())
+            yield from below(source)
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    caches, rows = set(), rows.select("*")
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def shuffled_by_writes(column: str) -> Iterator[list[int]]:
+    """``shuffled`` for all tables that are written within the block."""
+    counts, create = [], DataFrameWriter.__init__
+
+    def counting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        counts.extend(shuffled(rows, column))
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", counting):
+        yield counts
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}
