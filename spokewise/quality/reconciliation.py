@@ -34,8 +34,8 @@ def unmapped_cities(users: DataFrame, trips: DataFrame, markets: DataFrame) -> D
 def conflicting_orders(trips: DataFrame) -> DataFrame:
     """The orders that have several versions and so count more than once, with the raw columns that differ.
 
-    ``trips`` may still hold repeats. A count of ids finds the few orders that are worth comparing; where
-    those can be broadcast, Spark picks them before it removes the repeats.
+    ``trips`` may still hold repeats. A count of ids finds the few orders that are worth comparing. A hash
+    join picks their rows, so the other trips are neither sorted nor held in memory.
     """
 
     def differs(name: str) -> Column:
@@ -43,9 +43,11 @@ def conflicting_orders(trips: DataFrame) -> DataFrame:
 
     changed = [F.when(differs(name), raw) for name, raw in zip(IDENTITY, schemas.TRIPS) if name != "order_id"]
     amounts = {"min": F.min, "max": F.max, "sum": F.sum}
-    recurring = trips.groupBy("order_id").agg(F.count("order_id").alias("rows")).where(F.col("rows") > 1)
+    rows = trips.select(*IDENTITY).where(F.col("order_id").isNotNull())
+    recurring = rows.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
     return (
-        join_null_safe(trips.select(*IDENTITY).distinct(), recurring, ["order_id"], "left_semi")
+        join_null_safe(rows, recurring.hint("shuffle_hash"), ["order_id"], "left_semi")
+        .distinct()
         .groupBy("order_id")
         .agg(
             F.count("*").alias("versions"),

@@ -9,9 +9,10 @@ from spokewise.curation.trips import clean_trips_by_day
 from spokewise.definitions import statement
 from spokewise.operators import partitions
 from spokewise.plans import refresh
+from spokewise.quality.reconciliation import conflicting_orders
 from tests.building import trip, user, write_tables
 from tests.comparing import assert_same_table, connect
-from tests.plans import shuffled_by_writes
+from tests.plans import settings, shuffled, shuffled_by_writes
 
 TRIP_COUNT = 900
 # Only whole trips have this column.
@@ -34,6 +35,12 @@ def tables(spark, tmp_path_factory) -> Curated:
     return Curated.in_folder(spark, write_tables(tmp_path_factory.mktemp("movement"), rows))
 
 
+@pytest.fixture
+def large_tables(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     for name, rows in {"ROWS_PER_TASK": 100, "ROWS_PER_SLICE": 3, "CROWD_ROWS": 2, "DRAWS_PER_CROWD": 2}.items():
@@ -75,3 +82,9 @@ def test_a_week_that_opens_on_the_last_new_day_counts_all_its_trips(spark, tmp_p
         "raw_trips": [trip(n, time, extract_no=1) for n in range(36) for time in ("03-05 09:00", "03-11 09:00")],
     }
     assert_as_defined(spark, write_tables(tmp_path, rows), "rule_change_impact")
+
+
+def test_only_recurring_orders_are_shuffled_again_to_compare_versions(tables, large_tables):
+    *recurring, everything = sorted(shuffled(conflicting_orders(tables.trip_log), WIDE))
+    assert everything == tables.trip_log.count()
+    assert recurring == [3]
