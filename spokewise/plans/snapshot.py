@@ -94,6 +94,11 @@ def save_gathered_trips(draft: Draft, trips: DataFrame, replaced: Collection[str
     return draft.replace(TRIPS, trips.sortWithinPartitions("trip_month", "trip_time"), replaced)
 
 
+def read_gathered_trips(version: Version, months: Collection[str]) -> DataFrame:
+    """The saved trips of some ``months``, to be saved again without a shuffle. No task reads files of two months."""
+    return stack(version.read(TRIPS, ()), *[version.read(TRIPS, [month]) for month in months])
+
+
 def update_topline(draft: Draft) -> None:
     """Compute the headline figures from the draft's own tables, if it has all that they need.
 

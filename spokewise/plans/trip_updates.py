@@ -13,17 +13,26 @@ from spokewise.curation.trips import (
     IDENTITY,
     REPORTING_YEAR,
     clean_trips,
+    clean_trips_by_day,
     describe_trips,
     rows_of_year,
     with_history,
 )
 from spokewise.functions.measures import collected, or_zero
 from spokewise.functions.periods import midnight
-from spokewise.operators.joins import join_null_safe
+from spokewise.operators.joins import join_null_safe, sift, without_keys
 from spokewise.operators.reshape import distinct_except, stack
 from spokewise.plans.landing import days_of, land_trips, trips_on
 from spokewise.plans.merging import KeyedTable, by_period
-from spokewise.plans.snapshot import TRIPS, save_rules, save_trips, saved_rules, update_topline
+from spokewise.plans.snapshot import (
+    TRIPS,
+    read_gathered_trips,
+    save_gathered_trips,
+    save_rules,
+    save_trips,
+    saved_rules,
+    update_topline,
+)
 from spokewise.session import stash
 from spokewise.sources.store import Draft, partitions_of
 
@@ -43,7 +52,7 @@ def merge_trips(
     """
     year = _reporting_year(draft, year)
     if not draft.has(TRIPS):
-        saved = {"inserted": save_trips(draft, clean_trips(raw_trips, users, markets, year))}
+        saved = {"inserted": save_gathered_trips(draft, clean_trips_by_day(raw_trips, users, markets, year))}
     else:
         log = rows_of_year(raw_trips, year)
         unseen = distinct_except(log, trips_on(draft, TRIPS, days_of(log, "trip_time")))
@@ -52,7 +61,7 @@ def merge_trips(
         inserted = describe_trips(changes.where(F.isnull("was_saved")))
         updated = stash(describe_trips(changes.where("was_saved")))
         months = partitions_of(updated, TRIPS)
-        save_trips(draft, join_null_safe(draft.read(TRIPS, months), updated, IDENTITY, "left_anti"), months)
+        save_gathered_trips(draft, without_keys(read_gathered_trips(draft, months), updated, IDENTITY), months)
         saved = {
             "unchanged": draft.read(TRIPS),
             "updated": save_trips(draft, updated.select(*COLUMNS), replaced=()),
@@ -75,14 +84,18 @@ def _reporting_year(draft: Draft, year: int | None) -> int:
 def _changed_trips(fresh: DataFrame, saved: DataFrame, users: DataFrame) -> DataFrame:
     """The ``fresh`` trips with their history, and those that ``was_saved`` but now have another gap.
 
-    Only the first trip of a rider's day can change, and only from the day of their earliest fresh trip on.
+    Only the first trip of a rider's day can change, and only from the day of their earliest fresh trip on. Ids and
+    times find those trips, so that the others are not shuffled whole.
     """
-    gap, is_later = F.col("time_since_last_trip"), F.col("trip_date") >= F.col("since")
+    gap, is_later = F.col("time_since_last_trip"), F.to_date("trip_time") >= F.col("since")
     reach = fresh.groupBy("user_id").agg(F.to_date(F.min("trip_time")).alias("since"))
-    day_openers = join_null_safe(saved.where(~gap.eqNullSafe(0)), reach, ["user_id"])
+    day_openers = saved.where(~gap.eqNullSafe(0))
+    outline = join_null_safe(day_openers.select("user_id", "trip_time"), reach, ["user_id"])
+    suspects, _ = sift(day_openers, outline.where(is_later), ["user_id", "trip_time"])
+    later = join_null_safe(suspects, reach, ["user_id"]).where(is_later)
     marks = [F.lit(True).alias("was_saved"), gap.alias("saved_gap")]
-    timeline = stack(fresh, day_openers.where(is_later).select(*fresh.columns, *marks))
-    recomputed = with_history(timeline, users, earlier=day_openers.where(~is_later))
+    timeline = stack(fresh, later.select(*fresh.columns, *marks))
+    recomputed = with_history(timeline, users, earlier=outline.where(~is_later))
     is_changed = F.isnull("was_saved") | ~gap.eqNullSafe(F.col("saved_gap"))
     return recomputed.where(is_changed).select(*fresh.columns, *HISTORY, "was_saved")
 

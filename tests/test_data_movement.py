@@ -7,8 +7,8 @@ from spokewise.catalog import QUERIES
 from spokewise.curation.tables import Curated
 from spokewise.curation.trips import clean_trips_by_day
 from spokewise.definitions import statement
-from spokewise.operators import partitions
-from spokewise.plans import refresh
+from spokewise.operators import joins, partitions
+from spokewise.plans import refresh, trip_updates
 from spokewise.quality.reconciliation import conflicting_orders
 from tests.building import trip, user, write_tables
 from tests.comparing import assert_same_table, connect
@@ -47,6 +47,10 @@ def tiny_tasks(monkeypatch):
         monkeypatch.setattr(partitions, name, rows)
 
 
+def extract(tables: Curated, number: int):
+    return tables.extracts.numbered_trips().where(F.col("extract_no") == number)
+
+
 def assert_as_defined(spark, folder: str, name: str) -> None:
     assert_same_table(QUERIES[name](spark, folder), connect(folder).sql(statement(name)).to_arrow_table())
 
@@ -88,3 +92,21 @@ def test_only_recurring_orders_are_shuffled_again_to_compare_versions(tables, la
     *recurring, everything = sorted(shuffled(conflicting_orders(tables.trip_log), WIDE))
     assert everything == tables.trip_log.count()
     assert recurring == [3]
+
+
+def test_a_merge_shuffles_only_the_saved_trips_that_it_may_change(store, tables, large_tables):
+    markets = F.broadcast(tables.markets)
+    with store.commit() as draft:
+        trip_updates.merge_trips(draft, extract(tables, 1), tables.accounts, markets)
+    with store.commit() as draft, shuffled_by_writes(WIDE) as shuffles:
+        merged = trip_updates.merge_trips(draft, extract(tables, 2), tables.accounts, markets)
+    assert 0 < sum(shuffles) < TRIP_COUNT / 10
+    assert_same_table(merged.drop("merge_action"), tables.trips)
+
+
+def test_an_overfull_bloom_filter_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    rows = spark.range(300).selectExpr("nullif(id % 150, 0) AS key")
+    removed = rows.where("key IS NULL OR key < 50").selectExpr("int(key) AS key")
+    assert_same_table(joins.without_keys(rows, removed, ["key"]), rows.where("key >= 50"))
+    assert joins.likely_matches(rows, removed, ["key"]).where("key IS NULL OR key < 50").count() == 100
