@@ -12,7 +12,7 @@ from spokewise.functions.measures import cents, distinct_count, dollars
 from spokewise.functions.periods import floor_period
 from spokewise.operators.reshape import stack
 from spokewise.plans.refresh import report_conflicts
-from spokewise.plans.snapshot import FEEDBACK, PASSES, TRIPS, USERS, Snapshot, save_trips
+from spokewise.plans.snapshot import FEEDBACK, PASSES, TRIPS, USERS, Snapshot, read_gathered_trips, save_gathered_trips
 from spokewise.quality.reconciliation import unmapped_cities
 from spokewise.reports.scope import PERIOD, WEEKLY_PER_MARKET
 from spokewise.reports.usage import recency_segments
@@ -87,7 +87,7 @@ def _remap_table(draft: Draft, table: Table, markets: DataFrame) -> DataFrame:
     moved = rows.where(~F.col("market").eqNullSafe(F.col("old_market")))
     if table == TRIPS:
         months = partitions_of(moved, TRIPS)
-        save_trips(draft, remapped(draft.read(TRIPS, months)).drop("old_market"), months)
+        save_gathered_trips(draft, remapped(read_gathered_trips(draft, months)).drop("old_market"), months)
     elif not moved.isEmpty():
         draft.replace(table, rows.drop("old_market"))
     by_move = rows.groupBy(F.lit(table.name).alias("table_name"), "old_market", F.col("market").alias("new_market"))

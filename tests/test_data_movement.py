@@ -8,9 +8,10 @@ from spokewise.curation.tables import Curated
 from spokewise.curation.trips import clean_trips_by_day
 from spokewise.definitions import statement
 from spokewise.operators import joins, partitions
-from spokewise.plans import refresh, trip_updates
+from spokewise.plans import refresh, revisions, trip_updates
+from spokewise.plans.snapshot import Snapshot
 from spokewise.quality.reconciliation import conflicting_orders
-from tests.building import trip, user, write_tables
+from tests.building import trip, user, values, write_tables
 from tests.comparing import assert_same_table, connect
 from tests.plans import settings, shuffled, shuffled_by_writes
 
@@ -110,3 +111,11 @@ def test_an_overfull_bloom_filter_loses_no_row(spark, monkeypatch):
     removed = rows.where("key IS NULL OR key < 50").selectExpr("int(key) AS key")
     assert_same_table(joins.without_keys(rows, removed, ["key"]), rows.where("key >= 50"))
     assert joins.likely_matches(rows, removed, ["key"]).where("key IS NULL OR key < 50").count() == 100
+
+
+def test_remapping_markets_shuffles_no_whole_trip(store, tables):
+    refresh.refresh_snapshot(tables.extracts, store)
+    with shuffled_by_writes(WIDE) as shuffles:
+        revisions.remap_markets(store, tables.extracts.market_sheet().replace("York", "Kent"))
+    assert shuffles == []
+    assert set(values(Snapshot.load(store).trips, "market")) == {None, "Kent"}
