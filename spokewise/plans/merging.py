@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.measures import or_zero
 from spokewise.functions.periods import floor_period
-from spokewise.operators.joins import JoinKind, join_null_safe
+from spokewise.operators.joins import join_null_safe, likely_matches, without_keys
+from spokewise.operators.partitions import fold_per_key
 from spokewise.operators.reshape import stack
 from spokewise.session import cached
 from spokewise.sources.store import Draft, Table, Version, partitions_of
@@ -51,7 +52,12 @@ class KeyedTable:
 
     def look_up(self, version: Version, wanted: DataFrame) -> DataFrame:
         """The current rows with a key in ``wanted``. Only the partitions of those keys are opened."""
-        return self._match(self.read(version, self._partitions_of(wanted)), wanted, "left_semi")
+        suspects = likely_matches(self.read(version, self._partitions_of(wanted)), wanted, self.keys)
+        return join_null_safe(suspects, wanted.select(*self.keys), self.keys, "left_semi")
+
+    def condense(self, rows: DataFrame, *folds: Column) -> DataFrame:
+        """One row per key, as by ``fold_per_key``, gathered by the added column ``PARTITION``."""
+        return fold_per_key(rows.withColumn(PARTITION, self.place()), [*self.keys, PARTITION], folds, [PARTITION])
 
     def upsert(
         self, draft: Draft, incoming: DataFrame, resolve: Callable[[Column, Column], Column] = lambda new, old: new
@@ -59,11 +65,13 @@ class KeyedTable:
         """Insert or update one row per key, and return the rows that changed as structs ``new`` and ``old``.
 
         Where a key is already saved, ``resolve`` makes the row to keep from the incoming and the saved one.
-        In the result, ``old`` is null for an inserted row. The first upsert creates the table.
+        In the result, ``old`` is null for an inserted row. The first upsert creates the table, and needs no shuffle
+        for rows that still have the ``PARTITION`` by which ``condense`` gathered them.
         """
+        given, incoming = incoming, incoming.drop(PARTITION)
         row, new, old = F.struct(*incoming.columns), F.col("new"), F.col("old")
         if not draft.has(self.table):
-            inserted = self._write(draft, incoming, None)
+            inserted = self._write(draft, given, None)
             return inserted.select(row.alias("new"), F.when(F.lit(False), row).alias("old"))
 
         with cached(incoming):
@@ -73,8 +81,8 @@ class KeyedTable:
                 .select(F.when(old.isNull(), new).otherwise(resolve(new, old)).alias("new"), old)
                 .where(~new.eqNullSafe(old))
             )
-            with cached(changes.select("new.*")) as changed:
-                self.swap(draft, removed=changed, added=changed)
+            with cached(changes.select("new.*", old.isNotNull().alias("_was_saved"))) as changed:
+                self.swap(draft, removed=changed.where("_was_saved"), added=changed.drop("_was_saved"))
         return changes
 
     def swap(self, draft: Draft, removed: DataFrame, added: DataFrame) -> None:
@@ -83,18 +91,16 @@ class KeyedTable:
         Both are read twice, so they should be cached.
         """
         if touched := self._partitions_of(stack(removed, added)):
-            kept = self._match(self.read(draft, touched), removed, "left_anti")
+            kept = without_keys(self.read(draft, touched), removed, self.keys)
             self._write(draft, kept.unionByName(added), touched)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return partitions_of(rows.select(self.place().alias(PARTITION)), self.table)
 
     def _write(self, draft: Draft, rows: DataFrame, replaced: Collection[str] | None) -> DataFrame:
-        placed = rows.withColumn(PARTITION, self.place())
-        return draft.replace(self.table, placed.hint("rebalance", PARTITION), replaced)
-
-    def _match(self, rows: DataFrame, others: DataFrame, how: JoinKind) -> DataFrame:
-        return join_null_safe(rows, others.select(*self.keys), self.keys, how)
+        if PARTITION not in rows.columns:
+            rows = rows.withColumn(PARTITION, self.place()).hint("rebalance", PARTITION)
+        return draft.replace(self.table, rows, replaced)
 
 
 def actions_of(changes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.curation.users import RECORD_PRECEDENCE, describe_accounts, latest_records
-from spokewise.plans.merging import KeyedTable, by_id_range
+from spokewise.plans.merging import PARTITION, KeyedTable, by_id_range
 from spokewise.sources import schemas
 from spokewise.sources.store import Draft, Table, Version
 
@@ -45,12 +45,13 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
         nameless = nameless.exceptAll(draft.read(ROWS_WITHOUT_ORDER).select(*nameless.columns))
     draft.append(ROWS_WITHOUT_ORDER, nameless)
 
+    versions = numbered_trips.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.struct(*VERSION_PRECEDENCE).alias("current"), F.col("extract_no").alias("first_extract")
+    )
     incoming = (
-        numbered_trips.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max(F.struct(*VERSION_PRECEDENCE)).alias("current"), F.min("extract_no").alias("first_extract"))
-        .select("order_id", "current.*", "first_extract")
-        .select(*schemas.NUMBERED_TRIPS, "first_extract")
+        ORDERS.condense(versions, F.max("current").alias("current"), F.min("first_extract").alias("first_extract"))
+        .select("order_id", "current.*", "first_extract", PARTITION)
+        .select(*schemas.NUMBERED_TRIPS, "first_extract", PARTITION)
     )
 
     def resolve(new: Column, old: Column) -> Column:

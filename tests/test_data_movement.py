@@ -8,7 +8,7 @@ from spokewise.curation.tables import Curated
 from spokewise.curation.trips import clean_trips_by_day
 from spokewise.definitions import statement
 from spokewise.operators import joins, partitions
-from spokewise.plans import refresh, revisions, trip_updates
+from spokewise.plans import refresh, revisions, trip_updates, upserts
 from spokewise.plans.snapshot import Snapshot
 from spokewise.quality.reconciliation import conflicting_orders
 from tests.building import trip, user, values, write_tables
@@ -119,3 +119,14 @@ def test_remapping_markets_shuffles_no_whole_trip(store, tables):
         revisions.remap_markets(store, tables.extracts.market_sheet().replace("York", "Kent"))
     assert shuffles == []
     assert set(values(Snapshot.load(store).trips, "market")) == {None, "Kent"}
+
+
+def test_loading_and_upserting_shuffle_each_order_once(store, tables, large_tables):
+    for number in (1, 2):
+        with store.commit() as draft, shuffled_by_writes(WIDE) as shuffles:
+            upserts.upsert_orders(draft, extract(tables, number))
+        assert TRIP_COUNT <= sum(shuffles) < 1.1 * TRIP_COUNT
+
+
+def test_folding_crowded_orders_early_keeps_their_current_versions(spark, awkward_folder, tiny_tasks):
+    assert_as_defined(spark, awkward_folder, "upsert_orders")
