@@ -12,6 +12,7 @@ from spokewise.curation.users import RECORD_PRECEDENCE
 from spokewise.functions.labels import pass_type
 from spokewise.functions.periods import in_year
 from spokewise.operators.joins import join_null_safe
+from spokewise.operators.partitions import fold_per_key
 from spokewise.operators.reshape import stack
 from spokewise.session import run_together
 from spokewise.sources.extracts import Extracts
@@ -35,7 +36,7 @@ def rows_with_outcomes(extracts: Extracts, year: int = REPORTING_YEAR) -> dict[s
     complete = F.col("city").isNotNull() & F.col("market").isNotNull()
     return {
         "users": _one_kept_per_key(extracts.users(), "userid", F.struct(*RECORD_PRECEDENCE), F.max),
-        "trips": _first_and_other_copies(trips.groupBy(*trips.columns).count(), trip_outcome, "repeat"),
+        "trips": _first_and_other_copies(_count_copies(trips), trip_outcome, "repeat"),
         "passes": _each_row(passes, pass_outcome),
         "feedback": _each_row(extracts.feedback(), F.lit(KEPT)),
         "markets": stack(
@@ -82,6 +83,11 @@ def _each_row(rows: DataFrame, outcome: Column) -> DataFrame:
     return rows.withColumns({"outcome": outcome, "copies": F.lit(1).cast("long")})
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``count``."""
+    return fold_per_key(rows.withColumn("count", F.lit(1).cast("long")), rows.columns, [F.sum("count").alias("count")])
+
+
 def _first_and_other_copies(counted: DataFrame, first: Column, others: str) -> DataFrame:
     """Give one copy of each counted row the outcome ``first``, and the remaining copies ``others``."""
     shares = F.array(
@@ -93,7 +99,7 @@ def _first_and_other_copies(counted: DataFrame, first: Column, others: str) -> D
 
 def _one_kept_per_key(rows: DataFrame, key: str, rank: Column, best: Callable[[Column], Column]) -> DataFrame:
     """Keep one copy of each key's row with the ``best`` rank. All else is superseded."""
-    counted = rows.groupBy(*rows.columns).count()
+    counted = _count_copies(rows)
     winners = rows.groupBy(key).agg(best(rank).alias("_best"))
     outcome = F.when(rank == F.col("_best"), KEPT).otherwise("superseded")
     return _first_and_other_copies(join_null_safe(counted, winners, [key]), outcome, "superseded").drop("_best")

@@ -10,6 +10,7 @@ from spokewise.definitions import statement
 from spokewise.operators import joins, partitions
 from spokewise.plans import refresh, revisions, trip_updates, upserts
 from spokewise.plans.snapshot import Snapshot
+from spokewise.quality import accounting
 from spokewise.quality.reconciliation import conflicting_orders
 from tests.building import trip, user, values, write_tables
 from tests.comparing import assert_same_table, connect
@@ -130,3 +131,13 @@ def test_loading_and_upserting_shuffle_each_order_once(store, tables, large_tabl
 
 def test_folding_crowded_orders_early_keeps_their_current_versions(spark, awkward_folder, tiny_tasks):
     assert_as_defined(spark, awkward_folder, "upsert_orders")
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(tables, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 30)
+    trips = accounting.rows_with_outcomes(tables.extracts)["trips"]
+    assert max(values(trips.groupBy(F.spark_partition_id()).count(), "count")) <= 60
+
+
+def test_folding_crowded_rows_early_keeps_their_counts(spark, awkward_folder, tiny_tasks):
+    assert_as_defined(spark, awkward_folder, "refresh_row_accounting")
