@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,30 @@ SLICE = "_day_slice"
 _SLICE_BITS = 32
 
 
+class Census(NamedTuple):
+    """About how many rows a table has, in all and in its largest group, and the hashes of its crowded keys."""
+
+    size: int
+    largest_group: int
+    crowds: list[int]
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], groups: Sequence[Column] = ()) -> Census:
+    """Count ``rows`` by a few ``groups``, such as the days of a year, and sample their ``keys`` in the same scan.
+
+    The drawn rows are counted by key, and only the largest counts are fetched. That leaves some drawn rows out of the
+    sizes, so a census may decide where work is done, but never a result.
+    """
+    share = DRAWS_PER_CROWD / CROWD_ROWS
+    drawn = rows.withColumn("_drawn", F.when(F.rand(seed=0) < share, F.xxhash64(*keys)))
+    counts = drawn.groupBy("_drawn", *groups).count().select("_drawn", "count")
+    largest = counts.orderBy(F.desc("count")).take(2 * MOST_CROWDS)
+    sizes = [count for _, count in largest]
+    least_draws = max(DRAWS_PER_CROWD, share * sum(sizes) / MOST_CROWDS)
+    crowds = [key for key, count in largest if key is not None and count >= least_draws]
+    return Census(sum(sizes), max(sizes, default=0), crowds)
+
+
 def spread(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Bring rows with equal ``by`` together, in as many tasks as ``size`` rows need."""
     if size <= ROWS_PER_TASK:
@@ -25,18 +50,25 @@ def spread(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(max(ceil(size / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism), *by)
 
 
-def thin_crowds(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], size: int) -> DataFrame:
+def thin_crowds(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: Callable[[DataFrame], DataFrame],
+    size: int,
+    crowds: list[int] | None = None,
+) -> DataFrame:
     """Apply ``fold`` to the rows of keys that would swamp a task, and leave the others as they are.
 
-    A sample of the ``size`` rows, drawn now, finds those keys. It decides only where work is done, never a result.
+    ``crowds`` are those keys, from a census of the ``size`` rows. Without them, a census is taken now.
     """
     if size < CROWD_ROWS:
         return rows
-    digest, share = F.xxhash64(*keys), DRAWS_PER_CROWD / max(CROWD_ROWS, size / MOST_CROWDS)
-    drawn = rows.select(*keys).sample(share, seed=0).groupBy(digest).count()
-    if crowds := [key for key, _ in drawn.where(F.col("count") >= DRAWS_PER_CROWD).collect()]:
-        return rows.where(~digest.isin(crowds)).unionByName(fold(rows.where(digest.isin(crowds))))
-    return rows
+    if crowds is None:
+        crowds = take_census(rows, keys).crowds
+    if not crowds:
+        return rows
+    is_crowded = F.xxhash64(*keys).isin(crowds)
+    return rows.where(~is_crowded).unionByName(fold(rows.where(is_crowded)))
 
 
 def fold_per_key(rows: DataFrame, keys: Sequence[str], folds: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -56,8 +88,9 @@ def fold_per_key(rows: DataFrame, keys: Sequence[str], folds: Sequence[Column],
 def day_slicer(outline: DataFrame, time: str, key: str, size: int) -> Callable[[DataFrame], DataFrame]:
     """A step that adds ``SLICE``: a row's day, or its part of a busy day. It never falls along a key's timeline.
 
-    A hash sample of the ``size`` rows of ``outline`` cuts each day about every ``ROWS_PER_SLICE`` rows, in the order
-    of ``time`` and ``key``. Its other columns should tell its rows apart.
+    A hash sample of ``outline`` cuts each day about every ``ROWS_PER_SLICE`` rows, in the order of ``time`` and
+    ``key``. Its other columns should tell its rows apart. It is not read if its busiest day, of ``size`` rows, needs
+    no cut.
     """
     day, place = F.unix_date(F.to_date(time)).cast("long"), F.struct(time, key)
     first_slice = F.shiftleft(day, _SLICE_BITS)

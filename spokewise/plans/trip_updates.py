@@ -85,17 +85,25 @@ def _changed_trips(fresh: DataFrame, saved: DataFrame, users: DataFrame) -> Data
     """The ``fresh`` trips with their history, and those that ``was_saved`` but now have another gap.
 
     Only the first trip of a rider's day can change, and only from the day of their earliest fresh trip on. Ids and
-    times find those trips, so that the others are not shuffled whole.
+    times find those trips, so that the others are not shuffled whole. The same scan finds each rider's last day before.
     """
-    gap, is_later = F.col("time_since_last_trip"), F.to_date("trip_time") >= F.col("since")
+    gap, keys = F.col("time_since_last_trip"), ["user_id", "trip_time"]
     reach = fresh.groupBy("user_id").agg(F.to_date(F.min("trip_time")).alias("since"))
     day_openers = saved.where(~gap.eqNullSafe(0))
-    outline = join_null_safe(day_openers.select("user_id", "trip_time"), reach, ["user_id"])
-    suspects, _ = sift(day_openers, outline.where(is_later), ["user_id", "trip_time"])
-    later = join_null_safe(suspects, reach, ["user_id"]).where(is_later)
+    outline = stash(
+        join_null_safe(day_openers.select(*keys), reach, ["user_id"])
+        .withColumn("is_later", F.to_date("trip_time") >= F.col("since"))
+        .groupBy("user_id", "is_later", F.when(F.col("is_later"), F.col("trip_time")))
+        .agg(F.max("trip_time").alias("trip_time"))
+        .select(*keys, "is_later")
+    )
+    wanted = outline.where("is_later")
+    suspects, _ = sift(day_openers, wanted, keys)
+    later = join_null_safe(suspects, wanted, keys, "left_semi")
     marks = [F.lit(True).alias("was_saved"), gap.alias("saved_gap")]
     timeline = stack(fresh, later.select(*fresh.columns, *marks))
-    recomputed = with_history(timeline, users, earlier=outline.where(~is_later))
+    # A rider has one saved trip a day here, so only fresh trips can make a timeline long enough to be cut.
+    recomputed = with_history(timeline, users, log=fresh, earlier=outline.where("NOT is_later"))
     is_changed = F.isnull("was_saved") | ~gap.eqNullSafe(F.col("saved_gap"))
     return recomputed.where(is_changed).select(*fresh.columns, *HISTORY, "was_saved")
 

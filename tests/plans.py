@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -58,3 +59,29 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """The plans of all tables that are written within the block."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plans.append(plan_of(rows.select("*")))
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows``, and a running count of how many of them all jobs have read."""
+    meter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passing(batches):
+        for batch in batches:
+            meter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(passing, rows.schema), meter
