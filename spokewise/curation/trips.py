rule_change_impact: clean the trips once for both snapshots

Symptom: Comparing two sets of rules over 3.6M trips read 53.6M rows.
Evidence: Each snapshot scanned the raw trips five times and ran the same 239 MB shuffle and window, though the rules change only a rider's join date. Each also picked the same account records.
Fix: One job cleans the trips and writes both variants, in twice as many tasks, and each store takes over its own files. Account records are picked once. Both snapshots are still saved whole; rules of different years share nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2779 -> 2589 s, shuffle 6.88 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 4.06 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 14470 -> 10905 s, shuffle 45.27 -> 26.61 GB, spill 8.36 -> 4.86 GB, read 35.18 -> 23.54 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 3320 -> 2570 s, shuffle 6.63 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.02 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -4,6 +4,7 @@ A trip is a distinct raw row of the reporting year. Extracts overlap, so equal r
 an order that was restated with other amounts stays in all its versions.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokewise.curation.markets import attach_market
 from spokewise.functions.labels import payment_type
-from spokewise.functions.periods import floor_period, in_year, iso_weekday, midnight
+from spokewise.functions.periods import floor_period, in_year, iso_weekday, midnight, shift_time
 from spokewise.operators.joins import join_null_safe
 from spokewise.operators.partitions import SLICE, day_slicer, days_between_slices, spread, take_census, thin_crowds
 from spokewise.operators.reshape import stack
@@ -92,9 +93,9 @@ def with_previous_trip(trips: DataFrame, log: DataFrame | None = None, riders: D
     return with_previous_time(trips, "user_id", "trip_time", tie_order(), attributes=riders, outline=outline)
 
 
-def rider_details(users: DataFrame) -> DataFrame:
-    """What a trip shows of its rider: ``user_id``, ``join_date`` and ``user_city``."""
-    return users.select("user_id", "join_date", F.coalesce("user_city", F.lit(NO_CITY)).alias("user_city"))
+def rider_details(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What a trip shows of its rider: ``user_id``, ``join_date``, ``user_city`` and the columns in ``keep``."""
+    return users.select("user_id", "join_date", F.coalesce("user_city", F.lit(NO_CITY)).alias("user_city"), *keep)
 
 
 def with_history(
@@ -143,35 +144,49 @@ def clean_trips(
 
 
 def clean_trips_by_day(
-    raw_trips: DataFrame, users: DataFrame, markets: DataFrame, year: int = REPORTING_YEAR
+    raw_trips: DataFrame,
+    users: DataFrame,
+    markets: DataFrame,
+    year: int = REPORTING_YEAR,
+    keep: Sequence[str] = (),
+    copies: int = 1,
 ) -> DataFrame:
     """The rows of ``clean_trips``, gathered by day as they are saved. The extracts are counted and sampled now.
 
     Whole rows are shuffled once, by day or part of a busy day. Each rider's history is worked out from ids and days
     alone, and travels in the same shuffle as a heading, which has no time and so sorts ahead of their trips.
+
+    The columns of ``users`` in ``keep`` are added to each trip, and tasks leave room for ``copies`` of it.
     """
     log = rows_of_year(raw_trips, year)
     outline = log.select("user_id", "trip_time", "order_id")
     size, busiest_day, crowds = take_census(outline, outline.columns, [F.to_date("trip_time")])
-    sliced = day_slicer(outline, "trip_time", "user_id", busiest_day)
+    sliced = day_slicer(outline, "trip_time", "user_id", busiest_day, copies)
     rows = thin_crowds(log, outline.columns, lambda crowd: crowd.distinct(), size, crowds)
-    headed = spread(stack(sliced(rows), _headings(sliced(outline), users)), [SLICE], 2 * size)
+    headed = spread(stack(sliced(rows), _headings(sliced(outline), users, keep)), [SLICE], 2 * size * copies)
 
     in_order = Window.partitionBy("user_id", SLICE).orderBy(*trip_order()).rowsBetween(Window.unboundedPreceding, 0)
-    heading = {name: F.first(name).over(in_order) for name in ("join_date", "user_city", "_gap")}
+    heading = {name: F.first(name).over(in_order) for name in ("join_date", "user_city", *keep, "_gap")}
     trips = (
         headed.withColumns({**heading, "_place": F.row_number().over(in_order), "_first_copy": F.rank().over(in_order)})
         .where((F.col("_place") > 1) & (F.col("_place") == F.col("_first_copy")))
         .withColumn("time_since_join", F.datediff(F.to_date("trip_time"), "join_date"))
         .withColumn("time_since_last_trip", F.when(F.col("_place") == 2, F.col("_gap")).otherwise(0))
     )
-    return describe_trips(attach_market(trips, markets, "start_city")).select(*COLUMNS)
+    return describe_trips(attach_market(trips, markets, "start_city")).select(*COLUMNS, *keep)
+
+
+def under_each_clock(trips: DataFrame, hours_ahead: Sequence[int], number: str) -> DataFrame:
+    """Each trip once per lead of the account clock, with its ``number``. Trips need a rider's ``createtime``."""
+    join_dates = F.array(*[F.to_date(shift_time("createtime", hours=-hours)) for hours in hours_ahead])
+    copies = trips.drop("join_date").select("*", F.posexplode(join_dates).alias(number, "join_date"))
+    return copies.withColumn("time_since_join", F.datediff("trip_date", "join_date")).select(*COLUMNS, number)
 
 
-def _headings(sliced: DataFrame, users: DataFrame) -> DataFrame:
+def _headings(sliced: DataFrame, users: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A row per rider and slice with a trip: their details, and the ``_gap`` in days since their slice before."""
     timelines = sliced.groupBy("user_id").agg(F.sort_array(F.collect_set(SLICE)).alias("_slices"))
-    riders = join_null_safe(timelines, rider_details(users), ["user_id"], "left")
+    riders = join_null_safe(timelines, rider_details(users, keep), ["user_id"], "left")
     gap = days_between_slices(F.col(SLICE), F.get("_slices", F.col("_at") - 1))
     each_slice = riders.select("*", F.posexplode("_slices").alias("_at", SLICE))
-    return each_slice.select("user_id", SLICE, "join_date", "user_city", gap.alias("_gap"))
+    return each_slice.select("user_id", SLICE, "join_date", "user_city", *keep, gap.alias("_gap"))

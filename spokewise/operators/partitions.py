@@ -85,24 +85,24 @@ def fold_per_key(rows: DataFrame, keys: Sequence[str], folds: Sequence[Column],
     return fold(spread(thin_crowds(rows, keys, fold, size), by or keys, size))
 
 
-def day_slicer(outline: DataFrame, time: str, key: str, size: int) -> Callable[[DataFrame], DataFrame]:
+def day_slicer(outline: DataFrame, time: str, key: str, size: int, copies: int = 1) -> Callable[[DataFrame], DataFrame]:
     """A step that adds ``SLICE``: a row's day, or its part of a busy day. It never falls along a key's timeline.
 
     A hash sample of ``outline`` cuts each day about every ``ROWS_PER_SLICE`` rows, in the order of ``time`` and
     ``key``. Its other columns should tell its rows apart. It is not read if its busiest day, of ``size`` rows, needs
-    no cut.
+    no cut. Slices are smaller by the number of ``copies`` that their tasks will make of each row.
     """
     day, place = F.unix_date(F.to_date(time)).cast("long"), F.struct(time, key)
-    first_slice = F.shiftleft(day, _SLICE_BITS)
-    if size <= ROWS_PER_SLICE:
+    first_slice, slice_rows = F.shiftleft(day, _SLICE_BITS), ceil(ROWS_PER_SLICE / copies)
+    if size <= slice_rows:
         return lambda rows: rows.withColumn(SLICE, first_slice)
 
-    stride = ceil(ROWS_PER_SLICE / DRAWS_PER_SLICE)
+    stride = ceil(slice_rows / DRAWS_PER_SLICE)
     cuts = (
         outline.where(F.pmod(F.xxhash64(*outline.columns), stride) == 0)
         .distinct()
         .withColumn("_draw", F.row_number().over(Window.partitionBy(day).orderBy(time, key)))
-        .where(F.col("_draw") % (ROWS_PER_SLICE // stride) == 0)
+        .where(F.col("_draw") % (slice_rows // stride) == 0)
         .groupBy(day.alias("_day"))
         .agg(F.sort_array(F.collect_set(place)).alias("_cuts"))
     )
@@ -111,7 +111,7 @@ def day_slicer(outline: DataFrame, time: str, key: str, size: int) -> Callable[[
         found, before = rows.join(F.broadcast(cuts), day == F.col("_day"), "left"), F.col("_before")
         found = found.withColumn("_before", F.lit(0))
         # A binary search for the number of earlier cuts, unrolled so that it stays in generated code.
-        for step in (1 << bit for bit in reversed(range((2 * size // ROWS_PER_SLICE).bit_length()))):
+        for step in (1 << bit for bit in reversed(range((2 * size // slice_rows).bit_length()))):
             is_past = F.get("_cuts", before + (step - 1)) < place
             found = found.withColumn("_before", F.when(is_past, before + step).otherwise(before))
         return found.select(*rows.columns, (first_slice + before).alias(SLICE))

@@ -78,11 +78,13 @@ def publish_ordered_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, folder: str, proposed: Rules = PROPOSED_RULES) -> DataFrame:
     """Save snapshots under the standard rules and under the proposed, and list the weekly figures that differ."""
     extracts = ParquetExtracts.in_folder(spark, folder)
-    refreshes = {
-        name: partial(refresh.refresh_snapshot, extracts, Store.scratch(spark, name), rules)
-        for name, rules in (("current", STANDARD_RULES), ("proposed", proposed))
-    }
-    return revisions.moved_figures(**run_together(spark, refreshes))
+    sides = {"current": STANDARD_RULES, "proposed": proposed}
+    with refresh.shared_trips(extracts, sides) as trips:
+        refreshes = {
+            name: partial(refresh.refresh_snapshot, extracts, Store.scratch(spark, name), rules, trips.get(name))
+            for name, rules in sides.items()
+        }
+        return revisions.moved_figures(**run_together(spark, refreshes))
 
 
 def remap_snapshot_markets(spark: SparkSession, folder: str) -> DataFrame:

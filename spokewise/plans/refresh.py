@@ -1,6 +1,8 @@
 """The batch refresh: from raw extracts, in Parquet or CSV, to a new snapshot."""
 
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,31 +12,63 @@ from spokewise.curation.feedback import clean_feedback
 from spokewise.curation.markets import clean_market_map, market_conflicts
 from spokewise.curation.passes import clean_passes
 from spokewise.curation.rules import STANDARD_RULES, Rules
-from spokewise.curation.trips import clean_trips_by_day
-from spokewise.curation.users import clean_users
-from spokewise.plans.snapshot import FEEDBACK, PASSES, USERS, Snapshot, save_gathered_trips, save_rules, update_topline
+from spokewise.curation.trips import clean_trips_by_day, under_each_clock
+from spokewise.curation.users import clean_users, describe_accounts, latest_records
+from spokewise.plans.snapshot import (
+    FEEDBACK,
+    PASSES,
+    USERS,
+    Snapshot,
+    save_gathered_trips,
+    save_rules,
+    stage_gathered_trips,
+    update_topline,
+)
 from spokewise.quality.csv_checks import FAULTY_RECORDS, faulty_records, is_faulty, parse_with_problems
-from spokewise.session import run_together, stash
+from spokewise.session import kept_on_disk, run_together, stash
 from spokewise.sources.csv_records import EXTRACTS, CsvDelivery, CsvExtract
 from spokewise.sources.extracts import Extracts, GivenExtracts
-from spokewise.sources.store import Draft, Store, Table
+from spokewise.sources.store import VARIANT, Draft, Staged, Store, Table
 
 log = logging.getLogger(__name__)
 
 MARKET_CONFLICTS = Table("market_conflicts")
 
 
-def refresh_snapshot(extracts: Extracts, store: Store, rules: Rules = STANDARD_RULES) -> Snapshot:
+def refresh_snapshot(
+    extracts: Extracts, store: Store, rules: Rules = STANDARD_RULES, trips: Staged | None = None
+) -> Snapshot:
     """Replace the store's snapshot with one made from ``extracts``, and return it as read back.
 
-    Readers keep seeing the earlier snapshot until all five tables are written.
+    Readers keep seeing the earlier snapshot until all five tables are written. ``trips`` are those that
+    ``shared_trips`` has staged for these extracts and rules, if any.
     """
     with store.commit() as draft:
-        write_snapshot(draft, extracts, rules)
+        write_snapshot(draft, extracts, rules, trips)
         draft.forget(FAULTY_RECORDS)
     return Snapshot.load(store)
 
 
+@contextmanager
+def shared_trips(extracts: Extracts, variants: Mapping[str, Rules]) -> Iterator[dict[str, Staged]]:
+    """The trips for a refresh under each named set of rules within the block, cleaned and written by one job.
+
+    Within one year, rules change nothing of a trip but when its rider joined. If the years differ, nothing is shared.
+    """
+    years = {rules.year for rules in variants.values()}
+    if len(years) != 1:
+        yield {}
+        return
+    markets = clean_market_map(extracts.market_sheet())
+    clocks = [rules.clock_ahead_hours for rules in variants.values()]
+    # Spark also finds the kept records in the plan of each refresh's users, and does not pick them again.
+    with kept_on_disk(latest_records(extracts.users())) as records:
+        accounts = describe_accounts(records, keep=["createtime"])
+        trips = clean_trips_by_day(extracts.trips(), accounts, markets, years.pop(), ["createtime"], len(clocks))
+        staged = stage_gathered_trips(under_each_clock(trips, clocks, VARIANT), len(clocks))
+        yield dict(zip(variants, staged, strict=True))
+
+
 def refresh_from_csv(
     records: DataFrame, market_sheet: DataFrame, store: Store, rules: Rules = STANDARD_RULES
 ) -> Snapshot:
@@ -54,7 +88,9 @@ def refresh_from_csv(
     return Snapshot.load(store)
 
 
-def write_snapshot(draft: Draft, extracts: Extracts, rules: Rules = STANDARD_RULES) -> None:
+def write_snapshot(
+    draft: Draft, extracts: Extracts, rules: Rules = STANDARD_RULES, trips: Staged | None = None
+) -> None:
     """Write the five tables. The users come first, so that the others join them from their saved files."""
     raw_trips, raw_passes, raw_feedback = extracts.trips(), extracts.passes(), extracts.feedback()
     markets = clean_market_map(extracts.market_sheet())
@@ -62,7 +98,7 @@ def write_snapshot(draft: Draft, extracts: Extracts, rules: Rules = STANDARD_RUL
     users = clean_users(extracts.users(), markets, rules.clock_ahead_hours, rules.registered_states)
     users = draft.replace(USERS, users)
     jobs = {
-        "trips": lambda: save_gathered_trips(draft, clean_trips_by_day(raw_trips, users, markets, rules.year)),
+        "trips": lambda: save_gathered_trips(draft, trips or clean_trips_by_day(raw_trips, users, markets, rules.year)),
         "passes": lambda: draft.replace(PASSES, clean_passes(raw_passes, users, rules.pass_types)),
         "feedback": lambda: draft.replace(FEEDBACK, clean_feedback(raw_feedback, users)),
         "conflicts": lambda: report_conflicts(draft, markets),

@@ -14,13 +14,14 @@ from spokewise.functions.periods import floor_period
 from spokewise.operators.ranking import from_time_on
 from spokewise.operators.reshape import stack
 from spokewise.reports.headline import topline
-from spokewise.sources.store import Draft, Store, Table, Version
+from spokewise.sources.store import VARIANT, Draft, Staged, Store, Table, Version, stage_variants
 
 USERS = Table("users")
 TRIPS = Table("trips", partition_by="trip_month")
 PASSES = Table("passes")
 FEEDBACK = Table("feedback")
 TOPLINE = Table("topline")
+_FILE_ORDER = ("trip_month", "trip_time")
 
 # The column of each table whose sum serves as its control total.
 CONTROL_COLUMNS = {"users": "total_trips", "trips": "price", "passes": "money", "feedback": "grade", "topline": "value"}
@@ -89,9 +90,15 @@ def save_trips(draft: Draft, trips: DataFrame, replaced: Collection[str] | None
     return save_gathered_trips(draft, trips.hint("rebalance", "trip_date"), replaced)
 
 
-def save_gathered_trips(draft: Draft, trips: DataFrame, replaced: Collection[str] | None = None) -> DataFrame:
-    """``save_trips`` without a shuffle, for trips that are gathered by day already."""
-    return draft.replace(TRIPS, trips.sortWithinPartitions("trip_month", "trip_time"), replaced)
+def save_gathered_trips(draft: Draft, trips: DataFrame | Staged, replaced: Collection[str] | None = None) -> DataFrame:
+    """``save_trips`` without a shuffle, for trips that are gathered by day already, or even staged."""
+    ordered = trips if isinstance(trips, Staged) else trips.sortWithinPartitions(*_FILE_ORDER)
+    return draft.replace(TRIPS, ordered, replaced)
+
+
+def stage_gathered_trips(trips: DataFrame, count: int) -> list[Staged]:
+    """Write ``count`` variants of trips that are gathered by day, each for ``save_gathered_trips`` in another store."""
+    return stage_variants(TRIPS, trips.sortWithinPartitions(VARIANT, *_FILE_ORDER), count)
 
 
 def read_gathered_trips(version: Version, months: Collection[str]) -> DataFrame:

@@ -31,6 +31,13 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def move(self, folder: str, target: str) -> None:
+        """Give ``folder`` the path ``target``, which must be unused."""
+        source, destination = self._path(folder), self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(source, destination):
+            raise OSError(f"{folder} could not be moved to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -26,6 +26,8 @@ from spokewise.sources.files import Files, escape_glob
 
 # The folder name that Spark gives to the partition of nulls.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The column that numbers, from 0, the variants of a table that are written together.
+VARIANT = "variant_no"
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -53,6 +55,14 @@ class Table:
     format: str = "parquet"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that ``stage_variants`` has written. One store on the same file system can take over their files."""
+
+    folder: str
+    schema: StructType
+
+
 class Version:
     """The tables of a store as of one commit. Later commits do not affect it.
 
@@ -108,10 +118,10 @@ class Draft(Version):
     Each write returns its rows as read back from their files, so that later steps do not compute them again.
     """
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame | Staged, partitions: Collection[str] | None = None) -> DataFrame:
         """Put ``rows`` in place of the whole table, or of just the given ``partitions``.
 
-        Rows that belong to other partitions are added to those.
+        Rows that belong to other partitions are added to those. ``Staged`` rows can only replace a whole table.
         """
         return self._write(table, rows, replaced=partitions)
 
@@ -123,7 +133,7 @@ class Draft(Version):
         """Leave the table out of this version, if there is one. Its files stay."""
         self._manifest["tables"].pop(table.name, None)
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] | None) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame | Staged, replaced: Collection[str] | None) -> DataFrame:
         if replaced is None or not self.has(table):
             entry = {"table": asdict(table), "schema": rows.schema.toNullable().jsonValue(), "partitions": {}}
         else:
@@ -132,8 +142,12 @@ class Draft(Version):
 
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
-        rows.write.save(location, table.format, partitionBy=table.partition_by, **FORMAT_OPTIONS[table.format])
-        added = _partition_folders(Files(self.spark, location), self.root, folder, table)
+        files = Files(self.spark, location)
+        if not isinstance(rows, Staged):
+            rows.write.save(location, table.format, partitionBy=table.partition_by, **FORMAT_OPTIONS[table.format])
+        elif files.names_in(rows.folder):
+            files.move(rows.folder, location)
+        added = _partition_folders(files, self.root, folder, table)
 
         for partition in replaced or ():
             entry["partitions"].pop(partition, None)
@@ -203,6 +217,14 @@ class Store:
         return json.loads(self._files.read_text(self._manifest_path(number))) if number else {"tables": {}, "notes": {}}
 
 
+def stage_variants(table: Table, rows: DataFrame, count: int) -> list[Staged]:
+    """Write ``count`` variants of a partitioned table to the shared folder in one job, so ``rows`` are made once."""
+    folder = work_folder(rows.sparkSession, table.name)
+    rows.write.save(folder, table.format, partitionBy=[VARIANT, table.partition_by], **FORMAT_OPTIONS[table.format])
+    folder, schema = Files(rows.sparkSession, folder).qualified(folder), rows.drop(VARIANT).schema
+    return [Staged(f"{folder}/{VARIANT}={number}", schema) for number in range(count)]
+
+
 def _partition_folders(files: Files, root: str, write: str, table: Table) -> dict[str, str]:
     """The folders of one write, relative to ``root``, by partition."""
     if table.partition_by is None:

@@ -1,12 +1,18 @@
 """How often the batch jobs read their inputs. All rows here are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.curation.rules import STANDARD_RULES, Rules
 from spokewise.curation.tables import Curated
 from spokewise.curation.trips import clean_trips_by_day
 from spokewise.operators import partitions
-from spokewise.plans import trip_updates
+from spokewise.plans import queries, refresh, trip_updates
+from spokewise.plans.snapshot import TRIPS, save_gathered_trips
+from spokewise.sources.extracts import ParquetExtracts
+from spokewise.sources.store import Store
 from tests.building import trip, user, write_tables
 from tests.comparing import assert_same_table
 from tests.plans import metered, plans_of_writes
@@ -67,3 +73,35 @@ def test_a_merge_scans_the_saved_trips_twice_to_repair_gaps(store, tables):
 
 def test_a_merge_repairs_gaps_among_nulls_repeats_and_ties(spark, folder):
     assert_as_defined(spark, folder, "merge_trip_extracts")
+
+
+def test_comparing_rules_cleans_trips_and_accounts_once(spark, folder, tables):
+    source = tables.extracts
+    (raw_trips, trips_read), (raw_users, users_read) = metered(source.trips()), metered(source.users())
+    with patch.multiple(ParquetExtracts, trips=lambda _: raw_trips, users=lambda _: raw_users):
+        assert_as_defined(spark, folder, "rule_change_impact")
+    assert (trips_read.value, users_read.value) == (3 * source.trips().count(), source.users().count())
+
+
+def test_refreshes_that_share_trips_each_save_those_of_their_own_rules(spark, tables, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_SLICE", 8)
+    variants = {"now": STANDARD_RULES, "same": STANDARD_RULES, "behind": Rules(clock_ahead_hours=-40)}
+    with refresh.shared_trips(tables.extracts, variants) as trips:
+        for name, rules in variants.items():
+            store = Store.scratch(spark, name)
+            with store.commit() as draft:
+                save_gathered_trips(draft, trips[name])
+            saved, expected = store.current().read(TRIPS), Curated(tables.extracts, rules).trips
+            assert saved.dtypes == expected.dtypes
+            assert_same_table(saved, expected)
+            plain_files = spark.read.parquet(*store.current().folders(TRIPS))
+            assert plain_files.columns == expected.drop("trip_month").columns
+
+
+def test_rules_can_be_compared_without_any_trip(spark, empty_folder):
+    assert queries.rule_change_impact(spark, empty_folder).isEmpty()
+
+
+def test_rules_of_different_years_share_no_trips(tables):
+    with refresh.shared_trips(tables.extracts, {"now": STANDARD_RULES, "before": Rules(year=2017)}) as trips:
+        assert trips == {}
