@@ -81,8 +81,8 @@ def fold_per_key(rows: DataFrame, keys: Sequence[str], folds: Sequence[Column],
     def fold(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*folds)
 
-    size = rows.count()
-    return fold(spread(thin_crowds(rows, keys, fold, size), by or keys, size))
+    size, _, crowds = take_census(rows, keys)
+    return fold(spread(thin_crowds(rows, keys, fold, size, crowds), by or keys, size))
 
 
 def day_slicer(outline: DataFrame, time: str, key: str, size: int, copies: int = 1) -> Callable[[DataFrame], DataFrame]:

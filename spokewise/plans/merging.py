@@ -88,11 +88,12 @@ class KeyedTable:
     def swap(self, draft: Draft, removed: DataFrame, added: DataFrame) -> None:
         """Take out the rows with the keys of ``removed``, and put in ``added``, whose keys must then be free.
 
-        Both are read twice, so they should be cached.
+        Both are read more than once, so they should be cached. Partitions that only gain rows are not searched.
         """
-        if touched := self._partitions_of(stack(removed, added)):
-            kept = without_keys(self.read(draft, touched), removed, self.keys)
-            self._write(draft, kept.unionByName(added), touched)
+        losing, gaining = set(self._partitions_of(removed)), set(self._partitions_of(added))
+        if touched := losing | gaining:
+            kept = without_keys(self.read(draft, losing), removed, self.keys)
+            self._write(draft, kept.unionByName(self.read(draft, gaining - losing)).unionByName(added), touched)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return partitions_of(rows.select(self.place().alias(PARTITION)), self.table)

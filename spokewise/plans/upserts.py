@@ -56,8 +56,10 @@ def upsert_orders(draft: Draft, numbered_trips: DataFrame) -> DataFrame:
 
     def resolve(new: Column, old: Column) -> Column:
         new_rank, old_rank = (F.struct(*[row[name].alias(name) for name in VERSION_PRECEDENCE]) for row in (new, old))
-        current = F.when(new_rank > old_rank, new).otherwise(old)
-        return current.withField("first_extract", F.least(new["first_extract"], old["first_extract"]))
+        first = F.least(new["first_extract"], old["first_extract"])
+        # Setting the field on the winner instead would make Spark compare the versions again for every column.
+        new, old = (row.withField("first_extract", first) for row in (new, old))
+        return F.when(new_rank > old_rank, new).otherwise(old)
 
     return ORDERS.upsert(draft, incoming, resolve)
 

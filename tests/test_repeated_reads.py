@@ -9,13 +9,14 @@ from spokewise.curation.rules import STANDARD_RULES, Rules
 from spokewise.curation.tables import Curated
 from spokewise.curation.trips import clean_trips_by_day
 from spokewise.operators import partitions
-from spokewise.plans import queries, refresh, trip_updates
+from spokewise.plans import merging, queries, refresh, trip_updates, upserts
 from spokewise.plans.snapshot import TRIPS, save_gathered_trips
+from spokewise.sources import schemas
 from spokewise.sources.extracts import ParquetExtracts
 from spokewise.sources.store import Store
-from tests.building import trip, user, write_tables
+from tests.building import frame, trip, user, values, write_tables
 from tests.comparing import assert_same_table
-from tests.plans import metered, plans_of_writes
+from tests.plans import metered, plan_of, plans_of_writes
 from tests.test_data_movement import assert_as_defined, extract
 
 
@@ -105,3 +106,32 @@ def test_rules_can_be_compared_without_any_trip(spark, empty_folder):
 def test_rules_of_different_years_share_no_trips(tables):
     with refresh.shared_trips(tables.extracts, {"now": STANDARD_RULES, "before": Rules(year=2017)}) as trips:
         assert trips == {}
+
+
+def test_folding_per_key_counts_and_samples_in_one_scan(spark):
+    rows, meter = metered(spark.range(60_000).selectExpr("nullif(id % 50000, 0) AS key", "id"))
+    assert partitions.fold_per_key(rows, ["key"], [F.max("id").alias("id")]).count() == 50_000
+    assert meter.value == 2 * 60_000
+
+
+def test_an_upsert_does_not_search_partitions_that_only_gain_orders(spark, store):
+    far = 1 << 16
+    for number, ids in ((1, [1, 2, far]), (2, [2, far + 1])):
+        delivery = frame(spark, schemas.NUMBERED_TRIPS, [{"order_id": n, "extract_no": number} for n in ids])
+        with store.commit() as draft, patch.object(merging, "without_keys", wraps=merging.without_keys) as search:
+            upserts.upsert_orders(draft, delivery)
+    assert values(search.call_args.args[0], "order_id") == [1, 2]
+    saved = values(upserts.read_orders(store.current()), "order_id", "extract_no", "first_extract")
+    assert saved == [(1, 1, 1), (2, 2, 1), (far, 1, 1), (far + 1, 2, 2)]
+
+
+def test_versions_of_an_order_are_not_compared_again_for_every_column(store, tables):
+    for number in (1, 2):
+        with store.commit() as draft:
+            changes = upserts.upsert_orders(draft, extract(tables, number))
+    # One comparison tells whether the order changes, and one makes the row.
+    assert plan_of(changes).count(" > ") == 2
+
+
+def test_an_upsert_keeps_current_versions_among_nulls_and_repeats(spark, folder):
+    assert_as_defined(spark, folder, "upsert_orders")
